@@ -10,6 +10,7 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     """A session for the command line. Jobs run just as well in a session made elsewhere."""
     defaults = {
         "spark.ui.enabled": "false",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # Recording a Python call site for every column expression triples the time to build a plan.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
@@ -45,8 +46,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def task_count(spark: SparkSession) -> int:
-    """The session's number of shuffle partitions, and at least one for every core."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    """One task for every core, or more if the session sets ``spark.sql.shuffle.partitions`` higher."""
+    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return max(int(configured or 0), spark.sparkContext.defaultParallelism)
 
 
 def partition_by_asset(rows: DataFrame) -> DataFrame:
@@ -59,6 +61,9 @@ def partition_by_asset(rows: DataFrame) -> DataFrame:
 
 
 def use_all_cores(scanned: DataFrame, key: str) -> DataFrame:
-    """Spread a scan by ``key`` if it has fewer splits than there are cores; larger ones stay put."""
+    """Spread a small scan, whose few row groups would leave cores idle, by a unique ``key``.
+
+    A scan with more splits than there are cores stays where it is.
+    """
     cores = scanned.sparkSession.sparkContext.defaultParallelism
-    return scanned.repartition(cores, key) if scanned.rdd.getNumPartitions() < cores else scanned
+    return scanned.repartition(cores, key) if scanned.rdd.getNumPartitions() <= cores else scanned

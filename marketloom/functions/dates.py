@@ -18,9 +18,17 @@ def local_trade_date(text: ColumnOrName) -> Column:
     return F.when(day.rlike(r"\A(?!0000)\d{4}-\d\d-\d\d"), day.try_cast("date"))
 
 
-def parse_publish_date(value: ColumnOrName) -> Column:
-    """A number or text of exactly eight digits read as yyyyMMdd; null unless it is a real day."""
-    digits = column(value).cast("string")
+def parse_publish_date(number: ColumnOrName) -> Column:
+    """A whole number of eight digits read as yyyyMMdd; null unless it is a real day."""
+    number, zero = column(number), F.lit(0)
+    year, month = (number / 10_000).cast("int"), (number / 100).cast("int") % 100
+    midnight = F.try_make_timestamp_ntz(year, month, number % 100, zero, zero, zero)
+    return F.when(year.between(1000, 9999), midnight.cast("date"))
+
+
+def parse_compact_date(text: ColumnOrName) -> Column:
+    """A text of exactly eight digits read as yyyyMMdd; null unless it is a real day."""
+    digits = column(text)
     day = F.concat_ws("-", digits.substr(1, 4), digits.substr(5, 2), digits.substr(7, 2))
     return F.when(digits.rlike(r"\A(?!0000)\d{8}\z"), day.try_cast("date"))
 

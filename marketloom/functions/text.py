@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from marketloom.functions.numeric import ColumnOrName, column
 
-WORD_CHARACTER = "[A-Za-z0-9]"
+# In Java this is [A-Za-z0-9], but tested by one table look-up.
+WORD_CHARACTER = r"\p{Alnum}"
 
 
 def contains_keyword(text: ColumnOrName, keywords: Sequence[str], whole_word: bool = False) -> Column:

@@ -4,6 +4,9 @@ The weights are one flat vector: the forward, backward and top layers, the outpu
 bias. A layer of i inputs and u units is a matrix of 3u columns (update gate, reset gate, candidate)
 whose rows are the input kernel (i), the recurrent kernel (u), the input bias and the recurrent bias.
 The reset gate acts after the recurrent product (Cho et al., 2014, first version).
+
+Activations are shaped (step, unit, direction, sequence), so that one gate at one step is a contiguous
+block. Inputs and states end in a unit that is always 1, through which a matrix product adds the bias.
 """
 
 from typing import NamedTuple
@@ -12,7 +15,8 @@ import numpy as np
 
 from marketloom.kernels.arrays import retain_freed_memory
 
-SEQUENCES_PER_PASS = 128
+# Sequences times lower units in one pass: enough to keep NumPy busy, few enough to stay in the cache.
+STATES_PER_PASS = 4096
 
 
 class Shape(NamedTuple):
@@ -28,114 +32,151 @@ class Shape(NamedTuple):
         return 6 * lower * (inputs + lower + 2) + 3 * top * (2 * lower + top + 2) + top + 1
 
 
-class _Trace(NamedTuple):
-    """What a layer's forward pass keeps for the backward pass, shaped (direction, step, sequence, unit)."""
-
-    inputs: np.ndarray
-    gates: np.ndarray
-    recalled: np.ndarray
-    states: np.ndarray
-
-
 def unpack(shape: Shape, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Views of the lower and top layers as (gate, direction, row, unit), and of the output unit."""
+    """Views of the lower and top layers as (direction, row, column), and of the output unit."""
     inputs, lower, top = shape
     top_start, output_start = 6 * lower * (inputs + lower + 2), len(weights) - top - 1
     return (
-        weights[:top_start].reshape(2, -1, 3, lower).transpose(2, 0, 1, 3),
-        weights[top_start:output_start].reshape(1, -1, 3, top).transpose(2, 0, 1, 3),
+        weights[:top_start].reshape(2, -1, 3 * lower),
+        weights[top_start:output_start].reshape(1, -1, 3 * top),
         weights[output_start:],
     )
 
 
 def layer_parts(layer: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Views of a layer's input kernel, recurrent kernel, input bias and recurrent bias."""
-    inputs = layer.shape[2] - layer.shape[3] - 2
-    return layer[:, :, :inputs], layer[:, :, inputs:-2], layer[:, :, -2:-1], layer[:, :, -1:]
+    inputs = layer.shape[1] - layer.shape[2] // 3 - 2
+    return layer[:, :inputs], layer[:, inputs:-2], layer[:, -2:-1], layer[:, -1:]
 
 
 def predict(shape: Shape, weights: np.ndarray, sequences: np.ndarray) -> np.ndarray:
     """The output for each sequence of (sequence, step, input), in the precision of the weights."""
     retain_freed_memory()
-    starts = range(0, len(sequences), SEQUENCES_PER_PASS)
-    outputs = [Pass(shape, weights, sequences[start : start + SEQUENCES_PER_PASS]).output for start in starts]
-    return np.concatenate(outputs) if outputs else np.empty(0, weights.dtype)
+    outputs, size = np.empty(len(sequences), weights.dtype), max(1, STATES_PER_PASS // shape.units_1)
+    for start in range(0, len(sequences), size):
+        outputs[start : start + size] = Pass(shape, weights, sequences[start : start + size]).output
+    return outputs
 
 
 class Pass:
-    """One batch run through the network. ``masks`` are dropout factors for the two layers' outputs."""
+    """One batch run through the network.
+
+    ``masks`` are the dropout factors of the two layers' outputs, shaped (step, unit, sequence) and (unit, sequence).
+    """
 
     def __init__(self, shape: Shape, weights: np.ndarray, sequences: np.ndarray, masks: tuple = (1, 1)):
         self._shape, self._weights, self._masks = shape, weights, masks
         lower, top, output = unpack(shape, weights)
-        steps = sequences.swapaxes(0, 1).astype(weights.dtype)
-        self._lower = _run_layer(lower, np.array([steps, steps[::-1]]))
-        forward, backward = self._lower.states[:, 1:]
-        self._top = _run_layer(top, (np.concatenate([forward, backward[::-1]], axis=2) * masks[0])[None])
-        self._summary = self._top.states[0, -1] * masks[1]
-        self.output = self._summary @ output[:-1] + output[-1]
+        batch, length, _ = sequences.shape
+        self._lower, self._top = _Layer(lower, length, batch), _Layer(top, length, batch)
+
+        steps = self._lower.inputs
+        steps[:, :, 0] = sequences.transpose(1, 2, 0)
+        steps[:, :, 1] = steps[::-1, :, 0]
+        states, between = self._lower.run(), self._top.inputs[:, :, 0]
+        np.concatenate([states[:, :, 0], states[::-1, :, 1]], axis=1, out=between)
+        between *= masks[0]
+        self._summary = self._top.run()[-1, :, 0] * masks[1]
+        self.output = output[:-1] @ self._summary + output[-1]
 
     def gradient(self, d_output: np.ndarray) -> np.ndarray:
-        """The gradient over the flat weights, given that over the outputs."""
+        """The gradient over the flat weights, given that over the outputs. This uses the pass up."""
         gradient = np.empty_like(self._weights)
-        lower, top, output = unpack(self._shape, self._weights)
+        _, top, output = unpack(self._shape, self._weights)
         d_lower, d_top, d_unit = unpack(self._shape, gradient)
-        d_unit[:-1], d_unit[-1] = d_output @ self._summary, d_output.sum()
-
-        d_states = np.zeros_like(self._top.recalled)
-        d_states[0, -1] = np.outer(d_output, output[:-1]) * self._masks[1]
-        d_gates = _unwind_layer(top, self._top, d_states, d_top)
-        d_between = np.concatenate(d_gates, axis=2) @ np.concatenate(layer_parts(top)[0], axis=2).mT
-        d_between = d_between.reshape(self._top.inputs.shape[1:]) * self._masks[0]
-        d_forward, d_backward = np.split(d_between, 2, axis=2)
-        _unwind_layer(lower, self._lower, np.array([d_forward, d_backward[::-1]]), d_lower)
+        d_unit[:-1], d_unit[-1] = self._summary @ d_output, d_output.sum()
+
+        d_states = np.zeros((len(self._top.inputs), self._shape.units_2, 1, len(d_output)), gradient.dtype)
+        d_states[-1, :, 0] = np.outer(output[:-1], d_output) * self._masks[1]
+        d_between = layer_parts(top)[0] @ self._top.unwind(d_states, d_top)[:, :, 0]
+        d_between *= self._masks[0]
+        d_forward, d_backward = np.split(d_between, 2, axis=1)
+        self._lower.unwind(np.stack([d_forward, d_backward[::-1]], axis=2), d_lower)
         return gradient
 
 
-def _run_layer(layer: np.ndarray, inputs: np.ndarray) -> _Trace:
-    kernel, recurrent, input_bias, recurrent_bias = layer_parts(layer)
-    directions, length, batch, width = inputs.shape
-    gates = inputs.reshape(directions, -1, width) @ kernel
-    gates += input_bias
-    gates = gates.reshape(3, directions, length, batch, -1)
-    recalled = np.empty_like(gates[0])
-    states = np.zeros((directions, length + 1, *gates.shape[3:]), layer.dtype)
-    for step in range(length):
-        state, now = states[:, step], gates[:, :, step]
-        echo = state @ recurrent + recurrent_bias
-        # The sigmoid, written with tanh so that no input can overflow it.
-        now[:2] = 0.5 + 0.5 * np.tanh(0.5 * (now[:2] + echo[:2]))
-        now[2] = np.tanh(now[2] + now[1] * echo[2])
-        recalled[:, step] = echo[2]
-        states[:, step + 1] = now[2] + now[0] * (state - now[2])
-    return _Trace(inputs, gates, recalled, states)
-
-
-def _unwind_layer(layer: np.ndarray, trace: _Trace, d_states: np.ndarray, d_layer: np.ndarray) -> np.ndarray:
-    """Back-propagate through time into ``d_layer``; return the gradient over the projected inputs."""
-    recurrent = layer_parts(layer)[1].mT
-    d_gates, d_candidates = np.empty_like(trace.gates), np.empty_like(d_states)
-    d_state = 0
-    for step in reversed(range(d_states.shape[1])):
-        update, reset, candidate = trace.gates[:, :, step]
-        d_state = d_state + d_states[:, step]
-        d_kept = d_state * update
-        d_new = d_state - d_kept
-        d_echo = d_gates[:, :, step]
-        d_candidates[:, step] = d_new * (1 - candidate * candidate)
-        d_echo[2] = d_candidates[:, step] * reset
-        d_echo[1] = d_echo[2] * (1 - reset) * trace.recalled[:, step]
-        d_echo[0] = d_new * update * (trace.states[:, step] - candidate)
-        d_state = d_kept + (d_echo @ recurrent).sum(axis=0)
-
-    def over_all_steps(values: np.ndarray) -> np.ndarray:
-        return values.reshape(*values.shape[:-3], -1, values.shape[-1])
-
-    d_kernel, d_recurrent, d_input_bias, d_recurrent_bias = layer_parts(d_layer)
-    d_gates = over_all_steps(d_gates)
-    ones = np.ones((1, d_gates.shape[2]), d_gates.dtype)
-    d_recurrent[:], d_recurrent_bias[:] = over_all_steps(trace.states[:, :-1]).mT @ d_gates, ones @ d_gates
-    # The reset gate scales the candidate's recurrent part only, not its input part.
-    d_gates[2] = over_all_steps(d_candidates)
-    d_kernel[:], d_input_bias[:] = over_all_steps(trace.inputs).mT @ d_gates, ones @ d_gates
-    return d_gates
+class _Layer:
+    """One layer's activations for one batch. Fill ``inputs``, then ``run``, then perhaps ``unwind``."""
+
+    def __init__(self, weights: np.ndarray, length: int, batch: int):
+        self._parts = layer_parts(weights)
+        directions, inputs, columns = self._parts[0].shape
+        self._units = columns // 3
+
+        def activations(steps: int, units: int) -> np.ndarray:
+            return np.empty((steps, units, directions, batch), weights.dtype)
+
+        self._inputs, self._states = activations(length, inputs + 1), activations(length + 1, self._units + 1)
+        self._gates, self._recalled = activations(length, columns), activations(length, self._units)
+        self._scratch = activations(1, columns)[0]
+        self._states[0] = 0
+        self._inputs[:, -1] = self._states[:, -1] = 1
+        self.inputs = self._inputs[:, :-1]
+
+    def run(self) -> np.ndarray:
+        """The state after each step."""
+        kernel, recurrent, input_bias, recurrent_bias = self._parts
+        units, states = self._units, self._states[:, :-1]
+        np.matmul(self._projection(kernel, input_bias), _matrices(self._inputs), out=_matrices(self._gates))
+        recurrent, echo = self._projection(recurrent, recurrent_bias), self._scratch
+        for step, (gates, recalled, state) in enumerate(zip(self._gates, self._recalled, states[1:])):
+            np.matmul(recurrent, _matrices(self._states[step]), out=_matrices(echo))
+            both_gates, candidate = gates[: 2 * units], gates[2 * units :]
+            both_gates += echo[: 2 * units]
+            np.tanh(both_gates, out=both_gates)
+            both_gates += 1
+            both_gates *= 0.5
+            candidate += np.multiply(both_gates[units:], echo[2 * units :], out=recalled)
+            np.tanh(candidate, out=candidate)
+            np.subtract(states[step], candidate, out=state)
+            state *= both_gates[:units]
+            state += candidate
+        return states[1:]
+
+    def unwind(self, d_states: np.ndarray, d_weights: np.ndarray) -> np.ndarray:
+        """Back-propagate through time into ``d_weights``; return the gradient over the projected inputs.
+
+        Each gate is overwritten by its own gradient, which halves the memory that a batch touches.
+        """
+        units, (d_state, d_kept, d_candidate) = self._units, np.split(self._scratch, 3)
+        d_state[:] = 0
+        steps = zip(self._gates, self._recalled, self._states[1:, :-1], d_states)
+        for gates, recalled, state, d_output in reversed(list(steps)):
+            update, reset, candidate = gates[:units], gates[units : 2 * units], gates[2 * units :]
+            d_state += d_output
+            d_state -= np.multiply(d_state, update, out=d_kept)
+            np.subtract(state, candidate, out=update)
+            update *= d_state
+            candidate *= candidate
+            candidate *= d_state
+            np.subtract(d_state, candidate, out=d_candidate)
+            np.multiply(d_candidate, reset, out=candidate)
+            np.subtract(d_candidate, candidate, out=reset)
+            reset *= recalled
+            recalled[:] = d_candidate
+            np.matmul(self._parts[1], _matrices(gates), out=_matrices(d_state))
+            d_state += d_kept
+
+        d_kernel, d_recurrent, d_input_bias, d_recurrent_bias = layer_parts(d_weights)
+        d_recurrent[:], d_recurrent_bias[:] = self._weight_gradient(self._states[:-1])
+        # The reset gate scales the candidate's recurrent part only, not its input part.
+        self._gates[:, 2 * units :] = self._recalled
+        d_kernel[:], d_input_bias[:] = self._weight_gradient(self._inputs)
+        return self._gates
+
+    def _projection(self, kernel: np.ndarray, bias: np.ndarray) -> np.ndarray:
+        """The two gates' rows are halved, for sigmoid(x) = (tanh(x / 2) + 1) / 2, which cannot overflow."""
+        projection = np.concatenate([kernel, bias], axis=1).mT.copy()
+        projection[:, : 2 * self._units] *= 0.5
+        return projection
+
+    def _weight_gradient(self, fed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        total = 0
+        for values, d_gates in zip(_matrices(fed), _matrices(self._gates).mT):
+            total += values @ d_gates
+        return total[:, :-1], total[:, -1:]
+
+
+def _matrices(activations: np.ndarray) -> np.ndarray:
+    """A view with one (unit, sequence) matrix per direction."""
+    return activations.swapaxes(-3, -2)

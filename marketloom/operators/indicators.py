@@ -69,12 +69,33 @@ def sma(bars: DataFrame, lengths: Sequence[int] = (20, 50, 200)) -> DataFrame:
     return bars.withColumns(means).drop(*(f"_sum_{span}" for span in spans))
 
 
+def with_variances(bars: DataFrame, value: str, lengths: Sequence[int]) -> DataFrame:
+    """Add ``_variance_N``, the population variance of the last N values, for each length.
+
+    As in ``sma``, a long frame is pooled from short ones: its variance is the mean of theirs plus the
+    variance of their means. Equal values give exactly 0, which a sum of squares would not.
+    """
+    timeline, part = asset_timeline(), math.gcd(5, *lengths)
+    mean, variance = F.col("_mean"), F.col("_variance")
+
+    def pooled(length: int) -> Column:
+        backs, parts = range(part, length, part), length // part
+        shifts = [F.lag(mean, back).over(timeline) - mean for back in backs]
+        squares = [F.lag(variance, back).over(timeline) + shift * shift for back, shift in zip(backs, shifts)]
+        return sum(squares, variance) / parts - (sum(shifts) / parts) ** 2
+
+    frame = timeline.rowsBetween(1 - part, 0)
+    return (
+        bars.withColumns({"_mean": F.avg(value).over(frame), "_variance": trailing(F.var_pop, value, part, timeline)})
+        .withColumns({f"_variance_{length}": pooled(length) for length in lengths})
+        .drop("_mean", "_variance")
+    )
+
+
 def rolling_volatility(bars: DataFrame, lengths: Sequence[int] = (5, 20)) -> DataFrame:
     """Add ``volatility_Nd``, the sample standard deviation of the last N ``log_returns``."""
-    timeline = asset_timeline()
-    return bars.withColumns(
-        {f"volatility_{length}d": trailing(F.stddev_samp, "log_returns", length, timeline) for length in lengths}
-    )
+    deviations = [F.sqrt(F.col(f"_variance_{n}") * (n / (n - 1))).alias(f"volatility_{n}d") for n in lengths]
+    return with_variances(bars, "log_returns", lengths).select(*bars.columns, *deviations)
 
 
 def momentum(bars: DataFrame, lengths: Sequence[int] = (5, 10)) -> DataFrame:

@@ -14,7 +14,8 @@ MACRO_SERIES = ("usd_inr", "brent")
 
 def macro_calendar(quotes: DataFrame, series: Sequence[str] = MACRO_SERIES) -> DataFrame:
     """For every ``calendar_day`` from the first quote to the last, each series' latest sound value and its date."""
-    current = latest_version(quotes.where(F.col("series_name").isin(*series)), ["series_name", "quote_date"], "fetched_at")
+    wanted = quotes.where(F.col("series_name").isin(*series))
+    current = latest_version(wanted, ["series_name", "quote_date"], "fetched_at")
     by_day = current.groupBy("quote_date").agg(
         *(F.max(F.when(F.col("series_name") == name, positive("quote_value"))).alias(name) for name in series)
     )
@@ -26,8 +27,8 @@ def macro_calendar(quotes: DataFrame, series: Sequence[str] = MACRO_SERIES) -> D
         carried[f"{name}_date"] = F.last(quoted_on, ignorenulls=True).over(so_far(timeline))
     return (
         by_day.withColumns(carried)
-        .withColumn("calendar_day", F.explode(F.sequence("quote_date", "_until")))
-        .drop("quote_date", "_until")
+        .select(F.explode(F.sequence("quote_date", "_until")).alias("calendar_day"), *carried)
+        .drop("_until")
     )
 
 

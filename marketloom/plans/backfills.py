@@ -15,7 +15,7 @@ from marketloom.operators.sentiment import DAILY_STATS
 from marketloom.plans.inputs import Inputs
 from marketloom.sources.sharded import BatchId
 from marketloom.sources.tables import read_input
-from marketloom.stores.prices import BarHistory, FeatureStore, by_period
+from marketloom.stores.prices import BarHistory, FeatureStore
 from marketloom.stores.sentiment import DailySentiment
 
 BAR_CUTS = (datetime(2025, 7, 1, tzinfo=UTC), datetime(2025, 10, 1, tzinfo=UTC))
@@ -32,7 +32,7 @@ def upsert_bars(
     months_per_shard: int = 12,
 ) -> DataFrame:
     """Merge batches of new, late and corrected bars, cut by fetch time, into the stored bars."""
-    history = BarHistory(spark, f"{job_folder(spark, out_dir, 'bar-upserts')}/bars", by_period(months_per_shard))
+    history = BarHistory(spark, f"{job_folder(spark, out_dir, 'bar-upserts')}/bars", months_per_shard)
     batches = _cut(read_input(spark, data_dir, "price_bars"), "fetched_at", cuts)
     for number in order:
         history.merge(batches[number])

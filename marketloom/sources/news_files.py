@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketloom.cluster import job_folder
 from marketloom.errors import MissingInputError
-from marketloom.functions.dates import parse_publish_date
+from marketloom.functions.dates import parse_compact_date
 from marketloom.sources.drop_folder import CSV_FILES, path_below
 from marketloom.sources.filesystem import exists
 from marketloom.sources.tables import CSV_OPTIONS, write_table
@@ -34,7 +34,7 @@ def scan_headlines(spark: SparkSession, folder: str) -> DataFrame:
         .join(layouts, "uri")
         .select(
             "file_path",
-            parse_publish_date(field("date_place")).alias("news_date"),
+            parse_compact_date(field("date_place")).alias("news_date"),
             field("category_place").alias("headline_category"),
             field("title_place").alias("title"),
         )
@@ -51,7 +51,7 @@ def _layouts(spark: SparkSession, folder: str) -> DataFrame:
         return F.array_position("header", name).cast("int") - 1
 
     is_feed_style = place("publish_date") >= 0
-    first_line = F.regexp_replace(F.min_by("value", "line_no"), '^﻿|"', "")
+    first_line = F.regexp_replace(F.min_by("value", "line_no"), '^\ufeff|"', "")
     return (
         lines.where((F.col("_metadata.file_block_start") == 0) & (F.col("value") != ""))
         .select(F.col("_metadata.file_path").alias("uri"), "value", F.monotonically_increasing_id().alias("line_no"))

@@ -1,22 +1,28 @@
 """Parquet tables that take updates without a table-format plug-in.
 
-An update writes the shards it touches into a new folder, then records which folder holds each shard.
+An update writes the shards it touches into a new folder, then records which folders hold each shard.
 Readers follow the latest record, so a stop before it leaves the earlier table intact, and untouched
 shards are never rewritten. A table has one writer at a time.
 """
 
 import uuid
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from marketloom.cluster import partition_by_asset, task_count
 from marketloom.sources.filesystem import child_names, exists, read_record, write_record
 from marketloom.sources.tables import empty_table
 
+# A shard that has been appended to this often is rewritten as one, to keep its files few.
+MAX_APPENDS = 32
+
+Reducer = Callable[[DataFrame], DataFrame]
+
 
 class BatchId(NamedTuple):
     """Names a batch whose merge must not be repeated. A source numbers its batches in rising order."""
@@ -29,16 +35,16 @@ class BatchId(NamedTuple):
 class _Commit:
     version: int
     shard_by: str
-    folders: dict[str, str] = field(default_factory=dict)
+    folders: dict[str, list[str]] = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
 
 
 class ShardedTable:
     """A table cut into shards by a hash of the ticker, or by the SQL expression ``shard_by``.
 
-    Hashing, into one shard per core, keeps an asset's rows together without a folder for each of
-    millions of assets. ``shard_by`` must give few distinct whole numbers, such as a year. The first
-    write fixes the sharding for good. Files are sorted by ``order``.
+    Hashing keeps an asset's rows together, and lets them be replaced alone, without a folder for each of
+    millions of assets. ``shard_by`` must give few distinct whole numbers, such as a year. The sharding
+    stays as it is until the table is next overwritten. Files are sorted by ``order``.
     """
 
     def __init__(
@@ -52,8 +58,8 @@ class ShardedTable:
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._order = order
-        self._known = _Commit(0, shard_by or f"pmod(hash(ticker), {spark.sparkContext.defaultParallelism})")
+        self._order, self._is_hashed = order, shard_by is None
+        self._blank = self._known = _Commit(0, shard_by or f"pmod(hash(ticker), {task_count(spark)})")
 
     @property
     def version(self) -> int:
@@ -64,8 +70,9 @@ class ShardedTable:
         """The rows of all or some shards as they stand now; later updates do not change the result."""
         paths = [
             f"{self.path}/{folder}/shard={shard}"
-            for shard, folder in self._latest().folders.items()
+            for shard, folders in self._latest().folders.items()
             if shards is None or shard in shards
+            for folder in folders
         ]
         if not paths:
             return empty_table(self.spark, self.schema)
@@ -77,12 +84,23 @@ class ShardedTable:
         return self.read(shards).join(keys, keys.columns, "left_semi")
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        self._commit(rows, self._latest().folders)
+        """Make ``rows`` the whole table. Rows that are partitioned by asset already lie one shard to a task."""
+        blank = replace(self._blank, version=self.version)
+        rows = rows.select(*self.schema.names, F.expr(blank.shard_by).alias("shard"))
+        self._commit(partition_by_asset(rows) if self._is_hashed else rows.hint("rebalance", "shard"), blank)
 
-    def merge(
-        self, batch: DataFrame, reduce: Callable[[DataFrame], DataFrame], batch_id: BatchId | None = None
-    ) -> None:
+    def replace(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Put ``rows`` in place of the stored rows that match ``keys``; a key without rows is deleted.
+
+        Every one of ``rows`` must match a key.
+        """
+        if not self._latest().folders:
+            self.overwrite(rows)
+        elif shards := self._shards_of(keys):
+            others = self.read(shards).join(keys, keys.columns, "left_anti")
+            self._update(others.unionByName(rows.select(self.schema.names)), shards)
+
+    def merge(self, batch: DataFrame, reduce: Reducer, batch_id: BatchId | None = None) -> None:
         """Rewrite the shards that the batch touches as ``reduce`` of their rows and the batch's.
 
         Give a ``batch_id`` if ``reduce`` would count a replayed batch twice.
@@ -90,35 +108,26 @@ class ShardedTable:
         if batch_id and self.has_merged(batch_id):
             return
         if shards := self._shards_of(batch):
-            together = self.read(shards).unionByName(batch.select(self.schema.names))
-            self._commit(reduce(together), shards, batch_id)
+            self._update(reduce(self.read(shards).unionByName(batch.select(self.schema.names))), shards, batch_id)
 
     def has_merged(self, batch_id: BatchId) -> bool:
         """Whether this batch is already part of the table."""
         return batch_id.number <= self._latest().batches.get(batch_id.source, -1)
 
-    def replace(self, keys: DataFrame, rows: DataFrame) -> None:
-        """Put ``rows`` in place of the stored rows that match ``keys``; a key without rows is deleted.
-
-        Every one of ``rows`` must match a key.
-        """
-        if not self._latest().folders:
-            self.overwrite(rows)
-        elif shards := self._shards_of(keys):
-            others = self.read(shards).join(keys, keys.columns, "left_anti")
-            self._commit(others.unionByName(rows.select(self.schema.names)), shards)
+    def append(self, batch: DataFrame, reduce: Reducer) -> None:
+        """Like ``merge``, but write only the batch, and leave it to readers to ``reduce`` what they read."""
+        self._update(reduce(batch.select(self.schema.names)), replaced=())
+        if piled_up := [shard for shard, folders in self._latest().folders.items() if len(folders) > MAX_APPENDS]:
+            self._update(reduce(self.read(piled_up)), piled_up)
 
     def superseded_folders(self) -> list[str]:
         """Folders the table no longer needs. They are left for the owner's retention policy to delete."""
-        live = set(self._latest().folders.values())
+        live = {folder for folders in self._latest().folders.values() for folder in folders}
         names = child_names(self.spark, self.path)
         return sorted(f"{self.path}/{name}" for name in names if name.startswith("rows-") and name not in live)
 
-    def _shard(self) -> Column:
-        return F.expr(self._latest().shard_by).alias("shard")
-
     def _shards_of(self, rows: DataFrame) -> set[str]:
-        return {str(row.shard) for row in rows.select(self._shard()).distinct().collect()}
+        return {str(shard) for (shard,) in rows.selectExpr(self._latest().shard_by).distinct().collect()}
 
     def _record_path(self, version: int) -> str:
         return f"{self.path}/commits/{version:08d}.json"
@@ -131,22 +140,21 @@ class ShardedTable:
             self._known = _Commit(**read_record(self.spark, self._record_path(version)))
         return self._known
 
-    def _commit(self, rows: DataFrame, replaced: Collection[str], batch_id: BatchId | None = None) -> None:
+    def _update(self, rows: DataFrame, replaced: Collection[str], batch_id: BatchId | None = None) -> None:
         before = self._latest()
-        folder = f"rows-{uuid.uuid4().hex}"
-        (
-            rows.select(*self.schema.names, self._shard())
-            # Unlike a repartition, a rebalance splits a large shard over as many tasks as it needs.
-            .hint("rebalance", "shard")
-            .sortWithinPartitions("shard", *self._order)
-            .write.partitionBy("shard")
-            .parquet(f"{self.path}/{folder}")
-        )
-        folders = {shard: kept for shard, kept in before.folders.items() if shard not in replaced}
-        for name in child_names(self.spark, f"{self.path}/{folder}"):
-            if name.startswith("shard=") and folders.setdefault(name.removeprefix("shard="), folder) != folder:
-                raise ValueError(f"The update of {self.path} has rows in {name}, which its keys do not cover")
+        kept = {shard: folders for shard, folders in before.folders.items() if shard not in replaced}
         batches = before.batches | ({batch_id.source: batch_id.number} if batch_id else {})
-        after = _Commit(before.version + 1, before.shard_by, folders, batches)
+        # Unlike a repartition, a rebalance splits a large shard over as many tasks as it needs.
+        rows = rows.select(*self.schema.names, F.expr(before.shard_by).alias("shard")).hint("rebalance", "shard")
+        self._commit(rows, replace(before, folders=kept, batches=batches))
+
+    def _commit(self, rows: DataFrame, kept: _Commit) -> None:
+        folder, folders = f"rows-{uuid.uuid4().hex}", dict(kept.folders)
+        rows.sortWithinPartitions("shard", *self._order).write.partitionBy("shard").parquet(f"{self.path}/{folder}")
+        for name in child_names(self.spark, f"{self.path}/{folder}"):
+            if name.startswith("shard="):
+                shard = name.removeprefix("shard=")
+                folders[shard] = [*folders.get(shard, ()), folder]
+        after = replace(kept, version=kept.version + 1, folders=folders)
         write_record(self.spark, self._record_path(after.version), asdict(after))
         self._known = after

@@ -1,12 +1,11 @@
 """The stored bars, and the features that follow them."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketloom.operators.assets import tickers_of
-from marketloom.operators.bars import BAR_KEY, merge_fetches, track_fetches, traded_bars
+from marketloom.operators.bars import BAR_KEY, current_bars, merge_fetches, track_fetches, traded_bars
 from marketloom.operators.indicators import FEATURE_SCHEMA, price_features
-from marketloom.sources.schemas import INPUT_SCHEMAS
+from marketloom.sources.schemas import BARS, INPUT_SCHEMAS
 from marketloom.sources.sharded import ShardedTable
 
 
@@ -16,19 +15,34 @@ def by_period(months: int = 12) -> str:
 
 
 class BarHistory:
-    """The latest fetch of every ticker and day; sharded by asset unless ``shard_by`` says otherwise."""
+    """The latest fetch of every ticker and day, as a table that anyone can read as it stands."""
 
-    def __init__(self, spark: SparkSession, path: str, shard_by: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, months_per_shard: int = 12):
         schema = f"{INPUT_SCHEMAS['price_bars']}, first_fetched_at timestamp"
-        self.table = ShardedTable(spark, path, schema, BAR_KEY, shard_by)
+        self.table = ShardedTable(spark, path, schema, BAR_KEY, by_period(months_per_shard))
 
     def merge(self, downloads: DataFrame) -> None:
         """Insert new bars and replace those fetched earlier, whatever the order of the batches."""
         self.table.merge(track_fetches(downloads), merge_fetches)
 
+
+class BarLog:
+    """The bars that a job has been given so far, for recomputing single assets.
+
+    A day's batch touches nearly every asset. It is therefore appended, not merged, and the latest fetch
+    is chosen on reading: what is written grows with the batch and not with the history.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = ShardedTable(spark, path, f"{BARS}, fetched_at timestamp", BAR_KEY)
+
+    def add(self, downloads: DataFrame) -> None:
+        """Store a batch. Order and repeats make no difference to what is read."""
+        self.table.append(downloads, current_bars)
+
     def traded_bars(self, tickers: DataFrame) -> DataFrame:
         """All traded bars of some assets, read from their shards alone."""
-        return traded_bars(self.table.lookup(tickers).drop("fetched_at"))
+        return traded_bars(self.table.lookup(tickers))
 
 
 class FeatureStore:
@@ -38,14 +52,13 @@ class FeatureStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._bars = BarHistory(spark, f"{folder}/bars")
+        self._bars = BarLog(spark, f"{folder}/bars")
         self.table = ShardedTable(spark, f"{folder}/features", f"{FEATURE_SCHEMA}, is_new boolean", BAR_KEY)
 
     def refresh(self, downloads: DataFrame) -> None:
         """Apply a batch. A change to an old day reaches all later rows, so whole assets are replaced."""
-        self._bars.merge(downloads)
+        self._bars.add(downloads)
         touched = tickers_of(downloads)
-        features = price_features(self._bars.traded_bars(touched))
         known = self.table.lookup(touched).select(*BAR_KEY, "is_new")
-        is_refresh = self.table.version > 0
-        self.table.replace(touched, features.join(known, list(BAR_KEY), "left").fillna({"is_new": is_refresh}))
+        features = price_features(self._bars.traded_bars(touched)).join(known, list(BAR_KEY), "left")
+        self.table.replace(touched, features.fillna({"is_new": self.table.version > 0}))

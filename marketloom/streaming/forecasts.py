@@ -12,7 +12,7 @@ from marketloom.operators.serving import next_day_forecast
 from marketloom.sources.schemas import INPUT_SCHEMAS
 from marketloom.sources.sharded import ShardedTable
 from marketloom.stores.models import ModelSet, load_models
-from marketloom.stores.prices import BarHistory
+from marketloom.stores.prices import BarLog
 from marketloom.streaming.base import Stream
 
 
@@ -24,7 +24,7 @@ class ForecastStream(Stream):
     def __init__(self, spark: SparkSession, folder: str, models: ModelSet):
         super().__init__(spark, folder)
         self._models = materialize(servable(models.checked()))
-        self._bars = BarHistory(spark, f"{folder}/bars")
+        self._bars = BarLog(spark, f"{folder}/bars")
         schema = (
             "ticker string, last_date date, forecast_date date, n_members int, last_close double, "
             "pred_return double, pred_price double, change_pct double"
@@ -32,7 +32,7 @@ class ForecastStream(Stream):
         self._forecasts = ShardedTable(spark, f"{folder}/forecasts", schema)
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        self._bars.merge(batch)
+        self._bars.add(batch)
         touched = tickers_of(batch)
         features = price_features(self._bars.traded_bars(touched))
         self._forecasts.replace(touched, next_day_forecast(features, self._models.join(touched, "ticker", "left_semi")))
@@ -52,14 +52,14 @@ class ForecastErrorStream(Stream):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._bars = BarHistory(spark, f"{folder}/bars")
+        self._bars = BarLog(spark, f"{folder}/bars")
         self._log = ShardedTable(spark, f"{folder}/forecast_log", INPUT_SCHEMAS["forecast_log"], evaluation.FORECAST_KEY)
         schema = "ticker string, month_start date, n_forecasts bigint, n_hits bigint, mape double, mae double"
         self._errors = ShardedTable(spark, f"{folder}/monthly_errors", schema, ("ticker", "month_start"))
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        self._log.merge(batch.where(F.col("feed") == "forecast_log"), evaluation.latest_issues)
-        self._bars.merge(batch.where(F.col("feed") == "price_bars"))
+        self._log.append(batch.where(F.col("feed") == "forecast_log"), evaluation.latest_issues)
+        self._bars.add(batch.where(F.col("feed") == "price_bars"))
         touched = tickers_of(batch)
         prices = evaluation.ensemble_prices(self._log.lookup(touched), self._bars.traded_bars(touched))
         self._errors.replace(touched, evaluation.monthly_errors(prices))

@@ -12,7 +12,7 @@ from marketloom.sources.drop_folder import unpack_files
 from marketloom.sources.schemas import BARS
 from marketloom.sources.sharded import ShardedTable
 from marketloom.sources.tables import read_input
-from marketloom.stores.prices import BarHistory, by_period
+from marketloom.stores.prices import BarLog, by_period
 from marketloom.streaming.base import Stream
 
 
@@ -50,8 +50,7 @@ class IngestStream(Stream):
         self._history = ShardedTable(spark, f"{folder}/price_history", schema, BAR_KEY, by_period(months_per_shard))
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        accepted = bars.listed_only(bars.in_period(batch), self._assets)
-        self._history.merge(bars.adjust_prices(accepted), bars.current_bars)
+        self._history.merge(bars.ingest_bars(batch.drop("feed"), self._assets), bars.current_bars)
 
     def result(self) -> DataFrame:
         return self._history.read()
@@ -64,7 +63,7 @@ class IndicatorStream(Stream):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._bars = BarHistory(spark, f"{folder}/bars")
+        self._bars = BarLog(spark, f"{folder}/bars")
         schema = (
             "ticker string, n_traded bigint, last_date date, close_price double, log_returns double, "
             "sma_50 double, sma_200 double, volatility_20d double, rsi double"
@@ -72,7 +71,7 @@ class IndicatorStream(Stream):
         self._latest = ShardedTable(spark, f"{folder}/latest_indicators", schema)
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        self._bars.merge(batch)
+        self._bars.add(batch)
         touched = tickers_of(batch)
         self._latest.replace(touched, latest_indicators(self._bars.traded_bars(touched)))
 
