@@ -6,13 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.functions.tickers import is_etf, is_financial
-from marketloom.operators.ordering import number_rows
+from marketloom.operators.ordering import last_rows, number_rows
+from marketloom.sources.schemas import INPUT_SCHEMAS
 
 
 def asset_universe(spark: SparkSession, stocks: Sequence[str], etfs: Sequence[str]) -> DataFrame:
-    """An assets table made from two hand-kept lists of tickers."""
-    listed = [(ticker, "stock") for ticker in stocks] + [(ticker, "etf") for ticker in etfs]
-    return spark.createDataFrame(listed, "ticker string, asset_class string")
+    """An ``assets`` table, without names, made from two hand-kept lists of tickers."""
+    listed = [(ticker, "stock", None) for ticker in stocks] + [(ticker, "etf", None) for ticker in etfs]
+    return spark.createDataFrame(listed, INPUT_SCHEMAS["assets"])
+
+
+def assets_by_spelling(bars: DataFrame) -> DataFrame:
+    """An ``assets`` table, without names, for bars that come with no lists."""
+    asset_class = F.when(is_etf(), "etf").otherwise("stock")
+    return tickers_of(bars).withColumns({"asset_class": asset_class, "asset_name": F.lit(None).cast("string")})
 
 
 def listed_assets(assets: DataFrame) -> DataFrame:
@@ -41,6 +48,16 @@ def list_tickers(bars: DataFrame) -> DataFrame:
     return number_rows(tickers_of(bars), ["ticker"], "list_pos")
 
 
+def spot_check(rows: DataFrame, seed: int, count: int) -> DataFrame:
+    """The last ``count`` rows of one asset, drawn among those that have more.
+
+    The draw is by a hash of seed and ticker, so it does not depend on how the rows are laid out.
+    """
+    candidates = rows.groupBy("ticker").count().where(F.col("count") > count)
+    drawn = candidates.orderBy(F.md5(F.concat(F.lit(str(seed)), "ticker"))).limit(1)
+    return last_rows(rows.join(F.broadcast(drawn), "ticker", "left_semi"), count).drop("rows_back")
+
+
 def ingest_status(assets: DataFrame, bars: DataFrame) -> DataFrame:
     """Each listed asset as 'loaded' or 'failed', with the days that its bars cover."""
     coverage = bars.groupBy("ticker").agg(

@@ -36,6 +36,12 @@ def select_features(rows: DataFrame, wanted: Sequence[str] = KNOWN_INPUTS) -> li
     return [name for name in wanted if name in present]
 
 
+def pad_features(rows: DataFrame, wanted: Sequence[str] = KNOWN_INPUTS) -> DataFrame:
+    """Make each wanted model input 0 where its value, or its whole column, is missing."""
+    present = select_features(rows, wanted)
+    return rows.fillna(0, present).withColumns({name: F.lit(0.0) for name in wanted if name not in present})
+
+
 def next_return_target(features: DataFrame) -> DataFrame:
     """Add ``target``, the log return to the asset's next row."""
     return features.withColumn("target", log_ratio(F.lead("close_price").over(asset_timeline()), "close_price"))
@@ -44,10 +50,13 @@ def next_return_target(features: DataFrame) -> DataFrame:
 def labelled_rows(features: DataFrame, daily: DataFrame, strict: bool = True) -> DataFrame:
     """Every feature row with its target, its day's news and whether it is ``usable`` for training.
 
-    A usable row has a target. If ``strict``, it is also complete and falls on a day with news, unless
-    there is no news at all. ``daily`` is looked at to find that out, so pass it stored or materialized.
+    A usable row has a target, and an exchange rate if that is among the features. If ``strict``, it is
+    also complete and falls on a day with news, unless there is no news at all. ``daily`` is looked at to
+    find that out, so pass it stored or materialized.
     """
     usable = F.isnotnull("target")
+    if "usd_inr" in features.columns:
+        usable &= F.isnotnull("usd_inr")
     if strict:
         usable &= is_complete() if daily.isEmpty() else is_complete() & F.col("has_news")
     news = daily.select("news_date", *NEWS_INPUTS)
@@ -77,14 +86,10 @@ def training_rows(features: DataFrame, daily: DataFrame, strict: bool = True) ->
     return rows.select(*BAR_KEY, "row_no", "split", *select_features(rows), "target")
 
 
-def in_training(name: str) -> Column:
-    """The column on 'train' rows and null on others, so that an aggregate of it never sees a test day."""
-    return F.when(F.col("split") == "train", F.col(name))
-
-
 def asset_volatility(train_only: bool = False) -> Column:
     """Aggregate: the sample standard deviation of the daily returns."""
-    return F.stddev_samp(in_training("log_returns") if train_only else "log_returns")
+    returns = F.col("log_returns")
+    return F.stddev_samp(F.when(F.col("split") == "train", returns) if train_only else returns)
 
 
 def asset_lookback(rows: DataFrame) -> DataFrame:

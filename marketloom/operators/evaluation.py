@@ -229,7 +229,8 @@ def baseline_predictions(rows: DataFrame) -> DataFrame:
         F.when(F.col("lookback") == length, F.avg("log_returns").over(timeline.rowsBetween(-length, -1)))
         for length in LOOKBACKS
     ]
-    return blend(similar_patterns(rows.withColumn("base_return", F.coalesce(*means)), carry=["lookback", "base_return"]))
+    rows = rows.withColumn("base_return", F.coalesce(*means))
+    return blend(similar_patterns(rows, carry=["lookback", "base_return"]))
 
 
 def blend_sweep(

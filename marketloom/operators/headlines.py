@@ -1,7 +1,6 @@
 """Finding the finance news in a general feed."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,11 +42,6 @@ def parse_headlines(feed: DataFrame) -> DataFrame:
     )
 
 
-def union_batches(*batches: DataFrame) -> DataFrame:
-    """All rows of several batches of headlines, repeats included; a column that one lacks is null there."""
-    return reduce(lambda rows, batch: rows.unionByName(batch, allowMissingColumns=True), batches)
-
-
 def keyword_filter(
     headlines: DataFrame, keywords: Sequence[str] = FINANCE_KEYWORDS, whole_word: bool = False
 ) -> DataFrame:
@@ -111,7 +105,11 @@ def keyword_hits(headlines: DataFrame, keywords: Sequence[str] = FINANCE_KEYWORD
         .select(F.array_compact(F.array(*hits)).alias("hits"))
         .select((F.size("hits") == 1).alias("sole"), F.inline_outer("hits"))
         .groupBy("keyword")
-        .agg(F.count("*").alias("n_matches"), F.count_if("whole").alias("n_whole_word"), F.count_if("sole").alias("n_sole"))
+        .agg(
+            F.count("*").alias("n_matches"),
+            F.count_if("whole").alias("n_whole_word"),
+            F.count_if("sole").alias("n_sole"),
+        )
     )
     every_keyword = headlines.sparkSession.tvf.explode(F.lit(keywords)).toDF("keyword")
     return every_keyword.join(F.broadcast(counts), "keyword", "left").fillna(0)

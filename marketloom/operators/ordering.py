@@ -1,6 +1,7 @@
-"""Choosing and numbering rows without bringing a whole table, or a hot key, into one task."""
+"""Combining, choosing and numbering rows without bringing a whole table, or a hot key, into one task."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +11,11 @@ from marketloom.functions.numeric import ColumnOrName
 from marketloom.functions.windows import asset_timeline, so_far
 
 
+def union_batches(*batches: DataFrame) -> DataFrame:
+    """All rows of several batches, repeats included; a column that one of them lacks is null there."""
+    return reduce(lambda rows, batch: rows.unionByName(batch, allowMissingColumns=True), batches)
+
+
 def latest_version(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
     """One row per key: the one with the greatest ``version``, nulls included.
 

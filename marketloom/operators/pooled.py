@@ -56,7 +56,7 @@ def predict_pooled(sequences: DataFrame, model: PooledModel) -> DataFrame:
     return sequences.withColumn("pred_return", output("x"))
 
 
-def train_pooled(sequences: DataFrame, inputs: int, recipe: Recipe = POOLED_RECIPE) -> tuple[PooledModel, EarlyStopping]:
+def train_pooled(sequences: DataFrame, inputs: int, recipe: Recipe) -> tuple[PooledModel, EarlyStopping]:
     """Fit the network to materialized sequences of ``inputs`` values a step; return it and its losses."""
     model = PooledModel(recipe.shape(inputs), initial_weights(recipe.shape(inputs), np.random.default_rng(recipe.seed)))
     # Dealing by a hash gives each task a fair sample of all assets, and the same one on a retry.

@@ -10,7 +10,7 @@ from marketloom.functions.forecasts import mae
 from marketloom.kernels.arrays import to_lists
 from marketloom.kernels.history import HISTORY_COLUMNS, TRAIN_ROLES, AssetHistory
 from marketloom.kernels.linear import ridge
-from marketloom.operators.dataset import NEWS_INPUTS, select_features
+from marketloom.operators.dataset import select_features
 
 RIDGE_PENALTY = 0.001
 
@@ -58,10 +58,10 @@ def ridge_forecasts(fits: DataFrame) -> DataFrame:
     return fits.select("ticker", "variant", F.inline("forecasts"))
 
 
-def sentiment_ablation(rows: DataFrame) -> DataFrame:
-    """Per asset, the linear forecaster's test error with and without the news inputs."""
+def ablation(rows: DataFrame, name: str, left_out: Sequence[str]) -> DataFrame:
+    """Per asset, the test error with and without some inputs; ``<name>_gain`` is what having them saves."""
     inputs = select_features(rows)
-    variants = {"with_news": inputs, "without_news": [name for name in inputs if name not in NEWS_INPUTS]}
+    variants = {f"with_{name}": inputs, f"without_{name}": [kept for kept in inputs if kept not in left_out]}
     errors = [
         mae(F.when(F.col("variant") == variant, F.col("pred_return")), "target").alias(f"mae_{variant}")
         for variant in variants
@@ -69,6 +69,6 @@ def sentiment_ablation(rows: DataFrame) -> DataFrame:
     return (
         ridge_forecasts(fit_ridge(rows, variants))
         .groupBy("ticker")
-        .agg(F.count_if(F.col("variant") == "with_news").alias("n_test"), *errors)
-        .withColumn("news_gain", F.col("mae_without_news") - F.col("mae_with_news"))
+        .agg(F.count_if(F.col("variant") == f"with_{name}").alias("n_test"), *errors)
+        .withColumn(f"{name}_gain", F.col(f"mae_without_{name}") - F.col(f"mae_with_{name}"))
     )

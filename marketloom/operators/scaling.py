@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.windows import whole_asset
-from marketloom.operators.dataset import in_training, select_features
+from marketloom.operators.dataset import select_features
 
 QUARTILES = (0.25, 0.5, 0.75)
 # A range below this share of the median is float error in a constant input, and counts as no range.
@@ -14,11 +14,12 @@ RANGE_NOISE = 1e-13
 def fit_robust_scaler(rows: DataFrame) -> DataFrame:
     """The scaler table for training rows: ``center`` and ``spread`` per asset and model input."""
     inputs = select_features(rows)
+    scalers = (f"'{name}', {number}, {_center(name)}, {_spread(name)}" for number, name in enumerate(inputs))
     return (
         rows.groupBy("ticker")
-        .agg(F.array(*map(_train_quartiles, inputs)).alias("quartiles"))
-        .select("ticker", F.posexplode(F.transform("quartiles", _scaler)).alias("feature_no", "scaler"))
-        .select("ticker", F.get(F.lit(inputs), "feature_no").alias("feature_name"), "feature_no", "scaler.*")
+        .agg(*(_train_quartiles(name).alias(f"_quartiles_{name}") for name in inputs))
+        .selectExpr("ticker", f"stack({len(inputs)}, {', '.join(scalers)})")
+        .toDF("ticker", "feature_name", "feature_no", "center", "spread")
     )
 
 
@@ -30,30 +31,30 @@ def robust_scale(rows: DataFrame) -> DataFrame:
     """
     inputs, asset = select_features(rows), whole_asset()
     quartiles = {f"_quartiles_{name}": _train_quartiles(name).over(asset) for name in inputs}
-    scalers = [_scaler(F.col(name)) for name in quartiles]
-    step = F.array(*((F.col(name) - scaler.center) / scaler.spread for name, scaler in zip(inputs, scalers)))
-    return rows.withColumns(quartiles).select(*rows.columns, step.alias("step"))
+    scaled = (f"({name} - {_center(name)}) / {_spread(name)}" for name in inputs)
+    return rows.withColumns(quartiles).selectExpr(*rows.columns, f"array({', '.join(scaled)}) AS step")
 
 
 def approx_pooled_scaler(rows: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Quartiles of each model input over all assets' training days, within 1 / ``accuracy`` in rank."""
-    inputs = select_features(rows)
-    sketches = rows.where(F.col("split") == "train").agg(
-        F.count("*").alias("n_values"),
-        F.array(*(F.percentile_approx(F.col(name).cast("double"), QUARTILES, accuracy) for name in inputs)).alias("all"),
-    )
+    quartiles = F.percentile_approx("value", QUARTILES, accuracy)
+    estimates = [quartiles[place].alias(f"q{100 * share:.0f}") for place, share in enumerate(QUARTILES)]
     return (
-        sketches.where(F.col("n_values") > 0)
-        .select("n_values", F.explode(F.map_from_arrays(F.lit(inputs), "all")).alias("feature_name", "quartiles"))
-        .select("feature_name", "n_values", *(F.col("quartiles")[at].alias(f"q{25 * (at + 1)}") for at in range(3)))
+        rows.where(F.col("split") == "train")
+        .unpivot([], select_features(rows), "feature_name", "value")
+        .groupBy("feature_name")
+        .agg(F.count("*").alias("n_values"), *estimates)
     )
 
 
 def _train_quartiles(name: str) -> Column:
-    return F.percentile(in_training(name), QUARTILES)
+    return F.expr(f"percentile(if(split = 'train', {name}, NULL), array{QUARTILES})")
+
+
+def _center(name: str) -> str:
+    return f"_quartiles_{name}[1]"
 
 
-def _scaler(quartiles: Column) -> Column:
-    center, width = quartiles[1], quartiles[2] - quartiles[0]
-    spread = F.when(width > RANGE_NOISE * F.abs(center), width).otherwise(1.0)
-    return F.struct(center.alias("center"), spread.alias("spread"))
+def _spread(name: str) -> str:
+    width = f"_quartiles_{name}[2] - _quartiles_{name}[0]"
+    return f"if({width} > {RANGE_NOISE} * abs({_center(name)}), {width}, 1)"

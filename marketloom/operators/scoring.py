@@ -38,16 +38,17 @@ class WordScorer:
         carried = [name for name in headlines.columns if name != "title"]
         tokens = words("title") if self.max_tokens is None else F.slice(words("title"), 1, self.max_tokens)
         weights = self.weights.select("token", *(finite(f"w_{label}").alias(label) for label in LABELS))
-        sums = (
+        sums = [(F.zeroifnull(F.sum(label)) + prior).alias(label) for label, prior in zip(LABELS, self.priors)]
+        best = F.greatest(*LABELS)
+        label = F.when(F.col("neutral") == best, "neutral").when(F.col("positive") == best, "positive")
+        confidence = 1 / sum(F.exp(F.col(name) - best) for name in LABELS)
+        return (
             headlines.select(*carried, F.explode_outer(tokens).alias("_word"))
             .join(weights, F.lower("_word") == F.col("token"), "left")
             .groupBy(*carried)
-            .agg(*((F.coalesce(F.sum(label), F.lit(0.0)) + prior).alias(label) for label, prior in zip(LABELS, self.priors)))
+            .agg(*sums)
+            .select(*carried, label.otherwise("negative").alias("sentiment_label"), confidence.alias("confidence"))
         )
-        best = F.greatest(*LABELS)
-        label = F.when(F.col("neutral") == best, "neutral").when(F.col("positive") == best, "positive")
-        confidence = 1 / sum(F.exp(F.col(name) - best) for name in LABELS)
-        return sums.select(*carried, label.otherwise("negative").alias("sentiment_label"), confidence.alias("confidence"))
 
 
 def score_headlines(headlines: DataFrame, scorer: Scorer) -> DataFrame:

@@ -30,7 +30,8 @@ def with_sector(
     sector = F.when((F.col("asset_class") == "etf") | is_etf(), "fund")
     for name, parts in markers.items():
         sector = sector.when(has_marker("ticker", parts), name)
-    return rows.join(listed_assets(assets), "ticker", "left").select(*rows.columns, sector.otherwise("other").alias("sector"))
+    classed = rows.join(listed_assets(assets), "ticker", "left")
+    return classed.select(*rows.columns, sector.otherwise("other").alias("sector"))
 
 
 def sector_features(

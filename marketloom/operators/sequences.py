@@ -45,6 +45,11 @@ def sequence_rows(rows: DataFrame) -> DataFrame:
     return rows.transform(with_lookback).transform(robust_scale).transform(validation_split, F.col("lookback"))
 
 
+def flatten_sequence(steps: Column | str, length: Column | int) -> Column:
+    """The last ``length`` steps of an array of steps as one vector, oldest first."""
+    return F.flatten(F.slice(steps, -length, length))
+
+
 def make_sequences(rows: DataFrame, include_anchor: bool = False, train_only: bool = False) -> DataFrame:
     """One row per sequence of the training rows, with its steps flattened into ``x``, oldest first.
 
@@ -52,21 +57,20 @@ def make_sequences(rows: DataFrame, include_anchor: bool = False, train_only: bo
     serving, and ``train_only`` keeps test days out of the choice of look-back.
     """
     newest = 0 if include_anchor else 1
-    timeline = asset_timeline()
-    steps = {f"_step_{back}": F.lag("step", newest + back).over(timeline) for back in reversed(range(max(LOOKBACKS)))}
-    x = F.coalesce(*(F.when(F.col("lookback") == length, F.concat(*list(steps)[-length:])) for length in LOOKBACKS))
+    timeline, oldest_first = asset_timeline(), reversed(range(newest, newest + max(LOOKBACKS)))
+    steps = F.array(*(F.lag("step", back).over(timeline) for back in oldest_first))
     return (
         rows.transform(with_lookback, train_only)
         .transform(robust_scale)
         .transform(validation_split, F.col("lookback") + newest - 1)
-        .withColumns(steps)
+        .withColumn("steps", steps)
         .where(F.isnotnull("role"))
         .select(
             "ticker",
             F.col("trade_date").alias("anchor_date"),
             F.col("role").alias("split"),
             "lookback",
-            x.alias("x"),
+            flatten_sequence("steps", F.col("lookback")).alias("x"),
             "target",
             F.col("close_price").alias("base_close"),
         )

@@ -29,11 +29,11 @@ def upsert_bars(
     out_dir: str | None = None,
     cuts: Sequence[datetime] = BAR_CUTS,
     order: Sequence[int] = (0, 2, 1, 2),
-    months_per_shard: int = 12,
 ) -> DataFrame:
     """Merge batches of new, late and corrected bars, cut by fetch time, into the stored bars."""
-    history = BarHistory(spark, f"{job_folder(spark, out_dir, 'bar-upserts')}/bars", months_per_shard)
-    batches = _cut(read_input(spark, data_dir, "price_bars"), "fetched_at", cuts)
+    inputs = Inputs(spark, data_dir)
+    history = BarHistory(spark, f"{job_folder(spark, out_dir, 'bar-upserts')}/current_bars", inputs.tickers().count())
+    batches = _cut(inputs.table("price_bars"), "fetched_at", cuts)
     for number in order:
         history.merge(batches[number])
     return history.table.read()

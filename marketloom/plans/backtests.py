@@ -9,17 +9,20 @@ from pyspark.sql import functions as F
 from marketloom.cluster import job_folder, materialize
 from marketloom.kernels.fitting import Recipe
 from marketloom.operators import evaluation, neighbors, ridge
+from marketloom.operators.dataset import NEWS_INPUTS
 from marketloom.operators.models import servable
 from marketloom.operators.pattern_search import cross_asset_neighbors
-from marketloom.operators.runs import mean_metrics
+from marketloom.operators.runs import METRIC_NAMES, mean_metrics
 from marketloom.operators.sequences import SEQUENCE_KEY, make_sequences, skipped_assets
 from marketloom.operators.serving import predict_test_sequences
 from marketloom.plans.inputs import DEFAULT_RUN_DATE, Inputs
 from marketloom.plans.training import train_and_store
-from marketloom.sources.tables import write_report, write_table
+from marketloom.sources.tables import input_path, write_report, write_table
 
 log = logging.getLogger(__name__)
 
+RESULTS_FILE = "holdout_metrics.csv"
+
 
 def backtest(
     spark: SparkSession,
@@ -27,12 +30,15 @@ def backtest(
     out_dir: str | None = None,
     run_date: date = DEFAULT_RUN_DATE,
     recipe: Recipe = Recipe(),
+    sentiment_path: str | None = None,
+    exchange_rate: bool = False,
 ) -> DataFrame:
     """Train each asset's ensemble, blend it with similar past patterns, and score it on the last 15% of days.
 
-    The output folder gets the models, scalers and losses, every test day's prices, and the metrics.
+    The output folder gets the models, scalers and losses, every test day's prices, and the metrics. It can
+    be served from, and reported on, as it is. The inputs are chosen as for ``train_forecasters``.
     """
-    inputs, folder = Inputs(spark, data_dir), job_folder(spark, out_dir, "backtest")
+    inputs, folder = Inputs(spark, data_dir, sentiment_path, exchange_rate), job_folder(spark, out_dir, "backtest")
     rows = materialize(inputs.sequence_rows())
     _, trained = train_and_store(rows, folder, run_date, recipe)
     forecasts = predict_test_sequences(rows, servable(trained.checked()))
@@ -49,12 +55,12 @@ def baseline_backtest(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def _score(predictions: DataFrame, skipped: DataFrame, folder: str) -> DataFrame:
     prices = predictions.select(*SEQUENCE_KEY, "lookback", "base_close", "pred_return", "pred_price", "actual_price")
-    metrics = materialize(evaluation.holdout_metrics(write_table(prices, f"{folder}/holdout_prices")))
-    published = metrics.select("ticker", "mape", "rmse", "mae", "r2_score", "naive_mape", "n_test", "lookback")
-    write_table(published, f"{folder}/holdout_metrics.csv", "csv")
+    metrics = evaluation.holdout_metrics(write_table(prices, f"{folder}/holdout_prices"))
+    metrics = write_table(metrics.withColumn("file_path", F.lit(RESULTS_FILE)), input_path(folder, "run_metrics"))
+    write_table(metrics.select("ticker", *METRIC_NAMES), f"{folder}/{RESULTS_FILE}", "csv")
     write_report(skipped, f"{folder}/skipped_assets", "Assets that cannot be backtested")
     log.info("Backtest finished: %s", metrics.agg(*mean_metrics()).first().asDict())
-    return metrics
+    return metrics.drop("file_path")
 
 
 def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,4 +107,9 @@ def ridge_forecaster(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def sentiment_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test per asset whether news improves the forecast, by fitting the same model with and without it."""
-    return ridge.sentiment_ablation(Inputs(spark, data_dir).sequence_rows())
+    return ridge.ablation(Inputs(spark, data_dir).sequence_rows(), "news", NEWS_INPUTS)
+
+
+def exchange_rate_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test per asset whether the exchange rate improves the forecast, before training networks with it."""
+    return ridge.ablation(Inputs(spark, data_dir, exchange_rate=True).sequence_rows(), "rate", ["usd_inr"])

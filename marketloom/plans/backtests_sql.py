@@ -13,7 +13,8 @@ pairs AS (
             / nullif(sqrt(list_dot_product(test.x, test.x) * list_dot_product(past.x, past.x)), 0),
             0
         ) AS distance
-    FROM (FROM sequences WHERE split = 'test') AS test JOIN (FROM sequences WHERE split <> 'test') AS past USING (ticker)
+    FROM (FROM sequences WHERE split = 'test') AS test
+    JOIN (FROM sequences WHERE split <> 'test') AS past USING (ticker)
 )
 SELECT *, (row_number() OVER (PARTITION BY ticker, anchor_date ORDER BY distance, neighbor_date))::INT AS neighbor_rank
 FROM pairs QUALIFY neighbor_rank <= 20

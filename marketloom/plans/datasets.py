@@ -13,7 +13,7 @@ def training_rows(spark: SparkSession, data_dir: str, sentiment_path: str | None
 
     Sentiment is computed from the feed, or read from ``sentiment_path``; without any, its inputs are 0.
     """
-    return Inputs(spark, data_dir).training_rows(sentiment_path)
+    return Inputs(spark, data_dir, sentiment_path).training_rows()
 
 
 def training_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The prepared inputs that many jobs start from."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,21 +10,29 @@ from marketloom.cluster import materialize, use_all_cores
 from marketloom.operators import bars, dataset, evaluation, headlines, indicators, sentiment, sequences
 from marketloom.operators.assets import tickers_of
 from marketloom.operators.headlines import FINANCE_KEYWORDS
+from marketloom.operators.macro import join_macro
 from marketloom.operators.scoring import Scorer, WordScorer, score_headlines
-from marketloom.sources.tables import read_input, scan_optional
+from marketloom.sources.tables import empty_table, has_input, read_input, scan_optional
 
 # The day that jobs take as today unless they are given one. It is fixed so that reruns agree.
 DEFAULT_RUN_DATE = date(2025, 12, 31)
 
 
+@dataclass(frozen=True)
 class Inputs:
-    """The tables of one input folder, and the first steps derived from them."""
+    """The tables of one input folder, and the first steps derived from them.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
-        self.spark = spark
-        self.data_dir = data_dir
+    Daily sentiment is computed from the feed unless ``sentiment_path`` names a stored table of it.
+    ``exchange_rate`` adds ``usd_inr`` to the features, and so to what models are fed.
+    """
+
+    spark: SparkSession
+    data_dir: str
+    sentiment_path: str | None = None
+    exchange_rate: bool = False
 
     def table(self, name: str, optional: bool = False) -> DataFrame:
+        """An input table; an ``optional`` one that is missing reads as empty."""
         return read_input(self.spark, self.data_dir, name, optional)
 
     def tickers(self) -> DataFrame:
@@ -31,12 +40,16 @@ class Inputs:
         return tickers_of(self.table("price_bars"))
 
     def traded_bars(self) -> DataFrame:
+        """The latest fetch of every day on which an asset traded."""
         return bars.traded_bars(self.table("price_bars"))
 
     def features(self) -> DataFrame:
-        return indicators.price_features(self.traded_bars())
+        """The price features of the traded bars."""
+        features = indicators.price_features(self.traded_bars())
+        return join_macro(features, self.table("macro_quotes"), ["usd_inr"]) if self.exchange_rate else features
 
     def finance_headlines(self, keywords: Sequence[str] = FINANCE_KEYWORDS) -> DataFrame:
+        """The parsed headlines that contain a keyword."""
         return headlines.finance_headlines(self.table("headlines"), keywords)
 
     def scorer(self) -> Scorer:
@@ -48,30 +61,34 @@ class Inputs:
         titles = (self.finance_headlines() if of is None else of).select("headline_id", "news_date", "title")
         return score_headlines(use_all_cores(titles, "headline_id"), scorer or self.scorer())
 
-    def sentiment(self, stored_at: str | None = None) -> DataFrame:
-        """Daily sentiment features: computed from the feed, or read from where they are ``stored_at``.
+    def sentiment(self) -> DataFrame:
+        """The daily sentiment features.
 
         Forecasting works without news, so a missing feed or stored table gives no days, not an error.
         """
-        if stored_at:
-            return scan_optional(self.spark, stored_at, sentiment.SENTIMENT_SCHEMA)
-        news = headlines.finance_headlines(self.table("headlines", optional=True))
-        return sentiment.sentiment_features(self.scores(news))
+        if self.sentiment_path:
+            return scan_optional(self.spark, self.sentiment_path, sentiment.SENTIMENT_SCHEMA)
+        if not has_input(self.spark, self.data_dir, "headlines"):
+            return empty_table(self.spark, sentiment.SENTIMENT_SCHEMA)
+        return sentiment.sentiment_features(self.scores())
 
     def causal_sentiment(self) -> DataFrame:
         """Daily sentiment features as they could be known at the end of each day."""
         on_time = sentiment.known_by_day_end(self.finance_headlines())
         return sentiment.sentiment_features(self.scores(on_time), backfill=False)
 
-    def daily_news(self, stored_at: str | None = None) -> DataFrame:
+    def daily_news(self) -> DataFrame:
         """The two sentiment features that models are fed, computed once."""
-        return materialize(self.sentiment(stored_at).select("news_date", *dataset.NEWS_INPUTS))
+        return materialize(self.sentiment().select("news_date", *dataset.NEWS_INPUTS))
 
-    def training_rows(self, sentiment_path: str | None = None) -> DataFrame:
-        return dataset.training_rows(self.features(), self.daily_news(sentiment_path))
+    def training_rows(self) -> DataFrame:
+        """Model inputs and target per usable day, split by time."""
+        return dataset.training_rows(self.features(), self.daily_news())
 
     def sequence_rows(self) -> DataFrame:
+        """The training rows, scaled and marked with the sequence that each anchors."""
         return sequences.sequence_rows(self.training_rows())
 
     def ensemble_prices(self) -> DataFrame:
+        """The logged forecasts beside their outcomes."""
         return evaluation.ensemble_prices(self.table("forecast_log"), self.traded_bars())

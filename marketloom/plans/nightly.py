@@ -7,7 +7,6 @@ again for the same run date, the job skips complete stages and overwrites whatev
 import logging
 from collections.abc import Callable
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +15,7 @@ from pyspark.sql.types import StructType
 from marketloom.cluster import job_folder
 from marketloom.operators import bars, headlines, indicators, sentiment, serving
 from marketloom.operators.models import servable
+from marketloom.operators.ordering import union_batches
 from marketloom.operators.runs import with_recorded_r2
 from marketloom.plans.inputs import DEFAULT_RUN_DATE, Inputs
 from marketloom.sources.filesystem import child_names, exists, read_record, write_record
@@ -49,7 +49,7 @@ def nightly_run(
     night = _Night(Inputs(spark, data_dir), f"{job_folder(spark, out_dir, 'nightly')}/{run_date}", run_date)
     stages = list(STAGES)[: list(STAGES).index(stop_after) + 1]
     night.run(stages)
-    return reduce(DataFrame.unionByName, map(night.describe, stages))
+    return union_batches(*map(night.describe, stages))
 
 
 def nightly_run_in_two_starts(

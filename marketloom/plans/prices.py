@@ -31,10 +31,10 @@ def ingest_bars(
     a failed download leaves the asset's stored history alone; it is listed under ``failed_assets``.
     """
     inputs, folder = Inputs(spark, data_dir), job_folder(spark, out_dir, "ingest")
-    listed = inputs.table("assets")
-    loaded = materialize(bars.ingest_bars(inputs.table("price_bars"), listed, start, run_date))
+    listed, downloads = inputs.table("assets"), inputs.table("price_bars")
+    loaded = bars.listed_only(assets.tickers_of(bars.in_period(downloads, start, run_date)), listed)
     history = ShardedTable(spark, f"{folder}/price_history", BARS, BAR_KEY)
-    history.replace(assets.tickers_of(loaded), loaded)
+    history.replace(loaded, bars.ingest_bars(downloads, listed, start, run_date))
     write_report(assets.tickers_without(listed, loaded), f"{folder}/failed_assets", "Listed assets without bars")
     return history.read()
 
@@ -92,14 +92,9 @@ def recent_candles(spark: SparkSession, data_dir: str, count: int = 35) -> DataF
 
 
 def spot_check(spark: SparkSession, data_dir: str, seed: int = 42, count: int = 100) -> DataFrame:
-    """Draw one asset with over ``count`` feature rows, and give its last closes and means for a look by eye.
-
-    The draw is by a hash of seed and ticker, so it does not depend on how the rows are laid out.
-    """
+    """Draw one asset repeatably at random, and give its last closes and 50-day means for a check by eye."""
     closes = Inputs(spark, data_dir).features().select(*BAR_KEY, "close_price", "sma_50")
-    candidates = closes.groupBy("ticker").count().where(F.col("count") > count)
-    drawn = candidates.orderBy(F.md5(F.concat(F.lit(str(seed)), "ticker"))).limit(1)
-    return last_rows(closes.join(F.broadcast(drawn), "ticker", "left_semi"), count).drop("rows_back")
+    return assets.spot_check(closes, seed, count)
 
 
 def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:

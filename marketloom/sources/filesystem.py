@@ -18,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    """The length of a file in bytes."""
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).getLen()
+
+
 def absolute_uri(spark: SparkSession, path: str) -> str:
     """The path with its scheme, percent-encoded."""
     system, location = _locate(spark, path)

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from marketloom.cluster import partition_by_asset, task_count
 from marketloom.sources.filesystem import child_names, exists, read_record, write_record
-from marketloom.sources.tables import empty_table
+from marketloom.sources.tables import PARQUET_OPTIONS, empty_table
 
 # A shard that has been appended to this often is rewritten as one, to keep its files few.
 MAX_APPENDS = 32
@@ -150,7 +150,8 @@ class ShardedTable:
 
     def _commit(self, rows: DataFrame, kept: _Commit) -> None:
         folder, folders = f"rows-{uuid.uuid4().hex}", dict(kept.folders)
-        rows.sortWithinPartitions("shard", *self._order).write.partitionBy("shard").parquet(f"{self.path}/{folder}")
+        writer = rows.sortWithinPartitions("shard", *self._order).write.partitionBy("shard")
+        writer.options(**PARQUET_OPTIONS).parquet(f"{self.path}/{folder}")
         for name in child_names(self.spark, f"{self.path}/{folder}"):
             if name.startswith("shard="):
                 shard = name.removeprefix("shard=")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from marketloom.cluster import job_folder
 from marketloom.errors import MissingInputError
 from marketloom.sources.filesystem import exists
 from marketloom.sources.schemas import INPUT_SCHEMAS
@@ -22,7 +23,9 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-FORMAT_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS}
+# A reader unpacks thousands of rows at once. Where each holds a network, only the row group bounds that.
+PARQUET_OPTIONS = {"parquet.block.size": 32 << 20}
+FORMAT_OPTIONS = {"parquet": PARQUET_OPTIONS, "csv": CSV_OPTIONS}
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -49,6 +52,11 @@ def input_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def has_input(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the folder has this input table."""
+    return exists(spark, input_path(data_dir, name))
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str, optional: bool = False) -> DataFrame:
     """Read one of the input tables; an ``optional`` one may be missing."""
     return (scan_optional if optional else scan)(spark, input_path(data_dir, name), INPUT_SCHEMAS[name])
@@ -58,23 +66,27 @@ def check_inputs(spark: SparkSession, data_dir: str, names: Iterable[str]) -> No
     """Fail with a list of all missing tables and columns; a declared schema would read them as nulls."""
     problems = []
     for name in names:
-        path = input_path(data_dir, name)
-        if not exists(spark, path):
+        if not has_input(spark, data_dir, name):
             problems.append(f"table {name} is missing")
             continue
-        present = spark.read.parquet(path).columns
+        present = spark.read.parquet(input_path(data_dir, name)).columns
         declared = StructType.fromDDL(INPUT_SCHEMAS[name]).names
         problems += [f"table {name} lacks column {wanted}" for wanted in declared if wanted not in present]
     if problems:
         raise MissingInputError(f"Unusable input in {data_dir}: {'; '.join(problems)}")
 
 
-def write_table(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
-    """Write a table in place of the job's earlier output, and return it as read back."""
-    rows.write.mode("overwrite").options(**FORMAT_OPTIONS[file_format]).format(file_format).save(path)
+def write_table(rows: DataFrame, path: str, file_format: str = "parquet", mode: str = "overwrite") -> DataFrame:
+    """Write a table, by default in place of the job's earlier output, and return it as read back."""
+    rows.write.mode(mode).options(**FORMAT_OPTIONS[file_format]).format(file_format).save(path)
     return scan(rows.sparkSession, path, rows.schema, file_format)
 
 
+def with_known_size(rows: DataFrame, name: str) -> DataFrame:
+    """Pass rows through a table in the shared folder, so that Spark broadcasts them only if they are few."""
+    return write_table(rows, job_folder(rows.sparkSession, None, name))
+
+
 def write_report(rows: DataFrame, path: str, subject: str) -> int:
     """Write what a job skipped or rejected. The list may be long, so only its length is logged."""
     written = Observation()

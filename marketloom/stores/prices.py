@@ -8,18 +8,24 @@ from marketloom.operators.indicators import FEATURE_SCHEMA, price_features
 from marketloom.sources.schemas import BARS, INPUT_SCHEMAS
 from marketloom.sources.sharded import ShardedTable
 
+BARS_PER_SHARD = 10_000_000
 
-def by_period(months: int = 12) -> str:
-    """A sharding of bars by time. New and corrected bars are recent, so a batch touches a shard or two."""
-    return f"(year(trade_date) * 12 + month(trade_date) - 1) div {months}"
+
+def by_period(n_assets: int) -> str:
+    """A sharding of bars by time: a year to a shard for a few assets, down to a day for millions.
+
+    New and corrected bars are recent, so a batch rewrites a shard or two and not the history.
+    """
+    days = min(max(BARS_PER_SHARD // max(n_assets, 1), 1), 365)
+    return f"unix_date(trade_date) div {days}"
 
 
 class BarHistory:
     """The latest fetch of every ticker and day, as a table that anyone can read as it stands."""
 
-    def __init__(self, spark: SparkSession, path: str, months_per_shard: int = 12):
+    def __init__(self, spark: SparkSession, path: str, n_assets: int):
         schema = f"{INPUT_SCHEMAS['price_bars']}, first_fetched_at timestamp"
-        self.table = ShardedTable(spark, path, schema, BAR_KEY, by_period(months_per_shard))
+        self.table = ShardedTable(spark, path, schema, BAR_KEY, by_period(n_assets))
 
     def merge(self, downloads: DataFrame) -> None:
         """Insert new bars and replace those fetched earlier, whatever the order of the batches."""

@@ -7,20 +7,24 @@ where a batch rewrites only what it touches and other jobs can read it.
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from marketloom.operators.ordering import union_batches
+from marketloom.sources.filesystem import exists
 from marketloom.sources.schemas import INPUT_SCHEMAS
-from marketloom.sources.tables import read_input
+from marketloom.sources.tables import read_input, write_table
+
+# By default Spark passes over a file that is a week older than the newest it has seen.
+MAX_FILE_AGE = "36500d"
 
 
 class Stream(ABC):
     """A stream whose tables and saved progress lie together in ``folder``.
 
-    New rows of each table in ``feeds`` arrive as Parquet files in ``<inbox>/<table>``.
+    New rows of each table in ``feeds`` arrive as Parquet files below ``<inbox>/<table>``.
     """
 
     feeds: Sequence[str]
@@ -39,22 +43,24 @@ class Stream(ABC):
 
     def arrivals(self, inbox: str, options: dict[str, object]) -> DataFrame:
         """The rows of all feeds as one stream, with the column ``feed`` naming each row's table."""
-        reader = self.spark.readStream.options(**options)
+        reader = self.spark.readStream.options(recursiveFileLookup=True, **options)
         streams = [
             reader.schema(INPUT_SCHEMAS[feed]).parquet(f"{inbox}/{feed}").withColumn("feed", F.lit(feed))
             for feed in self.feeds
         ]
-        return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), streams)
+        return union_batches(*streams)
 
-    def deliver(self, rows: DataFrame, inbox: str, feed: str) -> None:
-        """Put rows of a feed into the inbox."""
-        rows.write.mode("append").parquet(f"{inbox}/{feed}")
+    def deliver(self, rows: DataFrame, inbox: str, feed: str, delivery_no: int) -> None:
+        """Put rows of a feed into the inbox, unless this delivery is there already."""
+        path = f"{inbox}/{feed}/delivery-{delivery_no}"
+        if not exists(self.spark, f"{path}/_SUCCESS"):
+            write_table(rows, path)
 
     def start(self, inbox: str, every: str | None = None, files_per_batch: int = 1000) -> StreamingQuery:
         """Resume from the saved progress. Poll ``every`` so often, or without it stop once caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            self.arrivals(inbox, {"maxFilesPerTrigger": files_per_batch})
+            self.arrivals(inbox, {"maxFilesPerTrigger": files_per_batch, "maxFileAge": MAX_FILE_AGE})
             .writeStream.foreachBatch(self.apply)
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**trigger)
@@ -76,8 +82,9 @@ class Stream(ABC):
         after each delivery and resumes from its saved progress for the next.
         """
         inbox = f"{self.folder}/inbox"
-        for delivery in range(deliveries):
+        for delivery_no in range(deliveries):
             for feed in self.feeds:
                 rows = read_input(self.spark, data_dir, feed)
-                self.deliver(rows.where(F.pmod(F.xxhash64(*rows.columns), deliveries) == delivery), inbox, feed)
+                is_due = F.pmod(F.xxhash64(*rows.columns), deliveries) == delivery_no
+                self.deliver(rows.where(is_due), inbox, feed, delivery_no)
             self.start(inbox).awaitTermination()

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.cluster import job_folder, materialize
-from marketloom.operators import evaluation
 from marketloom.operators.assets import tickers_of
+from marketloom.operators.evaluation import FORECAST_KEY, ensemble_prices, latest_issues, monthly_errors
 from marketloom.operators.indicators import price_features
 from marketloom.operators.models import servable
 from marketloom.operators.serving import next_day_forecast
@@ -53,16 +53,16 @@ class ForecastErrorStream(Stream):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._bars = BarLog(spark, f"{folder}/bars")
-        self._log = ShardedTable(spark, f"{folder}/forecast_log", INPUT_SCHEMAS["forecast_log"], evaluation.FORECAST_KEY)
+        self._log = ShardedTable(spark, f"{folder}/forecast_log", INPUT_SCHEMAS["forecast_log"], FORECAST_KEY)
         schema = "ticker string, month_start date, n_forecasts bigint, n_hits bigint, mape double, mae double"
         self._errors = ShardedTable(spark, f"{folder}/monthly_errors", schema, ("ticker", "month_start"))
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        self._log.append(batch.where(F.col("feed") == "forecast_log"), evaluation.latest_issues)
+        self._log.append(batch.where(F.col("feed") == "forecast_log"), latest_issues)
         self._bars.add(batch.where(F.col("feed") == "price_bars"))
         touched = tickers_of(batch)
-        prices = evaluation.ensemble_prices(self._log.lookup(touched), self._bars.traded_bars(touched))
-        self._errors.replace(touched, evaluation.monthly_errors(prices))
+        prices = ensemble_prices(self._log.lookup(touched), self._bars.traded_bars(touched))
+        self._errors.replace(touched, monthly_errors(prices))
 
     def result(self) -> DataFrame:
         return self._errors.read()

@@ -1,12 +1,14 @@
 """Streams of price files and bars."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketloom.cluster import job_folder
 from marketloom.operators import bars
 from marketloom.operators.assets import tickers_of
 from marketloom.operators.bars import BAR_KEY
 from marketloom.operators.indicators import latest_indicators
+from marketloom.operators.ordering import latest_version
 from marketloom.sources import price_files
 from marketloom.sources.drop_folder import unpack_files
 from marketloom.sources.schemas import BARS
@@ -17,25 +19,30 @@ from marketloom.streaming.base import Stream
 
 
 class PriceFileStream(Stream):
-    """Loads each CSV file that lands in ``<inbox>/stocks``, in place of what its asset had stored."""
+    """Loads each CSV file that lands in ``<inbox>/stocks``. Of two files with the same bar, the later counts."""
 
     feeds = ("landed_files",)
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._bars = ShardedTable(spark, f"{folder}/file_bars", f"{BARS}, n_lines int", BAR_KEY)
+        self._bars = ShardedTable(spark, f"{folder}/file_bars", f"{BARS}, n_lines int, batch_no bigint", BAR_KEY)
 
     def arrivals(self, inbox: str, options: dict[str, object]) -> DataFrame:
         return price_files.watch_price_files(self.spark, f"{inbox}/stocks", **options)
 
-    def deliver(self, rows: DataFrame, inbox: str, feed: str) -> None:
+    def deliver(self, rows: DataFrame, inbox: str, feed: str, delivery_no: int) -> None:
         unpack_files(rows, inbox, "stocks")
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        self._bars.replace(tickers_of(batch), price_files.last_line_per_day(price_files.parse_price_lines(batch)))
+        days = price_files.last_line_per_day(price_files.parse_price_lines(batch))
+        self._bars.append(days.withColumn("batch_no", F.lit(batch_no).cast("bigint")), self._latest)
 
     def result(self) -> DataFrame:
-        return self._bars.read()
+        return self._latest(self._bars.read()).drop("batch_no")
+
+    @staticmethod
+    def _latest(loaded: DataFrame) -> DataFrame:
+        return latest_version(loaded, BAR_KEY, "batch_no")
 
 
 class IngestStream(Stream):
@@ -43,11 +50,11 @@ class IngestStream(Stream):
 
     feeds = ("price_bars",)
 
-    def __init__(self, spark: SparkSession, folder: str, assets: DataFrame, months_per_shard: int = 12):
+    def __init__(self, spark: SparkSession, folder: str, assets: DataFrame):
         super().__init__(spark, folder)
         self._assets = assets
         schema = f"{BARS}, fetched_at timestamp"
-        self._history = ShardedTable(spark, f"{folder}/price_history", schema, BAR_KEY, by_period(months_per_shard))
+        self._history = ShardedTable(spark, f"{folder}/price_history", schema, BAR_KEY, by_period(assets.count()))
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         self._history.merge(bars.ingest_bars(batch.drop("feed"), self._assets), bars.current_bars)
