@@ -17,8 +17,12 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     defaults = {
         "spark.ui.enabled": "false",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-        # Recording a Python call site for every column expression triples the time to build a plan.
+        # Recording a Python call site for every column expression doubles the time to build a plan.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # One chain of windows generates more classes than the default cache holds.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        # With isolation, every start of a stream compiles its code and starts its Python workers anew.
+        "spark.sql.artifact.isolation.enabled": "false",
     }
     builder = SparkSession.builder.appName("marketloom").config(map=defaults | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()

@@ -35,6 +35,11 @@ def trailing(
     return F.when(F.count(value).over(frame) == rows, aggregate(value).over(frame))
 
 
+def throughout(timeline: WindowSpec) -> WindowSpec:
+    """The frame of all rows. Spark computes it in the same pass as other frames of the timeline."""
+    return timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def so_far(timeline: WindowSpec) -> WindowSpec:
     """The frame from the first row up to this one."""
     return timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketloom.functions.forecasts import dynamic_lookback
 from marketloom.functions.numeric import log_ratio
 from marketloom.functions.tickers import is_etf
-from marketloom.functions.windows import asset_timeline, whole_asset
+from marketloom.functions.windows import asset_timeline, throughout
 from marketloom.operators.bars import BAR_KEY, current_bars
 from marketloom.operators.indicators import is_complete
 from marketloom.operators.sentiment import join_sentiment
@@ -64,8 +64,10 @@ def labelled_rows(features: DataFrame, daily: DataFrame, strict: bool = True) ->
 
 
 def min_history(rows: DataFrame, min_rows: int = MIN_ROWS) -> DataFrame:
-    """The rows of assets that have at least ``min_rows`` of them, with that number as ``n_rows``."""
-    return rows.withColumn("n_rows", F.count("*").over(whole_asset())).where(F.col("n_rows") >= min_rows)
+    """The rows of assets that have at least ``min_rows``, numbered by date as ``row_no`` of ``n_rows``."""
+    timeline = asset_timeline()
+    numbers = {"row_no": F.row_number().over(timeline), "n_rows": F.count("*").over(throughout(timeline))}
+    return rows.withColumns(numbers).where(F.col("n_rows") >= min_rows)
 
 
 def leading_share(count: Column, percent: int) -> Column:
@@ -74,10 +76,9 @@ def leading_share(count: Column, percent: int) -> Column:
 
 
 def chrono_split(rows: DataFrame, train_percent: int = TRAIN_PERCENT) -> DataFrame:
-    """Number each asset's ``n_rows`` rows by date, and mark the earlier as 'train', the later as 'test'."""
+    """Mark the earlier of each asset's rows from ``min_history`` as 'train' and the later as 'test'."""
     is_early = F.col("row_no") <= leading_share(F.col("n_rows"), train_percent)
-    numbered = rows.withColumn("row_no", F.row_number().over(asset_timeline()))
-    return numbered.withColumn("split", F.when(is_early, "train").otherwise("test"))
+    return rows.withColumn("split", F.when(is_early, "train").otherwise("test"))
 
 
 def training_rows(features: DataFrame, daily: DataFrame, strict: bool = True) -> DataFrame:

@@ -30,7 +30,7 @@ class PretrainedScorer:
     def __call__(self, headlines: DataFrame) -> DataFrame:
         @F.pandas_udf("sentiment_label string, confidence double")
         def classify(chunks: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-            model = _LoadedModel(Path(self.model_dir), self.max_tokens)
+            model = LoadedModel(Path(self.model_dir), self.max_tokens)
             for chunk in chunks:
                 yield model.classify(chunk.fillna(""), self.batch_size)
 
@@ -38,7 +38,7 @@ class PretrainedScorer:
         return headlines.select(*carried, classify("title").alias("_verdict")).select(*carried, "_verdict.*")
 
 
-class _LoadedModel:
+class LoadedModel:
     """The tokenizer and inference session of one task."""
 
     def __init__(self, folder: Path, max_tokens: int):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from marketloom.functions.dates import utc_date
 from marketloom.functions.numeric import correlation
 from marketloom.functions.text import is_word, words
-from marketloom.functions.windows import asset_timeline, market_timeline, so_far, trailing
+from marketloom.functions.windows import asset_timeline, market_timeline, so_far, throughout, trailing
 from marketloom.operators.bars import BAR_KEY
 from marketloom.operators.indicators import log_returns
 
@@ -82,7 +82,7 @@ def news_volume_ma(daily: DataFrame) -> DataFrame:
 def fill_gaps(daily: DataFrame, backfill: bool = True) -> DataFrame:
     """Give each null the nearest earlier value, else with ``backfill`` the nearest later one, else 0."""
     timeline = market_timeline("news_date")
-    earlier, all_days = so_far(timeline), timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    earlier, all_days = so_far(timeline), throughout(timeline)
     filled = {}
     for name in daily.drop("news_date").columns:
         # A null without an earlier value comes before the column's first value.

@@ -42,7 +42,7 @@ def validation_split(rows: DataFrame, lead_in: Column | int, fit_percent: int =
 
 def sequence_rows(rows: DataFrame) -> DataFrame:
     """Training rows with their scaled ``step``, the asset's ``lookback`` and the ``role`` of their sequence."""
-    return rows.transform(with_lookback).transform(robust_scale).transform(validation_split, F.col("lookback"))
+    return rows.transform(robust_scale).transform(with_lookback).transform(validation_split, F.col("lookback"))
 
 
 def flatten_sequence(steps: Column | str, length: Column | int) -> Column:
@@ -57,13 +57,12 @@ def make_sequences(rows: DataFrame, include_anchor: bool = False, train_only: bo
     serving, and ``train_only`` keeps test days out of the choice of look-back.
     """
     newest = 0 if include_anchor else 1
-    timeline, oldest_first = asset_timeline(), reversed(range(newest, newest + max(LOOKBACKS)))
-    steps = F.array(*(F.lag("step", back).over(timeline) for back in oldest_first))
+    longest = asset_timeline().rowsBetween(1 - newest - max(LOOKBACKS), -newest)
     return (
-        rows.transform(with_lookback, train_only)
-        .transform(robust_scale)
+        rows.transform(robust_scale)
+        .transform(with_lookback, train_only)
         .transform(validation_split, F.col("lookback") + newest - 1)
-        .withColumn("steps", steps)
+        .withColumn("steps", F.collect_list("step").over(longest))
         .where(F.isnotnull("role"))
         .select(
             "ticker",

@@ -30,6 +30,7 @@ def backtest(
     out_dir: str | None = None,
     run_date: date = DEFAULT_RUN_DATE,
     recipe: Recipe = Recipe(),
+    features_path: str | None = None,
     sentiment_path: str | None = None,
     exchange_rate: bool = False,
 ) -> DataFrame:
@@ -38,7 +39,8 @@ def backtest(
     The output folder gets the models, scalers and losses, every test day's prices, and the metrics. It can
     be served from, and reported on, as it is. The inputs are chosen as for ``train_forecasters``.
     """
-    inputs, folder = Inputs(spark, data_dir, sentiment_path, exchange_rate), job_folder(spark, out_dir, "backtest")
+    inputs = Inputs(spark, data_dir, features_path, sentiment_path, exchange_rate)
+    folder = inputs.folder_for_tables(out_dir, "backtest")
     rows = materialize(inputs.sequence_rows())
     _, trained = train_and_store(rows, folder, run_date, recipe)
     forecasts = predict_test_sequences(rows, servable(trained.checked()))
@@ -48,7 +50,8 @@ def backtest(
 
 def baseline_backtest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the same backtest with each sequence's mean return as the model: the yardstick for the networks."""
-    inputs, folder = Inputs(spark, data_dir), job_folder(spark, out_dir, "baseline")
+    inputs = Inputs(spark, data_dir)
+    folder = inputs.folder_for_tables(out_dir, "baseline")
     rows = materialize(inputs.sequence_rows())
     return _score(evaluation.baseline_predictions(rows), skipped_assets(inputs.tickers(), rows), folder)
 

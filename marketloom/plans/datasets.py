@@ -2,18 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketloom.cluster import job_folder
 from marketloom.operators import dataset, scaling, sequences
 from marketloom.plans.inputs import Inputs
 from marketloom.sources.tables import input_path, write_table
 
 
-def training_rows(spark: SparkSession, data_dir: str, sentiment_path: str | None = None) -> DataFrame:
+def training_rows(
+    spark: SparkSession, data_dir: str, features_path: str | None = None, sentiment_path: str | None = None
+) -> DataFrame:
     """Join features with sentiment, label each day with the next return, and split each history by time.
 
-    Sentiment is computed from the feed, or read from ``sentiment_path``; without any, its inputs are 0.
+    Both are computed afresh unless their stored tables are named. Without any sentiment, its inputs are 0.
     """
-    return Inputs(spark, data_dir, sentiment_path).training_rows()
+    return Inputs(spark, data_dir, features_path, sentiment_path).training_rows()
 
 
 def training_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,8 +30,9 @@ def asset_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_robust_scaler(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store each asset's median and interquartile range per model input, from training days only."""
-    scalers = scaling.fit_robust_scaler(training_rows(spark, data_dir))
-    return write_table(scalers, input_path(job_folder(spark, out_dir, "scalers"), "stored_scalers"))
+    inputs = Inputs(spark, data_dir)
+    path = input_path(inputs.folder_for_tables(out_dir, "scalers"), "stored_scalers")
+    return write_table(scaling.fit_robust_scaler(inputs.training_rows()), path)
 
 
 def approx_pooled_scaler(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,12 +6,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketloom.cluster import materialize, use_all_cores
+from marketloom.cluster import job_folder, materialize, partition_by_asset, use_all_cores
+from marketloom.errors import MissingInputError
 from marketloom.operators import bars, dataset, evaluation, headlines, indicators, sentiment, sequences
 from marketloom.operators.assets import tickers_of
 from marketloom.operators.headlines import FINANCE_KEYWORDS
 from marketloom.operators.macro import join_macro
 from marketloom.operators.scoring import Scorer, WordScorer, score_headlines
+from marketloom.sources.filesystem import absolute_uri
+from marketloom.sources.sharded import ShardedTable
 from marketloom.sources.tables import empty_table, has_input, read_input, scan_optional
 
 # The day that jobs take as today unless they are given one. It is fixed so that reruns agree.
@@ -22,12 +25,14 @@ DEFAULT_RUN_DATE = date(2025, 12, 31)
 class Inputs:
     """The tables of one input folder, and the first steps derived from them.
 
-    Daily sentiment is computed from the feed unless ``sentiment_path`` names a stored table of it.
-    ``exchange_rate`` adds ``usd_inr`` to the features, and so to what models are fed.
+    Features and daily sentiment are computed from the raw tables, unless ``features_path`` and
+    ``sentiment_path`` name where earlier jobs stored them. ``exchange_rate`` adds ``usd_inr`` to the
+    features, and so to what models are fed.
     """
 
     spark: SparkSession
     data_dir: str
+    features_path: str | None = None
     sentiment_path: str | None = None
     exchange_rate: bool = False
 
@@ -35,6 +40,12 @@ class Inputs:
         """An input table; an ``optional`` one that is missing reads as empty."""
         return read_input(self.spark, self.data_dir, name, optional)
 
+    def folder_for_tables(self, out_dir: str | None, job: str) -> str:
+        """The folder of a job whose results are named like input tables, and must not take their place."""
+        if out_dir and absolute_uri(self.spark, out_dir) == absolute_uri(self.spark, self.data_dir):
+            raise ValueError("This job would overwrite its input; give an output folder apart from it")
+        return job_folder(self.spark, out_dir, job)
+
     def tickers(self) -> DataFrame:
         """The tickers that have price data."""
         return tickers_of(self.table("price_bars"))
@@ -45,7 +56,7 @@ class Inputs:
 
     def features(self) -> DataFrame:
         """The price features of the traded bars."""
-        features = indicators.price_features(self.traded_bars())
+        features = self._stored_features() if self.features_path else indicators.price_features(self.traded_bars())
         return join_macro(features, self.table("macro_quotes"), ["usd_inr"]) if self.exchange_rate else features
 
     def finance_headlines(self, keywords: Sequence[str] = FINANCE_KEYWORDS) -> DataFrame:
@@ -92,3 +103,9 @@ class Inputs:
     def ensemble_prices(self) -> DataFrame:
         """The logged forecasts beside their outcomes."""
         return evaluation.ensemble_prices(self.table("forecast_log"), self.traded_bars())
+
+    def _stored_features(self) -> DataFrame:
+        table = ShardedTable(self.spark, self.features_path, indicators.FEATURE_SCHEMA)
+        if not table.version:
+            raise MissingInputError(f"No stored features at {self.features_path}")
+        return partition_by_asset(table.read())

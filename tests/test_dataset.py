@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from marketloom.operators import dataset, scaling, sequences
-from marketloom.plans import datasets
+from marketloom.plans import datasets, news, prices
 from marketloom.plans.datasets_sql import INPUTS, TRAINING_ELIGIBILITY, TRAINING_ROWS
 from tests.builders import day, frame, input_folder
 from tests.compare import assert_same_rows, run_sql
@@ -29,6 +29,18 @@ def test_without_any_news_no_day_is_dropped_for_lack_of_it(spark, market, tmp_pa
     assert_same_rows(datasets.training_rows(spark, market, sentiment_path=out), expected)
 
 
+def test_stored_features_and_sentiment_give_the_same_rows(spark, market, out):
+    prices.price_features(spark, market, out)
+    news.sentiment_features(spark, market, out)
+    rows = datasets.training_rows(spark, out, f"{out}/price_features", f"{out}/sentiment_features")
+    assert_same_rows(rows, run_sql(TRAINING_ROWS, market))
+
+
+def test_new_scalers_cannot_overwrite_those_in_service(spark, market):
+    with pytest.raises(ValueError, match="overwrite its input"):
+        datasets.fit_robust_scaler(spark, market, out_dir=f"file://{market}/")
+
+
 def test_inputs_are_selected_in_order_and_padded_with_zeros():
     rows = frame("news_volume bigint, other double, rsi double", [(None, None, 70)])
     assert dataset.select_features(rows) == ["rsi", "news_volume"]
