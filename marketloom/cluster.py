@@ -2,15 +2,9 @@
 
 import tempfile
 import uuid
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketloom.sources.filesystem import file_size
-
-# The usual size of a Parquet row group, which is the least that a task can read.
-ROW_GROUP_BYTES = 128 << 20
-
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session for the command line. Jobs run just as well in a session made elsewhere."""
@@ -68,11 +62,3 @@ def partition_by_asset(rows: DataFrame) -> DataFrame:
     their size in bytes would leave cores idle.
     """
     return rows.repartition(task_count(rows.sparkSession), "ticker")
-
-
-def use_all_cores(scanned: DataFrame, key: str) -> DataFrame:
-    """Spread a scan by a unique ``key`` if its files are too few and too small to occupy every core."""
-    spark, files = scanned.sparkSession, scanned.inputFiles()
-    cores = spark.sparkContext.defaultParallelism
-    is_small = len(files) < cores and sum(file_size(spark, unquote(uri)) for uri in files) < cores * ROW_GROUP_BYTES
-    return scanned.repartition(cores, key) if is_small else scanned

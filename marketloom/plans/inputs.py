@@ -1,24 +1,26 @@
 """The prepared inputs that many jobs start from."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketloom.cluster import job_folder, materialize, partition_by_asset, use_all_cores
+from marketloom.cluster import job_folder, materialize, partition_by_asset
 from marketloom.errors import MissingInputError
 from marketloom.operators import bars, dataset, evaluation, headlines, indicators, sentiment, sequences
 from marketloom.operators.assets import tickers_of
 from marketloom.operators.headlines import FINANCE_KEYWORDS
 from marketloom.operators.macro import join_macro
 from marketloom.operators.scoring import Scorer, WordScorer, score_headlines
-from marketloom.sources.filesystem import absolute_uri
+from marketloom.sources.filesystem import absolute_uri, size_in_bytes
 from marketloom.sources.sharded import ShardedTable
-from marketloom.sources.tables import empty_table, has_input, read_input, scan_optional
+from marketloom.sources.tables import empty_table, has_input, input_path, read_input, scan_optional
 
 # The day that jobs take as today unless they are given one. It is fixed so that reruns agree.
 DEFAULT_RUN_DATE = date(2025, 12, 31)
+# The usual size of a Parquet row group, which is the least that a task can read.
+ROW_GROUP_BYTES = 128 << 20
 
 
 @dataclass(frozen=True)
@@ -63,6 +65,12 @@ class Inputs:
         """The parsed headlines that contain a keyword."""
         return headlines.finance_headlines(self.table("headlines"), keywords)
 
+    def use_all_cores(self, titles: DataFrame) -> DataFrame:
+        """Spread headlines over the cores if the feed is too small for its scan to do that."""
+        cores = self.spark.sparkContext.defaultParallelism
+        is_small = size_in_bytes(self.spark, input_path(self.data_dir, "headlines")) < cores * ROW_GROUP_BYTES
+        return titles.repartition(cores, "headline_id") if is_small else titles
+
     def scorer(self) -> Scorer:
         """The ready-made word model."""
         return WordScorer(self.table("scorer_weights"))
@@ -70,18 +78,11 @@ class Inputs:
     def scores(self, of: DataFrame | None = None, scorer: Scorer | None = None) -> DataFrame:
         """The scores ``of`` some parsed headlines, by default of all finance headlines."""
         titles = (self.finance_headlines() if of is None else of).select("headline_id", "news_date", "title")
-        return score_headlines(use_all_cores(titles, "headline_id"), scorer or self.scorer())
+        return score_headlines(self.use_all_cores(titles), scorer or self.scorer())
 
     def sentiment(self) -> DataFrame:
-        """The daily sentiment features.
-
-        Forecasting works without news, so a missing feed or stored table gives no days, not an error.
-        """
-        if self.sentiment_path:
-            return scan_optional(self.spark, self.sentiment_path, sentiment.SENTIMENT_SCHEMA)
-        if not has_input(self.spark, self.data_dir, "headlines"):
-            return empty_table(self.spark, sentiment.SENTIMENT_SCHEMA)
-        return sentiment.sentiment_features(self.scores())
+        """The six daily sentiment features."""
+        return self._per_day(sentiment.sentiment_features)
 
     def causal_sentiment(self) -> DataFrame:
         """Daily sentiment features as they could be known at the end of each day."""
@@ -90,7 +91,7 @@ class Inputs:
 
     def daily_news(self) -> DataFrame:
         """The two sentiment features that models are fed, computed once."""
-        return materialize(self.sentiment().select("news_date", *dataset.NEWS_INPUTS))
+        return materialize(self._per_day(sentiment.daily_sentiment_stats).select("news_date", *dataset.NEWS_INPUTS))
 
     def training_rows(self) -> DataFrame:
         """Model inputs and target per usable day, split by time."""
@@ -104,6 +105,14 @@ class Inputs:
         """The logged forecasts beside their outcomes."""
         return evaluation.ensemble_prices(self.table("forecast_log"), self.traded_bars())
 
+    def _per_day(self, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Forecasting works without news, so a missing feed or stored table gives no days, not an error."""
+        if self.sentiment_path:
+            return scan_optional(self.spark, self.sentiment_path, sentiment.SENTIMENT_SCHEMA)
+        if not has_input(self.spark, self.data_dir, "headlines"):
+            return empty_table(self.spark, sentiment.SENTIMENT_SCHEMA)
+        return summarise(self.scores())
+
     def _stored_features(self) -> DataFrame:
         table = ShardedTable(self.spark, self.features_path, indicators.FEATURE_SCHEMA)
         if not table.version:

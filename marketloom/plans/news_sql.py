@@ -135,7 +135,8 @@ ASSET_NEWS_SENTIMENT = f"""
 WITH tokens AS (
     SELECT headline_id, unnest(regexp_extract_all(folded, '[a-z0-9]+')) AS token FROM ({PARSED_HEADLINES})
 ),
-mentions AS (SELECT DISTINCT headline_id, ticker FROM tokens JOIN assets ON token = {_ascii_lower("asset_name")})
+names AS (SELECT DISTINCT ticker, {_ascii_lower("asset_name")} AS token FROM assets),
+mentions AS (SELECT DISTINCT headline_id, ticker FROM tokens JOIN names USING (token))
 SELECT ticker, news_date, count(*) AS n_mentions, {LABEL_COUNTS}, avg(sentiment_score) AS mean_score
 FROM mentions JOIN ({_scores_of(PARSED_HEADLINES)}) USING (headline_id)
 WHERE news_date IS NOT NULL GROUP BY ALL

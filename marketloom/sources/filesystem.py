@@ -18,10 +18,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def file_size(spark: SparkSession, path: str) -> int:
-    """The length of a file in bytes."""
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The length of a file, or of all files below a folder."""
     system, location = _locate(spark, path)
-    return system.getFileStatus(location).getLen()
+    return system.getContentSummary(location).getLength()
 
 
 def absolute_uri(spark: SparkSession, path: str) -> str:

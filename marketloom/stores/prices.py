@@ -1,5 +1,8 @@
 """The stored bars, and the features that follow them."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketloom.operators.assets import tickers_of
@@ -20,6 +23,16 @@ def by_period(n_assets: int) -> str:
     return f"unix_date(trade_date) div {days}"
 
 
+@contextmanager
+def touched_assets(batch: DataFrame) -> Iterator[DataFrame]:
+    """The tickers of a batch, cached: they are found once, and their true size decides how they are joined."""
+    tickers = tickers_of(batch).persist()
+    try:
+        yield tickers
+    finally:
+        tickers.unpersist()
+
+
 class BarHistory:
     """The latest fetch of every ticker and day, as a table that anyone can read as it stands."""
 
@@ -64,7 +77,7 @@ class FeatureStore:
     def refresh(self, downloads: DataFrame) -> None:
         """Apply a batch. A change to an old day reaches all later rows, so whole assets are replaced."""
         self._bars.add(downloads)
-        touched = tickers_of(downloads)
-        known = self.table.lookup(touched).select(*BAR_KEY, "is_new")
-        features = price_features(self._bars.traded_bars(touched)).join(known, list(BAR_KEY), "left")
-        self.table.replace(touched, features.fillna({"is_new": self.table.version > 0}))
+        with touched_assets(downloads) as touched:
+            known = self.table.lookup(touched).select(*BAR_KEY, "is_new")
+            features = price_features(self._bars.traded_bars(touched)).join(known, list(BAR_KEY), "left")
+            self.table.replace(touched, features.fillna({"is_new": self.table.version > 0}))

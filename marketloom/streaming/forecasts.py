@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.cluster import job_folder, materialize
-from marketloom.operators.assets import tickers_of
 from marketloom.operators.evaluation import FORECAST_KEY, ensemble_prices, latest_issues, monthly_errors
 from marketloom.operators.indicators import price_features
 from marketloom.operators.models import servable
@@ -12,7 +11,7 @@ from marketloom.operators.serving import next_day_forecast
 from marketloom.sources.schemas import INPUT_SCHEMAS
 from marketloom.sources.sharded import ShardedTable
 from marketloom.stores.models import ModelSet, load_models
-from marketloom.stores.prices import BarLog
+from marketloom.stores.prices import BarLog, touched_assets
 from marketloom.streaming.base import Stream
 
 
@@ -33,9 +32,10 @@ class ForecastStream(Stream):
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         self._bars.add(batch)
-        touched = tickers_of(batch)
-        features = price_features(self._bars.traded_bars(touched))
-        self._forecasts.replace(touched, next_day_forecast(features, self._models.join(touched, "ticker", "left_semi")))
+        with touched_assets(batch) as touched:
+            features = price_features(self._bars.traded_bars(touched))
+            models = self._models.join(touched, "ticker", "left_semi")
+            self._forecasts.replace(touched, next_day_forecast(features, models))
 
     def result(self) -> DataFrame:
         return self._forecasts.read()
@@ -60,9 +60,9 @@ class ForecastErrorStream(Stream):
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         self._log.append(batch.where(F.col("feed") == "forecast_log"), latest_issues)
         self._bars.add(batch.where(F.col("feed") == "price_bars"))
-        touched = tickers_of(batch)
-        prices = ensemble_prices(self._log.lookup(touched), self._bars.traded_bars(touched))
-        self._errors.replace(touched, monthly_errors(prices))
+        with touched_assets(batch) as touched:
+            prices = ensemble_prices(self._log.lookup(touched), self._bars.traded_bars(touched))
+            self._errors.replace(touched, monthly_errors(prices))
 
     def result(self) -> DataFrame:
         return self._errors.read()

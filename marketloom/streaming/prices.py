@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from marketloom.cluster import job_folder
 from marketloom.operators import bars
-from marketloom.operators.assets import tickers_of
 from marketloom.operators.bars import BAR_KEY
 from marketloom.operators.indicators import latest_indicators
 from marketloom.operators.ordering import latest_version
@@ -14,7 +13,7 @@ from marketloom.sources.drop_folder import unpack_files
 from marketloom.sources.schemas import BARS
 from marketloom.sources.sharded import ShardedTable
 from marketloom.sources.tables import read_input
-from marketloom.stores.prices import BarLog, by_period
+from marketloom.stores.prices import BarLog, by_period, touched_assets
 from marketloom.streaming.base import Stream
 
 
@@ -79,8 +78,8 @@ class IndicatorStream(Stream):
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         self._bars.add(batch)
-        touched = tickers_of(batch)
-        self._latest.replace(touched, latest_indicators(self._bars.traded_bars(touched)))
+        with touched_assets(batch) as touched:
+            self._latest.replace(touched, latest_indicators(self._bars.traded_bars(touched)))
 
     def result(self) -> DataFrame:
         return self._latest.read()

@@ -97,10 +97,11 @@ def test_written_price_files_can_be_scanned_and_replaced_singly(spark, out):
     assert_same_rows(scan_ticker_csv(spark, out), kept.union(replacement), tolerance=0)
 
 
-def test_archived_path_cannot_leave_the_folder(spark, tmp_path):
-    with pytest.raises(Exception, match="leads out of the folder"):
-        unpack_files(frame("landed_files", [("stocks/../../x.csv", "")]), str(tmp_path / "drop"), "stocks")
-    assert not (tmp_path / "x.csv").exists()
+def test_any_archived_name_stays_inside_the_folder_and_is_read(spark, tmp_path):
+    tickers = ["../../X", ".INDEX", "EX:ABC", "[A]*", "_B"]
+    archive = frame("landed_files", [(f"stocks/{ticker}.csv", "Date\n2024-01-02") for ticker in tickers])
+    assert values(scan_ticker_csv(spark, unpack_files(archive, str(tmp_path / "drop"), "stocks")), "ticker") == tickers
+    assert not (tmp_path / "X.csv").exists()
 
 
 def test_imported_tables_feed_the_other_jobs(spark, market, out):

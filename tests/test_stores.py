@@ -3,7 +3,6 @@
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from marketloom.errors import MissingInputError
 from marketloom.plans import runs

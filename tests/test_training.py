@@ -24,7 +24,8 @@ QUICK = Recipe(units_1=4, units_2=2, max_epochs=2)
 
 
 def outputs(model, sequences):
-    return np.array([network_output(model.weights, x.reshape(-1, 7), model.units_1, model.units_2) for x in sequences.x])
+    sizes = model.units_1, model.units_2
+    return np.array([network_output(model.weights, x.reshape(-1, 7), *sizes) for x in sequences.x])
 
 
 def test_full_size_networks_are_stored_with_the_losses_they_earned(spark, market, tmp_path, out):
