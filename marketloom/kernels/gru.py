@@ -171,10 +171,11 @@ class _Layer:
         return projection
 
     def _weight_gradient(self, fed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The gradient over the kernel and the bias through which ``fed`` reached the gates."""
         total = 0
-        for values, d_gates in zip(_matrices(fed), _matrices(self._gates).mT):
-            total += values @ d_gates
-        return total[:, :-1], total[:, -1:]
+        for d_gates, values in zip(_matrices(self._gates), _matrices(fed).mT.copy()):
+            total += d_gates @ values
+        return total.mT[:, :-1], total.mT[:, -1:]
 
 
 def _matrices(activations: np.ndarray) -> np.ndarray:

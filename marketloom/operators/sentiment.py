@@ -139,28 +139,42 @@ def sentiment_return_correlation(traded: DataFrame, daily: DataFrame, max_horizo
     )
 
 
-def asset_mentions(headlines: DataFrame, assets: DataFrame) -> DataFrame:
-    """The distinct pairs of ``headline_id`` and ``ticker`` in which a word of the title is the asset's name."""
-    names = assets.where(is_word("asset_name")).select("ticker", F.lower("asset_name").alias("name")).distinct()
+def asset_names(assets: DataFrame) -> DataFrame:
+    """The distinct pairs of ``ticker`` and lower-case ``name`` whose name can be a word of a title."""
+    return assets.where(is_word("asset_name")).select("ticker", F.lower("asset_name").alias("name")).distinct()
+
+
+def mentioned_names(headlines: DataFrame, names: DataFrame) -> DataFrame:
+    """For each headline that has any of the ``asset_names`` among its words, the sorted list of those ``names``."""
     return (
         headlines.select("headline_id", F.explode(words("title")).alias("word"))
-        .join(names, F.lower("word") == F.col("name"))
-        .select("headline_id", "ticker")
-        .distinct()
+        .join(names.select("name").distinct(), F.lower("word") == F.col("name"))
+        .groupBy("headline_id")
+        .agg(F.sort_array(F.collect_set("name")).alias("names"))
     )
 
 
-def asset_news_sentiment(scores: DataFrame, mentions: DataFrame) -> DataFrame:
-    """Per asset and day, the number and mean score of the headlines that mention it."""
-    label = F.col("sentiment_label")
+def asset_news_sentiment(headlines: DataFrame, scores: DataFrame, assets: DataFrame) -> DataFrame:
+    """Per asset and day, the number and mean score of the headlines that mention it, by however many names.
+
+    A day's headlines with the same names are summed before names become tickers. A name that many
+    assets share, and many headlines use, is therefore never multiplied out.
+    """
+    names, label = asset_names(assets), F.col("sentiment_label")
+    counts = {
+        "n_mentions": F.count("*"),
+        "n_positive": F.count_if(label == "positive"),
+        "n_negative": F.count_if(label == "negative"),
+    }
     return (
         scores.where(F.isnotnull("news_date"))
-        .join(mentions, "headline_id")
+        .join(mentioned_names(headlines, names), "headline_id")
+        .groupBy("news_date", "names")
+        .agg(*(count.alias(name) for name, count in counts.items()), F.sum("sentiment_score").alias("total"))
+        .withColumn("name", F.explode("names"))
+        .join(names, "name")
+        .drop("name")
+        .distinct()
         .groupBy("ticker", "news_date")
-        .agg(
-            F.count("*").alias("n_mentions"),
-            F.count_if(label == "positive").alias("n_positive"),
-            F.count_if(label == "negative").alias("n_negative"),
-            F.avg("sentiment_score").alias("mean_score"),
-        )
+        .agg(*(F.sum(name).alias(name) for name in counts), (F.sum("total") / F.sum("n_mentions")).alias("mean_score"))
     )

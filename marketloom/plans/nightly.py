@@ -7,6 +7,7 @@ again for the same run date, the job skips complete stages and overwrites whatev
 import logging
 from collections.abc import Callable
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,22 +18,19 @@ from marketloom.operators import bars, headlines, indicators, sentiment, serving
 from marketloom.operators.models import servable
 from marketloom.operators.ordering import union_batches
 from marketloom.operators.runs import with_recorded_r2
+from marketloom.operators.scoring import Scorer
 from marketloom.plans.inputs import DEFAULT_RUN_DATE, Inputs
 from marketloom.sources.filesystem import child_names, exists, read_record, write_record
-from marketloom.sources.tables import check_inputs, scan, write_table
+from marketloom.sources.tables import check_inputs, read_input, scan, write_table
 from marketloom.stores.models import load_models
 
 log = logging.getLogger(__name__)
 
-REQUIRED_INPUTS = ("assets", "price_bars", "headlines", "scorer_weights", "stored_models", "stored_scalers")
-# The stages in order, each with the date column of its table.
-STAGES = {
-    "bars": "trade_date",
-    "features": "trade_date",
-    "headlines": "news_date",
-    "sentiment": "news_date",
-    "forecasts": "forecast_date",
-}
+
+class _Stage(NamedTuple):
+    name: str
+    date_column: str
+    build: Callable[[], DataFrame]
 
 
 def nightly_run(
@@ -41,15 +39,26 @@ def nightly_run(
     out_dir: str | None = None,
     run_date: date = DEFAULT_RUN_DATE,
     stop_after: str = "forecasts",
+    model_dir: str | None = None,
+    scorer: Scorer | None = None,
 ) -> DataFrame:
-    """Run or resume the stages for ``run_date``, up to ``stop_after``, and describe each stage's table."""
-    if stop_after not in STAGES:
-        raise ValueError(f"Unknown stage {stop_after!r}; the stages are {', '.join(STAGES)}")
-    check_inputs(spark, data_dir, REQUIRED_INPUTS)
-    night = _Night(Inputs(spark, data_dir), f"{job_folder(spark, out_dir, 'nightly')}/{run_date}", run_date)
-    stages = list(STAGES)[: list(STAGES).index(stop_after) + 1]
-    night.run(stages)
-    return union_batches(*map(night.describe, stages))
+    """Run or resume the stages for ``run_date``, up to ``stop_after``, and describe each stage's table.
+
+    The models and the word scorer of the input folder are used unless others are given.
+    """
+    required = ["assets", "price_bars", "headlines"]
+    required += [] if scorer else ["scorer_weights"]
+    required += [] if model_dir else ["stored_models", "stored_scalers"]
+    check_inputs(spark, data_dir, required)
+
+    night = _Night(spark, f"{job_folder(spark, out_dir, 'nightly')}/{run_date}")
+    stages = _stages(Inputs(spark, data_dir), night, run_date, model_dir or data_dir, scorer)
+    names = [stage.name for stage in stages]
+    if stop_after not in names:
+        raise ValueError(f"Unknown stage {stop_after!r}; the stages are {', '.join(names)}")
+    due = stages[: names.index(stop_after) + 1]
+    night.run(due)
+    return union_batches(*(night.describe(number, stage) for number, stage in enumerate(due, 1)))
 
 
 def nightly_run_in_two_starts(
@@ -68,53 +77,60 @@ def nightly_run_in_two_starts(
 class _Night:
     """The tables and records of one run date."""
 
-    def __init__(self, inputs: Inputs, folder: str, run_date: date):
-        self._inputs, self._spark, self._folder, self._run_date = inputs, inputs.spark, folder, run_date
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._folder = spark, folder
 
-    def run(self, stages: list[str]) -> None:
+    def run(self, stages: list[_Stage]) -> None:
         attempt_no = len(child_names(self._spark, f"{self._folder}/starts")) + 1
-        write_record(self._spark, f"{self._folder}/starts/{attempt_no}.json", {"stages": stages})
+        write_record(self._spark, f"{self._folder}/starts/{attempt_no}.json", {"stop_after": stages[-1].name})
         for stage in stages:
-            if exists(self._spark, self._record_path(stage)):
-                log.info("Stage %s is complete already", stage)
+            if exists(self._spark, self._record_path(stage.name)):
+                log.info("Stage %s is complete already", stage.name)
                 continue
-            table = write_table(self._builders()[stage](), f"{self._folder}/{stage}")
+            table = write_table(stage.build(), f"{self._folder}/{stage.name}")
             record = {"attempt_no": attempt_no, "schema": table.schema.jsonValue()}
-            write_record(self._spark, self._record_path(stage), record)
-            log.info("Stage %s written", stage)
-
-    def describe(self, stage: str) -> DataFrame:
-        return self._stored(stage).agg(
-            F.lit(list(STAGES).index(stage) + 1).alias("stage_no"),
-            F.lit(stage).alias("stage_name"),
-            F.lit(read_record(self._spark, self._record_path(stage))["attempt_no"]).alias("attempt_no"),
+            write_record(self._spark, self._record_path(stage.name), record)
+            log.info("Stage %s written", stage.name)
+
+    def table(self, name: str) -> DataFrame:
+        """The table of a complete stage."""
+        return scan(self._spark, f"{self._folder}/{name}", StructType.fromJson(self._record(name)["schema"]))
+
+    def describe(self, number: int, stage: _Stage) -> DataFrame:
+        return self.table(stage.name).agg(
+            F.lit(number).alias("stage_no"),
+            F.lit(stage.name).alias("stage_name"),
+            F.lit(self._record(stage.name)["attempt_no"]).alias("attempt_no"),
             F.count("*").alias("n_rows"),
-            F.min(STAGES[stage]).alias("first_date"),
-            F.max(STAGES[stage]).alias("last_date"),
+            F.min(stage.date_column).alias("first_date"),
+            F.max(stage.date_column).alias("last_date"),
         )
 
-    def _builders(self) -> dict[str, Callable[[], DataFrame]]:
-        inputs = self._inputs
-        return {
-            "bars": self._bars,
-            "features": lambda: indicators.price_features(bars.traded_bars(self._stored("bars"))),
-            "headlines": lambda: headlines.clean_headlines(inputs.table("headlines")),
-            "sentiment": lambda: sentiment.sentiment_features(inputs.scores(self._stored("headlines"))),
-            "forecasts": self._forecasts,
-        }
-
-    def _bars(self) -> DataFrame:
-        downloads, assets = self._inputs.table("price_bars"), self._inputs.table("assets")
-        return bars.ingest_bars(downloads, assets, end=self._run_date).select(*bars.BAR_COLUMNS)
-
-    def _forecasts(self) -> DataFrame:
-        models = servable(load_models(self._spark, self._inputs.data_dir).checked())
-        forecasts = serving.next_day_forecast(self._stored("features"), models)
-        return with_recorded_r2(forecasts, self._inputs.table("run_metrics", optional=True))
-
-    def _record_path(self, stage: str) -> str:
-        return f"{self._folder}/complete/{stage}.json"
-
-    def _stored(self, stage: str) -> DataFrame:
-        schema = StructType.fromJson(read_record(self._spark, self._record_path(stage))["schema"])
-        return scan(self._spark, f"{self._folder}/{stage}", schema)
+    def _record(self, name: str) -> dict:
+        return read_record(self._spark, self._record_path(name))
+
+    def _record_path(self, name: str) -> str:
+        return f"{self._folder}/complete/{name}.json"
+
+
+def _stages(inputs: Inputs, night: _Night, run_date: date, model_dir: str, scorer: Scorer | None) -> list[_Stage]:
+    models = load_models(inputs.spark, model_dir)
+
+    def ingest() -> DataFrame:
+        history = bars.ingest_bars(inputs.table("price_bars"), inputs.table("assets"), end=run_date)
+        return history.select(*bars.BAR_COLUMNS)
+
+    def forecast() -> DataFrame:
+        forecasts = serving.next_day_forecast(night.table("features"), servable(models.checked()))
+        return with_recorded_r2(forecasts, read_input(inputs.spark, model_dir, "run_metrics", optional=True))
+
+    def summarise_news() -> DataFrame:
+        return sentiment.sentiment_features(inputs.scores(night.table("headlines"), scorer))
+
+    return [
+        _Stage("bars", "trade_date", ingest),
+        _Stage("features", "trade_date", lambda: indicators.price_features(bars.traded_bars(night.table("bars")))),
+        _Stage("headlines", "news_date", lambda: headlines.clean_headlines(inputs.table("headlines"))),
+        _Stage("sentiment", "news_date", summarise_news),
+        _Stage("forecasts", "forecast_date", forecast),
+    ]

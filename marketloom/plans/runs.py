@@ -36,8 +36,12 @@ def loss_curve_report(spark: SparkSession, data_dir: str, results_dir: str | Non
     if current is None:
         raise MissingInputError(f"No results file in {data_dir} has 'metrics' in its name")
     picks = materialize(runs.best_median_worst(runs.metrics_in(metrics, current)))
-    log.info("Results file %s: %s", current, dict(picks.select("role_name", "ticker").take(len(runs.ROLES))))
-    return runs.loss_curves(read_input(spark, data_dir, "training_logs"), picks)
+    curves = materialize(runs.loss_curves(read_input(spark, data_dir, "training_logs"), picks))
+    epochs = dict(curves.groupBy("role_name").count().take(len(runs.ROLES)))
+    log.info("Results file: %s", current)
+    for role, ticker in picks.select("role_name", "ticker").take(len(runs.ROLES)):
+        log.info("The %s asset is %s, with %d logged epochs", role, ticker, epochs.get(role, 0))
+    return curves
 
 
 def history_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

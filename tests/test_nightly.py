@@ -8,7 +8,7 @@ import pytest
 
 from marketloom.errors import MissingInputError
 from marketloom.plans.news_sql import CLEAN_HEADLINES, SENTIMENT_FEATURES
-from marketloom.plans.nightly import STAGES, nightly_run, nightly_run_in_two_starts
+from marketloom.plans.nightly import nightly_run, nightly_run_in_two_starts
 from marketloom.plans.prices_sql import INGESTED_BARS, indicators_of
 from tests.builders import input_folder, values
 from tests.compare import assert_same_rows, run_sql
@@ -29,7 +29,7 @@ def test_stopped_run_ends_with_the_tables_of_an_uninterrupted_one(spark, market,
     assert values(stopped, "attempt_no", "stage_no") == [1, 1, 1, 2, 2]
     assert_same_rows(stopped.drop("attempt_no"), straight.drop("attempt_no"))
 
-    for stage, n_rows in zip(STAGES, values(stopped, "n_rows", "stage_no")):
+    for stage, n_rows in zip([*EXPECTED, "forecasts"], values(stopped, "n_rows", "stage_no")):
         table, other = (spark.read.parquet(f"{out}/{run}/2025-12-31/{stage}") for run in ("stopped", "straight"))
         assert table.count() == n_rows > 0
         assert_same_rows(table, run_sql(EXPECTED[stage], market) if stage in EXPECTED else other)

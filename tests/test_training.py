@@ -135,6 +135,13 @@ def test_retraining_resumes_after_a_stop_and_leaves_other_assets_alone(spark, ma
         assert_same_rows(after.where(~after.ticker.isin(due)), before.where(~before.ticker.isin(due)), tolerance=0)
 
 
+def test_failed_retraining_leaves_the_old_models(spark, market, out):
+    outcome = training.retrain_stale_models(spark, market, out, recipe=QUICK._replace(learning_rate=float("nan")))
+    assert set(values(outcome, "model_action")) == {"kept", "skipped", "failed"}
+    for before, after in zip(load_models(spark, market), load_models(spark, out)):
+        assert_same_rows(after, before, tolerance=0)
+
+
 def test_pooled_network_holds_up_on_test_days_and_is_stored(spark, out):
     data_dir, key = sample_data("sf0.01"), ["ticker", "anchor_date"]
     predictions = training.pooled_forecaster(spark, data_dir, out).toPandas()
