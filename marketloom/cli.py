@@ -93,7 +93,7 @@ def _option(parameter: inspect.Parameter) -> dict[str, object]:
     if option.get("default") is not None:
         option["help"] = "default: %(default)s"
     if get_origin(kind) is Sequence:
-        kind, option["nargs"] = get_args(kind)[0], "+"
+        kind, option["nargs"] = get_args(kind)[0], "*"
     readers = {
         date: date.fromisoformat,
         datetime: _instant,

@@ -38,6 +38,11 @@ def utc_date(instant: ColumnOrName) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 
 
+def utc_midnight(day: ColumnOrName) -> Column:
+    """The instant at which a day begins in UTC."""
+    return F.timestamp_seconds(F.unix_date(day).cast("bigint") * SECONDS_PER_DAY)
+
+
 def forecast_date(last_date: ColumnOrName) -> Column:
     """The day a forecast is labelled with: the next calendar day, whether or not markets open."""
     return F.date_add(last_date, 1)

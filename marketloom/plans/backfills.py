@@ -1,7 +1,9 @@
-"""Jobs that fill the incremental stores from history, one period at a time.
+"""Jobs that merge an input folder into the incremental stores.
 
-The history is cut at given instants into batches, which are merged in a given order. The default orders
-repeat a batch and take one out of turn, as a scheduler does after failures; the stores end up the same.
+The rows are cut at the instants ``cuts`` into batches, so that a long history goes in a period at a time.
+Without cuts the folder is one batch, which is the daily use. ``order`` lists batches, from 0, to merge
+first. By default it repeats one and may take one out of turn, as a scheduler does after failures; the
+stores end up the same in any order.
 """
 
 from collections.abc import Sequence
@@ -13,8 +15,8 @@ from pyspark.sql import functions as F
 from marketloom.cluster import job_folder
 from marketloom.operators.sentiment import DAILY_STATS
 from marketloom.plans.inputs import Inputs
+from marketloom.sources.filesystem import absolute_uri
 from marketloom.sources.sharded import BatchId
-from marketloom.sources.tables import read_input
 from marketloom.stores.prices import BarHistory, FeatureStore
 from marketloom.stores.sentiment import DailySentiment
 
@@ -33,9 +35,8 @@ def upsert_bars(
     """Merge batches of new, late and corrected bars, cut by fetch time, into the stored bars."""
     inputs = Inputs(spark, data_dir)
     history = BarHistory(spark, f"{job_folder(spark, out_dir, 'bar-upserts')}/current_bars", inputs.tickers().count())
-    batches = _cut(inputs.table("price_bars"), "fetched_at", cuts)
-    for number in order:
-        history.merge(batches[number])
+    for _, batch in _batches(inputs.table("price_bars"), "fetched_at", cuts, order):
+        history.merge(batch)
     return history.table.read()
 
 
@@ -44,7 +45,7 @@ def refresh_price_features(
 ) -> DataFrame:
     """Build the features from the first batch of downloads, then refresh only the assets each later one touches."""
     store = FeatureStore(spark, job_folder(spark, out_dir, "feature-store"))
-    for batch in _cut(read_input(spark, data_dir, "price_bars"), "fetched_at", cuts):
+    for _, batch in _batches(Inputs(spark, data_dir).table("price_bars"), "fetched_at", cuts):
         store.refresh(batch)
     return store.table.read()
 
@@ -56,18 +57,26 @@ def upsert_daily_sentiment(
     cuts: Sequence[datetime] = NEWS_CUTS,
     order: Sequence[int] = (0, 1, 1, 2),
 ) -> DataFrame:
-    """Fold batches of headlines, cut by arrival time, into the stored daily sentiment, scoring each once."""
+    """Fold batches of headlines, cut by arrival time, into the stored daily sentiment, scoring each once.
+
+    A batch is known by its input folder and its number. Deliver new headlines in a new folder, and keep
+    the cuts when running one again.
+    """
     inputs = Inputs(spark, data_dir)
-    store = DailySentiment(spark, f"{job_folder(spark, out_dir, 'sentiment-upserts')}/daily_sentiment")
-    batches = _cut(inputs.finance_headlines(), "received_at", cuts)
-    for number in order:
-        store.merge(inputs.scores(batches[number]), BatchId(f"backfill-{number}"))
+    store = DailySentiment(spark, f"{job_folder(spark, out_dir, 'sentiment-upserts')}/sentiment_by_day")
+    for number, batch in _batches(inputs.finance_headlines(), "received_at", cuts, order):
+        store.merge(inputs.scores(batch), BatchId(f"{absolute_uri(spark, data_dir)}#{number}"))
     return store.table.read().select("news_date", *DAILY_STATS, F.col("n_batches").cast("int"))
 
 
-def _cut(rows: DataFrame, instant: str, cuts: Sequence[datetime]) -> list[DataFrame]:
-    batches = []
+def _batches(
+    rows: DataFrame, instant: str, cuts: Sequence[datetime], order: Sequence[int] = ()
+) -> list[tuple[int, DataFrame]]:
+    """Every batch with its number: first as ``order`` lists them, then those it leaves out."""
+    periods = []
     for cut in sorted(cuts):
-        batches.append(rows.where(F.col(instant) < cut))
+        periods.append(rows.where(F.col(instant) < cut))
         rows = rows.where(F.col(instant) >= cut)
-    return [*batches, rows]
+    numbered = dict(enumerate([*periods, rows]))
+    turns = [*order, *sorted(numbered.keys() - set(order))]
+    return [(number, numbered[number]) for number in turns if number in numbered]

@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketloom.errors import MissingInputError
-from marketloom.functions.dates import SECONDS_PER_DAY, parse_compact_date
+from marketloom.functions.dates import parse_compact_date, utc_midnight
 from marketloom.functions.windows import so_far
-from marketloom.sources.drop_folder import CSV_FILES, path_below
+from marketloom.sources.drop_folder import CSV_FILES, line_order, path_below, read_lines, without_cr
 from marketloom.sources.filesystem import exists
 from marketloom.sources.tables import CSV_OPTIONS, with_known_size
 
@@ -22,7 +22,9 @@ LARGE_FILE_BYTES = 256 << 20
 
 def scan_headlines(spark: SparkSession, folder: str, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
     """Every record of the CSV files below ``folder``: ``file_path``, ``news_date``, category and ``title``."""
-    lines = _lines(spark, folder)
+    lines = read_lines(spark.read, folder) if exists(spark, folder) else None
+    if lines is None or (lines.isEmpty() and not lines.inputFiles()):
+        raise MissingInputError(f"No news file (*.csv) in {folder}")
     layouts = with_known_size(_layouts(lines, folder, large_file_bytes), "news-layouts")
     width, any_by_lines = layouts.agg(F.max("width"), F.bool_or("by_lines")).first()
     names = [f"field_{place}" for place in range(max(2, width or 0))]
@@ -54,20 +56,7 @@ def as_feed(records: DataFrame) -> DataFrame:
         (F.year(day) * 10_000 + F.month(day) * 100 + F.day(day)).alias("publish_date"),
         "headline_category",
         F.col("title").alias("headline_text"),
-        F.timestamp_seconds(F.zeroifnull(F.unix_date(day)).cast("bigint") * SECONDS_PER_DAY).alias("received_at"),
-    )
-
-
-def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The files cut at every LF; ``split`` is where the stretch begins that one task reads."""
-    lines = spark.read.options(**CSV_FILES).text(folder, lineSep="\n") if exists(spark, folder) else None
-    if lines is None or (lines.isEmpty() and not lines.inputFiles()):
-        raise MissingInputError(f"No news file (*.csv) in {folder}")
-    return lines.selectExpr(
-        "_metadata.file_path AS uri",
-        "_metadata.file_size",
-        "_metadata.file_block_start AS split",
-        "value AS line",
+        F.coalesce(utc_midnight(day), F.timestamp_seconds(F.lit(0))).alias("received_at"),
     )
 
 
@@ -82,12 +71,12 @@ def _layouts(lines: DataFrame, folder: str, large_file_bytes: int) -> DataFrame:
         return F.array_position("header", name).cast("int") - 1
 
     is_feed_style = place("publish_date") >= 0
-    first_line = F.regexp_replace(F.min_by("line", "line_no"), '^\ufeff|["\r]', "")
+    first_line = F.regexp_replace(F.min_by("line", "order"), '^\ufeff|["\r]', "")
     by_lines = F.bool_or((F.col("file_size") > large_file_bytes) | F.col("line").contains('\r"'))
     return (
         lines.where((F.col("split") == 0) | (F.col("file_size") <= large_file_bytes))
         .where(~_is_blank_line())
-        .withColumn("line_no", F.struct("split", F.monotonically_increasing_id()))
+        .withColumn("order", line_order())
         .groupBy("uri")
         .agg(F.split(first_line, ",").alias("header"), by_lines.alias("by_lines"))
         .select(
@@ -110,10 +99,6 @@ def _as_text(names: Sequence[str]) -> str:
     return ", ".join(f"{name} string" for name in names)
 
 
-def _without_cr(text: Column | str) -> Column:
-    return F.regexp_replace(text, r"\r\z", "")
-
-
 def _read_whole(spark: SparkSession, folder: str, names: Sequence[str], large_file_bytes: int) -> DataFrame:
     """The ``fields`` of each record. Records end at LF, so that line breaks inside quotes stay as they are."""
     is_blank = F.col(names[0]).eqNullSafe("\r") & F.isnull(F.coalesce(*names[1:]))
@@ -121,7 +106,7 @@ def _read_whole(spark: SparkSession, folder: str, names: Sequence[str], large_fi
         spark.read.options(**CSV_FILES, **CSV_OPTIONS)
         .csv(folder, schema=_as_text(names))
         .where((F.col("_metadata.file_size") <= large_file_bytes) & ~is_blank)
-        .select(F.col("_metadata.file_path").alias("uri"), F.array(*map(_without_cr, names)).alias("fields"))
+        .select(F.col("_metadata.file_path").alias("uri"), F.array(*map(without_cr, names)).alias("fields"))
     )
 
 
@@ -136,21 +121,21 @@ def _rejoin_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     lines = lines.withColumn("odd", (F.length("line") - F.length(F.replace("line", F.lit('"')))) % 2)
     earlier = F.sum(odd).over(so_far(Window.partitionBy("uri").orderBy("split"))) - odd
     splits = lines.groupBy("uri", "split").agg(F.sum(odd).alias("odd")).select("uri", "split", earlier.alias("earlier"))
-    within_split = so_far(Window.partitionBy("uri", "split").orderBy("line_no"))
+    within_split = so_far(Window.partitionBy("uri", "split").orderBy("order"))
     counted = (
-        lines.withColumn("line_no", F.monotonically_increasing_id())
+        lines.withColumn("order", line_order())
         .join(splits, ["uri", "split"])
         .withColumn("odd_so_far", F.col("earlier") + F.sum(odd).over(within_split))
         .withColumn("filled_so_far", F.count(F.when(~_is_blank_line(), 1)).over(within_split))
         .where((F.col("split") > 0) | (F.col("filled_so_far") > 1))
     )
     is_whole = (odd == 0) & (odd_so_far % 2 == 0)
-    pieces = F.sort_array(F.collect_list(F.struct("split", "line_no", "line")))
+    pieces = F.sort_array(F.collect_list(F.struct("order", "line")))
     broken = counted.where(~is_whole).groupBy("uri", F.ceil(odd_so_far / 2).alias("record_no"))
     return (
         counted.where(is_whole & ~_is_blank_line())
         .select("uri", "line")
         .unionByName(broken.agg(F.array_join(pieces.line, "\n").alias("line")).drop("record_no"))
-        .select("uri", F.from_csv(_without_cr("line"), _as_text(names), {"escape": '"'}).alias("record"))
+        .select("uri", F.from_csv(without_cr("line"), _as_text(names), {"escape": '"'}).alias("record"))
         .select("uri", F.array("record.*").alias("fields"))
     )

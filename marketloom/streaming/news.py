@@ -45,7 +45,7 @@ class DailySentimentStream(_HeadlineStream):
 
     def __init__(self, spark: SparkSession, folder: str, scorer: Scorer):
         super().__init__(spark, folder, scorer)
-        self._days = DailySentiment(spark, f"{folder}/daily_sentiment")
+        self._days = DailySentiment(spark, f"{folder}/sentiment_by_day")
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         self._days.merge(self._score(batch), BatchId("stream", batch_no))

@@ -9,7 +9,7 @@ from marketloom.operators.bars import BAR_KEY
 from marketloom.operators.indicators import latest_indicators
 from marketloom.operators.ordering import latest_version
 from marketloom.sources import price_files
-from marketloom.sources.drop_folder import unpack_files
+from marketloom.sources.drop_folder import read_lines, unpack_files
 from marketloom.sources.schemas import BARS
 from marketloom.sources.sharded import ShardedTable
 from marketloom.sources.tables import read_input
@@ -25,15 +25,19 @@ class PriceFileStream(Stream):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._bars = ShardedTable(spark, f"{folder}/file_bars", f"{BARS}, n_lines int, batch_no bigint", BAR_KEY)
+        self._watched: str | None = None
 
     def arrivals(self, inbox: str, options: dict[str, object]) -> DataFrame:
-        return price_files.watch_price_files(self.spark, f"{inbox}/stocks", **options)
+        self._watched = f"{inbox}/stocks"
+        return read_lines(self.spark.readStream.options(**options), self._watched)
 
     def deliver(self, rows: DataFrame, inbox: str, feed: str, delivery_no: int) -> None:
         unpack_files(rows, inbox, "stocks")
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        days = price_files.last_line_per_day(price_files.parse_price_lines(batch))
+        # There is one layout per file, and a batch has a set number of files at most.
+        layouts = F.broadcast(price_files.file_layouts(batch, self._watched))
+        days = price_files.last_line_per_day(price_files.parse_price_lines(batch, layouts))
         self._bars.append(days.withColumn("batch_no", F.lit(batch_no).cast("bigint")), self._latest)
 
     def result(self) -> DataFrame:

@@ -14,7 +14,13 @@ from marketloom.plans import files, news, prices
 from marketloom.plans.files_sql import FILE_FEATURES, LAST_LINE_PER_DAY
 from marketloom.sources.drop_folder import unpack_files
 from marketloom.sources.news_files import LARGE_FILE_BYTES, scan_headlines
-from marketloom.sources.price_files import scan_ticker_csv, write_ticker_csv
+from marketloom.sources.price_files import (
+    last_line_per_day,
+    parse_price_lines,
+    read_price_files,
+    scan_ticker_csv,
+    write_ticker_csv,
+)
 from marketloom.sources.results_files import find_metrics
 from tests.builders import arrow_table, bars_closing_at, frame, input_folder, values
 from tests.compare import assert_same_rows, run_sql
@@ -79,7 +85,17 @@ def test_drop_folder_without_news_is_an_error(spark, tmp_path):
 def test_rejected_price_lines_are_kept_with_their_file(spark, market, out):
     files.scan_price_files(spark, market, out)
     rejected = spark.read.parquet(f"{out}/rejected_lines").where("file_path = 'A+B 5%&C.NS.csv'")
-    assert values(rejected, "line", "line_no") == ["Ticker,A,A", "junk", "2024-02-30,1,1"]
+    assert values(rejected, "line") == ["2024-02-30,1,1", "Ticker,A,A", "junk"]
+
+
+@pytest.mark.usefixtures("tiny_splits")
+def test_later_line_wins_in_a_price_file_that_many_tasks_read(spark, tmp_path):
+    repeats = (f"2024-01-0{1 + number % 2},{number}" for number in range(3000))
+    (tmp_path / "A.csv").write_text("\n".join(["Date,Close", *repeats]))
+    lines, layouts = read_price_files(spark, str(tmp_path))
+    assert len(set(values(lines, "split"))) > 10
+    days = last_line_per_day(parse_price_lines(lines, layouts))
+    assert sorted(days.select("close_price", "n_lines").collect()) == [(2998, 1500), (2999, 1500)]
 
 
 def test_enriching_lists_broken_files_and_leaves_raw_files_alone(spark, market, out):

@@ -32,7 +32,7 @@ def checked_recall(found, sequences):
             places = [place_of[key[1:]] for key in order]
             assert order == sorted(set(order))
             assert [row.neighbor_rank for row in own] == list(range(1, min(20, len(true)) + 1))
-            assert [row.neighbor_target for row in own] == list(targets[places])
+            np.testing.assert_allclose([row.neighbor_target for row in own], targets[places], rtol=1e-12)
             np.testing.assert_allclose([row.distance for row in own], true[places], atol=1e-9)
             hits += list(true[places] <= np.sort(true)[:20].max(initial=0) + 1e-9)
     assert not neighbors

@@ -21,7 +21,7 @@ def test_titles_go_in_padded_batches_and_come_back_in_order(tmp_path, monkeypatc
 
     def count_tokens(_, inputs):
         shapes.append(inputs["input_ids"].shape)
-        return np.array([[1.5, mask.sum()] for mask in inputs["attention_mask"]])
+        return [np.array([[1.5, mask.sum()] for mask in inputs["attention_mask"]])]
 
     wanted = [SimpleNamespace(name=name) for name in ("input_ids", "attention_mask")]
     session = SimpleNamespace(run=count_tokens, get_inputs=lambda: wanted)

@@ -5,14 +5,14 @@ from pathlib import Path
 import pytest
 
 from marketloom.errors import MissingInputError
-from marketloom.plans import runs
+from marketloom.plans import backfills, runs
 from marketloom.sources import sharded
 from marketloom.sources.filesystem import read_record, write_record
 from marketloom.sources.sharded import BatchId
 from marketloom.stores.models import LossHistory
 from marketloom.stores.prices import BarHistory, BarLog, FeatureStore
 from marketloom.stores.sentiment import DailySentiment
-from tests.builders import day, download, frame, input_folder, values
+from tests.builders import day, download, evening, frame, input_folder, values
 
 
 def downloads(*rows):
@@ -81,6 +81,15 @@ def test_replayed_headlines_count_once_even_after_a_restart(spark, out):
     assert DailySentiment(spark, out).table.read().collect() == [(day(0), 2, 1, 3, 0, 0, 2)]
 
 
+def test_each_delivered_folder_of_headlines_is_counted_once(spark, tmp_path, out):
+    for number in (1, 2, 1):
+        # The headline is made up for the test.
+        delivered = [(number, 20200101, None, "Gold up", evening(day(number)))]
+        data_dir = input_folder(tmp_path / str(number), headlines=delivered, scorer_weights=[])
+        stored = backfills.upsert_daily_sentiment(spark, data_dir, out, cuts=())
+    assert values(stored, "news_volume") == [2]
+
+
 def test_new_losses_replace_the_same_member_only(spark, out):
     history = LossHistory(spark, out)
     history.record(frame("training_logs", [("A", 0, [1, 2], None), ("A", 1, [3], None), ("A", 2, [4], None)]))
