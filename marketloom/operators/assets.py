@@ -6,20 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.functions.tickers import is_etf, is_financial
-from marketloom.operators.ordering import last_rows, number_rows
-from marketloom.sources.schemas import INPUT_SCHEMAS
+from marketloom.operators.ordering import last_rows, number_rows, union_batches
 
 
 def asset_universe(spark: SparkSession, stocks: Sequence[str], etfs: Sequence[str]) -> DataFrame:
     """An ``assets`` table, without names, made from two hand-kept lists of tickers."""
-    listed = [(ticker, "stock", None) for ticker in stocks] + [(ticker, "etf", None) for ticker in etfs]
-    return spark.createDataFrame(listed, INPUT_SCHEMAS["assets"])
+    lists = [
+        spark.tvf.explode(F.lit(list(tickers)).cast("array<string>")).withColumn("asset_class", F.lit(kind))
+        for kind, tickers in (("stock", stocks), ("etf", etfs))
+    ]
+    return _unnamed(union_batches(*lists).withColumnRenamed("col", "ticker"))
 
 
 def assets_by_spelling(bars: DataFrame) -> DataFrame:
     """An ``assets`` table, without names, for bars that come with no lists."""
-    asset_class = F.when(is_etf(), "etf").otherwise("stock")
-    return tickers_of(bars).withColumns({"asset_class": asset_class, "asset_name": F.lit(None).cast("string")})
+    return _unnamed(tickers_of(bars).withColumn("asset_class", F.when(is_etf(), "etf").otherwise("stock")))
+
+
+def _unnamed(assets: DataFrame) -> DataFrame:
+    return assets.withColumn("asset_name", F.lit(None).cast("string"))
 
 
 def listed_assets(assets: DataFrame) -> DataFrame:

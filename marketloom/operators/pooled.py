@@ -34,11 +34,13 @@ class PooledModel(NamedTuple):
     weights: np.ndarray
 
     def to_table(self, spark: SparkSession) -> DataFrame:
+        """One row of the sizes and the weights."""
         sizes = [F.lit(size).alias(name) for name, size in self.shape._asdict().items()]
         return spark.createDataFrame(pa.table({"weights": to_lists(self.weights[None])})).select(*sizes, "weights")
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "PooledModel":
+        """The model that ``to_table`` wrote."""
         *sizes, weights = table.select(*Shape._fields, "weights").first()
         return cls(Shape(*sizes), np.array(weights))
 

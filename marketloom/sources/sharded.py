@@ -5,9 +5,9 @@ Readers follow the latest record, so a stop before it leaves the earlier table i
 shards are never rewritten. A table has one writer at a time.
 """
 
+import dataclasses
 import uuid
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,12 +31,12 @@ class BatchId(NamedTuple):
     number: int = 0
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class _Commit:
     version: int
     shard_by: str
-    folders: dict[str, list[str]] = field(default_factory=dict)
-    batches: dict[str, int] = field(default_factory=dict)
+    folders: dict[str, list[str]] = dataclasses.field(default_factory=dict)
+    batches: dict[str, int] = dataclasses.field(default_factory=dict)
 
 
 class ShardedTable:
@@ -85,7 +85,7 @@ class ShardedTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. Rows that are partitioned by asset already lie one shard to a task."""
-        blank = replace(self._blank, version=self.version)
+        blank = dataclasses.replace(self._blank, version=self.version)
         rows = rows.select(*self.schema.names, F.expr(blank.shard_by).alias("shard"))
         self._commit(partition_by_asset(rows) if self._is_hashed else rows.hint("rebalance", "shard"), blank)
 
@@ -133,9 +133,13 @@ class ShardedTable:
         return f"{self.path}/commits/{version:08d}.json"
 
     def _latest(self) -> _Commit:
-        version = self._known.version
-        while exists(self.spark, self._record_path(version + 1)):
-            version += 1
+        # Versions have no gaps. Doubling the stride finds the last of a long-running stream's in few looks.
+        version, stride = self._known.version, 1
+        while stride:
+            if exists(self.spark, self._record_path(version + stride)):
+                version, stride = version + stride, 2 * stride
+            else:
+                stride //= 2
         if version > self._known.version:
             self._known = _Commit(**read_record(self.spark, self._record_path(version)))
         return self._known
@@ -146,7 +150,7 @@ class ShardedTable:
         batches = before.batches | ({batch_id.source: batch_id.number} if batch_id else {})
         # Unlike a repartition, a rebalance splits a large shard over as many tasks as it needs.
         rows = rows.select(*self.schema.names, F.expr(before.shard_by).alias("shard")).hint("rebalance", "shard")
-        self._commit(rows, replace(before, folders=kept, batches=batches))
+        self._commit(rows, dataclasses.replace(before, folders=kept, batches=batches))
 
     def _commit(self, rows: DataFrame, kept: _Commit) -> None:
         folder, folders = f"rows-{uuid.uuid4().hex}", dict(kept.folders)
@@ -156,6 +160,6 @@ class ShardedTable:
             if name.startswith("shard="):
                 shard = name.removeprefix("shard=")
                 folders[shard] = [*folders.get(shard, ()), folder]
-        after = replace(kept, version=kept.version + 1, folders=folders)
-        write_record(self.spark, self._record_path(after.version), asdict(after))
+        after = dataclasses.replace(kept, version=kept.version + 1, folders=folders)
+        write_record(self.spark, self._record_path(after.version), dataclasses.asdict(after))
         self._known = after

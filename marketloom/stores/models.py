@@ -45,6 +45,7 @@ class ModelStore:
         self.table = ShardedTable(spark, f"{folder}/model_store", schema)
 
     def read(self) -> ModelSet:
+        """The models and scalers of the latest commit."""
         rows = self.table.read()
         return ModelSet(*(rows.where(F.isnotnull(kind)).select(f"{kind}.*") for kind in ("model", "scaler")))
 
