@@ -114,7 +114,7 @@ def test_written_price_files_can_be_scanned_and_replaced_singly(spark, out):
 
 
 def test_any_archived_name_stays_inside_the_folder_and_is_read(spark, tmp_path):
-    tickers = ["../../X", ".INDEX", "EX:ABC", "[A]*", "_B"]
+    tickers = ["", "../../X", ".INDEX", "EX:ABC", "[A]*", "_B"]
     archive = frame("landed_files", [(f"stocks/{ticker}.csv", "Date\n2024-01-02") for ticker in tickers])
     assert values(scan_ticker_csv(spark, unpack_files(archive, str(tmp_path / "drop"), "stocks")), "ticker") == tickers
     assert not (tmp_path / "X.csv").exists()
