@@ -66,6 +66,11 @@ def unpack_with_text(rows: DataFrame, changed: Column, text: Column) -> DataFram
     return rows.select(F.inline(F.array(F.when(changed, edited).otherwise(F.col("row")))))
 
 
+def computed_once(**columns: Column) -> Column:
+    """Named columns behind a generator. The optimizer would move a plain column into a lambda that reads it."""
+    return F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items()))))
+
+
 def runs(positions: Column, joined: Column | None = None) -> Column:
     """Sorted distinct integers as an array of (start, end) runs, end exclusive.
 

@@ -55,8 +55,8 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = MIN_CHARS, min_documents: int
 def kept_lines(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     """For every row of ``docs``: the packed ``row``, ``n_lines``, ``n_dropped`` and its ``kept_text``."""
     kept = F.transform("keep", lambda run: F.slice("lines", run["start"] + 1, run["end"] - run["start"]))
-    rows = corpus.packed(docs).join(bitmaps, KEY, "left").withColumn("lines", _lines(corpus.packed_text()))
-    return rows.select(
+    rows = corpus.packed(docs).join(bitmaps, KEY, "left")
+    return rows.select("*", corpus.computed_once(lines=_lines(corpus.packed_text()))).select(
         "row",
         F.size("lines").cast("long").alias("n_lines"),
         F.coalesce("n_dropped", F.lit(0)).alias("n_dropped"),

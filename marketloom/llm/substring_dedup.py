@@ -186,8 +186,7 @@ def _verify_paths(walks: DataFrame, joints: DataFrame, pieces: DataFrame, window
 
 
 def _split_once(*texts: str) -> Column:
-    """Space-joined words as arrays. A generator keeps the optimizer from repeating the split inside a lambda."""
-    return F.inline(F.array(F.struct(*(F.split(text, " ").alias(text) for text in texts))))
+    return corpus.computed_once(**{text: F.split(text, " ") for text in texts})
 
 
 def _settle_collisions(refuted: DataFrame, window: int) -> DataFrame:
