@@ -7,3 +7,7 @@ class MissingInputError(FileNotFoundError):
 
 class NoMatchingHeadlinesError(ValueError):
     """Not one headline contains a keyword, which points to a wrong feed or keyword list."""
+
+
+class MalformedInputError(ValueError):
+    """An input file cannot be read without guessing, or without losing records."""

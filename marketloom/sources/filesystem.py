@@ -38,16 +38,30 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(location)]
 
 
-def read_record(spark: SparkSession, path: str) -> dict:
-    """Read a JSON record left by ``write_record``."""
+def remove_folder(spark: SparkSession, path: str, at_exit: bool = False) -> None:
+    """Remove, now or when the application ends, a folder that this very run made under a name of its own."""
+    system, location = _locate(spark, path)
+    if at_exit:
+        system.deleteOnExit(location)
+    else:
+        system.delete(location, True)
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a file that fits in memory."""
     system, location = _locate(spark, path)
     stream = system.open(location)
     try:
-        return json.loads(stream.readAllBytes())
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def read_record(spark: SparkSession, path: str) -> dict:
+    """Read a JSON record left by ``write_record``."""
+    return json.loads(read_bytes(spark, path))
+
+
 def write_record(spark: SparkSession, path: str, record: dict) -> None:
     """Write a new JSON record that appears whole or not at all."""
     system, location = _locate(spark, path)

@@ -1,58 +1,58 @@
-"""News CSV batches, whose columns differ in name and order from file to file.
+"""News CSV batches, whose columns differ in name and order from file to file."""
 
-A first pass notes where each file has its columns, and records are then read by position. Titles may
-hold line breaks, for which Spark's CSV reader must give a whole file to one task. That suits ordinary
-batches. A large file is instead read as lines by many tasks, and its records are put together again.
-"""
-
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.errors import MissingInputError
 from marketloom.functions.dates import parse_compact_date, utc_midnight
-from marketloom.functions.windows import so_far
-from marketloom.sources.drop_folder import CSV_FILES, line_order, path_below, read_lines, without_cr
+from marketloom.sources.csv_records import read_records, unquote
+from marketloom.sources.drop_folder import path_below, read_lines
 from marketloom.sources.filesystem import exists
-from marketloom.sources.tables import CSV_OPTIONS, with_known_size
+from marketloom.sources.tables import with_known_size
 
-LARGE_FILE_BYTES = 256 << 20
+_COPIES_AT_ONCE = 100_000
 
 
-def scan_headlines(spark: SparkSession, folder: str, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
+def scan_headlines(spark: SparkSession, folder: str) -> DataFrame:
     """Every record of the CSV files below ``folder``: ``file_path``, ``news_date``, category and ``title``."""
     lines = read_lines(spark.read, folder) if exists(spark, folder) else None
     if lines is None or (lines.isEmpty() and not lines.inputFiles()):
         raise MissingInputError(f"No news file (*.csv) in {folder}")
-    layouts = with_known_size(_layouts(lines, folder, large_file_bytes), "news-layouts")
-    width, any_by_lines = layouts.agg(F.max("width"), F.bool_or("by_lines")).first()
-    names = [f"field_{place}" for place in range(max(2, width or 0))]
-
-    records = _read_whole(spark, folder, names, large_file_bytes).join(layouts.where("NOT by_lines"), "uri")
-    if any_by_lines:
-        rejoined = _rejoin_lines(lines.join(layouts.where("by_lines"), "uri", "left_semi"), names)
-        records = records.unionByName(rejoined.join(layouts, "uri"))
+    records = read_records(lines)
+    layouts = with_known_size(_layouts(records, folder), "news-layouts")
 
     def field(place: str) -> Column:
-        return F.nullif(F.get("fields", place), F.lit(""))
+        return F.nullif(unquote(F.get("fields", place)), F.lit(""))
 
-    return records.select(
-        "file_path",
-        parse_compact_date(field("date_place")).alias("news_date"),
-        field("category_place").alias("headline_category"),
-        field("title_place").alias("title"),
+    return (
+        records.join(layouts, "uri")
+        .where(F.col("order") != F.col("header_order"))
+        .select(
+            "file_path",
+            parse_compact_date(field("date_place")).alias("news_date"),
+            field("category_place").alias("headline_category"),
+            field("title_place").alias("title"),
+        )
     )
 
 
 def as_feed(records: DataFrame) -> DataFrame:
-    """Scanned records laid out as ``headlines``; write the result before use, to fix its new ids.
+    """Scanned records laid out as ``headlines``.
 
+    An id is a hash of the file's path, the record, and its number among equal records of that file. A file that is
+    imported again, even after it has grown, therefore gives its old records their old ids, and no others.
     A headline counts as received when its day began, an undated one in 1970.
     """
-    day = F.col("news_date")
-    return records.select(
-        F.monotonically_increasing_id().alias("headline_id"),
+    day, last_copy = F.col("news_date"), F.col("count") - 1
+    last_of_block = F.least(F.col("copy_no") + _COPIES_AT_ONCE - 1, last_copy)
+    numbered = (
+        records.groupBy(*records.columns)
+        .count()
+        .withColumn("copy_no", F.explode(F.sequence(F.lit(0), last_copy, F.lit(_COPIES_AT_ONCE))))
+        .withColumn("copy_no", F.explode(F.sequence("copy_no", last_of_block)))
+    )
+    return numbered.select(
+        F.xxhash64(F.to_json(F.struct(*records.columns, "copy_no"))).alias("headline_id"),
         (F.year(day) * 10_000 + F.month(day) * 100 + F.day(day)).alias("publish_date"),
         "headline_category",
         F.col("title").alias("headline_text"),
@@ -60,82 +60,21 @@ def as_feed(records: DataFrame) -> DataFrame:
     )
 
 
-def _layouts(lines: DataFrame, folder: str, large_file_bytes: int) -> DataFrame:
-    """Per file, its number of columns and the places of the wanted ones, from 0; -1 if it lacks one.
-
-    It is to be read ``by_lines`` if it is large, or if a quoted field ends in a CR, which ``_read_whole``
-    would take for half of a CRLF.
-    """
+def _layouts(records: DataFrame, folder: str) -> DataFrame:
+    """Per file, which record is its header, and the places of the wanted columns, from 0; -1 if it lacks one."""
 
     def place(name: str) -> Column:
         return F.array_position("header", name).cast("int") - 1
 
     is_feed_style = place("publish_date") >= 0
-    first_line = F.regexp_replace(F.min_by("line", "order"), '^\ufeff|["\r]', "")
-    by_lines = F.bool_or((F.col("file_size") > large_file_bytes) | F.col("line").contains('\r"'))
     return (
-        lines.where((F.col("split") == 0) | (F.col("file_size") <= large_file_bytes))
-        .where(~_is_blank_line())
-        .withColumn("order", line_order())
-        .groupBy("uri")
-        .agg(F.split(first_line, ",").alias("header"), by_lines.alias("by_lines"))
+        records.groupBy("uri")
+        .agg(F.min("order").alias("header_order"), F.transform(F.min_by("fields", "order"), unquote).alias("header"))
         .select(
-            "uri",
-            "by_lines",
-            path_below(lines.sparkSession, folder, "uri").alias("file_path"),
-            F.size("header").alias("width"),
+            *("uri", "header_order"),
+            path_below(records.sparkSession, folder, "uri").alias("file_path"),
             F.when(is_feed_style, place("publish_date")).otherwise(place("Date")).alias("date_place"),
             F.when(is_feed_style, place("headline_text")).otherwise(place("Title")).alias("title_place"),
             place("headline_category").alias("category_place"),
         )
     )
-
-
-def _is_blank_line() -> Column:
-    return F.col("line").isin("", "\r")
-
-
-def _as_text(names: Sequence[str]) -> str:
-    return ", ".join(f"{name} string" for name in names)
-
-
-def _read_whole(spark: SparkSession, folder: str, names: Sequence[str], large_file_bytes: int) -> DataFrame:
-    """The ``fields`` of each record. Records end at LF, so that line breaks inside quotes stay as they are."""
-    is_blank = F.col(names[0]).eqNullSafe("\r") & F.isnull(F.coalesce(*names[1:]))
-    return (
-        spark.read.options(**CSV_FILES, **CSV_OPTIONS)
-        .csv(folder, schema=_as_text(names))
-        .where((F.col("_metadata.file_size") <= large_file_bytes) & ~is_blank)
-        .select(F.col("_metadata.file_path").alias("uri"), F.array(*map(without_cr, names)).alias("fields"))
-    )
-
-
-def _rejoin_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The same from lines, in which every quote must belong to a quoted field.
-
-    The lines with an odd number of quotes then alternately open and close a record of several lines.
-    They are counted within each split, on top of the totals of the splits before it. The first split's
-    first filled line is the header.
-    """
-    odd, odd_so_far = F.col("odd"), F.col("odd_so_far")
-    lines = lines.withColumn("odd", (F.length("line") - F.length(F.replace("line", F.lit('"')))) % 2)
-    earlier = F.sum(odd).over(so_far(Window.partitionBy("uri").orderBy("split"))) - odd
-    splits = lines.groupBy("uri", "split").agg(F.sum(odd).alias("odd")).select("uri", "split", earlier.alias("earlier"))
-    within_split = so_far(Window.partitionBy("uri", "split").orderBy("order"))
-    counted = (
-        lines.withColumn("order", line_order())
-        .join(splits, ["uri", "split"])
-        .withColumn("odd_so_far", F.col("earlier") + F.sum(odd).over(within_split))
-        .withColumn("filled_so_far", F.count(F.when(~_is_blank_line(), 1)).over(within_split))
-        .where((F.col("split") > 0) | (F.col("filled_so_far") > 1))
-    )
-    is_whole = (odd == 0) & (odd_so_far % 2 == 0)
-    pieces = F.sort_array(F.collect_list(F.struct("order", "line")))
-    broken = counted.where(~is_whole).groupBy("uri", F.ceil(odd_so_far / 2).alias("record_no"))
-    return (
-        counted.where(is_whole & ~_is_blank_line())
-        .select("uri", "line")
-        .unionByName(broken.agg(F.array_join(pieces.line, "\n").alias("line")).drop("record_no"))
-        .select("uri", F.from_csv(without_cr("line"), _as_text(names), {"escape": '"'}).alias("record"))
-        .select("uri", F.array("record.*").alias("fields"))
-    )

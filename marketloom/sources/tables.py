@@ -1,7 +1,7 @@
 """Reading the input tables and writing whole result tables and reports."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from marketloom.cluster import job_folder
 from marketloom.errors import MissingInputError
-from marketloom.sources.filesystem import exists
+from marketloom.sources.filesystem import exists, remove_folder
 from marketloom.sources.schemas import INPUT_SCHEMAS
 
 log = logging.getLogger(__name__)
@@ -82,9 +82,15 @@ def write_table(rows: DataFrame, path: str, file_format: str = "parquet", mode:
     return scan(rows.sparkSession, path, rows.schema, file_format)
 
 
-def with_known_size(rows: DataFrame, name: str) -> DataFrame:
-    """Pass rows through a table in the shared folder, so that Spark broadcasts them only if they are few."""
-    return write_table(rows, job_folder(rows.sparkSession, None, name))
+def with_known_size(rows: DataFrame, name: str, folders_by: Sequence[str] = ()) -> DataFrame:
+    """Pass rows through a table in the shared folder, so that Spark broadcasts them only if they are few.
+
+    A filter on the ``folders_by`` columns reads only its own part. The table is removed when the application ends.
+    """
+    path = job_folder(rows.sparkSession, None, name)
+    rows.write.options(**PARQUET_OPTIONS).partitionBy(*folders_by).parquet(path)
+    remove_folder(rows.sparkSession, path, at_exit=True)
+    return scan(rows.sparkSession, path, rows.schema)
 
 
 def write_report(rows: DataFrame, path: str, subject: str) -> int:

@@ -2,6 +2,7 @@
 
 import os
 from functools import cache
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -9,12 +10,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from marketloom.sources.schemas import INPUT_SCHEMAS
-from marketloom.sources.tables import input_path
-
 
 def sample_data(name: str) -> str:
     """One of the sample folders, such as 'sf0.01'."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds the samples sf0.001 and sf0.01")
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
@@ -22,9 +22,8 @@ def sample_data(name: str) -> str:
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the input tables that a folder has."""
     with duckdb.connect() as connection:
-        for name in INPUT_SCHEMAS:
-            if os.path.exists(path := input_path(data_dir, name)):
-                connection.read_parquet(path).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         return pa.table(connection.sql(sql))
 
 

@@ -2,6 +2,8 @@
 
 import csv
 import io
+import os
+import random
 import re
 from datetime import date
 from itertools import product
@@ -9,11 +11,13 @@ from pathlib import Path
 
 import pytest
 
-from marketloom.errors import MissingInputError
-from marketloom.plans import files, news, prices
+from marketloom.cluster import session_setting
+from marketloom.errors import MalformedInputError, MissingInputError
+from marketloom.plans import backfills, files, news, prices
 from marketloom.plans.files_sql import FILE_FEATURES, LAST_LINE_PER_DAY
-from marketloom.sources.drop_folder import unpack_files
-from marketloom.sources.news_files import LARGE_FILE_BYTES, scan_headlines
+from marketloom.sources.csv_records import read_records
+from marketloom.sources.drop_folder import read_lines, unpack_files
+from marketloom.sources.news_files import as_feed, scan_headlines
 from marketloom.sources.price_files import (
     last_line_per_day,
     parse_price_lines,
@@ -59,9 +63,15 @@ def tiny_splits(spark):
     spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
-@pytest.mark.usefixtures("tiny_splits")
-@pytest.mark.parametrize("large_file_bytes", [1000, LARGE_FILE_BYTES])
-def test_every_short_mix_of_awkward_characters_survives(spark, tmp_path, large_file_bytes):
+def assert_read_as_by_the_csv_module(spark, folder, texts, split_bytes):
+    for name, text in texts.items():
+        (folder / name).write_bytes(text.encode())
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", split_bytes):
+        assert_same_rows(scan_headlines(spark, str(folder)), arrow_table(RECORDS, news_records(texts)))
+
+
+@pytest.mark.parametrize("split_bytes", ["4000", "128m"])
+def test_every_short_mix_of_awkward_characters_survives(spark, tmp_path, split_bytes):
     awkward = ["", "a", " ", "\t", ",", '"', "\\", "\n", "\r\n", "\r", "#"]
     titles = ["".join(characters) for characters in product(awkward, repeat=3)]
     without_lone_cr = [title for title in titles if not re.search("\r(?!\n)", title)]
@@ -72,9 +82,53 @@ def test_every_short_mix_of_awkward_characters_survives(spark, tmp_path, large_f
         rows = [("headline_category", "publish_date", "headline_text"), *((title, 20240102, title) for title in chosen)]
         csv.writer(text, **style).writerows([*rows, ()])
         texts[f"{number}.csv"] = text.getvalue()
-        (tmp_path / f"{number}.csv").write_bytes(text.getvalue().encode())
-    scanned = scan_headlines(spark, str(tmp_path), large_file_bytes)
-    assert_same_rows(scanned, arrow_table(RECORDS, news_records(texts)))
+    assert_read_as_by_the_csv_module(spark, tmp_path, texts, split_bytes)
+
+
+@pytest.mark.parametrize("split_bytes", ["300", "128m"])
+def test_stray_quotes_and_fields_across_splits_lose_no_record(spark, tmp_path, split_bytes, caplog):
+    # These files are deliberately corrupted.
+    noise = "".join(random.Random(1).choices(['"', '"', '""', ",", "\n", "\r\n", "a", " "], k=3000))
+    texts = {
+        "stray.csv": 'Date,Title\n20240101,Gold 5" bar sells\n' + "20240102,plain\n" * 40 + '20240103,"a"b"c\n',
+        "long.csv": 'Title,"Date"\n"' + 'line, ""quoted""\n\n' * 80 + '",20240104\nlast,20240105',
+        "noise.csv": f"Date,Title\n{noise}a",
+        "unclosed.csv": 'Date,Title\n20240106,whole\n20240107,"cut\noff',
+    }
+    assert_read_as_by_the_csv_module(spark, tmp_path, texts, split_bytes)
+    assert "end inside a quoted field" in caplog.text
+
+
+def test_runaway_field_is_an_error_and_is_never_gathered(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('Date,Title\n20240101,"open\n' + "20240102,plain\n" * 40)
+    with pytest.raises(MalformedInputError, match="a.csv runs on for 615 bytes"):
+        read_records(read_lines(spark.read, str(tmp_path)), max_record_bytes=100)
+
+
+def test_imported_headlines_keep_their_ids_and_share_none(spark):
+    def ids(*records):
+        return set(values(as_feed(frame(RECORDS, records)), "headline_id"))
+
+    first = [("a.csv", None, None, "x"), ("a.csv", None, None, "x"), ("a.csv", None, "x", None)]
+    second = [("a.csv", None, None, "y"), ("b.csv", None, None, "x")]
+    assert len(ids(*first, *second)) == 5 and ids(*second, *first) == ids(*first) | ids(*second)
+
+
+def test_corrected_price_file_survives_a_replay_of_the_old_one(spark, tmp_path, out):
+    for name, close, written_at in (("old", 10, 1_700_000_000), ("corrected", 99, 1_700_000_001)):
+        path = tmp_path / name / "stocks" / "A.csv"
+        path.parent.mkdir(parents=True)
+        path.write_text(f"Date,Close\n2020-01-01,{close}")
+        os.utime(path, (written_at, written_at))
+        files.import_landed_files(spark, str(tmp_path / name), f"{out}/{name}")
+    merged = (backfills.upsert_bars(spark, f"{out}/{name}", out) for name in ("old", "corrected", "old"))
+    assert [bars.select("close_price", "volume").first() for bars in merged] == [(10, None), (99, None), (99, None)]
+
+
+def test_only_the_first_line_of_a_price_file_is_its_header(spark, tmp_path, out):
+    data_dir = input_folder(tmp_path, landed_files=[("stocks/A.csv", "Date,Close\n2020-01-01,1\nDate,Close\n")])
+    assert files.scan_price_files(spark, data_dir, out).count() == 1
+    assert spark.read.parquet(f"{out}/rejected_lines").collect() == [("A.csv", "Date,Close")]
 
 
 def test_drop_folder_without_news_is_an_error(spark, tmp_path):
@@ -125,7 +179,7 @@ def test_imported_tables_feed_the_other_jobs(spark, market, out):
     bars, records = run_sql(LAST_LINE_PER_DAY, market), list(news_records(landed(market, "news")))
     assert counts == {"price_bars": len(bars), "assets": len(bars["ticker"].unique()), "headlines": len(records)}
 
-    expected = run_sql(f"SELECT * REPLACE (coalesce(volume, 1) AS volume) FROM ({FILE_FEATURES})", market)
+    expected = run_sql(f"FROM ({FILE_FEATURES}) WHERE volume IS NOT NULL", market)
     features = prices.price_features(spark, out)
     assert_same_rows(features.where(features.ticker.isin(expected["ticker"].unique().to_pylist())), expected)
     matches = arrow_table(RECORDS, [record for record in records if "profit" in (record[3] or "").lower()])
