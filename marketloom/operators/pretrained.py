@@ -1,16 +1,20 @@
 """Scoring with a pretrained language model that the user has exported to ONNX."""
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from pathlib import Path
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketloom.errors import MalformedInputError, MissingInputError
 from marketloom.operators.scoring import MAX_TOKENS
+from marketloom.sources.filesystem import exists, read_bytes, size_in_bytes
+
+MODEL_FILES = ("model.onnx", "tokenizer.json", "config.json")
+MAX_MODEL_BYTES = 1 << 30
 
 
 @dataclass(frozen=True)
@@ -18,9 +22,9 @@ class PretrainedScorer:
     """A sequence classifier, run by ONNX Runtime on padded batches inside each task.
 
     ``model_dir`` holds ``model.onnx``, ``tokenizer.json`` and a ``config.json`` with ``id2label``, as
-    the usual transformer exporters write them. Every executor must be able to open it: give a shared
-    mount, or the name of an archive shipped with ``--archives``. The model takes ``input_ids``, perhaps
-    ``attention_mask`` and ``token_type_ids``, and gives one logit per label.
+    the usual transformer exporters write them. It may lie on any file system that Spark reads, or, as
+    ``file://``, on the submitting machine alone: it is read once and broadcast. The model takes ``input_ids``,
+    perhaps ``attention_mask`` and ``token_type_ids``, and gives one logit per label.
     """
 
     model_dir: str
@@ -28,9 +32,12 @@ class PretrainedScorer:
     max_tokens: int = MAX_TOKENS
 
     def __call__(self, headlines: DataFrame) -> DataFrame:
+        spark = headlines.sparkSession
+        files = spark.sparkContext.broadcast(read_model_files(spark, self.model_dir))
+
         @F.pandas_udf("sentiment_label string, confidence double")
         def classify(chunks: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-            model = LoadedModel(Path(self.model_dir), self.max_tokens)
+            model = LoadedModel(files.value, self.max_tokens)
             for chunk in chunks:
                 yield model.classify(chunk.fillna(""), self.batch_size)
 
@@ -38,23 +45,33 @@ class PretrainedScorer:
         return headlines.select(*carried, classify("title").alias("_verdict")).select(*carried, "_verdict.*")
 
 
+def read_model_files(spark: SparkSession, model_dir: str) -> dict[str, bytes]:
+    """The content of a model's files by name, once they are known to be there and small enough to broadcast."""
+    paths = {name: f"{model_dir}/{name}" for name in MODEL_FILES}
+    if missing := [name for name, path in paths.items() if not exists(spark, path)]:
+        raise MissingInputError(f"The model in {model_dir} lacks {', '.join(missing)}")
+    if sum(size_in_bytes(spark, path) for path in paths.values()) > MAX_MODEL_BYTES:
+        raise MalformedInputError(f"The model in {model_dir} is larger than {MAX_MODEL_BYTES} bytes")
+    return {name: read_bytes(spark, path) for name, path in paths.items()}
+
+
 class LoadedModel:
     """The tokenizer and inference session of one task."""
 
-    def __init__(self, folder: Path, max_tokens: int):
+    def __init__(self, files: Mapping[str, bytes], max_tokens: int):
         import onnxruntime
         from tokenizers import Tokenizer
 
-        config = json.loads((folder / "config.json").read_text(encoding="utf-8"))
+        config = json.loads(files["config.json"])
         names = config["id2label"]
         self._labels = np.array([names[str(number)].lower() for number in range(len(names))], object)
-        self._tokenizer = Tokenizer.from_file(str(folder / "tokenizer.json"))
+        self._tokenizer = Tokenizer.from_buffer(files["tokenizer.json"])
         self._tokenizer.enable_truncation(max_tokens)
         self._tokenizer.enable_padding(pad_id=config.get("pad_token_id") or 0)
         options = onnxruntime.SessionOptions()
         # Spark already runs a task on every core.
         options.intra_op_num_threads = options.inter_op_num_threads = 1
-        self._session = onnxruntime.InferenceSession(str(folder / "model.onnx"), options)
+        self._session = onnxruntime.InferenceSession(files["model.onnx"], options)
 
     def classify(self, titles: pd.Series, batch_size: int) -> pd.DataFrame:
         """Label and confidence per title. Repeats run once, and like lengths together to save padding."""

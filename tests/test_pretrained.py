@@ -1,6 +1,7 @@
 """How titles are fed to a pretrained model. The model and the titles here are made up for the test."""
 
 import json
+from pathlib import Path
 from types import SimpleNamespace
 
 import numpy as np
@@ -9,14 +10,30 @@ import pandas as pd
 import pytest
 from tokenizers import Tokenizer, models, pre_tokenizers
 
+from marketloom.errors import MissingInputError
 from marketloom.operators.pretrained import LoadedModel
+from marketloom.plans.news import score_headlines_pretrained
+from tests.builders import day, evening, input_folder, values
 
+STAND_IN_MODEL = f"file://{Path(__file__).parent}/stand_in_model"
 
-def test_titles_go_in_padded_batches_and_come_back_in_order(tmp_path, monkeypatch):
+
+def test_model_is_shipped_to_the_tasks_and_run_there(spark, tmp_path):
+    titles = ["Gold surges, record profit", "Gold falls", "Gold", "Gold " + "x " * 70 + "crash", "Weather"]
+    feed = [(number, 20200101, None, title, evening(day(0))) for number, title in enumerate(titles)]
+    data_dir = input_folder(tmp_path, headlines=feed)
+    scores = score_headlines_pretrained(spark, data_dir, STAND_IN_MODEL)
+    expected = [1 / (1 + 2 * np.exp(-4.5)), -1 / (1 + 2 * np.exp(-1.5)), 0, 0]
+    assert values(scores, "sentiment_score", "headline_id") == pytest.approx(expected)
+    with pytest.raises(MissingInputError, match="lacks model.onnx"):
+        score_headlines_pretrained(spark, data_dir, data_dir)
+
+
+def test_titles_go_in_padded_batches_and_come_back_in_order(monkeypatch):
     tokenizer = Tokenizer(models.WordLevel({"[PAD]": 0, "up": 1}, "[PAD]"))
     tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
-    tokenizer.save(str(tmp_path / "tokenizer.json"))
-    (tmp_path / "config.json").write_text(json.dumps({"id2label": {"1": "Positive", "0": "Neutral"}}))
+    config = json.dumps({"id2label": {"1": "Positive", "0": "Neutral"}})
+    files = {"model.onnx": b"", "tokenizer.json": tokenizer.to_str().encode(), "config.json": config.encode()}
     shapes = []
 
     def count_tokens(_, inputs):
@@ -28,7 +45,7 @@ def test_titles_go_in_padded_batches_and_come_back_in_order(tmp_path, monkeypatc
     monkeypatch.setattr(onnxruntime, "InferenceSession", lambda *_: session)
 
     titles = pd.Series(["up " * 500, "up", "up up", "up"])
-    verdicts = LoadedModel(tmp_path, max_tokens=64).classify(titles, batch_size=2)
+    verdicts = LoadedModel(files, max_tokens=64).classify(titles, batch_size=2)
     assert shapes == [(2, 2), (1, 64)]
     assert list(verdicts.sentiment_label) == ["positive", "neutral", "positive", "neutral"]
     assert list(verdicts.confidence) == pytest.approx([1, *[1 / (1 + np.exp(-0.5))] * 3])
