@@ -1,16 +1,17 @@
 """One network for all assets, trained across the cluster by averaging (McDonald et al., 2010).
 
-In each epoch every task trains a copy of the network on its own share of the sequences, and Spark
-averages the copies. Only one weight vector per epoch ever leaves the executors.
+The sequences are dealt into shares of a fixed size. Several times per epoch, a copy of the network is trained on
+each of some shares, and Spark averages the copies. Shares and seeds follow from the data alone, so the network is
+the same on any number of tasks. Only one weight vector per averaging ever leaves the executors.
 """
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,8 @@ from marketloom.operators.sequences import SEQUENCE_KEY
 
 # With all assets to learn from, a small network needs neither dropout nor a penalty.
 POOLED_RECIPE = Recipe(units_1=16, units_2=8, dropout=0.0, penalty=0.0, batch_size=128, max_epochs=8, patience=2)
+SHARE_ROWS = 2048
+AVERAGINGS_PER_EPOCH = 4
 
 
 class PooledModel(NamedTuple):
@@ -61,46 +64,63 @@ def predict_pooled(sequences: DataFrame, model: PooledModel) -> DataFrame:
 def train_pooled(sequences: DataFrame, inputs: int, recipe: Recipe) -> tuple[PooledModel, EarlyStopping]:
     """Fit the network to materialized sequences of ``inputs`` values a step; return it and its losses."""
     model = PooledModel(recipe.shape(inputs), initial_weights(recipe.shape(inputs), np.random.default_rng(recipe.seed)))
-    # Dealing by a hash gives each task a fair sample of all assets, and the same one on a retry.
-    draw = F.xxhash64(*SEQUENCE_KEY)
-    fit = materialize(
-        sequences.where(F.col("split") == "fit")
-        .repartition(task_count(sequences.sparkSession), draw)
-        .sortWithinPartitions(draw)
-        .select(F.col("x").cast("array<float>"), "target")
-    )
+    turns = _deal_shares(sequences.where(F.col("split") == "fit"))
     validation = sequences.where(F.col("split") == "validation")
     progress = EarlyStopping(recipe)
-    if fit.isEmpty():
+    if not turns:
         return model, progress
     while not progress.done:
-        model, loss = _train_epoch(fit, model, recipe, len(progress.loss))
+        totals = np.zeros(2)
+        for shares in turns:
+            model, *loss_and_count = _train_and_average(shares, model, recipe, len(progress.loss))
+            totals += loss_and_count
         val_loss = predict_pooled(validation, model).agg(F.avg(directional_error("target", "pred_return"))).first()[0]
-        progress.record(model.weights, loss, val_loss)
+        progress.record(model.weights, float(totals[0] / totals[1]), val_loss)
     return model._replace(weights=progress.best_weights), progress
 
 
-def _train_epoch(fit: DataFrame, model: PooledModel, recipe: Recipe, epoch: int) -> tuple[PooledModel, float]:
-    def train_share(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        random = np.random.default_rng([recipe.seed, epoch, TaskContext.get().partitionId()])
-        learner, total_loss, seen = Learner(*model, recipe, random), 0.0, 0
+def _deal_shares(fit: DataFrame) -> list[DataFrame]:
+    """For each averaging of an epoch, one row per share. Dealing by a hash makes each a fair sample of all assets."""
+    n_shares = math.ceil(fit.count() / SHARE_ROWS)
+    if not n_shares:
+        return []
+    draw = F.xxhash64(*SEQUENCE_KEY)
+    example = F.struct(draw.alias("draw"), F.col("x").cast("array<float>").alias("x"), "target")
+    shares = materialize(
+        fit.select(F.pmod(draw, F.lit(n_shares)).alias("share"), example.alias("example"))
+        .repartition(task_count(fit.sparkSession), "share")
+        .groupBy("share")
+        .agg(F.sort_array(F.collect_list("example")).alias("examples"))
+    )
+    n_turns = min(n_shares, AVERAGINGS_PER_EPOCH)
+    return [materialize(shares.where(F.col("share") % n_turns == turn)) for turn in range(n_turns)]
+
+
+def _train_and_average(
+    shares: DataFrame, model: PooledModel, recipe: Recipe, epoch: int
+) -> tuple[PooledModel, float, int]:
+    """The mean of the copies, the sum of their losses, and the number of sequences they saw."""
+
+    def train_copy(share: int, examples: pa.StructArray) -> pa.RecordBatch:
+        random = np.random.default_rng([recipe.seed, epoch, share])
+        learner, targets = Learner(*model, recipe, random), examples.field("target").to_numpy()
+        batches = [
+            batch
+            for places, alike in _by_length(examples.field("x"), model.shape.inputs)
+            for batch in Examples(alike, targets[places]).shuffled_batches(recipe.batch_size, random)
+        ]
+        random.shuffle(batches)
+        loss = sum(learner.learn(batch) * len(batch.y) for batch in batches)
+        return pa.record_batch({"weights": to_lists(learner.weights[None]), "loss": [loss], "seen": [len(examples)]})
+
+    def train_copies(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks:
-            targets = chunk["target"].to_numpy()
-            batches = [
-                batch
-                for places, alike in _by_length(chunk["x"], model.shape.inputs)
-                for batch in Examples(alike, targets[places]).shuffled_batches(recipe.batch_size, random)
-            ]
-            random.shuffle(batches)
-            total_loss += sum(learner.learn(batch) * len(batch.y) for batch in batches)
-            seen += len(chunk)
-        if seen:
-            yield pa.record_batch({"weights": to_lists(learner.weights[None]), "loss": [total_loss], "seen": [seen]})
-
-    copies = fit.mapInArrow(train_share, "weights array<float>, loss double, seen bigint")
+            yield from map(train_copy, chunk["share"].to_pylist(), (share.values for share in chunk["examples"]))
+
+    copies = shares.mapInArrow(train_copies, "weights array<float>, loss double, seen bigint")
     mean_weights = Summarizer.mean(array_to_vector(F.col("weights")), F.col("seen").cast("double"))
-    weights, loss = copies.agg(mean_weights, F.sum("loss") / F.sum("seen")).first()
-    return model._replace(weights=weights.toArray().astype(np.float32)), loss
+    weights, loss, seen = copies.agg(mean_weights, F.sum("loss"), F.sum("seen")).first()
+    return model._replace(weights=weights.toArray().astype(np.float32)), loss, seen
 
 
 def _by_length(x: pa.Array, inputs: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:

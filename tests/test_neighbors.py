@@ -58,8 +58,8 @@ def test_cross_asset_search_finds_most_true_neighbours(spark):
     assert checked_recall(backtests.approx_cross_asset_neighbors(spark, data_dir), sequences) >= 0.85
 
 
-@pytest.mark.parametrize("broadcast_pivots", [1000, 20])
-def test_search_copes_with_copies_crowded_cells_and_scarce_candidates(spark, broadcast_pivots):
+@pytest.mark.parametrize("max_cells", [1000, 5])
+def test_search_copes_with_copies_crowded_cells_and_scarce_candidates(spark, max_cells):
     random = np.random.default_rng(0)
     rows = [
         (f"T{asset}", day(number), "test" if number >= 40 + asset else "fit", 2, random.standard_normal(6), number)
@@ -71,7 +71,7 @@ def test_search_copes_with_copies_crowded_cells_and_scarce_candidates(spark, bro
     rows += [("EARLY", day(number), "test", 2, np.ones(6), 0) for number in (0, 1)]
     rows += [("RARE", day(number), "fit" if number < 3 else "test", 3, np.arange(9.0), 0) for number in range(5)]
     sequences = frame(POINTS, rows)
-    settings = SearchSettings(cell_size=16, block_size=32, broadcast_pivots=broadcast_pivots)
+    settings = SearchSettings(cell_size=16, block_size=32, max_cells=max_cells)
     assert checked_recall(cross_asset_neighbors(sequences, settings=settings), sequences.toArrow().to_pandas()) >= 0.85
 
 
