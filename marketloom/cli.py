@@ -11,7 +11,7 @@ from typing import Union, get_args, get_origin
 from pyspark.sql import DataFrame
 
 from marketloom.cluster import build_session
-from marketloom.errors import MissingInputError, NoMatchingHeadlinesError
+from marketloom.errors import MalformedInputError, MissingInputError, NoMatchingHeadlinesError
 from marketloom.kernels.fitting import Recipe
 from marketloom.operators.pretrained import PretrainedScorer
 from marketloom.operators.scoring import Scorer
@@ -75,7 +75,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("marketloom").setLevel(logging.INFO)
     try:
         result = jobs()[name](build_session(master, dict(settings)), **options)
-    except (MissingInputError, NoMatchingHeadlinesError) as error:
+    except (MalformedInputError, MissingInputError, NoMatchingHeadlinesError) as error:
         raise SystemExit(f"{name}: {error}") from None
     if save:
         write_table(result, save, file_format, mode="error")
@@ -84,7 +84,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _option(parameter: inspect.Parameter) -> dict[str, object]:
-    kind, default = parameter.annotation, date.today() if parameter.name == "run_date" else parameter.default
+    kind, default = parameter.annotation, parameter.default
     if get_origin(kind) in (Union, UnionType):
         kind = get_args(kind)[0]
     if kind is bool:

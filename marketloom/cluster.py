@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+STORED_BYTES_PER_TASK = 64 << 20
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session for the command line. Jobs run just as well in a session made elsewhere."""
@@ -75,10 +77,10 @@ def task_count(spark: SparkSession) -> int:
     return max(int(configured or 0), spark.sparkContext.defaultParallelism)
 
 
-def partition_by_asset(rows: DataFrame) -> DataFrame:
+def partition_by_asset(rows: DataFrame, stored_bytes: int = 0) -> DataFrame:
     """The one shuffle that all later windows, groupings and per-asset tasks share.
 
     The count is explicit because these rows are narrow and costly to process: coalescing them by
-    their size in bytes would leave cores idle.
+    their size in bytes would leave cores idle. It grows with ``stored_bytes``, the size of the table they come from.
     """
-    return rows.repartition(task_count(rows.sparkSession), "ticker")
+    return rows.repartition(max(task_count(rows.sparkSession), stored_bytes // STORED_BYTES_PER_TASK), "ticker")

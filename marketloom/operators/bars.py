@@ -59,7 +59,7 @@ def ingest_bars(
     return adjust_prices(listed_only(current_bars(in_period(downloads, start, end)), assets))
 
 
-def traded_bars(bars: DataFrame) -> DataFrame:
+def traded_bars(bars: DataFrame, stored_bytes: int = 0) -> DataFrame:
     """The days on which an asset traded, with clean prices: the input of every indicator.
 
     Raw downloads, known by their ``fetched_at``, are first reduced to the latest fetch, because a
@@ -69,7 +69,8 @@ def traded_bars(bars: DataFrame) -> DataFrame:
         bars = current_bars(bars)
     if "volume" in bars.columns:
         bars = bars.where(F.col("volume") > 0)
-    return partition_by_asset(clean_prices(bars.select([name for name in BAR_COLUMNS if name in bars.columns])))
+    bars = bars.select([name for name in BAR_COLUMNS if name in bars.columns])
+    return partition_by_asset(clean_prices(bars), stored_bytes)
 
 
 def mark_latest(bars: DataFrame) -> DataFrame:

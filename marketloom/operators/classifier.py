@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from marketloom.cluster import materialize
 from marketloom.functions.text import words
-from marketloom.operators.scoring import LABELS, WordScorer
+from marketloom.operators.scoring import LABELS, WordScorer, word_bucket
 
 TEST_FROM = datetime(2025, 4, 1, tzinfo=UTC)
-# No title has the empty word, so its row in a word model is free to hold the class priors.
-PRIOR_TOKEN = ""
+# Words are hashed into this many buckets, so a model stays small however many different words the feed has.
+WORD_BUCKETS = 1 << 20
+# No word has this bucket, so its row in a word model is free to hold the class priors.
+PRIOR_TOKEN = -1
 # Weights on this binary grid add up exactly, so a title scores the same in any order of summation.
 WEIGHT_GRID = 2**20
 
@@ -67,12 +69,13 @@ def label_headlines(headlines: DataFrame, labels: DataFrame, test_from: datetime
 
 
 def fit_word_model(examples: DataFrame) -> DataFrame:
-    """Naive Bayes with add-one smoothing over whole titles, as a table of word weights.
+    """Naive Bayes with add-one smoothing over whole titles, as a table of weights per word bucket.
 
     Training is a single counting pass. A word counts once per title, so that one very long title cannot
     outvote many short ones.
     """
-    tokens = F.array_append(F.array_distinct(F.transform(words("title"), lambda word: F.lower(word))), PRIOR_TOKEN)
+    buckets = F.transform(words("title"), lambda word: word_bucket(word, WORD_BUCKETS))
+    tokens = F.array_append(F.array_distinct(buckets), PRIOR_TOKEN)
     counts = materialize(
         examples.select("true_label", F.explode(tokens).alias("token"))
         .groupBy("token")
@@ -91,4 +94,4 @@ def fit_word_model(examples: DataFrame) -> DataFrame:
 def word_model_scorer(model: DataFrame) -> WordScorer:
     """The scorer of a table made by ``fit_word_model``. It reads titles to their end."""
     priors = model.where(F.col("token") == PRIOR_TOKEN).select([f"w_{label}" for label in LABELS]).first()
-    return WordScorer(model, max_tokens=None, priors=tuple(priors or (0.0, 0.0, 0.0)))
+    return WordScorer(model, max_tokens=None, priors=tuple(priors or (0.0, 0.0, 0.0)), buckets=WORD_BUCKETS)

@@ -109,16 +109,22 @@ def momentum(bars: DataFrame, lengths: Sequence[int] = (5, 10)) -> DataFrame:
 def rsi(bars: DataFrame, length: int = RSI_LENGTH) -> DataFrame:
     """Add Wilder's relative strength index ``rsi``, with the ``mean_gain`` and ``mean_loss`` behind it.
 
-    The index is 100 as long as nothing was lost, and null on an asset's first ``length - 1`` rows.
+    The index is 100 as long as nothing was lost, and null on an asset's first ``length - 1`` rows. Rows that
+    start in the middle of a history have a struct ``resume`` with ``bar_no`` and both means of their first row.
     """
     change = F.col("close_price") - F.lag("close_price").over(asset_timeline())
     moves = {
         "mean_gain": F.when(change > 0, change / length),
         "mean_loss": F.when(change < 0, -change / length),
     }
+    bars = with_bar_no(bars)
+    if "resume" in bars.columns:
+        bars = bars.withColumn("bar_no", F.col("bar_no") + F.zeroifnull(F.col("resume.bar_no") - 1))
+        is_first = F.col("bar_no") == F.col("resume.bar_no")
+        moves = {name: F.when(is_first, F.col(f"resume.{name}")).otherwise(move) for name, move in moves.items()}
     gain, loss = F.col("mean_gain"), F.col("mean_loss")
     index = F.when(loss == 0, 100.0).otherwise(100 * F.try_divide(gain, gain + loss))
-    smoothed = decayed_sums(with_bar_no(bars), moves, (length - 1) / length)
+    smoothed = decayed_sums(bars, moves, (length - 1) / length)
     return smoothed.withColumn("rsi", F.when(F.col("bar_no") >= length, index))
 
 
@@ -158,15 +164,14 @@ def drop_warmup(rows: DataFrame) -> DataFrame:
     return rows.where(F.isnotnull("sma_50"))
 
 
-def price_features(traded: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-    """Traded bars past their warm-up, with all fifteen features and any ``extra`` working columns."""
+def with_indicators(traded: DataFrame) -> DataFrame:
+    """All traded bars with the fifteen features, null where history is too short, and the state behind the RSI."""
     return (
         traded.transform(log_returns)
         .transform(momentum)
         .transform(sma)
         .transform(rolling_volatility)
         .transform(rsi)
-        .transform(drop_warmup)
         .transform(volatility_ratio)
         .transform(price_acceleration)
         .transform(price_range)
@@ -174,10 +179,19 @@ def price_features(traded: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
         .transform(sma_distance)
         .transform(above_sma)
         .withColumn("sma_20", F.when(~is_etf(), F.col("sma_20")))
-        .select(*BAR_COLUMNS, *FEATURES, *extra)
     )
 
 
+def feature_rows(rows: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """The rows ``with_indicators`` that are past their warm-up, without working columns but the ``extra`` ones."""
+    return drop_warmup(rows).select(*BAR_COLUMNS, *FEATURES, *extra)
+
+
+def price_features(traded: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Traded bars past their warm-up, with all fifteen features and any ``extra`` working columns."""
+    return feature_rows(with_indicators(traded), extra)
+
+
 def is_complete() -> Column:
     """Whether a feature row lacks nothing that applies to every asset; this takes 200 bars of history.
 
@@ -193,14 +207,10 @@ def complete_rows(features: DataFrame) -> DataFrame:
     return features.where(is_complete())
 
 
-def latest_indicators(traded: DataFrame) -> DataFrame:
-    """One row per asset: the main indicators of its last traded bar, null where history is too short."""
+def latest_indicators(rows: DataFrame) -> DataFrame:
+    """Of rows ``with_indicators``, one per asset: the main indicators of its last traded bar."""
     return (
-        traded.transform(mark_latest)
-        .transform(log_returns)
-        .transform(sma, (50, 200))
-        .transform(rolling_volatility, (20,))
-        .transform(rsi)
+        mark_latest(rows)
         .where("is_latest")
         .select(
             "ticker",

@@ -78,16 +78,14 @@ def plan_retraining(checked: DataFrame, trainable: DataFrame, fresh_since: date)
 
 
 def retraining_outcome(plan: DataFrame, checked: DataFrame, new_losses: DataFrame) -> DataFrame:
-    """The plan beside the models now servable. An asset that was due but has no new losses has 'failed'."""
+    """The plan beside the models now servable. An asset whose fit failed has no ``mean_val_loss``."""
     serving = servable(checked).groupBy("ticker").agg(
         F.count("*").cast("int").alias("n_servable"), F.max("trained_on").alias("trained_on")
     )
     best = new_losses.groupBy(*MODEL_KEY).agg(F.min("val_loss").alias("val_loss"))
-    has_failed = (F.col("model_action") == "retrained") & F.isnull("mean_val_loss")
     return (
         plan.join(serving, "ticker", "left")
         .join(best.groupBy("ticker").agg(F.avg("val_loss").alias("mean_val_loss")), "ticker", "left")
-        .withColumn("model_action", F.when(has_failed, "failed").otherwise(F.col("model_action")))
         .fillna({"n_servable": 0})
     )
 

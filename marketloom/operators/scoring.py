@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.numeric import finite
@@ -20,6 +20,11 @@ class Scorer(Protocol):
         """The same rows, with ``sentiment_label`` and its probability ``confidence`` in place of ``title``."""
 
 
+def word_bucket(word: Column, buckets: int) -> Column:
+    """One of ``buckets`` numbers from 0, the same for a word in any case."""
+    return F.pmod(F.xxhash64(F.lower(word)), F.lit(buckets))
+
+
 @dataclass(frozen=True)
 class WordScorer:
     """Adds up what each word of a title says for each class, and takes the softmax of the three sums.
@@ -28,23 +33,27 @@ class WordScorer:
     It is joined without a hint, so Spark broadcasts it only while it is small. ``max_tokens`` is the
     number of words that the model was made to read, or None for all. ``priors`` are what the three sums
     start from. Rows need a unique ``headline_id``.
+
+    With ``buckets``, a token is a ``word_bucket`` instead. That bounds the table, which is then always broadcast.
     """
 
     weights: DataFrame
     max_tokens: int | None = MAX_TOKENS
     priors: tuple[float, float, float] = (0.0, 0.0, 0.0)
+    buckets: int | None = None
 
     def __call__(self, headlines: DataFrame) -> DataFrame:
         carried = [name for name in headlines.columns if name != "title"]
         tokens = words("title") if self.max_tokens is None else F.slice(words("title"), 1, self.max_tokens)
         weights = self.weights.select("token", *(finite(f"w_{label}").alias(label) for label in LABELS))
+        token = word_bucket(F.col("_word"), self.buckets) if self.buckets else F.lower("_word")
         sums = [(F.zeroifnull(F.sum(label)) + prior).alias(label) for label, prior in zip(LABELS, self.priors)]
         best = F.greatest(*LABELS)
         label = F.when(F.col("neutral") == best, "neutral").when(F.col("positive") == best, "positive")
         confidence = 1 / sum(F.exp(F.col(name) - best) for name in LABELS)
         return (
             headlines.select(*carried, F.explode_outer(tokens).alias("_word"))
-            .join(weights, F.lower("_word") == F.col("token"), "left")
+            .join(F.broadcast(weights) if self.buckets else weights, token == F.col("token"), "left")
             .groupBy(*carried)
             .agg(*sums)
             .select(*carried, label.otherwise("negative").alias("sentiment_label"), confidence.alias("confidence"))

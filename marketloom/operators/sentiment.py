@@ -5,7 +5,7 @@ The daily table has at most one row per calendar day, which is why it may be win
 broadcast.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.dates import utc_date
@@ -14,6 +14,7 @@ from marketloom.functions.text import is_word, words
 from marketloom.functions.windows import asset_timeline, market_timeline, so_far, throughout, trailing
 from marketloom.operators.bars import BAR_KEY
 from marketloom.operators.indicators import log_returns
+from marketloom.operators.scoring import Scorer, score_headlines
 
 DAILY_STATS = ("daily_sentiment_score", "sentiment_volatility", "news_volume")
 SENTIMENT_FEATURES = (*DAILY_STATS, "sentiment_ma_5", "sentiment_momentum", "news_volume_ma")
@@ -29,8 +30,8 @@ def known_by_day_end(headlines: DataFrame) -> DataFrame:
     return headlines.where(utc_date("received_at") <= F.col("news_date"))
 
 
-def daily_sentiment_stats(scores: DataFrame) -> DataFrame:
-    """Per day: the mean and sample deviation of the scores, and counts. Undated headlines are left out."""
+def daily_sentiment_stats(scores: DataFrame, *further: Column) -> DataFrame:
+    """Per day: the scores' mean and sample deviation, counts, and ``further`` aggregates. Undated ones are left out."""
     label = F.col("sentiment_label")
     return (
         scores.where(F.isnotnull("news_date"))
@@ -41,6 +42,7 @@ def daily_sentiment_stats(scores: DataFrame) -> DataFrame:
             F.count("*").alias("news_volume"),
             F.count_if(label == "positive").alias("n_positive"),
             F.count_if(label == "negative").alias("n_negative"),
+            *further,
         )
     )
 
@@ -50,24 +52,6 @@ def daily_sentiment(scores: DataFrame) -> DataFrame:
     return daily_sentiment_stats(scores).select("news_date", "daily_sentiment_score")
 
 
-def pool_daily_stats(parts: DataFrame) -> DataFrame:
-    """The statistics of whole days from those of their parts. Any further columns are counts and are added."""
-    count, mean = F.col("news_volume"), F.col("daily_sentiment_score")
-    day = Window.partitionBy("news_date")
-    within = F.coalesce(F.pow("sentiment_volatility", 2), F.lit(0.0)) * (count - 1)
-    between = F.pow(mean - F.col("_day_mean"), 2) * count
-    counts = [name for name in parts.columns if name not in ("news_date", *DAILY_STATS)]
-    return (
-        parts.withColumn("_day_mean", F.sum(count * mean).over(day) / F.sum(count).over(day))
-        .groupBy("news_date")
-        .agg(
-            F.max("_day_mean").alias("daily_sentiment_score"),
-            F.sqrt(F.try_divide(F.sum(within + between), F.sum(count) - 1)).alias("sentiment_volatility"),
-            *(F.sum(name).alias(name) for name in ("news_volume", *counts)),
-        )
-    )
-
-
 def sentiment_trend(daily: DataFrame) -> DataFrame:
     """Add the mean score of the last five days with news, and the day's score in excess of it."""
     mean = trailing(F.avg, "daily_sentiment_score", TREND_DAYS, market_timeline("news_date"))
@@ -154,21 +138,21 @@ def mentioned_names(headlines: DataFrame, names: DataFrame) -> DataFrame:
     )
 
 
-def asset_news_sentiment(headlines: DataFrame, scores: DataFrame, assets: DataFrame) -> DataFrame:
+def asset_news_sentiment(headlines: DataFrame, scorer: Scorer, assets: DataFrame) -> DataFrame:
     """Per asset and day, the number and mean score of the headlines that mention it, by however many names.
 
-    A day's headlines with the same names are summed before names become tickers. A name that many
-    assets share, and many headlines use, is therefore never multiplied out.
+    Only headlines with a mention are scored. A day's headlines with the same names are summed before names become
+    tickers. A name that many assets share, and many headlines use, is therefore never multiplied out.
     """
     names, label = asset_names(assets), F.col("sentiment_label")
+    dated = headlines.where(F.isnotnull("news_date")).select("headline_id", "news_date", "title")
     counts = {
         "n_mentions": F.count("*"),
         "n_positive": F.count_if(label == "positive"),
         "n_negative": F.count_if(label == "negative"),
     }
     return (
-        scores.where(F.isnotnull("news_date"))
-        .join(mentioned_names(headlines, names), "headline_id")
+        score_headlines(dated.join(mentioned_names(dated, names), "headline_id"), scorer)
         .groupBy("news_date", "names")
         .agg(*(count.alias(name) for name, count in counts.items()), F.sum("sentiment_score").alias("total"))
         .withColumn("name", F.explode("names"))

@@ -1,51 +1,39 @@
 """Jobs that merge an input folder into the incremental stores.
 
-The rows are cut at the instants ``cuts`` into batches, so that a long history goes in a period at a time.
-Without cuts the folder is one batch, which is the daily use. ``order`` lists batches, from 0, to merge
-first. By default it repeats one and may take one out of turn, as a scheduler does after failures; the
-stores end up the same in any order.
+The folder is one batch, which is the daily use. With ``cuts`` its rows are cut at those instants, so that a long
+history goes in a period at a time. The stores end up the same whatever the order of the batches, and however
+often one is repeated.
 """
 
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.cluster import job_folder
-from marketloom.operators.sentiment import DAILY_STATS
+from marketloom.operators.scoring import Scorer
 from marketloom.plans.inputs import Inputs
-from marketloom.sources.filesystem import absolute_uri
-from marketloom.sources.sharded import BatchId
 from marketloom.stores.prices import BarHistory, FeatureStore
 from marketloom.stores.sentiment import DailySentiment
 
-BAR_CUTS = (datetime(2025, 7, 1, tzinfo=UTC), datetime(2025, 10, 1, tzinfo=UTC))
-NEWS_CUTS = (datetime(2025, 3, 12, 12, tzinfo=UTC), datetime(2025, 10, 1, tzinfo=UTC))
-FEATURE_CUTS = (datetime(2025, 12, 1, tzinfo=UTC),)
-
 
 def upsert_bars(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    cuts: Sequence[datetime] = BAR_CUTS,
-    order: Sequence[int] = (0, 2, 1, 2),
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cuts: Sequence[datetime] = ()
 ) -> DataFrame:
-    """Merge batches of new, late and corrected bars, cut by fetch time, into the stored bars."""
-    inputs = Inputs(spark, data_dir)
-    history = BarHistory(spark, f"{job_folder(spark, out_dir, 'bar-upserts')}/current_bars", inputs.tickers().count())
-    for _, batch in _batches(inputs.table("price_bars"), "fetched_at", cuts, order):
+    """Merge new, late and corrected bars into the stored bars."""
+    history = BarHistory(spark, f"{job_folder(spark, out_dir, 'bar-upserts')}/current_bars")
+    for batch in cut_into_batches(Inputs(spark, data_dir).table("price_bars"), "fetched_at", cuts):
         history.merge(batch)
     return history.table.read()
 
 
 def refresh_price_features(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, cuts: Sequence[datetime] = FEATURE_CUTS
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cuts: Sequence[datetime] = ()
 ) -> DataFrame:
-    """Build the features from the first batch of downloads, then refresh only the assets each later one touches."""
+    """Bring the stored features up to date, for the assets and days that the downloads change."""
     store = FeatureStore(spark, job_folder(spark, out_dir, "feature-store"))
-    for _, batch in _batches(Inputs(spark, data_dir).table("price_bars"), "fetched_at", cuts):
+    for batch in cut_into_batches(Inputs(spark, data_dir).table("price_bars"), "fetched_at", cuts):
         store.refresh(batch)
     return store.table.read()
 
@@ -54,29 +42,21 @@ def upsert_daily_sentiment(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    cuts: Sequence[datetime] = NEWS_CUTS,
-    order: Sequence[int] = (0, 1, 1, 2),
+    cuts: Sequence[datetime] = (),
+    scorer: Scorer | None = None,
 ) -> DataFrame:
-    """Fold batches of headlines, cut by arrival time, into the stored daily sentiment, scoring each once.
-
-    A batch is known by its input folder and its number. Deliver new headlines in a new folder, and keep
-    the cuts when running one again.
-    """
+    """Fold the finance headlines not seen before into the stored daily sentiment, scoring each once."""
     inputs = Inputs(spark, data_dir)
-    store = DailySentiment(spark, f"{job_folder(spark, out_dir, 'sentiment-upserts')}/sentiment_by_day")
-    for number, batch in _batches(inputs.finance_headlines(), "received_at", cuts, order):
-        store.merge(inputs.scores(batch), BatchId(f"{absolute_uri(spark, data_dir)}#{number}"))
-    return store.table.read().select("news_date", *DAILY_STATS, F.col("n_batches").cast("int"))
+    store = DailySentiment(spark, job_folder(spark, out_dir, "sentiment-upserts"))
+    for batch in cut_into_batches(inputs.finance_headlines(), "received_at", cuts):
+        store.add(batch, scorer or inputs.scorer())
+    return store.table.read()
 
 
-def _batches(
-    rows: DataFrame, instant: str, cuts: Sequence[datetime], order: Sequence[int] = ()
-) -> list[tuple[int, DataFrame]]:
-    """Every batch with its number: first as ``order`` lists them, then those it leaves out."""
-    periods = []
+def cut_into_batches(rows: DataFrame, instant: str, cuts: Sequence[datetime]) -> list[DataFrame]:
+    """The rows before the first cut, between each two, and from the last on."""
+    batches = []
     for cut in sorted(cuts):
-        periods.append(rows.where(F.col(instant) < cut))
+        batches.append(rows.where(F.col(instant) < cut))
         rows = rows.where(F.col(instant) >= cut)
-    numbered = dict(enumerate([*periods, rows]))
-    turns = [*order, *sorted(numbered.keys() - set(order))]
-    return [(number, numbered[number]) for number in turns if number in numbered]
+    return [*batches, rows]

@@ -15,7 +15,7 @@ from marketloom.operators.pattern_search import cross_asset_neighbors
 from marketloom.operators.runs import METRIC_NAMES, mean_metrics
 from marketloom.operators.sequences import SEQUENCE_KEY, make_sequences, skipped_assets
 from marketloom.operators.serving import predict_test_sequences
-from marketloom.plans.inputs import DEFAULT_RUN_DATE, Inputs
+from marketloom.plans.inputs import Inputs
 from marketloom.plans.training import train_and_store
 from marketloom.sources.tables import input_path, write_report, write_table
 
@@ -28,7 +28,7 @@ def backtest(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    run_date: date = DEFAULT_RUN_DATE,
+    run_date: date | None = None,
     recipe: Recipe = Recipe(),
     features_path: str | None = None,
     sentiment_path: str | None = None,
@@ -42,7 +42,7 @@ def backtest(
     inputs = Inputs(spark, data_dir, features_path, sentiment_path, exchange_rate)
     folder = inputs.folder_for_tables(out_dir, "backtest")
     rows = materialize(inputs.sequence_rows())
-    _, trained = train_and_store(rows, folder, run_date, recipe)
+    _, trained = train_and_store(rows, folder, run_date or date.today(), recipe)
     forecasts = predict_test_sequences(rows, servable(trained.checked()))
     blended = evaluation.blend_with_patterns(forecasts, neighbors.similar_patterns(rows, carry=["lookback"]))
     return _score(blended.where(F.col("n_members") > 0), skipped_assets(inputs.tickers(), rows), folder)

@@ -2,23 +2,19 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketloom.cluster import job_folder, materialize, partition_by_asset
-from marketloom.errors import MissingInputError
 from marketloom.operators import bars, dataset, evaluation, headlines, indicators, sentiment, sequences
 from marketloom.operators.assets import tickers_of
 from marketloom.operators.headlines import FINANCE_KEYWORDS
 from marketloom.operators.macro import join_macro
 from marketloom.operators.scoring import Scorer, WordScorer, score_headlines
 from marketloom.sources.filesystem import absolute_uri, size_in_bytes
-from marketloom.sources.sharded import ShardedTable
-from marketloom.sources.tables import empty_table, has_input, input_path, read_input, scan_optional
+from marketloom.sources.tables import empty_table, has_input, input_path, read_input, scan, scan_optional
 
-# The day that jobs take as today unless they are given one. It is fixed so that reruns agree.
-DEFAULT_RUN_DATE = date(2025, 12, 31)
 # The usual size of a Parquet row group, which is the least that a task can read.
 ROW_GROUP_BYTES = 128 << 20
 
@@ -29,7 +25,7 @@ class Inputs:
 
     Features and daily sentiment are computed from the raw tables, unless ``features_path`` and
     ``sentiment_path`` name where earlier jobs stored them. ``exchange_rate`` adds ``usd_inr`` to the
-    features, and so to what models are fed.
+    features, and so to what models are fed. ``only_tickers`` confines every scan of a table of assets to those.
     """
 
     spark: SparkSession
@@ -37,10 +33,17 @@ class Inputs:
     features_path: str | None = None
     sentiment_path: str | None = None
     exchange_rate: bool = False
+    only_tickers: Sequence[str] | None = None
+
+    def chosen(self, rows: DataFrame) -> DataFrame:
+        """The rows of the chosen assets. A table that is not about assets stays whole."""
+        if self.only_tickers is None or "ticker" not in rows.columns:
+            return rows
+        return rows.where(F.col("ticker").isin(list(self.only_tickers)))
 
     def table(self, name: str, optional: bool = False) -> DataFrame:
         """An input table; an ``optional`` one that is missing reads as empty."""
-        return read_input(self.spark, self.data_dir, name, optional)
+        return self.chosen(read_input(self.spark, self.data_dir, name, optional))
 
     def folder_for_tables(self, out_dir: str | None, job: str) -> str:
         """The folder of a job whose results are named like input tables, and must not take their place."""
@@ -54,7 +57,7 @@ class Inputs:
 
     def traded_bars(self) -> DataFrame:
         """The latest fetch of every day on which an asset traded."""
-        return bars.traded_bars(self.table("price_bars"))
+        return bars.traded_bars(self.table("price_bars"), self._bytes_of(input_path(self.data_dir, "price_bars")))
 
     def features(self) -> DataFrame:
         """The price features of the traded bars."""
@@ -114,7 +117,9 @@ class Inputs:
         return summarise(self.scores())
 
     def _stored_features(self) -> DataFrame:
-        table = ShardedTable(self.spark, self.features_path, indicators.FEATURE_SCHEMA)
-        if not table.version:
-            raise MissingInputError(f"No stored features at {self.features_path}")
-        return partition_by_asset(table.read())
+        stored = self.chosen(scan(self.spark, self.features_path, indicators.FEATURE_SCHEMA))
+        return partition_by_asset(stored, self._bytes_of(self.features_path))
+
+    def _bytes_of(self, path: str) -> int:
+        """How much of a table of all assets will be read; next to nothing for some chosen ones."""
+        return size_in_bytes(self.spark, path) if self.only_tickers is None else 0

@@ -107,10 +107,6 @@ FROM smoothed
 
 SENTIMENT_FEATURES = _daily_features("true", backfill=True)
 
-BUDGETED_SENTIMENT_FEATURES = _daily_features(
-    f"headline_id IN (SELECT headline_id FROM ({LATEST_HEADLINES}))", backfill=True
-)
-
 CAUSAL_SENTIMENT_FEATURES = _daily_features(f"{RECEIVED_ON} <= news_date", backfill=False)
 
 FEATURES_WITH_SENTIMENT = f"""

@@ -19,7 +19,7 @@ from marketloom.operators.models import servable
 from marketloom.operators.ordering import union_batches
 from marketloom.operators.runs import with_recorded_r2
 from marketloom.operators.scoring import Scorer
-from marketloom.plans.inputs import DEFAULT_RUN_DATE, Inputs
+from marketloom.plans.inputs import Inputs
 from marketloom.sources.filesystem import child_names, exists, read_record, write_record
 from marketloom.sources.tables import check_inputs, read_input, scan, write_table
 from marketloom.stores.models import load_models
@@ -37,15 +37,16 @@ def nightly_run(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    run_date: date = DEFAULT_RUN_DATE,
+    run_date: date | None = None,
     stop_after: str = "forecasts",
     model_dir: str | None = None,
     scorer: Scorer | None = None,
 ) -> DataFrame:
-    """Run or resume the stages for ``run_date``, up to ``stop_after``, and describe each stage's table.
+    """Run or resume the stages for ``run_date`` or today, up to ``stop_after``, and describe each stage's table.
 
     The models and the word scorer of the input folder are used unless others are given.
     """
+    run_date = run_date or date.today()
     required = ["assets", "price_bars", "headlines"]
     required += [] if scorer else ["scorer_weights"]
     required += [] if model_dir else ["stored_models", "stored_scalers"]
@@ -61,19 +62,6 @@ def nightly_run(
     return union_batches(*(night.describe(number, stage) for number, stage in enumerate(due, 1)))
 
 
-def nightly_run_in_two_starts(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    run_date: date = DEFAULT_RUN_DATE,
-    stop_after: str = "headlines",
-) -> DataFrame:
-    """Rehearse recovery: stop the nightly run after one stage, start it again, and show which start wrote what."""
-    folder = job_folder(spark, out_dir, "nightly")
-    nightly_run(spark, data_dir, folder, run_date, stop_after)
-    return nightly_run(spark, data_dir, folder, run_date)
-
-
 class _Night:
     """The tables and records of one run date."""
 

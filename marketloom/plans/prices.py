@@ -1,6 +1,7 @@
 """Jobs that load, check and enrich daily price bars."""
 
 import logging
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from marketloom.cluster import job_folder, materialize
 from marketloom.operators import assets, bars, breadth, indicators, macro, sectors
 from marketloom.operators.bars import BAR_KEY, HISTORY_START, PRICES
 from marketloom.operators.ordering import last_rows
-from marketloom.plans.inputs import DEFAULT_RUN_DATE, Inputs
+from marketloom.plans.inputs import Inputs
 from marketloom.sources.schemas import BARS
 from marketloom.sources.sharded import ShardedTable
 from marketloom.sources.tables import write_report, write_table
@@ -23,15 +24,15 @@ def ingest_bars(
     data_dir: str,
     out_dir: str | None = None,
     start: date = HISTORY_START,
-    run_date: date = DEFAULT_RUN_DATE,
+    run_date: date | None = None,
 ) -> DataFrame:
     """Load the listed assets' downloads into a dividend-adjusted price history.
 
-    Bars run from ``start`` to the day before ``run_date``. Only assets that got rows are replaced, so
+    Bars run from ``start`` to the day before ``run_date`` or today. Only assets that got rows are replaced, so
     a failed download leaves the asset's stored history alone; it is listed under ``failed_assets``.
     """
     inputs, folder = Inputs(spark, data_dir), job_folder(spark, out_dir, "ingest")
-    listed, downloads = inputs.table("assets"), inputs.table("price_bars")
+    listed, downloads, run_date = inputs.table("assets"), inputs.table("price_bars"), run_date or date.today()
     loaded = bars.listed_only(assets.tickers_of(bars.in_period(downloads, start, run_date)), listed)
     history = ShardedTable(spark, f"{folder}/price_history", BARS, BAR_KEY)
     history.replace(loaded, bars.ingest_bars(downloads, listed, start, run_date))
@@ -40,11 +41,11 @@ def ingest_bars(
 
 
 def ingest_status(
-    spark: SparkSession, data_dir: str, start: date = HISTORY_START, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession, data_dir: str, start: date = HISTORY_START, run_date: date | None = None
 ) -> DataFrame:
     """Tell for each listed asset whether its download loaded, and which days it covers."""
     inputs = Inputs(spark, data_dir)
-    downloads = bars.in_period(inputs.table("price_bars"), start, run_date)
+    downloads = bars.in_period(inputs.table("price_bars"), start, run_date or date.today())
     status = materialize(assets.ingest_status(inputs.table("assets"), downloads))
     log.info("Loaded %d of %d listed assets", *status.agg(F.count("first_date"), F.count("*")).first())
     return status
@@ -74,20 +75,21 @@ def missing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the fifteen technical features of every asset and trading day.
 
-    They are kept apart from the raw bars, so a rerun loses no further rows to the warm-up.
+    They are plain Parquet, with all rows of an asset together in one file. They are kept apart from the raw bars,
+    so a rerun loses no further rows to the warm-up.
     """
     inputs, folder = Inputs(spark, data_dir), job_folder(spark, out_dir, "features")
-    table = ShardedTable(spark, f"{folder}/price_features", indicators.FEATURE_SCHEMA, BAR_KEY)
-    table.overwrite(inputs.features())
-    stored = table.read()
+    stored = write_table(inputs.features().sortWithinPartitions(*BAR_KEY), f"{folder}/price_features")
     too_short = assets.tickers_without(inputs.table("price_bars"), stored)
     write_report(too_short, f"{folder}/assets_without_features", "Assets without a feature row")
     return stored
 
 
-def recent_candles(spark: SparkSession, data_dir: str, count: int = 35) -> DataFrame:
-    """Give every asset's last complete candles, to be shown beside its forecast."""
-    complete = indicators.complete_rows(Inputs(spark, data_dir).features())
+def recent_candles(
+    spark: SparkSession, data_dir: str, count: int = 35, tickers: Sequence[str] | None = None
+) -> DataFrame:
+    """Give the last complete candles of every asset, or of some ``tickers``, to be shown beside the forecast."""
+    complete = indicators.complete_rows(Inputs(spark, data_dir, only_tickers=tickers).features())
     return last_rows(complete, count).select(*BAR_KEY, "rows_back", *PRICES)
 
 

@@ -1,6 +1,7 @@
 """Jobs that report on the results files and training logs of earlier runs."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,9 +21,9 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.run_summary(read_input(spark, data_dir, "run_metrics"))
 
 
-def metric_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every asset that has price data its accuracy as recorded in the current results file."""
-    inputs = Inputs(spark, data_dir)
+def metric_lookup(spark: SparkSession, data_dir: str, tickers: Sequence[str] | None = None) -> DataFrame:
+    """Give every asset that has price data, or some ``tickers``, the accuracy in the current results file."""
+    inputs = Inputs(spark, data_dir, only_tickers=tickers)
     return runs.metric_lookup(inputs.tickers(), inputs.table("run_metrics", optional=True))
 
 

@@ -6,45 +6,58 @@ shards are never rewritten. A table has one writer at a time.
 """
 
 import dataclasses
+import math
 import uuid
 from collections.abc import Callable, Collection, Sequence
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marketloom.cluster import partition_by_asset, task_count
-from marketloom.sources.filesystem import child_names, exists, read_record, write_record
+from marketloom.cluster import task_count
+from marketloom.errors import MissingInputError
+from marketloom.sources.filesystem import child_names, exists, read_record, remove_folder, size_in_bytes, write_record
 from marketloom.sources.tables import PARQUET_OPTIONS, empty_table
 
 # A shard that has been appended to this often is rewritten as one, to keep its files few.
 MAX_APPENDS = 32
+# A table is cut more finely when a shard is written that is larger than this.
+MAX_SHARD_BYTES = 1 << 30
+# For this many further updates, the files of an earlier version stay for those still reading it.
+RETAINED_VERSIONS = 16
 
-Reducer = Callable[[DataFrame], DataFrame]
-
-
-class BatchId(NamedTuple):
-    """Names a batch whose merge must not be repeated. A source numbers its batches in rising order."""
+_LONGEST_PERIOD_DAYS = 512
+_MAX_PERIOD_HALVINGS = 7
 
-    source: str
-    number: int = 0
+Reducer = Callable[[DataFrame], DataFrame]
 
 
 @dataclasses.dataclass(frozen=True)
 class _Commit:
     version: int
-    shard_by: str
+    schema: dict
+    # How often the shards have been halved.
+    level: int
     folders: dict[str, list[str]] = dataclasses.field(default_factory=dict)
-    batches: dict[str, int] = dataclasses.field(default_factory=dict)
+
+
+def bucket_of(key: str, level: int) -> Column:
+    """A key's bucket among 2^level. Each bucket of a coarser level is made of whole buckets of a finer one."""
+    return F.pmod(F.hash(key), F.lit(1 << level))
+
+
+def read_sharded(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of any sharded table, with the schema that it recorded."""
+    if not exists(spark, _record_path(path, 1)):
+        raise MissingInputError(f"No sharded table at {path}")
+    return ShardedTable(spark, path, StructType.fromJson(read_record(spark, _record_path(path, 1))["schema"])).read()
 
 
 class ShardedTable:
-    """A table cut into shards by a hash of the ticker, or by the SQL expression ``shard_by``.
+    """A table cut into buckets by a hash of the first ``order`` column and, if it has a ``day`` column, into periods.
 
-    Hashing keeps an asset's rows together, and lets them be replaced alone, without a folder for each of
-    millions of assets. ``shard_by`` must give few distinct whole numbers, such as a year. The sharding
-    stays as it is until the table is next overwritten. Files are sorted by ``order``.
+    Hashing lets an asset be replaced without a folder for each of millions of assets. Periods let a new day be
+    added without touching the history. Both get finer as the table grows. Files are sorted by ``order``.
     """
 
     def __init__(
@@ -53,13 +66,15 @@ class ShardedTable:
         path: str,
         schema: StructType | str,
         order: Sequence[str] = ("ticker",),
-        shard_by: str | None = None,
+        day: str | None = None,
     ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._order, self._is_hashed = order, shard_by is None
-        self._blank = self._known = _Commit(0, shard_by or f"pmod(hash(ticker), {task_count(spark)})")
+        self._order, self._day = order, day
+        self._known = _Commit(0, self.schema.jsonValue(), 0 if day else math.ceil(math.log2(task_count(spark))))
+        # The folders that this object wrote, each with the last version that needed it.
+        self._own_folders: dict[str, int] = {}
 
     @property
     def version(self) -> int:
@@ -67,7 +82,7 @@ class ShardedTable:
         return self._latest().version
 
     def read(self, shards: Collection[str] | None = None) -> DataFrame:
-        """The rows of all or some shards as they stand now; later updates do not change the result."""
+        """The rows of all or some shards as they stand now; the next few updates do not change the result."""
         paths = [
             f"{self.path}/{folder}/shard={shard}"
             for shard, folders in self._latest().folders.items()
@@ -83,83 +98,128 @@ class ShardedTable:
         shards = self._shards_of(keys) if self._latest().folders else ()
         return self.read(shards).join(keys, keys.columns, "left_semi")
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table. Rows that are partitioned by asset already lie one shard to a task."""
-        blank = dataclasses.replace(self._blank, version=self.version)
-        rows = rows.select(*self.schema.names, F.expr(blank.shard_by).alias("shard"))
-        self._commit(partition_by_asset(rows) if self._is_hashed else rows.hint("rebalance", "shard"), blank)
+    def read_periods(self, days: DataFrame) -> DataFrame:
+        """All rows of the periods in which the given days lie."""
+        periods = {period for (period,) in days.select(self._place(self._day)[0]).distinct().collect()}
+        return self.read({shard for shard in self._latest().folders if _period_and_bucket(shard)[0] in periods})
+
+    def read_since(self, starts: DataFrame) -> DataFrame:
+        """For each key in ``starts``, its rows from the day ``since`` on. Only the shards that hold them are read."""
+        return self._join_since(self.read(self._shards_since(starts)), starts, "left_semi")
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:
         """Put ``rows`` in place of the stored rows that match ``keys``; a key without rows is deleted.
 
-        Every one of ``rows`` must match a key.
+        Every one of ``rows`` must match a key, and the keys must have the columns that the table is cut by.
         """
         if not self._latest().folders:
-            self.overwrite(rows)
+            self._update(rows, replaced=())
         elif shards := self._shards_of(keys):
             others = self.read(shards).join(keys, keys.columns, "left_anti")
             self._update(others.unionByName(rows.select(self.schema.names)), shards)
 
-    def merge(self, batch: DataFrame, reduce: Reducer, batch_id: BatchId | None = None) -> None:
-        """Rewrite the shards that the batch touches as ``reduce`` of their rows and the batch's.
+    def replace_since(self, starts: DataFrame, rows: DataFrame) -> None:
+        """Put ``rows`` in place of what ``read_since`` gives. Those of ``rows`` before their start are ignored."""
+        shards = self._shards_since(starts)
+        others = self._join_since(self.read(shards), starts, "left_anti")
+        self._update(others.unionByName(self._join_since(rows.select(self.schema.names), starts, "left_semi")), shards)
 
-        Give a ``batch_id`` if ``reduce`` would count a replayed batch twice.
-        """
-        if batch_id and self.has_merged(batch_id):
-            return
+    def merge(self, batch: DataFrame, reduce: Reducer) -> None:
+        """Rewrite the shards that the batch touches as ``reduce`` of their rows and the batch's."""
         if shards := self._shards_of(batch):
-            self._update(reduce(self.read(shards).unionByName(batch.select(self.schema.names))), shards, batch_id)
-
-    def has_merged(self, batch_id: BatchId) -> bool:
-        """Whether this batch is already part of the table."""
-        return batch_id.number <= self._latest().batches.get(batch_id.source, -1)
+            self._update(reduce(self.read(shards).unionByName(batch.select(self.schema.names))), shards)
 
-    def append(self, batch: DataFrame, reduce: Reducer) -> None:
+    def append(self, batch: DataFrame, reduce: Reducer = lambda rows: rows) -> None:
         """Like ``merge``, but write only the batch, and leave it to readers to ``reduce`` what they read."""
         self._update(reduce(batch.select(self.schema.names)), replaced=())
         if piled_up := [shard for shard, folders in self._latest().folders.items() if len(folders) > MAX_APPENDS]:
             self._update(reduce(self.read(piled_up)), piled_up)
 
+    def refine(self, level: int) -> None:
+        """Rewrite the table with its shards halved ``level`` times in all, unless they are that fine already."""
+        if level > self._latest().level:
+            self._commit(self.read(), dataclasses.replace(self._latest(), level=level, folders={}))
+
     def superseded_folders(self) -> list[str]:
-        """Folders the table no longer needs. They are left for the owner's retention policy to delete."""
+        """Folders the table no longer needs. Those of earlier runs are left for the owner to delete."""
         live = {folder for folders in self._latest().folders.values() for folder in folders}
         names = child_names(self.spark, self.path)
         return sorted(f"{self.path}/{name}" for name in names if name.startswith("rows-") and name not in live)
 
+    def _place(self, day: str | None, level: int | None = None) -> tuple[Column, Column]:
+        """A row's period and bucket. Levels halve the two in turn, until a period is a few days."""
+        level = self._latest().level if level is None else level
+        halvings = min(level // 2, _MAX_PERIOD_HALVINGS) if day else 0
+        period = F.floor(F.unix_date(day) / (_LONGEST_PERIOD_DAYS >> halvings)) if day else F.lit(0)
+        return period, bucket_of(self._order[0], level - halvings)
+
     def _shards_of(self, rows: DataFrame) -> set[str]:
-        return {str(shard) for (shard,) in rows.selectExpr(self._latest().shard_by).distinct().collect()}
+        return {shard for (shard,) in rows.select(F.concat_ws("_", *self._place(self._day))).distinct().collect()}
 
-    def _record_path(self, version: int) -> str:
-        return f"{self.path}/commits/{version:08d}.json"
+    def _shards_since(self, starts: DataFrame) -> set[str]:
+        if not self._latest().folders:
+            return set()
+        period, bucket = self._place("since")
+        first_periods = dict(starts.groupBy(bucket).agg(F.min(period)).collect())
+        places = {shard: _period_and_bucket(shard) for shard in self._latest().folders}
+        return {shard for shard, (period, bucket) in places.items() if period >= first_periods.get(bucket, math.inf)}
+
+    def _join_since(self, rows: DataFrame, starts: DataFrame, how: str) -> DataFrame:
+        starts = starts.select(F.col(self._order[0]).alias("_key"), F.col("since").alias("_since"))
+        return rows.join(starts, (F.col(self._order[0]) == F.col("_key")) & (F.col(self._day) >= F.col("_since")), how)
 
     def _latest(self) -> _Commit:
         # Versions have no gaps. Doubling the stride finds the last of a long-running stream's in few looks.
         version, stride = self._known.version, 1
         while stride:
-            if exists(self.spark, self._record_path(version + stride)):
+            if exists(self.spark, _record_path(self.path, version + stride)):
                 version, stride = version + stride, 2 * stride
             else:
                 stride //= 2
         if version > self._known.version:
-            self._known = _Commit(**read_record(self.spark, self._record_path(version)))
+            self._known = _Commit(**read_record(self.spark, _record_path(self.path, version)))
         return self._known
 
-    def _update(self, rows: DataFrame, replaced: Collection[str], batch_id: BatchId | None = None) -> None:
+    def _update(self, rows: DataFrame, replaced: Collection[str]) -> None:
         before = self._latest()
         kept = {shard: folders for shard, folders in before.folders.items() if shard not in replaced}
-        batches = before.batches | ({batch_id.source: batch_id.number} if batch_id else {})
+        largest = self._commit(rows, dataclasses.replace(before, folders=kept))
+        if largest > MAX_SHARD_BYTES:
+            self.refine(before.level + 1 + math.ceil(math.log2(largest / MAX_SHARD_BYTES)))
+
+    def _commit(self, rows: DataFrame, kept: _Commit) -> int:
+        """Add ``rows`` to the shards that are kept, and return the size of the largest shard written."""
+        folder, folders, largest = f"rows-{uuid.uuid4().hex}", dict(kept.folders), 0
+        rows = rows.select(*self.schema.names, F.concat_ws("_", *self._place(self._day, kept.level)).alias("shard"))
         # Unlike a repartition, a rebalance splits a large shard over as many tasks as it needs.
-        rows = rows.select(*self.schema.names, F.expr(before.shard_by).alias("shard")).hint("rebalance", "shard")
-        self._commit(rows, dataclasses.replace(before, folders=kept, batches=batches))
-
-    def _commit(self, rows: DataFrame, kept: _Commit) -> None:
-        folder, folders = f"rows-{uuid.uuid4().hex}", dict(kept.folders)
-        writer = rows.sortWithinPartitions("shard", *self._order).write.partitionBy("shard")
+        writer = rows.hint("rebalance", "shard").sortWithinPartitions("shard", *self._order).write.partitionBy("shard")
         writer.options(**PARQUET_OPTIONS).parquet(f"{self.path}/{folder}")
         for name in child_names(self.spark, f"{self.path}/{folder}"):
             if name.startswith("shard="):
                 shard = name.removeprefix("shard=")
                 folders[shard] = [*folders.get(shard, ()), folder]
+                largest = max(largest, size_in_bytes(self.spark, f"{self.path}/{folder}/{name}"))
         after = dataclasses.replace(kept, version=kept.version + 1, folders=folders)
-        write_record(self.spark, self._record_path(after.version), dataclasses.asdict(after))
-        self._known = after
+        write_record(self.spark, _record_path(self.path, after.version), dataclasses.asdict(after))
+        self._known, self._own_folders[folder] = after, after.version
+        self._reclaim()
+        return largest
+
+    def _reclaim(self) -> None:
+        """Remove the folders that this object wrote and that no recent version needs."""
+        live = {folder for folders in self._known.folders.values() for folder in folders}
+        for folder, last_needed in list(self._own_folders.items()):
+            if folder in live:
+                self._own_folders[folder] = self._known.version
+            elif self._known.version - last_needed > RETAINED_VERSIONS:
+                remove_folder(self.spark, f"{self.path}/{folder}")
+                del self._own_folders[folder]
+
+
+def _record_path(table_path: str, version: int) -> str:
+    return f"{table_path}/commits/{version:08d}.json"
+
+
+def _period_and_bucket(shard: str) -> tuple[int, int]:
+    period, bucket = shard.split("_")
+    return int(period), int(bucket)

@@ -1,83 +1,127 @@
 """The stored bars, and the features that follow them."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marketloom.operators.assets import tickers_of
+from marketloom.cluster import materialize, partition_by_asset
+from marketloom.functions.windows import asset_timeline, so_far
 from marketloom.operators.bars import BAR_KEY, current_bars, merge_fetches, track_fetches, traded_bars
-from marketloom.operators.indicators import FEATURE_SCHEMA, price_features
+from marketloom.operators.indicators import FEATURE_SCHEMA, feature_rows, is_complete, with_indicators
 from marketloom.sources.schemas import BARS, INPUT_SCHEMAS
 from marketloom.sources.sharded import ShardedTable
 
-BARS_PER_SHARD = 10_000_000
+# An asset's running state is kept after every so many traded bars.
+MARK_EVERY = 50
+# The longest window, of 200 bars, reaches back over this many marks.
+LEAD_IN_MARKS = 4
 
-
-def by_period(n_assets: int) -> str:
-    """A sharding of bars by time: a year to a shard for a few assets, down to a day for millions.
-
-    New and corrected bars are recent, so a batch rewrites a shard or two and not the history.
-    """
-    days = min(max(BARS_PER_SHARD // max(n_assets, 1), 1), 365)
-    return f"unix_date(trade_date) div {days}"
-
-
-@contextmanager
-def touched_assets(batch: DataFrame) -> Iterator[DataFrame]:
-    """The tickers of a batch, cached: they are found once, and their true size decides how they are joined."""
-    tickers = tickers_of(batch).persist()
-    try:
-        yield tickers
-    finally:
-        tickers.unpersist()
+_MARK = "struct<trade_date: date, bar_no: int, mean_gain: double, mean_loss: double, n_complete: bigint>"
 
 
 class BarHistory:
     """The latest fetch of every ticker and day, as a table that anyone can read as it stands."""
 
-    def __init__(self, spark: SparkSession, path: str, n_assets: int):
+    def __init__(self, spark: SparkSession, path: str):
         schema = f"{INPUT_SCHEMAS['price_bars']}, first_fetched_at timestamp"
-        self.table = ShardedTable(spark, path, schema, BAR_KEY, by_period(n_assets))
+        self.table = ShardedTable(spark, path, schema, BAR_KEY, "trade_date")
 
     def merge(self, downloads: DataFrame) -> None:
         """Insert new bars and replace those fetched earlier, whatever the order of the batches."""
         self.table.merge(track_fetches(downloads), merge_fetches)
 
 
+def first_changes(batch: DataFrame, day: Column | str = "trade_date") -> DataFrame:
+    """Per ticker in a batch, the day ``since`` which its results may have changed."""
+    return materialize(batch.groupBy("ticker").agg(F.min(day).alias("since")))
+
+
+class Recomputed(NamedTuple):
+    """Traded bars ``with_indicators``: all that each ticker of ``starts`` has from its day ``since`` on."""
+
+    rows: DataFrame
+    starts: DataFrame
+
+
 class BarLog:
-    """The bars that a job has been given so far, for recomputing single assets.
+    """The bars that a job has been given so far, from which it recomputes only the end of a history.
 
-    A day's batch touches nearly every asset. It is therefore appended, not merged, and the latest fetch
-    is chosen on reading: what is written grows with the batch and not with the history.
+    A day's batch touches nearly every asset. It is therefore appended, and the latest fetch is chosen on reading.
+    Marks along each history hold what no window can restore: the row count and the RSI's running means. Work
+    resumes from a mark shortly before an asset's first changed day, however long the history before it is.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = ShardedTable(spark, path, f"{BARS}, fetched_at timestamp", BAR_KEY)
+        self.table = ShardedTable(spark, f"{path}/fetches", f"{BARS}, fetched_at timestamp", BAR_KEY, "trade_date")
+        self._marks = ShardedTable(spark, f"{path}/marks", f"ticker string, marks array<{_MARK}>")
 
     def add(self, downloads: DataFrame) -> None:
         """Store a batch. Order and repeats make no difference to what is read."""
         self.table.append(downloads, current_bars)
 
-    def traded_bars(self, tickers: DataFrame) -> DataFrame:
-        """All traded bars of some assets, read from their shards alone."""
-        return traded_bars(self.table.lookup(tickers))
+    def recompute(self, changes: DataFrame) -> Recomputed:
+        """Indicators after a batch with these ``first_changes``, from before each change: at least one unchanged bar.
+
+        If ``changes`` has a column ``lookback``, they also reach back over that many complete feature rows.
+        """
+        plan = materialize(self._plan(changes))
+        lead_in = plan.select("ticker", _day_of("resume").alias("since"))
+        bars = traded_bars(self.table.read_since(lead_in)).join(plan.select("ticker", "resume", "anchor"), "ticker")
+        rows = materialize(with_indicators(bars).where(F.col("trade_date") >= _day_of("anchor")))
+
+        is_new = F.col("trade_date") > _day_of("anchor")
+        n_complete = F.zeroifnull("anchor.n_complete") + F.count_if(is_complete()).over(so_far(asset_timeline()))
+        added = (
+            rows.where(is_new)
+            .withColumn("mark", F.struct("trade_date", "bar_no", "mean_gain", "mean_loss", n_complete).cast(_MARK))
+            .where(F.col("bar_no") % MARK_EVERY == 0)
+            .groupBy("ticker")
+            .agg(F.sort_array(F.collect_list("mark")).alias("added"))
+        )
+        marks = plan.join(added, "ticker", "left").withColumn("marks", F.coalesce(F.concat("marks", "added"), "marks"))
+        self._marks.replace(plan.select("ticker"), marks)
+        starts = plan.select("ticker", _day_of("anchor").alias("since"))
+        return Recomputed(partition_by_asset(rows.drop("resume", "anchor")), starts)
+
+    def _plan(self, changes: DataFrame) -> DataFrame:
+        """Per ticker: the ``marks`` that stay, the last of them as ``anchor``, and the earlier one to ``resume`` from."""
+        lookback = F.zeroifnull("lookback") if "lookback" in changes.columns else F.lit(0)
+        unchanged = F.filter(F.coalesce("marks", F.array()), lambda mark: mark["trade_date"] < F.col("since"))
+        return (
+            changes.join(self._marks.lookup(changes.select("ticker")), "ticker", "left")
+            .withColumn("marks", unchanged)
+            .withColumn("n_spare", F.try_element_at("marks", F.lit(-1))["n_complete"] - lookback)
+            .withColumn("marks", F.filter("marks", lambda mark: mark["n_complete"] <= F.col("n_spare")))
+            .select(
+                *("ticker", "marks"),
+                F.try_element_at("marks", F.lit(-1)).alias("anchor"),
+                F.try_element_at("marks", F.lit(-1 - LEAD_IN_MARKS)).alias("resume"),
+            )
+        )
+
+
+def _day_of(mark: str) -> Column:
+    """A mark's day; without a mark, a day before all bars."""
+    return F.coalesce(f"{mark}.trade_date", F.lit(date.min.isoformat()).cast("date"))
 
 
 class FeatureStore:
-    """Price features that are recomputed for the assets a batch of downloads touches, and for no others.
+    """Price features that are rewritten for the assets a batch touches, from each one's first changed day on.
 
     ``is_new`` marks the rows that were added after the first build.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._bars = BarLog(spark, f"{folder}/bars")
-        self.table = ShardedTable(spark, f"{folder}/features", f"{FEATURE_SCHEMA}, is_new boolean", BAR_KEY)
+        schema = f"{FEATURE_SCHEMA}, is_new boolean"
+        self.table = ShardedTable(spark, f"{folder}/features", schema, BAR_KEY, "trade_date")
 
     def refresh(self, downloads: DataFrame) -> None:
-        """Apply a batch. A change to an old day reaches all later rows, so whole assets are replaced."""
+        """Apply a batch. After a stop, apply the same batch again."""
+        changes = first_changes(downloads)
         self._bars.add(downloads)
-        with touched_assets(downloads) as touched:
-            known = self.table.lookup(touched).select(*BAR_KEY, "is_new")
-            features = price_features(self._bars.traded_bars(touched)).join(known, list(BAR_KEY), "left")
-            self.table.replace(touched, features.fillna({"is_new": self.table.version > 0}))
+        known = self.table.read_since(changes).select(*BAR_KEY, "is_new")
+        features = feature_rows(self._bars.recompute(changes).rows).join(known, list(BAR_KEY), "left")
+        self.table.replace_since(changes, features.fillna({"is_new": self.table.version > 0}))

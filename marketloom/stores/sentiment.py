@@ -4,24 +4,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.cluster import materialize
-from marketloom.operators.sentiment import daily_sentiment_stats, pool_daily_stats
-from marketloom.sources.sharded import BatchId, ShardedTable
+from marketloom.operators.scoring import Scorer, score_headlines
+from marketloom.operators.sentiment import daily_sentiment_stats
+from marketloom.sources.sharded import ShardedTable
 
-SCHEMA = (
+SCORES = "headline_id bigint, news_date date, sentiment_label string, sentiment_score double, batch_no int"
+DAYS = (
     "news_date date, daily_sentiment_score double, sentiment_volatility double, news_volume bigint, "
-    "n_positive bigint, n_negative bigint, n_batches bigint"
+    "n_positive bigint, n_negative bigint, n_batches int"
 )
 
 
 class DailySentiment:
-    """One row per day with news; ``n_batches`` tells how many batches contributed to it."""
+    """Every headline's score, and one row per day with news; ``n_batches`` tells how many batches added to a day.
 
-    def __init__(self, spark: SparkSession, path: str):
-        # A decade of days is a few thousand rows.
-        self.table = ShardedTable(spark, path, SCHEMA, ["news_date"], shard_by="year(news_date) div 10")
+    A headline is known by its id and day. It counts once, whichever batches bring it and however often.
+    """
 
-    def merge(self, scores: DataFrame, batch_id: BatchId) -> None:
-        """Fold in the scores of one batch, unless that batch is in already. No headline may be in two batches."""
-        if not self.table.has_merged(batch_id):
-            days = materialize(daily_sentiment_stats(scores).withColumn("n_batches", F.lit(1)))
-            self.table.merge(days, pool_daily_stats, batch_id)
+    def __init__(self, spark: SparkSession, folder: str):
+        self._scores = ShardedTable(spark, f"{folder}/headline_scores", SCORES, ["headline_id"], "news_date")
+        self.table = ShardedTable(spark, f"{folder}/sentiment_by_day", DAYS, ["news_date"], "news_date")
+
+    def add(self, headlines: DataFrame, scorer: Scorer) -> None:
+        """Score the parsed headlines not seen before, and recompute their days. After a stop, add them again."""
+        dated = headlines.where(F.isnotnull("news_date")).select("headline_id", "news_date", "title")
+        batch = materialize(dated.dropDuplicates(["headline_id", "news_date"]))
+        days = batch.select("news_date").distinct()
+        unseen = batch.join(self._scores.read_periods(days), ["headline_id", "news_date"], "left_anti")
+        self._scores.append(score_headlines(unseen, scorer).withColumn("batch_no", F.lit(self._scores.version)))
+        scores = self._scores.read_periods(days).join(F.broadcast(days), "news_date", "left_semi")
+        self.table.replace(days, daily_sentiment_stats(scores, F.size(F.collect_set("batch_no")).alias("n_batches")))

@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.cluster import job_folder, materialize
+from marketloom.operators.bars import traded_bars
 from marketloom.operators.evaluation import FORECAST_KEY, ensemble_prices, latest_issues, monthly_errors
-from marketloom.operators.indicators import price_features
+from marketloom.operators.indicators import feature_rows
 from marketloom.operators.models import servable
-from marketloom.operators.serving import next_day_forecast
+from marketloom.operators.serving import longest_lookbacks, next_day_forecast
 from marketloom.sources.schemas import INPUT_SCHEMAS
 from marketloom.sources.sharded import ShardedTable
 from marketloom.stores.models import ModelSet, load_models
-from marketloom.stores.prices import BarLog, touched_assets
+from marketloom.stores.prices import BarLog, first_changes
 from marketloom.streaming.base import Stream
 
 
@@ -23,6 +24,7 @@ class ForecastStream(Stream):
     def __init__(self, spark: SparkSession, folder: str, models: ModelSet):
         super().__init__(spark, folder)
         self._models = materialize(servable(models.checked()))
+        self._lookbacks = materialize(longest_lookbacks(self._models))
         self._bars = BarLog(spark, f"{folder}/bars")
         schema = (
             "ticker string, last_date date, forecast_date date, n_members int, last_close double, "
@@ -32,10 +34,10 @@ class ForecastStream(Stream):
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         self._bars.add(batch)
-        with touched_assets(batch) as touched:
-            features = price_features(self._bars.traded_bars(touched))
-            models = self._models.join(touched, "ticker", "left_semi")
-            self._forecasts.replace(touched, next_day_forecast(features, models))
+        changes = first_changes(batch)
+        features = feature_rows(self._bars.recompute(changes.join(self._lookbacks, "ticker", "left")).rows)
+        models = self._models.join(changes, "ticker", "left_semi")
+        self._forecasts.replace(changes.select("ticker"), next_day_forecast(features, models))
 
     def result(self) -> DataFrame:
         return self._forecasts.read()
@@ -45,7 +47,7 @@ class ForecastErrorStream(Stream):
     """Keeps monthly errors from two feeds, whichever of a forecast and its bars comes first.
 
     Both feeds are kept in full, because a reissue, a correction or a late bar between two others changes
-    pairs that were already counted. The assets in a batch are then matched anew.
+    pairs that were already counted. An asset is matched anew from a month shortly before its first change.
     """
 
     feeds = ("forecast_log", "price_bars")
@@ -53,16 +55,18 @@ class ForecastErrorStream(Stream):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._bars = BarLog(spark, f"{folder}/bars")
-        self._log = ShardedTable(spark, f"{folder}/forecast_log", INPUT_SCHEMAS["forecast_log"], FORECAST_KEY)
+        logged = INPUT_SCHEMAS["forecast_log"]
+        self._log = ShardedTable(spark, f"{folder}/forecast_log", logged, FORECAST_KEY, "anchor_date")
         schema = "ticker string, month_start date, n_forecasts bigint, n_hits bigint, mape double, mae double"
-        self._errors = ShardedTable(spark, f"{folder}/monthly_errors", schema, ("ticker", "month_start"))
+        self._errors = ShardedTable(spark, f"{folder}/monthly_errors", schema, ("ticker", "month_start"), "month_start")
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         self._log.append(batch.where(F.col("feed") == "forecast_log"), latest_issues)
         self._bars.add(batch.where(F.col("feed") == "price_bars"))
-        with touched_assets(batch) as touched:
-            prices = ensemble_prices(self._log.lookup(touched), self._bars.traded_bars(touched))
-            self._errors.replace(touched, monthly_errors(prices))
+        _, starts = self._bars.recompute(first_changes(batch, F.coalesce("trade_date", "anchor_date")))
+        months = starts.withColumn("since", F.trunc("since", "month"))
+        prices = ensemble_prices(self._log.read_since(months), traded_bars(self._bars.table.read_since(months)))
+        self._errors.replace_since(months, monthly_errors(prices))
 
     def result(self) -> DataFrame:
         return self._errors.read()

@@ -7,7 +7,6 @@ from marketloom.cluster import job_folder
 from marketloom.functions.dates import utc_date
 from marketloom.operators.headlines import finance_headlines
 from marketloom.operators.scoring import Scorer, WordScorer, score_headlines
-from marketloom.sources.sharded import BatchId
 from marketloom.sources.tables import read_input, scan_optional, write_table
 from marketloom.stores.sentiment import DailySentiment
 from marketloom.streaming.base import Stream
@@ -20,17 +19,14 @@ class _HeadlineStream(Stream):
         super().__init__(spark, folder)
         self._scorer = scorer
 
-    def _score(self, batch: DataFrame) -> DataFrame:
-        days_late = F.date_diff(utc_date("received_at"), "news_date").alias("days_late")
-        titles = finance_headlines(batch).select("headline_id", "news_date", days_late, "title")
-        return score_headlines(titles, self._scorer)
-
 
 class ScoreStream(_HeadlineStream):
     """Appends the scores of arriving finance headlines. Each batch has a folder, which a replay overwrites."""
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        write_table(self._score(batch), f"{self.folder}/scores/batch_no={batch_no}")
+        days_late = F.date_diff(utc_date("received_at"), "news_date").alias("days_late")
+        titles = finance_headlines(batch).select("headline_id", "news_date", days_late, "title")
+        write_table(score_headlines(titles, self._scorer), f"{self.folder}/scores/batch_no={batch_no}")
 
     def result(self) -> DataFrame:
         schema = (
@@ -45,10 +41,10 @@ class DailySentimentStream(_HeadlineStream):
 
     def __init__(self, spark: SparkSession, folder: str, scorer: Scorer):
         super().__init__(spark, folder, scorer)
-        self._days = DailySentiment(spark, f"{folder}/sentiment_by_day")
+        self._days = DailySentiment(spark, folder)
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        self._days.merge(self._score(batch), BatchId("stream", batch_no))
+        self._days.add(finance_headlines(batch), self._scorer)
 
     def result(self) -> DataFrame:
         return self._days.table.read().drop("n_batches")

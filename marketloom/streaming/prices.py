@@ -13,7 +13,7 @@ from marketloom.sources.drop_folder import read_lines, unpack_files
 from marketloom.sources.schemas import BARS
 from marketloom.sources.sharded import ShardedTable
 from marketloom.sources.tables import read_input
-from marketloom.stores.prices import BarLog, by_period, touched_assets
+from marketloom.stores.prices import BarLog, first_changes
 from marketloom.streaming.base import Stream
 
 
@@ -57,7 +57,7 @@ class IngestStream(Stream):
         super().__init__(spark, folder)
         self._assets = assets
         schema = f"{BARS}, fetched_at timestamp"
-        self._history = ShardedTable(spark, f"{folder}/price_history", schema, BAR_KEY, by_period(assets.count()))
+        self._history = ShardedTable(spark, f"{folder}/price_history", schema, BAR_KEY, "trade_date")
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         self._history.merge(bars.ingest_bars(batch.drop("feed"), self._assets), bars.current_bars)
@@ -67,7 +67,7 @@ class IngestStream(Stream):
 
 
 class IndicatorStream(Stream):
-    """Keeps one row of latest indicators per asset, recomputed for the assets in each batch."""
+    """Keeps one row of latest indicators per asset, brought forward for the assets in each batch."""
 
     feeds = ("price_bars",)
 
@@ -82,8 +82,8 @@ class IndicatorStream(Stream):
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         self._bars.add(batch)
-        with touched_assets(batch) as touched:
-            self._latest.replace(touched, latest_indicators(self._bars.traded_bars(touched)))
+        rows, starts = self._bars.recompute(first_changes(batch))
+        self._latest.replace(starts.select("ticker"), latest_indicators(rows))
 
     def result(self) -> DataFrame:
         return self._latest.read()

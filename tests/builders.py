@@ -54,6 +54,11 @@ def input_folder(folder: Path, like: str | None = None, **tables: Iterable[Seque
     return str(folder)
 
 
+def rows_on_disk(folder: str) -> int:
+    """The rows of all Parquet files below a folder, current or not."""
+    return sum(pq.read_metadata(path).num_rows for path in Path(folder).rglob("part-*.parquet"))
+
+
 def values(rows: DataFrame, name: str, order: str | None = None) -> list:
     """One column, in the order of another or of itself."""
     return rows.toArrow().sort_by(order or name)[name].to_pylist()

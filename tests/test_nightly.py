@@ -8,8 +8,9 @@ import pytest
 
 from marketloom.errors import MissingInputError
 from marketloom.plans.news_sql import CLEAN_HEADLINES, SENTIMENT_FEATURES
-from marketloom.plans.nightly import nightly_run, nightly_run_in_two_starts
+from marketloom.plans.nightly import nightly_run
 from marketloom.plans.prices_sql import INGESTED_BARS, indicators_of
+from marketloom.plans.year_end import YEAR_END
 from tests.builders import input_folder, values
 from tests.compare import assert_same_rows, run_sql
 
@@ -24,8 +25,8 @@ EXPECTED = {
 def test_stopped_run_ends_with_the_tables_of_an_uninterrupted_one(spark, market, out):
     # What a stop in the middle of a write leaves behind: rows, but no record of completion.
     spark.range(3).write.parquet(f"{out}/stopped/2025-12-31/sentiment")
-    stopped = nightly_run_in_two_starts(spark, market, f"{out}/stopped")
-    straight = nightly_run(spark, market, f"{out}/straight")
+    nightly_run(spark, market, f"{out}/stopped", YEAR_END, stop_after="headlines")
+    stopped, straight = (nightly_run(spark, market, f"{out}/{run}", YEAR_END) for run in ("stopped", "straight"))
     assert values(stopped, "attempt_no", "stage_no") == [1, 1, 1, 2, 2]
     assert_same_rows(stopped.drop("attempt_no"), straight.drop("attempt_no"))
 

@@ -9,7 +9,8 @@ from marketloom.operators.assets import asset_universe, list_tickers, listed_ass
 from marketloom.operators.bars import adjust_prices
 from marketloom.plans import prices
 from marketloom.plans.prices_sql import CURRENT_BARS
-from tests.builders import bars_closing_at, download, frame, input_folder, values
+from marketloom.sources.sharded import read_sharded
+from tests.builders import bars_closing_at, day, download, frame, input_folder, values
 from tests.compare import assert_same_rows, run_sql
 
 
@@ -25,10 +26,18 @@ def test_ingest_replaces_loaded_assets_and_keeps_failed_ones(spark, tmp_path, ou
     assert values(spark.read.parquet(f"{out}/failed_assets"), "ticker") == ["B"]
 
 
+def test_by_default_all_bars_before_today_are_loaded(spark, tmp_path, out):
+    today = (date.today() - day(0)).days
+    downloads = [download("A", today - 1, 1.0), download("A", today + 1, 2.0)]
+    prices.ingest_bars(spark, input_folder(tmp_path, assets=[("A", "stock", None)], price_bars=downloads), out)
+    assert values(read_sharded(spark, f"{out}/price_history"), "close_price") == [1]
+
+
 def test_features_lose_no_rows_on_a_rerun_and_short_assets_are_reported(spark, tmp_path, out):
     downloads = [download("LONG", number, 1.0 + number) for number in range(60)] + [download("SHORT", 0, 1.0)]
     data_dir = input_folder(tmp_path, price_bars=downloads)
     assert [prices.price_features(spark, data_dir, out).count() for _ in range(2)] == [11, 11]
+    assert spark.read.parquet(f"{out}/price_features").count() == 11
     assert values(spark.read.parquet(f"{out}/assets_without_features"), "ticker") == ["SHORT"]
 
 

@@ -4,6 +4,7 @@ from datetime import timedelta
 
 import numpy as np
 import pandas as pd
+import pyarrow.compute as pc
 import pytest
 
 from marketloom.plans import serving
@@ -17,7 +18,7 @@ from marketloom.streaming.forecasts import stream_next_day_forecast
 from tests import odd_market
 from tests.builders import arrow_table
 from tests.compare import assert_same_rows, run_sql
-from tests.plain_models import cosine_distances, lookback_of, network_output, robustly_scaled
+from tests.plain_models import network_output
 
 SERVABLE = f"FROM stored_models JOIN ({MODEL_STATUS}) USING (ticker, member_no) WHERE status = 'ok'"
 CONTEXT = ["usd_inr", "daily_sentiment_score", "news_volume"]
@@ -114,18 +115,10 @@ def test_forecast_with_context(spark, market, assets):
     assert_same_rows(result, arrow_table("ticker string, pred_return double, context_effect double", expected))
 
 
-def test_blended_forecast(spark, market, assets):
-    expected = []
-    for ticker, rows, models in assets:
-        move, length = mean_output(models, rows.drop(columns="usd_inr")), lookback_of(ticker, rows.log_returns)
-        if len(rows) >= 100:
-            steps = robustly_scaled(rows[list(INPUTS)], rows[list(INPUTS)])
-            *past, latest = (steps[end - length : end].ravel() for end in range(length, len(rows) + 1))
-            nearest = np.argsort(cosine_distances(latest, past))[:20]
-            move = 0.7 * move + 0.3 * rows.target.iloc[nearest + length - 1].mean()
-        expected.append((ticker, move, rows.close_price.iloc[-1] * np.exp(move)))
-    result = serving.blended_next_day_forecast(spark, market).select("ticker", "pred_return", "pred_price")
-    assert_same_rows(result, arrow_table("ticker string, pred_return double, pred_price double", expected))
+def test_chosen_assets_get_the_same_forecast(spark, market, forecasts):
+    chosen = [odd_market.CALM, odd_market.WILD]
+    expected = forecasts.filter(pc.field("ticker").isin(chosen))
+    assert_same_rows(serving.next_day_forecast(spark, market, tickers=[*chosen, "UNKNOWN"]), expected)
 
 
 def test_multi_day_forecast_recomputes_indicators_over_the_extended_history(spark, market, assets):

@@ -3,16 +3,19 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketloom.errors import MissingInputError
+from marketloom.operators.bars import traded_bars
+from marketloom.operators.indicators import price_features
 from marketloom.plans import backfills, runs
 from marketloom.sources import sharded
 from marketloom.sources.filesystem import read_record, write_record
-from marketloom.sources.sharded import BatchId
+from marketloom.sources.sharded import ShardedTable
 from marketloom.stores.models import LossHistory
 from marketloom.stores.prices import BarHistory, BarLog, FeatureStore
-from marketloom.stores.sentiment import DailySentiment
-from tests.builders import day, download, evening, frame, input_folder, values
+from tests.builders import day, download, evening, frame, input_folder, rows_on_disk, values
+from tests.compare import assert_same_rows
 
 
 def downloads(*rows):
@@ -20,10 +23,10 @@ def downloads(*rows):
 
 
 def test_merge_rewrites_only_the_period_it_touches(spark, out):
-    history = BarHistory(spark, out, n_assets=10_000_000)
-    history.merge(downloads(download("A", 0, 1.0), download("A", 1, 2.0, days_late=5)))
+    history = BarHistory(spark, out)
+    history.merge(downloads(download("A", 0, 1.0), download("A", 600, 2.0, days_late=5)))
     before = set(history.table.read().inputFiles())
-    history.merge(downloads(download("A", 1, 3.0), download("B", 1, 4.0)))
+    history.merge(downloads(download("A", 600, 3.0), download("B", 600, 4.0)))
     assert values(history.table.read(), "close_price") == [1, 2, 4]
     assert len(before & set(history.table.read().inputFiles())) == 1
 
@@ -33,12 +36,12 @@ def test_stop_during_a_merge_leaves_the_earlier_table(spark, out, monkeypatch):
         raise KeyboardInterrupt
 
     correction = downloads(download("A", 0, 2.0, days_late=1))
-    BarHistory(spark, out, 1).merge(downloads(download("A", 0, 1.0)))
+    BarHistory(spark, out).merge(downloads(download("A", 0, 1.0)))
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(sharded, "write_record", stop)
-        BarHistory(spark, out, 1).merge(correction)
+        BarHistory(spark, out).merge(correction)
 
-    history = BarHistory(spark, out, 1)
+    history = BarHistory(spark, out)
     assert values(history.table.read(), "close_price") == [1]
     history.merge(correction)
     assert values(history.table.read(), "close_price") == [2]
@@ -57,37 +60,89 @@ def test_appended_batches_are_compacted_without_changing_what_is_read(spark, out
     log, seen = BarLog(spark, out), []
     for days_late in (1, 3, 2):
         log.add(downloads(download("A", 0, float(days_late), days_late=days_late)))
-        seen.append((log.table.read().count(), values(log.traded_bars(frame("ticker string", ["A"])), "close_price")))
+        seen.append((log.table.read().count(), values(traded_bars(log.table.read()), "close_price")))
     assert seen == [(1, [1]), (2, [3]), (1, [3])]
 
 
 def test_refresh_deletes_rows_of_a_corrected_asset_and_leaves_other_shards(spark, out):
     store = FeatureStore(spark, out)
     store.refresh(downloads(*(download(ticker, number, 1.0 + number) for ticker in "ABCDEF" for number in range(50))))
+    store.table.refine(4)
     before = set(store.table.read().inputFiles())
     for _ in range(2):
         store.refresh(downloads(download("A", 7, 8.0, volume=0, days_late=99)))
         assert values(store.table.read(), "ticker") == list("BCDEF")
-    assert len(before - set(store.table.read().inputFiles())) == 1
+    assert len(before) > len(before - set(store.table.read().inputFiles())) == 1
 
 
-def test_replayed_headlines_count_once_even_after_a_restart(spark, out):
-    def scores(*numbers):
-        rows = [(day(0), "neutral", number) for number in numbers]
-        return frame("news_date date, sentiment_label string, sentiment_score double", rows)
+def wavy(ticker, number):
+    return download(ticker, number, 100.0 + number * 7 % 23)
 
-    for number, batch in [(0, scores(1)), (0, scores(1)), (1, scores(2, 3)), (0, scores(1))]:
-        DailySentiment(spark, out).merge(batch, BatchId("feed", number))
-    assert DailySentiment(spark, out).table.read().collect() == [(day(0), 2, 1, 3, 0, 0, 2)]
 
+def test_resumed_features_equal_a_rebuild_under_new_late_and_corrected_bars(spark, out):
+    # FLAT's index rests on moves that lie further back than any window.
+    history = [wavy(ticker, number) for ticker in "AB" for number in range(700) if number != 420]
+    history += [wavy("FLAT", number) if number < 30 else download("FLAT", number, 90.0) for number in range(700)]
+    batches = [
+        history,
+        [wavy("A", 700), wavy("A", 701), download("FLAT", 700, 90.0), wavy("B", 420)],
+        [download("A", 649, 1.0, volume=0, days_late=99), download("B", 3, None, days_late=900), wavy("NEW", 0)],
+    ]
+    store = FeatureStore(spark, out)
+    for batch in batches:
+        store.refresh(downloads(*batch))
+    everything = downloads(*(row for batch in batches for row in batch))
+    assert_same_rows(store.table.read().drop("is_new"), price_features(traded_bars(everything)))
+
+
+def test_a_new_day_costs_the_same_after_a_longer_history(spark, out, monkeypatch):
+    read, costs = ShardedTable.read, []
+
+    def counted(table, shards=None):
+        costs[-1]["read"] += read(table, shards).count()
+        return read(table, shards)
+
+    for first_day in (0, -3000):
+        folder = f"{out}/{first_day}"
+        FeatureStore(spark, folder).refresh(downloads(*(wavy("A", number) for number in range(first_day, 1000))))
+        costs.append({"read": 0, "written": -rows_on_disk(folder)})
+        with monkeypatch.context() as patch:
+            patch.setattr(ShardedTable, "read", counted)
+            FeatureStore(spark, folder).refresh(downloads(wavy("A", 1000)))
+        costs[-1]["written"] += rows_on_disk(folder)
+    assert costs[0] == costs[1] and costs[0]["written"] < 600
+
+
+def test_shards_are_cut_finer_as_a_table_grows(spark, out, monkeypatch):
+    monkeypatch.setattr(sharded, "MAX_SHARD_BYTES", 20_000)
+    table = ShardedTable(spark, out, "ticker string")
+    table.append(spark.range(6000).selectExpr("md5(string(id)) AS ticker"))
+    assert len(table.read().inputFiles()) >= 16 and sharded.read_sharded(spark, out).distinct().count() == 6000
+
+
+def test_a_writer_removes_its_own_old_folders_and_no_others(spark, out, monkeypatch):
+    monkeypatch.setattr(sharded, "RETAINED_VERSIONS", 1)
+    BarHistory(spark, out).merge(downloads(download("A", 0, 1.0)))
+    (foreign,), history = Path(out).glob("rows-*"), BarHistory(spark, out)
+    for days_late in range(1, 6):
+        history.merge(downloads(download("A", 0, float(days_late), days_late=days_late)))
+    assert foreign.exists() and len(history.table.superseded_folders()) == 2
+    assert values(history.table.read(), "close_price") == [5]
+
+
+def test_headlines_are_scored_and_counted_once_whichever_folder_brings_them(spark, tmp_path, out):
+    scored = []
+
+    def by_id(titles):
+        scored.extend(values(titles, "headline_id"))
+        verdict = {"sentiment_label": F.lit("positive"), "confidence": F.col("headline_id").cast("double")}
+        return titles.drop("title").withColumns(verdict)
 
-def test_each_delivered_folder_of_headlines_is_counted_once(spark, tmp_path, out):
-    for number in (1, 2, 1):
+    for folder, ids in (("feed", [1]), ("feed", [1, 2, 3, 3]), ("elsewhere", [1, 2, 3])):
         # The headline is made up for the test.
-        delivered = [(number, 20200101, None, "Gold up", evening(day(number)))]
-        data_dir = input_folder(tmp_path / str(number), headlines=delivered, scorer_weights=[])
-        stored = backfills.upsert_daily_sentiment(spark, data_dir, out, cuts=())
-    assert values(stored, "news_volume") == [2]
+        feed = [(number, 20200101, None, "Gold up", evening(day(number))) for number in ids]
+        stored = backfills.upsert_daily_sentiment(spark, input_folder(tmp_path / folder, headlines=feed), out, (), by_id)
+    assert scored == [1, 2, 3] and stored.collect() == [(day(0), 2, 1, 3, 3, 0, 2)]
 
 
 def test_new_losses_replace_the_same_member_only(spark, out):

@@ -7,15 +7,18 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from marketloom.cluster import materialize, session_setting
 from marketloom.kernels.fitting import Recipe
+from marketloom.operators import pooled
 from marketloom.operators import training as fitting
-from marketloom.plans import backtests, runs, serving, training
+from marketloom.plans import accuracy, backtests, runs, serving, training
 from marketloom.plans.backtests_sql import BASELINE_METRICS, NEIGHBOR_BIASES
 from marketloom.plans.datasets_sql import ASSET_LOOKBACK, ROBUST_SCALERS, SEQUENCES, TRAINING_ELIGIBILITY, TRAINING_ROWS
 from marketloom.plans.serving_sql import MODEL_STATUS
+from marketloom.plans.year_end import YEAR_END
 from marketloom.stores.models import LossHistory, ModelStore, load_models
 from tests import odd_market
-from tests.builders import input_folder, values
+from tests.builders import input_folder, rows_on_disk, values
 from tests.compare import assert_same_rows, run_sql, sample_data
 from tests.plain_models import directional_errors, network_output
 
@@ -86,6 +89,8 @@ def test_backtest_follows_from_its_models_and_its_folder_can_be_served_and_repor
     served = serving.next_day_forecast(spark, market, model_dir=out).select("ticker", "r2_score")
     assert_same_rows(served.dropna(), metrics.select(served.columns))
     assert runs.loss_curve_report(spark, out, results_dir=out).count() == 3 * 3 * QUICK.max_epochs
+    tails = accuracy.validation_tail(spark, market, backtest_dir=out).groupBy("ticker", "mape").count()
+    assert_same_rows(tails, metrics.select("ticker", "mape", F.least("n_test", F.lit(80)).alias("count")))
 
 
 def test_exchange_rate_can_be_an_input(spark, market, out):
@@ -117,8 +122,8 @@ def test_retraining_resumes_after_a_stop_and_leaves_other_assets_alone(spark, ma
 
     monkeypatch.setattr(ModelStore, "replace", stop_at_the_second_wave)
     with pytest.raises(KeyboardInterrupt):
-        training.retrain_stale_models(spark, market, out, recipe=QUICK, assets_per_commit=3)
-    outcome = training.retrain_stale_models(spark, market, out, recipe=QUICK).toPandas().set_index("ticker")
+        training.retrain_stale_models(spark, market, out, YEAR_END, recipe=QUICK, assets_per_commit=3)
+    outcome = training.retrain_stale_models(spark, market, out, YEAR_END, recipe=QUICK).toPandas().set_index("ticker")
 
     fresh = f"""
     SELECT ticker FROM stored_models JOIN ({MODEL_STATUS}) USING (ticker, member_no)
@@ -135,9 +140,21 @@ def test_retraining_resumes_after_a_stop_and_leaves_other_assets_alone(spark, ma
         assert_same_rows(after.where(~after.ticker.isin(due)), before.where(~before.ticker.isin(due)), tolerance=0)
 
 
+def test_waves_rewrite_each_stored_row_once(spark, market, out):
+    training.retrain_stale_models(spark, market, out, YEAR_END, recipe=QUICK, assets_per_commit=2)
+    table = ModelStore(spark, out).table
+    assert table.version > 3
+    # One copy to start from, at most one finer cut, and all the waves together.
+    assert rows_on_disk(table.path) <= 3 * table.read().count()
+
+
 def test_failed_retraining_leaves_the_old_models(spark, market, out):
-    outcome = training.retrain_stale_models(spark, market, out, recipe=QUICK._replace(learning_rate=float("nan")))
-    assert set(values(outcome, "model_action")) == {"kept", "skipped", "failed"}
+    diverging = QUICK._replace(learning_rate=float("nan"))
+    outcome = training.retrain_stale_models(spark, market, out, YEAR_END, recipe=diverging)
+    assert set(values(outcome, "model_action")) == {"kept", "skipped", "retrained"}
+    assert set(values(outcome, "mean_val_loss")) == {None}
+    failed = set(values(spark.read.parquet(f"{out}/failed_fits"), "ticker"))
+    assert failed == set(values(outcome.where("model_action = 'retrained'"), "ticker"))
     for before, after in zip(load_models(spark, market), load_models(spark, out)):
         assert_same_rows(after, before, tolerance=0)
 
@@ -156,3 +173,13 @@ def test_pooled_network_holds_up_on_test_days_and_is_stored(spark, out):
     assert (per_asset.model / per_asset.naive).median() <= 1.1
     losses = values(spark.read.parquet(f"{out}/pooled_losses"), "loss", "epoch_no")
     assert losses[-1] < losses[0]
+
+
+def test_pooled_network_does_not_depend_on_the_partitions(spark, market, monkeypatch):
+    monkeypatch.setattr(pooled, "SHARE_ROWS", 256)
+    sequences, weights = materialize(spark.createDataFrame(run_sql(SEQUENCES, market))), []
+    for partitions in (4, 32):
+        with session_setting(spark, "spark.sql.shuffle.partitions", str(partitions)):
+            model, _ = pooled.train_pooled(sequences, 7, pooled.POOLED_RECIPE._replace(max_epochs=1))
+        weights.append(model.weights)
+    np.testing.assert_allclose(*weights, atol=1e-6)
