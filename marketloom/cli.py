@@ -20,6 +20,7 @@ from marketloom.plans import (
     backfills,
     backtests,
     datasets,
+    end_to_end,
     files,
     news,
     nightly,
@@ -33,7 +34,8 @@ from marketloom.streaming import forecasts as forecast_streams
 from marketloom.streaming import news as news_streams
 from marketloom.streaming import prices as price_streams
 
-BATCH_MODULES = (prices, files, news, datasets, training, backtests, serving, accuracy, runs, backfills, nightly)
+BATCH_MODULES = (prices, files, news, datasets, training, backtests, serving, accuracy, runs, backfills)
+CHAIN_MODULES = (nightly, end_to_end)
 STREAM_MODULES = (price_streams, news_streams, forecast_streams)
 
 
@@ -41,7 +43,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job by name: the public functions of a session and an input folder."""
     return {
         name: function
-        for module in (*BATCH_MODULES, *STREAM_MODULES)
+        for module in (*CHAIN_MODULES, *BATCH_MODULES, *STREAM_MODULES)
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
         if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]

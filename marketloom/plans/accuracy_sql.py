@@ -80,3 +80,24 @@ SELECT coalesce(kind, 'all') AS asset_group, coalesce(conditions, 'all') AS regi
     count(DISTINCT ticker) AS n_assets, count(*) AS n_forecasts, {MAPE} AS mape, {NAIVE_MAPE} AS naive_mape
 FROM classed GROUP BY CUBE (kind, conditions) HAVING n_forecasts > 0
 """
+
+TRADING_RESULTS = f"""
+WITH timely AS (FROM forecast_log WHERE epoch_us(issued_at) < epoch_us((anchor_date + 1)::TIMESTAMP)),
+trades AS (
+    WITH forecast_log AS (FROM timely)
+    SELECT *, (pred_return > 1e-9)::INT - (pred_return < -1e-9)::INT AS side, actual_price / base_close - 1 AS gain
+    FROM ({ENSEMBLE_PRICES})
+),
+days AS (
+    SELECT target_date, count(*) AS n_trades, count(*) FILTER (side = 1) AS n_long,
+        count(*) FILTER (side = -1) AS n_short, avg(side * gain) AS strategy_return, avg(gain) AS hold_return,
+        avg(abs(side - earlier)) AS turnover
+    FROM (SELECT *, lag(side, 1, 0) OVER (PARTITION BY ticker ORDER BY anchor_date) AS earlier FROM trades)
+    GROUP BY target_date
+),
+totals AS (
+    SELECT *, sum(strategy_return) OVER by_day AS strategy_total, sum(hold_return) OVER by_day AS hold_total
+    FROM days WINDOW by_day AS (ORDER BY target_date)
+)
+SELECT *, greatest(max(strategy_total) OVER (ORDER BY target_date), 0) - strategy_total AS drawdown FROM totals
+"""

@@ -11,6 +11,7 @@ from marketloom.cluster import job_folder, materialize
 from marketloom.operators import assets, bars, breadth, indicators, macro, sectors
 from marketloom.operators.bars import BAR_KEY, HISTORY_START, PRICES
 from marketloom.operators.ordering import last_rows
+from marketloom.operators.pages import N_CANDLES
 from marketloom.plans.inputs import Inputs
 from marketloom.sources.schemas import BARS
 from marketloom.sources.sharded import ShardedTable
@@ -86,7 +87,7 @@ def price_features(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def recent_candles(
-    spark: SparkSession, data_dir: str, count: int = 35, tickers: Sequence[str] | None = None
+    spark: SparkSession, data_dir: str, count: int = N_CANDLES, tickers: Sequence[str] | None = None
 ) -> DataFrame:
     """Give the last complete candles of every asset, or of some ``tickers``, to be shown beside the forecast."""
     complete = indicators.complete_rows(Inputs(spark, data_dir, only_tickers=tickers).features())

@@ -1,9 +1,11 @@
 """Forecasts from stored networks, against a plain loop over features computed in SQL."""
 
 from datetime import timedelta
+from itertools import product
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 
@@ -13,6 +15,9 @@ from marketloom.plans.news_sql import SENTIMENT_FEATURES
 from marketloom.plans.prices_sql import IS_COMPLETE, MACRO_FEATURES, PRICE_FEATURES, TRADED_BARS
 from marketloom.plans.runs_sql import METRIC_LOOKUP
 from marketloom.plans.serving_sql import MODEL_STATUS
+from marketloom.plans.year_end import YEAR_END_MIDNIGHT
+from marketloom.sources.schemas import INPUT_SCHEMAS
+from marketloom.sources.sharded import read_sharded
 from marketloom.stores.models import load_models
 from marketloom.streaming.forecasts import stream_next_day_forecast
 from tests import odd_market
@@ -121,6 +126,58 @@ def test_chosen_assets_get_the_same_forecast(spark, market, forecasts):
     assert_same_rows(serving.next_day_forecast(spark, market, tickers=[*chosen, "UNKNOWN"]), expected)
 
 
+def test_pages_of_all_assets_and_of_chosen_ones(spark, market, assets, forecasts, out):
+    pages = serving.asset_pages(spark, market, out).toArrow()
+    by_ticker = dict(list(pages.to_pandas().sort_values("item_no").groupby("ticker")))
+    assert by_ticker.keys() == set(run_sql(METRIC_LOOKUP, market)["ticker"].to_pylist())
+    for (ticker, rows, _), forecast in zip(assets, forecasts.to_pandas().itertuples()):
+        page, candles = by_ticker.pop(ticker), rows[-35:]
+        assert list(page.item_kind) == ["candle"] * len(candles) + ["forecast"]
+        assert list(zip(page.item_no, page.item_date)) == list(enumerate([*candles.trade_date, forecast.forecast_date]))
+        assert list(page.high_price[:-1]) == list(candles.high_price)
+        np.testing.assert_allclose(page[["pred_price", "r2_score"]].iloc[-1], (forecast.pred_price, forecast.r2_score))
+    assert {tuple(page.item_kind) for page in by_ticker.values()} == {("missing",)}
+
+    again = serving.asset_pages(spark, market, out, tickers=[odd_market.CALM, "UNKNOWN"])
+    assert again.where("ticker = 'UNKNOWN'").select("item_kind").collect() == [("missing",)]
+    assert_same_rows(read_sharded(spark, f"{out}/asset_pages").where("ticker <> 'UNKNOWN'"), pages)
+
+
+def test_owed_forecasts_are_appended_once(spark, market, assets, out):
+    log = run_sql("FROM forecast_log", market)
+    logged = set(zip(*(log[name].to_pylist() for name in ("ticker", "anchor_date", "member_no"))))
+    expected = [
+        (ticker, anchor, model.member_no, output(model, rows[:end].drop(columns=CONTEXT)), YEAR_END_MIDNIGHT)
+        for ticker, rows, models in assets
+        for model in models
+        for end, anchor in enumerate(rows.trade_date, 1)
+        if end >= model.lookback and anchor > model.trained_on and (ticker, anchor, model.member_no) not in logged
+    ]
+    for run_time in (YEAR_END_MIDNIGHT, None):
+        entries = serving.backfill_forecast_log(spark, market, out, run_time=run_time)
+    assert_same_rows(entries.where("is_new").drop("is_new"), arrow_table(INPUT_SCHEMAS["forecast_log"], expected))
+    assert entries.where("NOT is_new").count() == len(logged)
+    assert spark.read.parquet(f"{out}/forecast_log.parquet").count() == len(log) + len(expected)
+
+
+def test_factor_importance_mutes_one_input_at_a_time(spark, market, assets):
+    closes = run_sql(f"FROM ({PRICE_FEATURES}) ORDER BY trade_date", market).to_pandas().set_index("trade_date")
+    cases, chosen = [], [odd_market.CALM, odd_market.WILD, odd_market.GAPPY]
+    for ticker, rows, models in (asset for asset in assets if asset[0] in chosen):
+        outcomes = np.log(closes.close_price[closes.ticker == ticker]).diff().shift(-1).dropna()
+        for model, (end, anchor) in product(models, enumerate(rows.trade_date, 1)):
+            if end >= model.lookback and anchor > model.trained_on and anchor in outcomes:
+                full, true = output(model, rows[:end]), outcomes[anchor]
+                for name, center in zip(model.features, model.centers):
+                    muted = output(model, rows[:end].assign(**{name: center}))
+                    cases.append((ticker, name, abs(full - muted), abs(full - true), abs(muted - true)))
+    groups = pd.DataFrame(cases, columns=["ticker", "feature_name", "mean_shift", "mae_full", "mae_muted"])
+    groups = groups.eval("importance = mae_muted - mae_full").groupby(["ticker", "feature_name"])
+    expected = pa.table(pd.concat([groups.size().rename("n_cases"), groups.mean()], axis=1).reset_index())
+    result = serving.factor_importance(spark, market)
+    assert_same_rows(result.where(result.ticker.isin(chosen)), expected)
+
+
 def test_multi_day_forecast_recomputes_indicators_over_the_extended_history(spark, market, assets):
     traded = run_sql(f"{TRADED_BARS} ORDER BY trade_date", market).to_pandas().groupby("ticker")
     expected = []

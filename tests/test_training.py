@@ -1,5 +1,6 @@
 """The training jobs: what they store must explain what they report."""
 
+import logging
 from datetime import date
 
 import numpy as np
@@ -11,7 +12,7 @@ from marketloom.cluster import materialize, session_setting
 from marketloom.kernels.fitting import Recipe
 from marketloom.operators import pooled
 from marketloom.operators import training as fitting
-from marketloom.plans import accuracy, backtests, runs, serving, training
+from marketloom.plans import accuracy, backtests, end_to_end, runs, serving, training
 from marketloom.plans.backtests_sql import BASELINE_METRICS, NEIGHBOR_BIASES
 from marketloom.plans.datasets_sql import ASSET_LOOKBACK, ROBUST_SCALERS, SEQUENCES, TRAINING_ELIGIBILITY, TRAINING_ROWS
 from marketloom.plans.serving_sql import MODEL_STATUS
@@ -93,6 +94,21 @@ def test_backtest_follows_from_its_models_and_its_folder_can_be_served_and_repor
     assert_same_rows(tails, metrics.select("ticker", "mape", F.least("n_test", F.lit(80)).alias("count")))
 
 
+def test_whole_chain_serves_the_models_it_scored(spark, market, out, caplog):
+    with caplog.at_level(logging.INFO, "marketloom"):
+        rows = end_to_end.train_and_serve(spark, market, out, YEAR_END, QUICK).collect()
+    assert f"'n_assets': {len(rows)}" in caplog.text
+    assert f"best asset is {min(rows, key=lambda row: (row.mape, row.ticker)).ticker}" in caplog.text
+    prices = spark.read.parquet(f"{out}/holdout_prices").toPandas().sort_values("anchor_date").groupby("ticker")
+    assert {row.ticker for row in rows} == prices.groups.keys() and odd_market.UNLISTED not in prices.groups
+    for row in rows:
+        own = prices.get_group(row.ticker)
+        assert (row.actual_tail, row.pred_tail) == (list(own.actual_price[-80:]), list(own.pred_price[-80:]))
+        assert row.mape == pytest.approx(100 * (1 - own.pred_price / own.actual_price).abs().mean())
+        assert row.n_members == 3 and row.last_date < YEAR_END
+        assert row.pred_price == pytest.approx(row.last_close * np.exp(row.pred_return))
+
+
 def test_exchange_rate_can_be_an_input(spark, market, out):
     training.train_forecasters(spark, market, out, recipe=QUICK, exchange_rate=True)
     checked = load_models(spark, out).checked().selectExpr("status", "size(features)", "features[4]")
