@@ -35,7 +35,7 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = MIN_CHARS, min_documents: int
     """
     repeated = materialize(_stream_lanes(materialize(_hashed_lines(docs, min_chars)), min_documents))
     hot_lines = (
-        repeated.where(F.col("lanes").isNotNull() & F.col("leads_lane"))
+        repeated.where((F.col("lane") > 0) & F.col("leads_lane"))
         .groupBy(*_HASH)
         .agg(F.max("keeper").alias("hot_keeper"), F.sum("n_documents").alias("hot_documents"))
     )
@@ -99,7 +99,7 @@ def _stream_lanes(lines: DataFrame, min_documents: int) -> DataFrame:
     whole_lane = stream.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     document = F.struct(*KEY)
     return (
-        skew.with_lane(lines, _HASH, skew.hot_keys(skew.sample(lines), _HASH), KEY)
+        skew.with_lane(lines, skew.lane_count(skew.sample(lines), _HASH), KEY)
         .repartitionByRange(*lane)
         .sortWithinPartitions(*lane, *order)
         .withColumn("previous", F.lag(document).over(stream))
@@ -110,6 +110,6 @@ def _stream_lanes(lines: DataFrame, min_documents: int) -> DataFrame:
                 "n_documents": F.count_if(~F.col("previous").eqNullSafe(document)).over(whole_lane),
             }
         )
-        .where(F.col("lanes").isNotNull() | (F.col("n_documents") >= min_documents))
-        .drop("previous", "lane")
+        .where((F.col("lane") > 0) | (F.col("n_documents") >= min_documents))
+        .drop("previous")
     )

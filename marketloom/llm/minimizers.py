@@ -35,11 +35,11 @@ def suspect_pieces(docs: DataFrame, window: int) -> DataFrame:
     def minimizers(rows: DataFrame) -> DataFrame:
         return rows.mapInArrow(partial(_list_minimizers, window=window), _MINIMIZERS)
 
-    hot = skew.hot_keys(minimizers(skew.sample(texts)), ["hash"])
-    counted = skew.with_lane(minimizers(texts), ["hash"], hot, [*KEY, "at"]).withColumn(
+    lanes = skew.lane_count(minimizers(skew.sample(texts)), ["hash"])
+    counted = skew.with_lane(minimizers(texts), lanes, [*KEY, "at"]).withColumn(
         "n_in_lane", F.count("*").over(Window.partitionBy("hash", "lane"))
     )
-    repeated = counted.where(F.col("lanes").isNotNull() | (F.col("n_in_lane") > 1))
+    repeated = counted.where((F.col("lane") > 0) | (F.col("n_in_lane") > 1))
     marks = materialize(repeated.repartition(*KEY).groupBy(*KEY).agg(F.collect_set("at").alias("marks")))
     marked = texts.join(marks, KEY).dropDuplicates(KEY)
     pieces = marked.mapInArrow(partial(_cut_pieces, window=window), _PIECES)

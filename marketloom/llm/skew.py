@@ -4,12 +4,13 @@ A sample tells which keys are hot, and the rows of those keys are dealt over sev
 decides where rows are processed: every row is processed, and no result depends on it.
 """
 
+from collections import defaultdict
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketloom.cluster import materialize, task_count
+from marketloom.cluster import task_count
 
 SAMPLE_SHARE = 0.01
 HOT_KEYS_PER_TASK = 2
@@ -20,22 +21,25 @@ def sample(rows: DataFrame) -> DataFrame:
     return rows.sample(SAMPLE_SHARE, seed=42)
 
 
-def hot_keys(sampled: DataFrame, keys: list[str]) -> DataFrame:
-    """The keys that would fill over half a task, with the number of ``lanes`` to deal each over.
+def lane_count(sampled: DataFrame, keys: list[str]) -> Column:
+    """Over how many lanes to deal a row's key; null unless the key would fill over half a task.
 
-    There cannot be more than two such keys per task, so the result is safe to broadcast.
+    There cannot be more than two such keys per task, so their hashes can be collected.
     """
     tasks = task_count(sampled.sparkSession)
-    sampled = materialize(sampled.select(*keys).hint("rebalance"))
-    threshold = max(2, sampled.count() / (HOT_KEYS_PER_TASK * tasks))
-    counts = sampled.groupBy(*keys).count().where(F.col("count") > threshold)
-    return F.broadcast(counts.select(*keys, F.least("count", F.lit(tasks)).cast("int").alias("lanes")))
+    key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+    counts = sampled.groupBy(F.expr(key_hash)).count()
+    threshold = F.greatest(counts.agg(F.sum("count")).scalar() / (HOT_KEYS_PER_TASK * tasks), F.lit(2))
+    by_lanes = defaultdict(list)
+    for hashed, count in sorted(counts.where(F.col("count") > threshold).collect()):
+        by_lanes[min(tasks, 1 << count.bit_length())].append(f"{hashed}L")
+    cases = [F.when(F.expr(f"{key_hash} IN ({', '.join(hashes)})"), lanes) for lanes, hashes in by_lanes.items()]
+    return F.coalesce(*cases, F.lit(None).cast("int"))
 
 
-def with_lane(rows: DataFrame, keys: list[str], hot: DataFrame, deal_by: list[str]) -> DataFrame:
-    """Add ``lanes`` (null unless the key is hot) and ``lane``, which rows equal in key and ``deal_by`` share."""
-    lane = F.coalesce(F.pmod(F.hash(*deal_by), "lanes"), F.lit(0))
-    return rows.join(hot, keys, "left").withColumn("lane", lane)
+def with_lane(rows: DataFrame, lanes: Column, deal_by: list[str]) -> DataFrame:
+    """Add ``lane``: 0 for an ordinary key, and for a hot one a number from 1 that depends only on ``deal_by``."""
+    return rows.withColumn("lane", F.coalesce(F.pmod(F.hash(*deal_by), lanes) + 1, F.lit(0)))
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
@@ -43,10 +47,9 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str =
 
     ``rows`` are read twice, so they should be stored or cheap to compute.
     """
-    hot = hot_keys(sample(rows), keys)
-    every_lane = F.explode(F.sequence(F.lit(0), F.coalesce("lanes", F.lit(1)) - 1))
-    copies = lookup.join(hot, keys, "left").withColumn("lane", every_lane).drop("lanes")
-    return with_lane(rows, keys, hot, rows.columns).join(copies, [*keys, "lane"], how).drop("lanes", "lane")
+    lanes = lane_count(sample(rows), keys)
+    copies = lookup.withColumn("lane", F.explode(F.coalesce(F.sequence(F.lit(1), lanes), F.array(F.lit(0)))))
+    return with_lane(rows, lanes, rows.columns).join(copies, [*keys, "lane"], how).drop("lane")
 
 
 def with_leaders(
@@ -60,11 +63,11 @@ def with_leaders(
 
     An ordinary key is settled by a window. A hot one is aggregated where its rows lie, and the result broadcast.
     """
-    hot = hot_keys(sample(rows) if sampled is None else sampled, keys)
-    totals = rows.join(hot, keys).groupBy(*keys).agg(pick(rank).alias("hot_leader"), F.count("*").alias("hot_size"))
+    lanes = lane_count(sample(rows) if sampled is None else sampled, keys)
+    totals = rows.where(lanes > 0).groupBy(*keys).agg(pick(rank).alias("hot_leader"), F.count("*").alias("hot_size"))
     lane = Window.partitionBy(*keys, "lane")
     return (
-        with_lane(rows, keys, hot, [rank])
+        with_lane(rows, lanes, [rank])
         .select(*rows.columns, pick(rank).over(lane).alias("leader"), F.count("*").over(lane).alias("group_size"))
         .join(F.broadcast(totals), keys, "left")
         .select(
