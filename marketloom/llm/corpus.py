@@ -71,16 +71,10 @@ def computed_once(**columns: Column) -> Column:
     return F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items()))))
 
 
-def runs(positions: Column, joined: Column | None = None) -> Column:
-    """Sorted distinct integers as an array of (start, end) runs, end exclusive.
-
-    If ``joined`` is given, a position continues the run of its predecessor only if it is in that array.
-    """
+def runs(positions: Column) -> Column:
+    """Sorted distinct integers as an array of (start, end) runs, end exclusive."""
     following = F.transform(positions, lambda position: position + 1)
-    inner = F.array_intersect(positions, following)
-    if joined is not None:
-        inner = F.array_intersect(inner, joined)
-    return ranges(F.array_except(positions, inner), F.array_except(following, inner))
+    return ranges(F.array_except(positions, following), F.array_except(following, positions))
 
 
 def ranges(starts: Column, ends: Column) -> Column:

@@ -18,6 +18,7 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +26,15 @@ from marketloom.cluster import materialize
 from marketloom.llm import corpus, skew
 from marketloom.llm.corpus import KEY
 from marketloom.llm.minimizers import PIECE_WINDOWS, suspect_pieces
-from marketloom.llm.text_arrays import RangeHasher, hash_words, split_words, text_slices, window_starts
+from marketloom.llm.text_arrays import (
+    RangeHasher,
+    expand_ranges,
+    hash_words,
+    offsets_of,
+    split_words,
+    text_slices,
+    window_starts,
+)
 
 WINDOW_WORDS = 20
 
@@ -119,7 +128,7 @@ def _list_edges(batches: Iterator[pa.RecordBatch], window: int, hash_bits: int)
 
 
 def _path_joints(edges: DataFrame) -> DataFrame:
-    """Per ``source`` piece, the ``joints``: places whose edge continues the path of the edge before it.
+    """Per ``source`` piece with origins, its ``joints``: places whose edge continues the path of the edge before it.
 
     Two edges are joined if they are the only ones to enter and to leave a node, and their origins are adjacent.
     The second condition keeps out paths that no text spells, and lets the coordinates rank the edges of a path,
@@ -133,60 +142,75 @@ def _path_joints(edges: DataFrame) -> DataFrame:
     passages = only_edge_at("head", "entering").join(only_edge_at("tail", "leaving"), "node")
     adjacent = passages.where(F.col("leaving") == F.col("entering") + 1)
     places = adjacent.select(_piece("leaving").alias("source"), _place("leaving").alias("place"))
-    return places.repartition("source").groupBy("source").agg(F.collect_list("place").alias("joints"))
+    joints = places.repartition("source").groupBy("source").agg(F.collect_list("place").alias("joints"))
+    sources = edges.select(_piece("at").alias("source")).distinct().join(joints, "source", "left")
+    return sources.withColumn("joints", F.coalesce("joints", F.array()))
 
 
 def _walks(later: DataFrame, pieces: DataFrame, window: int) -> DataFrame:
     """Stretches of a document whose edges have consecutive origins: where they lie here and there, and their words."""
-    steps = later.select(
-        _piece("at").alias("piece"),
+    in_order = later.select("at", "origin").repartition(_piece("at")).sortWithinPartitions("at")
+    stretches = in_order.mapInArrow(_merge_steps, "at long, origin long, n_edges int").withColumn("piece", _piece("at"))
+    return stretches.join(_with_offsets(pieces), "piece").select(
+        *KEY,
+        (F.col("first_word") + _place("at")).alias("first_word"),
         _piece("origin").alias("source"),
-        (_place("at") - _place("origin")).alias("shift"),
-        _place("origin").alias("place"),
+        _place("origin").alias("source_start"),
+        "n_edges",
+        _excerpt(_place("at"), F.col("n_edges") + window - 1).alias("own"),
     )
-    aligned = steps.repartition("piece").groupBy("piece", "source", "shift")
-    aligned = aligned.agg(F.sort_array(F.collect_list("place")).alias("places"))
-    stretches = aligned.select("piece", "source", "shift", F.inline(corpus.runs(F.col("places"))))
-    found = F.collect_list(F.struct("source", "shift", "start", "end")).alias("found")
-    per_piece = stretches.groupBy("piece").agg(found)
-
-    def walk(stretch: Column) -> Column:
-        first, n_edges = stretch["start"] + stretch["shift"], stretch["end"] - stretch["start"]
-        return F.struct(
-            (F.col("first_word") + first).alias("first_word"),
-            stretch["source"].alias("source"),
-            stretch["start"].alias("source_start"),
-            n_edges.alias("n_edges"),
-            F.array_join(F.slice("words", first + 1, n_edges + window - 1), " ").alias("words"),
-        )
-
-    texts = pieces.join(per_piece, "piece").select(*KEY, "first_word", "found", _split_once("words"))
-    return texts.select(*KEY, F.inline(F.transform("found", walk)))
 
 
-def _verify_paths(walks: DataFrame, joints: DataFrame, pieces: DataFrame, window: int) -> DataFrame:
-    """One span (``KEY``, start, end) per walk and path. ``refuted`` holds both word lists if they differ."""
-    sources = pieces.select(F.col("piece").alias("source"), F.col("words").alias("source_words"))
-    sources = sources.join(walks.select("source").distinct(), "source", "semi").join(joints, "source", "left")
-    places = F.sequence("source_start", F.col("source_start") + F.col("n_edges") - 1)
-    paths = corpus.runs(places, F.coalesce("joints", F.array().cast("array<int>")))
+def _merge_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A walk also ends with a batch or a piece, which makes more walks over the same edges."""
+    for batch in batches:
+        both = np.stack([batch["at"].to_numpy(), batch["origin"].to_numpy()])
+        opens = np.flatnonzero(((np.diff(both, prepend=-2) != 1) | (both % PIECE_WINDOWS == 0)).any(axis=0))
+        n_edges = np.diff(opens, append=len(batch)).astype(np.int32)
+        yield pa.record_batch({"at": both[0, opens], "origin": both[1, opens], "n_edges": n_edges})
+
+
+def _with_offsets(pieces: DataFrame) -> DataFrame:
+    """Add the byte ``offsets`` at which a piece's words start, and at which one more would."""
+
+    @F.arrow_udf("array<int>")
+    def word_offsets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for part in text_slices(texts):
+                words, bounds = split_words(texts[part])
+                starts = offsets_of(pc.binary_length(words).to_numpy() + 1).astype(np.int32)
+                owners, places = expand_ranges(bounds[:-1], np.diff(bounds) + 1)
+                yield pa.ListArray.from_arrays(offsets_of(np.diff(bounds) + 1), starts[places] - starts[bounds[owners]])
+
+    return pieces.withColumn("offsets", word_offsets("words"))
 
-    def span(path: Column) -> Column:
-        skipped, n_words = path["start"] - F.col("source_start"), path["end"] - path["start"] + window - 1
-        own, theirs = F.slice("words", skipped + 1, n_words), F.slice("source_words", path["start"] + 1, n_words)
-        return F.struct(
-            (F.col("first_word") + skipped).alias("start"),
-            (F.col("first_word") + skipped + n_words).alias("end"),
-            F.when(own != theirs, F.struct(own.alias("own"), theirs.alias("theirs"))).alias("refuted"),
-        )
 
-    paired = skew.salted_join(walks, sources, ["source"]).withColumn("paths", paths)
-    paired = paired.select(*KEY, "first_word", "source_start", "paths", _split_once("words", "source_words"))
-    return paired.select(*KEY, F.inline(F.transform("paths", span)))
+def _excerpt(first: Column, n_words: Column) -> Column:
+    """Some consecutive words of a piece with offsets, in time that does not depend on the piece's length."""
+    start, end = F.get("offsets", first), F.get("offsets", first + n_words)
+    return F.substring(F.col("words").cast("binary"), start + 1, end - start - 1).cast("string")
 
 
-def _split_once(*texts: str) -> Column:
-    return corpus.computed_once(**{text: F.split(text, " ") for text in texts})
+def _verify_paths(walks: DataFrame, joints: DataFrame, pieces: DataFrame, window: int) -> DataFrame:
+    """One span (``KEY``, start, end) per walk and path. ``refuted`` holds both word lists if they differ."""
+    sources = _with_offsets(pieces.select(F.col("piece").alias("source"), "words").join(joints, "source"))
+    places = F.sequence("source_start", F.col("source_start") + F.col("n_edges") - 1)
+    paired = skew.salted_join(walks, sources, ["source"]).select(
+        *(*KEY, "first_word", "source_start", "own"),
+        _excerpt(F.col("source_start"), F.col("n_edges") + window - 1).alias("theirs"),
+        F.filter(places, lambda place, step: (step == 0) | ~F.array_contains("joints", place)).alias("path_starts"),
+        (F.col("source_start") + F.col("n_edges")).alias("source_end"),
+    )
+    path_ends = F.array_append(F.slice("path_starts", 2, PIECE_WINDOWS), F.col("source_end"))
+    skipped, n_words = F.col("start") - F.col("source_start"), F.col("end") - F.col("start") + window - 1
+    own, theirs = (F.slice(F.split(side, " "), skipped + 1, n_words) for side in ("own", "theirs"))
+    differs = (F.col("own") != F.col("theirs")) & (own != theirs)
+    return paired.select("*", F.inline(corpus.ranges(F.col("path_starts"), path_ends))).select(
+        *KEY,
+        (F.col("first_word") + skipped).alias("start"),
+        (F.col("first_word") + skipped + n_words).alias("end"),
+        F.when(differs, F.struct(own.alias("own"), theirs.alias("theirs"))).alias("refuted"),
+    )
 
 
 def _settle_collisions(refuted: DataFrame, window: int) -> DataFrame:
