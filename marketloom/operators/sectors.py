@@ -1,7 +1,5 @@
 """Indicators that suit one sector, and each asset's standing among its sector's other assets."""
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +10,7 @@ from marketloom.operators.assets import listed_assets
 from marketloom.operators.bars import BAR_KEY
 from marketloom.operators.indicators import log_returns, sma
 
+SECTORS = ("auto", "diversified", "energy", "financial", "fund", "metals", "pharma", "software")
 # Parts of a ticker that place a company in a sector; the first sector that matches wins.
 SECTOR_MARKERS = {
     "auto": ("AUTO", "MOTOR", "MOTOCO", "MARUTI", "EICHER", "M&M"),
@@ -23,20 +22,27 @@ MONTH, QUARTER = 20, 60
 NEWS_GAP_ABOVE = 0.02
 
 
-def with_sector(
-    rows: DataFrame, assets: DataFrame, markers: Mapping[str, Sequence[str]] = SECTOR_MARKERS
-) -> DataFrame:
-    """Add ``sector``: 'fund' if the lists or the ticker say so, else a sector of ``markers``, else 'other'."""
-    sector = F.when((F.col("asset_class") == "etf") | is_etf(), "fund")
-    for name, parts in markers.items():
-        sector = sector.when(has_marker("ticker", parts), name)
-    classed = rows.join(listed_assets(assets), "ticker", "left")
-    return classed.select(*rows.columns, sector.otherwise("other").alias("sector"))
+def with_sector(rows: DataFrame, assets: DataFrame, asset_sectors: DataFrame) -> DataFrame:
+    """Add the ``sector`` that the sector list gives for ``trade_date``.
+
+    Where it gives none, that is 'fund' if the asset lists or the ticker say so, else a sector of ``SECTOR_MARKERS``,
+    else 'other'.
+    """
+    name = F.lower(F.trim("sector_name"))
+    listed = F.when(name == "banking", "financial").when(name.isin(*SECTORS), name)
+    moves = F.sort_array(F.collect_set(F.struct("valid_from", listed.alias("sector"))), asc=False)
+    in_force = F.get(F.filter("_moves", lambda move: move["valid_from"] <= F.col("trade_date")), 0)["sector"]
+    guessed = F.when((F.col("asset_class") == "etf") | is_etf(), "fund")
+    for sector, parts in SECTOR_MARKERS.items():
+        guessed = guessed.when(has_marker("ticker", parts), sector)
+    return (
+        rows.join(listed_assets(assets), "ticker", "left")
+        .join(asset_sectors.groupBy("ticker").agg(moves.alias("_moves")), "ticker", "left")
+        .select(*rows.columns, F.coalesce(in_force, guessed.otherwise("other")).alias("sector"))
+    )
 
 
-def sector_features(
-    traded: DataFrame, assets: DataFrame, markers: Mapping[str, Sequence[str]] = SECTOR_MARKERS
-) -> DataFrame:
+def sector_features(traded: DataFrame, assets: DataFrame, asset_sectors: DataFrame) -> DataFrame:
     """One row per traded bar. An indicator is null outside its sector and until its window is full.
 
     - All: ``peer_return``, the mean return of the sector's other assets that day, and
@@ -50,7 +56,7 @@ def sector_features(
     """
     timeline = asset_timeline()
     close, own_return, excess = F.col("close_price"), F.col("log_returns"), F.col("_excess")
-    bars = with_sector(log_returns(traded), assets, markers)
+    bars = with_sector(log_returns(traded), assets, asset_sectors)
     # One row per sector and calendar day.
     sector_days = bars.groupBy("sector", "trade_date").agg(
         F.sum(own_return).alias("_total"), F.count(own_return).alias("_members")

@@ -123,7 +123,8 @@ def average_true_range(spark: SparkSession, data_dir: str) -> DataFrame:
 def sector_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute indicators tailored to auto, pharma and financial companies and to funds."""
     inputs = Inputs(spark, data_dir)
-    return sectors.sector_features(inputs.traded_bars(), inputs.table("assets"))
+    listed, classified = inputs.table("assets"), inputs.table("asset_sectors", optional=True)
+    return sectors.sector_features(inputs.traded_bars(), listed, classified)
 
 
 def macro_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -196,9 +196,12 @@ SELECT ticker, trade_date, true_range, atr FROM bars LEFT JOIN smoothed USING (t
 """
 
 SECTOR_FEATURES = f"""
-WITH bars AS (
+WITH moves AS (SELECT DISTINCT ticker AS moved, valid_from, lower(trim(sector_name)) AS listed FROM asset_sectors),
+bars AS (
     SELECT traded.*,
         CASE
+            WHEN listed IN ('banking', 'financial') THEN 'financial'
+            WHEN listed IN ('auto', 'diversified', 'energy', 'fund', 'metals', 'pharma', 'software') THEN listed
             WHEN asset_class = 'etf' OR {IS_ETF} THEN 'fund'
             WHEN regexp_matches(ticker, 'AUTO|MOTOR|MOTOCO|MARUTI|EICHER|M&M') THEN 'auto'
             WHEN regexp_matches(ticker, 'PHARM|CIPLA|DRREDDY|DIVISLAB|LUPIN|BIOCON') THEN 'pharma'
@@ -206,7 +209,8 @@ WITH bars AS (
         END AS sector,
         ln(close_price / lag(close_price) OVER timeline) AS log_returns,
         ln(open_price / lag(close_price) OVER timeline) AS gap
-    FROM ({TRADED_BARS}) AS traded LEFT JOIN ({LISTED_ASSETS}) USING (ticker) {TIMELINE}
+    FROM ({TRADED_BARS}) AS traded LEFT JOIN ({LISTED_ASSETS}) USING (ticker)
+    ASOF LEFT JOIN moves ON ticker = moved AND trade_date >= valid_from {TIMELINE}
 ),
 compared AS (
     SELECT *, avg(log_returns) OVER peers AS peer_return, log_returns - peer_return AS excess,

@@ -6,6 +6,7 @@ METRICS = "mape double, rmse double, mae double, r2_score double"
 
 INPUT_SCHEMAS = {
     "assets": "ticker string, asset_class string, asset_name string",
+    "asset_sectors": "ticker string, sector_name string, valid_from date",
     "price_bars": (
         f"ticker string, trade_date date, {CANDLE}, adj_close double, volume bigint, fetched_at timestamp"
     ),

@@ -86,7 +86,7 @@ class BarLog:
         return Recomputed(partition_by_asset(rows.drop("resume", "anchor")), starts)
 
     def _plan(self, changes: DataFrame) -> DataFrame:
-        """Per ticker: the ``marks`` that stay, the last of them as ``anchor``, and the earlier one to ``resume`` from."""
+        """Per ticker: the ``marks`` that stay, the last of them as ``anchor``, and an earlier one to ``resume`` at."""
         lookback = F.zeroifnull("lookback") if "lookback" in changes.columns else F.lit(0)
         unchanged = F.filter(F.coalesce("marks", F.array()), lambda mark: mark["trade_date"] < F.col("since"))
         return (

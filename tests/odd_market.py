@@ -51,6 +51,7 @@ def write_odd_market(folder: Path) -> str:
     random = np.random.default_rng(7)
     odd_rows = {
         "assets": _assets(),
+        "asset_sectors": [(CALM, " AUTO", DAYS[50]), (CALM, None, DAYS[150]), (WILD, "unheard of", DAYS[0])] * 2,
         "price_bars": _downloads(),
         "headlines": _headlines(random),
         "headline_labels": _verdicts(),

@@ -20,9 +20,8 @@ def history(ticker, closes):
 
 
 def stories(*dated_titles):
-    return [
-        (number, int(f"{day(on):%Y%m%d}"), None, title, evening(day(on))) for number, (on, title) in enumerate(dated_titles)
-    ]
+    numbered = enumerate(dated_titles)
+    return [(number, int(f"{day(on):%Y%m%d}"), None, title, evening(day(on))) for number, (on, title) in numbered]
 
 
 def forecast(ticker, anchor, move, member=0, days_late=0):
@@ -40,8 +39,8 @@ def test_bollinger_bands():
 
 
 def test_true_range_includes_the_gap_from_the_last_close():
-    candles = [(12, 10, 11), (15, 14, 14), (9, 8, 8)]
-    bars = frame(BARS, [("A", day(number), low, high, low, close, 1) for number, (high, low, close) in enumerate(candles)])
+    candles = [(10, 12, 10, 11), (14, 15, 14, 14), (8, 9, 8, 8)]
+    bars = frame(BARS, [("A", day(number), *candle, 1) for number, candle in enumerate(candles)])
     assert_rows(indicators.average_true_range(bars, length=2), "true_range atr", [(2, None), (4, 3.0), (6, 4.5)])
 
 
@@ -53,9 +52,10 @@ def test_missing_sessions_count_days_on_which_others_traded(spark, tmp_path):
 
 
 def test_sector_features_compare_with_the_other_assets_of_the_sector(spark, tmp_path):
-    bars = history("AUTO1", [10, 20]) + history("AUTO2", [10, 40]) + history("PHARMA", [10, 5])
-    features = prices.sector_features(spark, input_folder(tmp_path, price_bars=bars, assets=[]))
-    expected = [("AUTO1", "auto", log(4), None), ("AUTO2", "auto", log(2), None), ("PHARMA", "pharma", None, log(0.5))]
+    bars = history("AUTO", [10, 20]) + history("B", [10, 40]) + history("C", [10, 5])
+    moves = [("B", " Auto ", day(0)), ("B", "pharma", day(2)), ("C", "auto", day(0)), ("C", "pharma", day(1))] * 2
+    features = prices.sector_features(spark, input_folder(tmp_path, price_bars=bars, assets=[], asset_sectors=moves))
+    expected = [("AUTO", "auto", log(4), None), ("B", "auto", log(2), None), ("C", "pharma", None, log(0.5))]
     assert_rows(features.where(features.trade_date == day(1)), "ticker sector peer_return overnight_gap", expected)
 
 
@@ -70,14 +70,16 @@ def test_an_asset_that_moves_twice_as_far_as_oil_has_beta_two(spark, tmp_path):
 def test_weekend_news_counts_for_the_next_session(spark, tmp_path):
     feed = stories((1, "Gold up"), (1, "Gold up"), (3, "Gold down"), (4, "Gold up"))
     bars = [download("A", 0, 1.0), download("A", 3, 1.0)]
-    sessions = news.session_sentiment(spark, input_folder(tmp_path, price_bars=bars, headlines=feed, scorer_weights=WEIGHTS))
+    folder = input_folder(tmp_path, price_bars=bars, headlines=feed, scorer_weights=WEIGHTS)
+    sessions = news.session_sentiment(spark, folder)
     assert_rows(sessions, "n_days news_volume sentiment_score", [(1, 0, 0), (3, 3, 1 / 3)])
 
 
 def test_a_headline_counts_once_for_each_asset_it_names(spark, tmp_path):
     assets = [("A", "stock", "Acme"), ("A", "stock", "Apex"), ("B", "stock", "Bolt")]
     feed = stories((0, "ACME, apex up"), (0, "acme and Bolt down"), (0, "Acme"), (0, "Bolted up"))
-    result = news.asset_news_sentiment(spark, input_folder(tmp_path, assets=assets, headlines=feed, scorer_weights=WEIGHTS))
+    folder = input_folder(tmp_path, assets=assets, headlines=feed, scorer_weights=WEIGHTS)
+    result = news.asset_news_sentiment(spark, folder)
     assert_rows(result, "ticker n_mentions n_positive n_negative mean_score", [("A", 3, 1, 1, 0), ("B", 1, 0, 1, -1)])
 
 
@@ -113,7 +115,8 @@ def test_trading_ignores_a_late_reissue(spark, tmp_path):
     logged = [forecast("A", 0, 0.1), forecast("A", 1, -0.1), forecast("A", 1, 0.5, days_late=1), forecast("A", 2, 0.0)]
     folder = input_folder(tmp_path, price_bars=history("A", [100, 110, 132, 66]), forecast_log=logged)
     expected = [(day(1), 1, 0.1, 0.1, 0), (day(2), 2, -0.1, 0.3, 0.2), (day(3), 1, -0.1, -0.2, 0.2)]
-    assert_rows(accuracy.trading_simulation(spark, folder), "target_date turnover strategy_total hold_total drawdown", expected)
+    days = accuracy.trading_simulation(spark, folder)
+    assert_rows(days, "target_date turnover strategy_total hold_total drawdown", expected)
 
 
 def test_jobs_log_what_they_report(spark, tmp_path, caplog):

@@ -141,7 +141,8 @@ def test_headlines_are_scored_and_counted_once_whichever_folder_brings_them(spar
     for folder, ids in (("feed", [1]), ("feed", [1, 2, 3, 3]), ("elsewhere", [1, 2, 3])):
         # The headline is made up for the test.
         feed = [(number, 20200101, None, "Gold up", evening(day(number))) for number in ids]
-        stored = backfills.upsert_daily_sentiment(spark, input_folder(tmp_path / folder, headlines=feed), out, (), by_id)
+        data_dir = input_folder(tmp_path / folder, headlines=feed)
+        stored = backfills.upsert_daily_sentiment(spark, data_dir, out, scorer=by_id)
     assert scored == [1, 2, 3] and stored.collect() == [(day(0), 2, 1, 3, 3, 0, 2)]
 
 
