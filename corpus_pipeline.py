@@ -5,11 +5,12 @@ documents with the columns it was given, whatever those are. No rows give no row
 and stays null; rows with null or repeated ids are judged like any other.
 """
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketloom.cluster import job_folder
+from marketloom.cluster import build_session, job_folder
 from marketloom.llm import corpus, decontamination, line_dedup, mixing, queries, simhash, toxicity
 from marketloom.sources.tables import write_table
 
@@ -61,3 +62,11 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     for name, stage in STAGES:
         docs = write_table(stage(spark, docs, sf_dir), f"{out_dir}/{name}", mode="errorifexists")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("data_dir", help="the folder of the tables documents, labels and benchmark")
+    parser.add_argument("out_dir", help="a new folder for each stage's table")
+    arguments = parser.parse_args()
+    print(f"{run(build_session(), arguments.data_dir, arguments.out_dir).count()} documents in the mix")

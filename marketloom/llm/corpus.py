@@ -66,6 +66,15 @@ def unpack_with_text(rows: DataFrame, changed: Column, text: Column) -> DataFram
     return rows.select(F.inline(F.array(F.when(changed, edited).otherwise(F.col("row")))))
 
 
+def draw(rows: DataFrame, size: int, *keys: str) -> DataFrame:
+    """At most ``size`` rows: those whose distinct ``keys`` have the smallest hashes.
+
+    Tasks pass on only rows that stand a chance, or else each would send ``size`` of them to the one that picks.
+    """
+    lot, share = F.xxhash64(*keys), (2 * size + 100) / max(rows.count(), 1)
+    return rows.where(lot / 2.0**64 + 0.5 <= share).orderBy(lot).limit(size)
+
+
 def computed_once(**columns: Column) -> Column:
     """Named columns behind a generator. The optimizer would move a plain column into a lambda that reads it."""
     return F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items()))))

@@ -65,7 +65,7 @@ def fingerprints(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES, modulus: int =
     spread = chunks.where(~is_huge).unionByName(chunks.where(is_huge).repartition(*KEY, "place"))
     terms = spread.select(*KEY, "n_bytes", "place", shifted_hash("chunk", "place").alias("term"))
     total = F.sum(F.col("term").cast("decimal(20, 0)")) % F.lit(modulus)
-    return terms.repartition(*KEY).distinct().groupBy(*KEY, "n_bytes").agg(total.cast("long").alias("fingerprint"))
+    return terms.distinct().groupBy(*KEY, "n_bytes").agg(total.cast("long").alias("fingerprint"))
 
 
 def _power_halves(count: int, modulus: int) -> np.ndarray:

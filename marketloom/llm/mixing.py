@@ -57,6 +57,7 @@ def source_targets(sizes: DataFrame, weights: Weights, share: float, max_repeats
 
     Every target is the smaller of its cap and its weight times a common level. If the first sources in order of
     cap per weight are taken as capped, the rest imply a level; the highest such level is the true one.
+    The windows here have no partition, but see only one row per source.
     """
     everything = Window.partitionBy()
     order = Window.orderBy(F.try_divide("cap", "weight").asc_nulls_last(), "source")

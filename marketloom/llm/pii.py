@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketloom.cluster import materialize
 from marketloom.llm import boosting, corpus
 from marketloom.llm.pii_spans import KINDS, Span, candidate_spans, span_features, strict_spans
 from marketloom.llm.text_arrays import map_texts, sigmoid, text_slices
@@ -58,7 +59,7 @@ def train_pii_model(
     texts = annotated.select(F.make_valid_utf8(corpus.whole_text()).alias("text"), "spans").distinct()
     labelled = F.arrow_udf(_label_candidates, "array<struct<kind: string, features: array<tinyint>, label: boolean>>")
     candidates = texts.select(F.xxhash64("text").alias("text_key"), F.posexplode(labelled("text", "spans")))
-    drawn = candidates.orderBy(F.xxhash64("text_key", "pos")).limit(max_examples)
+    drawn = corpus.draw(materialize(candidates), max_examples, "text_key", "pos")
     examples = drawn.select("text_key", "col.*").toArrow()
     held_out = examples["text_key"].to_numpy() % 4 == 0
     if held_out.all() or not held_out.any():

@@ -14,7 +14,7 @@ from itertools import chain, combinations, islice, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.cluster import materialize
@@ -77,18 +77,16 @@ def fingerprint_links(prints: DataFrame, max_distance: int = MAX_DISTANCE, max_s
     """
     masks = F.array(*(F.lit(_signed(mask)).cast("long") for mask in shard_masks(max_distance)))
     entries = (
-        prints.select("fingerprint")
-        .distinct()
+        materialize(prints.select("fingerprint").distinct())
         .withColumn("mask", F.explode(masks))
         .withColumn("shared", F.col("fingerprint").bitwiseAND(F.col("mask")))
     )
     shard = ["mask", "shared"]
-    size = F.count("*").over(Window.partitionBy(*shard))
-    entries = materialize(entries.withColumn("size", size).where(F.col("size") > 1))
+    entries = materialize(skew.with_leaders(entries, shard, "fingerprint").where(F.col("group_size") > 1))
     members = F.collect_list("fingerprint").alias("members")
-    shards = entries.where(F.col("size") <= max_shard).groupBy(*shard).agg(members)
+    shards = entries.where(F.col("group_size") <= max_shard).groupBy(*shard).agg(members)
     tallied = shards.mapInArrow(partial(_search_shards, max_distance=max_distance), "left long, right long")
-    crowded = entries.where(F.col("size") > max_shard)
+    crowded = entries.where(F.col("group_size") > max_shard)
     return tallied.unionByName(_search_by_flipping(crowded, max_distance)) if crowded.count() else tallied
 
 

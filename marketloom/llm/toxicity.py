@@ -25,7 +25,7 @@ def train_toxicity_model(
     text. Null ids and labels are ignored. An id counts once, as toxic if any of its labels says so. Without
     examples the model rejects nothing.
     """
-    verdicts = (
+    verdicts = materialize(
         labels.where(F.col("toxic").cast("int").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.max(F.col("toxic").cast("int")).alias("label"))
@@ -33,7 +33,7 @@ def train_toxicity_model(
         .withColumn("draw", F.xxhash64("doc_id"))
     )
     classes = (verdicts.where(F.col("label") == label) for label in (0, 1))
-    clean, toxic = (rows.orderBy("draw").limit(max_examples_per_class) for rows in classes)
+    clean, toxic = (corpus.draw(rows, max_examples_per_class, "doc_id") for rows in classes)
     texts = docs.select("doc_id", F.make_valid_utf8(corpus.whole_text()).alias("text"))
     drawn = texts.join(F.broadcast(clean.unionByName(toxic)), "doc_id")
     drawn = materialize(drawn.groupBy("draw", "label").agg(F.max("text").alias("text")))

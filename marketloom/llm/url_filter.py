@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.cluster import materialize
-from marketloom.llm.corpus import ascii_lower
+from marketloom.llm.corpus import ascii_lower, draw
 
 ALLOW, BLOCK = "allow", "block"
 GRAM_SIZES = (3, 4, 5)
@@ -104,7 +104,7 @@ def train_url_model(
     gives that; with no examples it allows everything.
     """
     distinct = labelled.select("url", "verdict").where(F.col("verdict").isin(ALLOW, BLOCK)).distinct()
-    drawn = distinct.orderBy(F.xxhash64("url", "verdict"), "url", "verdict").limit(max_examples)
+    drawn = draw(distinct, max_examples, "url", "verdict")
     label = (F.col("verdict") == BLOCK).cast("double").alias("label")
     examples = materialize(drawn.select(*host_and_path(F.col("url")), label))
     n_allowed, n_blocked = examples.agg(F.count_if(F.col("label") == 0), F.count_if(F.col("label") == 1)).first()
