@@ -39,8 +39,8 @@ class LeakRules:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """For every row of ``docs``: doc_id and its ``leaks`` of the ``benchmark`` (item_id, text).
 
-    A leak has the item_id, the ``edits`` of the closest match, the ``item_words`` of the item or line, and the
-    ``end_word`` of the match in the document. Null and empty texts have none, on either side. Rows are judged one
+    A leak has the item_id, the ``edits`` of the closest match, the ``item_words`` of the item or its part, and
+    the ``end_word`` of the match in the text. Null and empty texts have none, on either side. Rows are judged one
     by one, so null and repeated ids pass through.
     """
     return _with_leaks(docs.select("doc_id", "text"), benchmark, rules).select("row.doc_id", "leaks")

@@ -10,7 +10,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.cluster import materialize
@@ -80,8 +80,12 @@ def _chunks(docs: DataFrame, chunk_bytes: int) -> DataFrame:
     """Every text as rows of a ``chunk`` and its ``place`` in bytes. An empty text has one empty chunk."""
     texts = corpus.keyed(docs, corpus.whole_text().cast("binary").alias("data")).withColumn("n_bytes", F.length("data"))
     places = F.sequence(F.lit(0), F.greatest(F.col("n_bytes") - 1, F.lit(0)), F.lit(chunk_bytes))
-    cut = F.transform(places, lambda place: F.substring("data", place + 1, chunk_bytes))
-    chunks = texts.select(*KEY, "n_bytes", F.posexplode(cut).alias("place", "chunk"))
+
+    def cut(data: Column) -> Column:
+        return F.transform(places, lambda place: F.substring(data, place + 1, chunk_bytes))
+
+    # As a lambda's argument the bytes are read once; as a column they would be copied whole for every chunk.
+    chunks = texts.select(*KEY, "n_bytes", F.posexplode(F.transform(F.array("data"), cut)[0]).alias("place", "chunk"))
     return chunks.withColumn("place", F.col("place") * chunk_bytes)
 
 

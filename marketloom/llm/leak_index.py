@@ -1,5 +1,6 @@
 """Searching texts for passages that are within a few word edits of a benchmark's."""
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,6 +14,8 @@ LEAKS = "array<struct<item_id: long, edits: int, item_words: int, end_word: int>
 _ARROW_LEAKS = pa.list_(
     pa.struct({"item_id": pa.int64(), "edits": pa.int32(), "item_words": pa.int32(), "end_word": pa.int32()})
 )
+# A longer passage is searched for in equal parts. If the whole is within its share of edits, some part is too.
+MAX_PASSAGE_WORDS = 64
 # Passages whose lengths are within this ratio share one width of window.
 _LENGTH_RATIO = 4 / 3
 
@@ -34,10 +37,14 @@ class LeakIndex:
 
     def __init__(self, item_ids: list, passages: pa.Array, edit_share: float, target_recall: float, seed: int):
         words, bounds = plain_words(passages)
-        coded, lengths = words.dictionary_encode(), np.diff(bounds)
-        numbers = coded.indices.to_numpy() + 1
-        self._item_ids, self._lexicon = item_ids, coded.dictionary
-        self._patterns = np.split(numbers, bounds[1:-1])
+        coded = words.dictionary_encode()
+        numbers, self._lexicon = coded.indices.to_numpy() + 1, coded.dictionary
+        self._item_ids, self._patterns = [], []
+        for item_id, passage in zip(item_ids, np.split(numbers, bounds[1:-1])):
+            parts = np.array_split(passage, math.ceil(len(passage) / MAX_PASSAGE_WORDS))
+            self._item_ids += [item_id] * len(parts)
+            self._patterns += parts
+        lengths = np.array([len(pattern) for pattern in self._patterns])
         self._max_edits = np.floor(lengths * edit_share + 1e-9).astype(int)
         self._known_pairs = np.unique(_word_pairs(np.append(numbers, 0)))
         self._classes = []

@@ -186,7 +186,7 @@ def _with_offsets(pieces: DataFrame) -> DataFrame:
 
 
 def _excerpt(first: Column, n_words: Column) -> Column:
-    """Some consecutive words of a piece with offsets, in time that does not depend on the piece's length."""
+    """Some consecutive words of a piece with offsets, without splitting it into words."""
     start, end = F.get("offsets", first), F.get("offsets", first + n_words)
     return F.substring(F.col("words").cast("binary"), start + 1, end - start - 1).cast("string")
 

@@ -22,8 +22,8 @@ def train_toxicity_model(
     """Fit the classifier to whole texts whose ``labels`` (doc_id, toxic) are 0 or 1.
 
     The sample is drawn by hash and bounded twice: by ``max_examples_per_class``, and by ``max_sample_bytes`` of
-    text. Null ids and labels are ignored. An id counts once, as toxic if any of its labels says so. Without
-    examples the model rejects nothing.
+    text, of which no example may take over a sixteenth. Null ids and labels are ignored. An id counts once, as
+    toxic if any of its labels says so. Without examples the model rejects nothing.
     """
     verdicts = materialize(
         labels.where(F.col("toxic").cast("int").isin(0, 1))
@@ -38,7 +38,7 @@ def train_toxicity_model(
     drawn = texts.join(F.broadcast(clean.unionByName(toxic)), "doc_id")
     drawn = materialize(drawn.groupBy("draw", "label").agg(F.max("text").alias("text")))
 
-    sizes = drawn.select("draw", F.octet_length("text").alias("size")).where(F.col("size") <= max_sample_bytes)
+    sizes = drawn.select("draw", F.octet_length("text").alias("size")).where(F.col("size") <= max_sample_bytes // 16)
     so_far = sizes.withColumn("so_far", F.sum("size").over(Window.orderBy("draw")))
     fitting = drawn.join(F.broadcast(so_far.where(F.col("so_far") <= max_sample_bytes)), "draw", "semi")
     sample = fitting.toArrow().sort_by("draw")

@@ -61,6 +61,13 @@ def test_recall_and_precision_against_brute_force():
     assert 300 < n_true < 550 and sum(map(bool, found)) >= 0.95 * n_true
 
 
+def test_a_very_long_item_is_found_whole_edited_or_in_part():
+    item = words(5000, 1)
+    texts = [item, corrupted(item, 1000, random.Random(1)), item[700:900], words(5000, 2)]
+    found = LeakIndex([7], pa.array([" ".join(item)]), 0.2, 0.97, 1).search(pa.array(map(" ".join, texts)))
+    assert [{leak["item_id"] for leak in leaks} for leaks in found.to_pylist()] == [{7}, {7}, {7}, set()]
+
+
 def test_every_verbatim_item_in_the_sample_is_found(spark):
     folder = sample_data("sf0.01")
     items, docs = (pq.read_table(f"{folder}/{name}.parquet").to_pylist() for name in ("benchmark", "documents"))

@@ -55,6 +55,15 @@ def test_the_end_of_a_long_text_counts(spark, model):
     assert tally(toxicity.drop_toxic(docs, model), "doc_id") == {(1,): 1}
 
 
+def test_the_sample_keeps_to_both_bounds(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "fit_classifier", lambda texts, verdicts: (texts.to_pylist(), verdicts.sum()))
+    docs = documents(spark, [(i, "x" * (10 if i % 10 else 500)) for i in range(1000)])
+    verdicts = labels(spark, [(i, int(i < 30)) for i in range(1000)])
+    texts, n_toxic = toxicity.train_toxicity_model(docs, verdicts, max_examples_per_class=100)
+    assert (len(texts), n_toxic) == (130, 30)
+    assert toxicity.train_toxicity_model(docs, verdicts, max_sample_bytes=800)[0] == ["x" * 10] * 80
+
+
 @pytest.mark.parametrize("verdicts, n_kept", [([], 2), ([(1, 0)], 2), ([(1, 1)], 0)])
 def test_too_few_labels_give_a_constant(spark, verdicts, n_kept):
     docs = documents(spark, [(1, "ka"), (2, "lo")])
