@@ -12,12 +12,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from marketloom.llm.text_arrays import (
+    SLICE_BYTES,
     RangeHasher,
     TextKernel,
     offsets_of,
     plain_words,
     raw_bytes,
     sigmoid,
+    slices,
     text_slices,
     window_starts,
 )
@@ -30,6 +32,7 @@ BLANK_WORDS = 30
 MIN_EVIDENCE = 4.0
 
 _SMOOTHING = 10.0
+_CELLS_AT_ONCE = 1 << 17
 _CONTRAST = np.array([-1.0, 1.0])
 
 
@@ -50,13 +53,16 @@ class SparseRows:
 
     def transposed_times(self, vector: np.ndarray, n_columns: int) -> np.ndarray:
         """The transposed matrix times a vector."""
-        return np.bincount(self.columns, self.values * np.repeat(vector, np.diff(self.offsets)), n_columns)
+        sums, sizes = np.zeros(n_columns, vector.dtype), np.diff(self.offsets)
+        for rows in slices(sizes, _CELLS_AT_ONCE):
+            cells = slice(self.offsets[rows.start], self.offsets[rows.stop])
+            np.add.at(sums, self.columns[cells], self.values[cells] * np.repeat(vector[rows], sizes[rows]))
+        return sums
 
     def only_columns(self, kept: np.ndarray) -> "SparseRows":
-        """The matrix of the columns that a mask keeps."""
-        cells = kept[self.columns]
-        renumbered = np.cumsum(kept, dtype=np.int32) - 1
-        return SparseRows(offsets_of(cells)[self.offsets], renumbered[self.columns[cells]], self.values[cells])
+        """The matrix of some columns, given in rising order."""
+        cells = np.flatnonzero(pc.is_in(self.columns, pa.array(kept, pa.int32())))
+        return SparseRows(cells.searchsorted(self.offsets), kept.searchsorted(self.columns[cells]), self.values[cells])
 
 
 @dataclass(frozen=True)
@@ -111,7 +117,7 @@ def fit_classifier(
         gradients = np.outer(by_bucket, direction), by_output, errors.sum() * _CONTRAST
         for optimiser, gradient in zip(optimisers, gradients):
             optimiser.step(gradient)
-    return SubwordClassifier(np.flatnonzero(telling), embeddings, output, bias)
+    return SubwordClassifier(telling, embeddings, output, bias)
 
 
 def word_shares(texts: pa.Array) -> tuple[pa.Array, SparseRows]:
@@ -134,7 +140,14 @@ def word_shares(texts: pa.Array) -> tuple[pa.Array, SparseRows]:
 
 
 def subword_shares(words: pa.Array) -> SparseRows:
-    """For each word, the buckets of its n-grams and of itself, all with equal shares. '<' and '>' mark its ends."""
+    """For each word, the buckets of its n-grams and of itself, all with equal shares."""
+    parts = [words[part] for part in text_slices(words, SLICE_BYTES // 8)] or [words]
+    sizes, buckets = map(np.concatenate, zip(*map(_subword_buckets, parts)))
+    return SparseRows(offsets_of(sizes), buckets, np.repeat((1 / sizes).astype(np.float32), sizes))
+
+
+def _subword_buckets(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """How many subwords each word has, and their buckets word after word. '<' and '>' mark a word's ends."""
     opening, closing, nothing = (pa.scalar(mark, words.type) for mark in ("<", ">", ""))
     data, offsets = raw_bytes(pc.binary_join_element_wise(opening, words, closing, nothing))
     characters = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
@@ -147,21 +160,21 @@ def subword_shares(words: pa.Array) -> SparseRows:
         hashes.append(hasher(characters[starts], characters[starts + size]))
     owners = np.concatenate(owners)
     buckets = (np.concatenate(hashes) >> (64 - BUCKET_BITS)).astype(np.int32)
-    sizes = np.bincount(owners)
-    shares = np.repeat((1 / sizes).astype(np.float32), sizes)
-    return SparseRows(offsets_of(sizes), buckets[np.argsort(owners, kind="stable")], shares)
+    return np.bincount(owners), buckets[np.argsort(owners, kind="stable")]
 
 
 def _telling_buckets(by_text: SparseRows, by_word: SparseRows, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A mask of the buckets with enough evidence, and for those the log ratio of their rates in the two classes."""
-    in_text, in_word = (replace(matrix, values=np.float32(1)) for matrix in (by_text, by_word))
+    """The buckets with enough evidence, and the log ratio of their rates in the two classes."""
+    in_text, in_word = (replace(rows, values=np.ones(len(rows.columns), bool)) for rows in (by_text, by_word))
     n_words = len(by_word.offsets) - 1
-    word_counts = (in_text.transposed_times((labels == label).astype(float), n_words) for label in (0, 1))
-    clean, marked = (in_word.transposed_times(counts, 1 << BUCKET_BITS).astype(np.float32) for counts in word_counts)
-    total = clean + marked
+    word_counts = (in_text.transposed_times(np.float32(labels == label), n_words) for label in (0, 1))
+    clean, marked = (in_word.transposed_times(counts, 1 << BUCKET_BITS) for counts in word_counts)
+    seen = np.flatnonzero(np.logical_or(clean, marked))
+    clean, marked, total = clean[seen], marked[seen], clean[seen] + marked[seen]
     share = (marked.sum() + 1) / (total.sum() + 2)
     telling = np.abs(marked - total * share) >= MIN_EVIDENCE * np.sqrt(total * share * (1 - share) + 1)
-    return telling, np.log((marked[telling] / share + _SMOOTHING) / (clean[telling] / (1 - share) + _SMOOTHING))
+    log_ratios = np.log((marked / share + _SMOOTHING) / (clean / (1 - share) + _SMOOTHING))
+    return seen[telling], log_ratios[telling]
 
 
 class _Adam:
