@@ -1,6 +1,7 @@
 """Token counts against two independent unigram tokenizers."""
 
 import os
+import struct
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -59,17 +60,20 @@ def test_whole_documents_count_as_with_the_tokenizers_library(spark, model_file,
     assert counts == {doc_id: len(model.tokenize(normalize(text))) for doc_id, text in sample_texts.items()}
 
 
-def test_lines_count_as_with_sentencepiece_where_its_single_precision_is_exact(spark, model_file, sample_texts):
+def test_words_count_as_the_best_path_of_sentencepieces_lattice(model_file, sample_texts):
     model = SentencePieceProcessor(model_proto=model_file.read_bytes() + AS_UNIGRAM)
-    lines = [line for text in sample_texts.values() for line in text.split("\n")]
-    expected = {
-        number: len(ids)
-        for number, ids in enumerate(model.encode(lines))
-        if not any(map(model.is_byte, ids)) and -sum(map(model.get_score, ids)) < 2**23
-    }
-    docs = documents(spark, [(number, lines[number]) for number in expected])
-    assert len(expected) > 1000
-    assert dict(count_tokens(docs, UnigramVocabulary.from_sentencepiece(str(model_file))).collect()) == expected
+    counts = PieceCounts(UnigramVocabulary.from_sentencepiece(str(model_file)))
+    for word in {word for text in sample_texts.values() for word in text.split() if word.isascii() and word.isalpha()}:
+        assert counts[model.normalize(word)] == len(model.nbest_encode(word, nbest_size=2)[0])
+
+
+def test_whole_documents_count_as_with_sentencepiece(spark, tmp_path, model_file, sample_texts):
+    # Beside the file's placeholder scores of -1e9, SentencePiece's encoder misses its own lattice's best path.
+    ordinary = model_file.read_bytes().replace(struct.pack("<f", -1e9), struct.pack("<f", -4e4)) + AS_UNIGRAM
+    (tmp_path / "unigram.model").write_bytes(ordinary)
+    model = SentencePieceProcessor(model_proto=ordinary)
+    counts = dict(queries.token_count_report(spark, sample_data("sf0.001"), f"{tmp_path}/unigram.model").collect())
+    assert counts == {doc_id: len(model.encode(text)) for doc_id, text in sample_texts.items()}
 
 
 @pytest.mark.parametrize("spanning, long_count", [({}, 400_000), ({"b▁ab": -1.0}, 200_000)])
