@@ -43,9 +43,8 @@ def backtest(
     folder = inputs.folder_for_tables(out_dir, "backtest")
     rows = materialize(inputs.sequence_rows())
     _, trained = train_and_store(rows, folder, run_date or date.today(), recipe)
-    forecasts = predict_test_sequences(rows, servable(trained.checked()))
-    blended = evaluation.blend_with_patterns(forecasts, neighbors.similar_patterns(rows, carry=["lookback"]))
-    return _score(blended.where(F.col("n_members") > 0), skipped_assets(inputs.tickers(), rows), folder)
+    blended = evaluation.blend(predict_test_sequences(rows, servable(trained.checked())))
+    return _score(blended, skipped_assets(inputs.tickers(), rows), folder)
 
 
 def baseline_backtest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
