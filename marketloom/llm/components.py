@@ -1,6 +1,12 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
+"""Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020).
+
+Every pass merges each node into a neighbour, which shrinks a graph of any shape by a constant factor. A task first
+joins up the links that it happens to hold, so that nodes far apart already count as neighbours and few passes are
+needed. No step depends on how the links are spread, and none gathers a component or the graph in one place.
+"""
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -8,23 +14,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.llm.skew import salted_join
+from marketloom.llm.text_arrays import scramble
 from marketloom.sources.tables import with_known_size
 
-LINKS_PER_TASK = 500_000
+LINKS_AT_ONCE = 500_000
 
 
-def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+def connected_components(links: DataFrame, links_at_once: int = LINKS_AT_ONCE) -> DataFrame:
     """For links (left, right) between long integers: each linked ``node`` with a node that names its ``component``.
 
-    Every pass merges each node into a neighbour, which shrinks a graph of any shape by a constant factor.
-    Passes go on until at most ``links_per_task`` links are left between merged nodes; one task joins those.
+    Passes go on until no link is left between merged nodes. ``links_at_once`` bounds a task's memory and changes
+    only the cost. Repeated links and links from a node to itself are allowed, and no links give no rows.
     """
-    links, merges = _stored(links), []
-    while not merges or links.count() > links_per_task:
-        parents = _stored(_lowest_neighbours(links, seed=len(merges)))
-        links = _stored(_contract(links, parents))
-        merges.append(parents)
-    labels = links.repartition(1).mapInArrow(_label_remainder, "node long, component long")
+    links, merges = _stored(links.distinct()), []
+    while not merges or not links.isEmpty():
+        merges.append(_stored(_parents(links, len(merges), links_at_once)))
+        links = _stored(_contract(links, merges[-1]))
+    labels = merges.pop().toDF("node", "component")
     for parents in reversed(merges):
         labelled = salted_join(parents, labels.withColumnRenamed("node", "parent"), ["parent"], "left")
         labels = _stored(labelled.select("node", F.coalesce("component", "parent").alias("component")))
@@ -48,11 +54,33 @@ def _stored(rows: DataFrame) -> DataFrame:
     return with_known_size(rows, "components")
 
 
-def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
+def _parents(links: DataFrame, seed: int, links_at_once: int) -> DataFrame:
     """Each node's ``parent``: the first of itself and its neighbours, in an order drawn anew for every seed."""
-    ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node")) for end in ("left", "right")]
-    offers = links.select(F.explode(F.array("left", "right")).alias("node"), F.least(*ends).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["node"].alias("parent"))
+    kernel = partial(_offer_parents, seed=seed, links_at_once=links_at_once)
+    offers = links.mapInArrow(kernel, "node long, parent long, rank long")
+    return offers.groupBy("node").agg(F.min_by("parent", "rank").alias("parent"))
+
+
+def _offer_parents(batches: Iterator[pa.RecordBatch], seed: int, links_at_once: int) -> Iterator[pa.RecordBatch]:
+    """Per block of links, each node with the first node that it reaches there. No two nodes have the same rank."""
+    for block in _blocks(batches, links_at_once):
+        nodes, roots = local_components(block["left"].to_numpy(), block["right"].to_numpy())
+        ranks = scramble(scramble(nodes) + np.uint64(seed)).view(np.int64)
+        order = np.lexsort((ranks, roots))
+        firsts = order[np.searchsorted(roots[order], roots)]
+        yield pa.record_batch({"node": nodes, "parent": nodes[firsts], "rank": ranks[firsts]})
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """The rows of the batches, ``size`` at a time."""
+    held = None
+    for table in map(pa.table, batches):
+        held = table if held is None else pa.concat_tables([held, table])
+        while len(held) >= size:
+            yield held[:size]
+            held = held[size:]
+    if held:
+        yield held
 
 
 def _contract(links: DataFrame, parents: DataFrame) -> DataFrame:
@@ -60,10 +88,3 @@ def _contract(links: DataFrame, parents: DataFrame) -> DataFrame:
     half = _stored(salted_join(links, parents.toDF("left", "near"), ["left"]).select("near", "right").distinct())
     whole = salted_join(half, parents.toDF("right", "far"), ["right"]).where(F.col("near") != F.col("far"))
     return whole.select(F.least("near", "far").alias("left"), F.greatest("near", "far").alias("right")).distinct()
-
-
-def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if remainder := list(batches):
-        links = pa.Table.from_batches(remainder)
-        nodes, roots = local_components(links["left"].to_numpy(), links["right"].to_numpy())
-        yield pa.record_batch({"node": nodes, "component": roots})

@@ -75,6 +75,17 @@ def test_components_of_a_chain_and_a_star_over_several_passes(spark):
     assert members == smallest_reachable({node for link in links for node in link}, links)
 
 
+def test_components_of_a_graph_spread_over_tasks(spark, many_partitions):
+    draw = random.Random(3)
+    links = [(draw.randrange(-300, 300), draw.randrange(-300, 300)) for _ in range(330)]
+    links += [(2**63 - 1, -(2**63)), (-(2**63), 0), (900, 900), *links[:20]]
+    with many_partitions():
+        labels = connected_components(spark.createDataFrame(links, "left long, right long")).collect()
+    nodes = {node for link in links for node in link}
+    assert Counter(node for node, _ in labels) == Counter(nodes)
+    assert smallest_reachable(nodes, labels) == smallest_reachable(nodes, links)
+
+
 def test_a_hot_key_is_dealt_over_all_tasks(spark, many_partitions):
     rows = spark.range(30_000).withColumn("key", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")))
     with many_partitions():
