@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketloom.cluster import materialize
-from marketloom.llm import corpus, skew
+from marketloom.llm import corpus, sieve, skew
 from marketloom.llm.corpus import KEY
 
 MIN_CHARS = 40
@@ -55,7 +55,7 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = MIN_CHARS, min_documents: int
 def kept_lines(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     """For every row of ``docs``: the packed ``row``, ``n_lines``, ``n_dropped`` and its ``kept_text``."""
     kept = F.transform("keep", lambda run: F.slice("lines", run["start"] + 1, run["end"] - run["start"]))
-    rows = corpus.packed(docs).join(bitmaps, KEY, "left")
+    rows = sieve.with_decisions(docs, bitmaps)
     return rows.select("*", corpus.computed_once(lines=_lines(corpus.packed_text()))).select(
         "row",
         F.size("lines").cast("long").alias("n_lines"),
