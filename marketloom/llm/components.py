@@ -2,9 +2,10 @@
 
 Every pass merges each node into a neighbour, which shrinks a graph of any shape by a constant factor. A task first
 joins up the links that it happens to hold, so that nodes far apart already count as neighbours and few passes are
-needed. No step depends on how the links are spread, and none gathers a component or the graph in one place.
+needed. No step depends on how the links are spread, and a task holds a bounded number of them at a time.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -26,7 +27,7 @@ def connected_components(links: DataFrame, links_at_once: int = LINKS_AT_ONCE) -
     Passes go on until no link is left between merged nodes. ``links_at_once`` bounds a task's memory and changes
     only the cost. Repeated links and links from a node to itself are allowed, and no links give no rows.
     """
-    links, merges = _stored(links.distinct()), []
+    links, merges = _stored(links), []
     while not merges or not links.isEmpty():
         merges.append(_stored(_parents(links, len(merges), links_at_once)))
         links = _stored(_contract(links, merges[-1]))
@@ -55,9 +56,13 @@ def _stored(rows: DataFrame) -> DataFrame:
 
 
 def _parents(links: DataFrame, seed: int, links_at_once: int) -> DataFrame:
-    """Each node's ``parent``: the first of itself and its neighbours, in an order drawn anew for every seed."""
+    """Each node's ``parent``: the first of itself and its neighbours, in an order drawn anew for every seed.
+
+    The number of tasks follows the links that are left: spread thinly, they would meet few others and need more passes.
+    """
+    tasks = max(1, math.ceil(links.count() / links_at_once))
     kernel = partial(_offer_parents, seed=seed, links_at_once=links_at_once)
-    offers = links.mapInArrow(kernel, "node long, parent long, rank long")
+    offers = links.coalesce(tasks).mapInArrow(kernel, "node long, parent long, rank long")
     return offers.groupBy("node").agg(F.min_by("parent", "rank").alias("parent"))
 
 

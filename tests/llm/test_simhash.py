@@ -80,7 +80,7 @@ def test_components_of_a_graph_spread_over_tasks(spark, many_partitions):
     links = [(draw.randrange(-300, 300), draw.randrange(-300, 300)) for _ in range(330)]
     links += [(2**63 - 1, -(2**63)), (-(2**63), 0), (900, 900), *links[:20]]
     with many_partitions():
-        labels = connected_components(spark.createDataFrame(links, "left long, right long")).collect()
+        labels = connected_components(spark.createDataFrame(links, "left long, right long"), 100).collect()
     nodes = {node for link in links for node in link}
     assert Counter(node for node, _ in labels) == Counter(nodes)
     assert smallest_reachable(nodes, labels) == smallest_reachable(nodes, links)
