@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.cluster import materialize
-from marketloom.llm import corpus, skew
+from marketloom.llm import corpus, sieve, skew
 from marketloom.llm.components import connected_components, local_components
 from marketloom.llm.corpus import KEY
 from marketloom.llm.text_arrays import expand_ranges, map_texts, slices
@@ -36,8 +36,8 @@ def drop_near_copies(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """One row, with all its columns, of each group of ``near_copies``: the one with the smallest id."""
-    kept = _groups(docs, shingle_words, max_distance).where(F.col("document") == F.col("leader"))
-    return corpus.packed(docs).join(kept, KEY, "semi").dropDuplicates(KEY).select("row.*")
+    copies = _groups(docs, shingle_words, max_distance).where(F.col("document") != F.col("leader"))
+    return sieve.drop_documents(docs, copies)
 
 
 def near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
