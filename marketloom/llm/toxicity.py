@@ -1,5 +1,6 @@
 """Scoring documents for toxicity with a subword classifier learnt from a bounded sample of labelled ones."""
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,8 +42,10 @@ def train_toxicity_model(
     sizes = drawn.select("draw", F.octet_length("text").alias("size")).where(F.col("size") <= max_sample_bytes // 16)
     so_far = sizes.withColumn("so_far", F.sum("size").over(Window.orderBy("draw")))
     fitting = drawn.join(F.broadcast(so_far.where(F.col("so_far") <= max_sample_bytes)), "draw", "semi")
-    sample = fitting.toArrow().sort_by("draw")
-    return fit_classifier(sample["text"].combine_chunks(), sample["label"].to_numpy())
+    model = _fit(fitting.toArrow().sort_by("draw"))
+    # Arrow's allocator would otherwise keep the sample's memory for as long as the application runs.
+    pa.default_memory_pool().release_unused()
+    return model
 
 
 def toxicity(text: Column, model: SubwordClassifier) -> Column:
@@ -58,3 +61,7 @@ def score_toxicity(docs: DataFrame, model: SubwordClassifier) -> DataFrame:
 def drop_toxic(docs: DataFrame, model: SubwordClassifier, threshold: float = THRESHOLD) -> DataFrame:
     """The rows, with all their columns, that score below ``threshold``."""
     return docs.where(toxicity(F.col("text"), model) < threshold)
+
+
+def _fit(sample: pa.Table) -> SubwordClassifier:
+    return fit_classifier(sample["text"].combine_chunks(), sample["label"].to_numpy())
