@@ -36,6 +36,8 @@ def map_texts(
         for texts in batches:
             for part in text_slices(texts, slice_bytes):
                 yield kernel(texts[part])
+        # Workers are reused, and an idle one should not hold on to what its largest slice needed.
+        pa.default_memory_pool().release_unused()
 
     return apply_kernel(F.make_valid_utf8(F.coalesce(text.cast("string"), F.lit(""))))
 
