@@ -1,13 +1,22 @@
-"""Scoring with a pretrained language model that the user has exported to ONNX."""
+"""Scoring with a pretrained language model that the user has exported to ONNX.
+
+The model's files are read once and broadcast. A Python worker builds its tokenizer and inference session for the
+first task that needs them, and keeps them for all later tasks, jobs and stream batches of the same scorer.
+"""
 
 import json
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+import os
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, field
+from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import predict_batch_udf
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marketloom.errors import MalformedInputError, MissingInputError
 from marketloom.operators.scoring import MAX_TOKENS
@@ -15,78 +24,124 @@ from marketloom.sources.filesystem import exists, read_bytes, size_in_bytes
 
 MODEL_FILES = ("model.onnx", "tokenizer.json", "config.json")
 MAX_MODEL_BYTES = 1 << 30
+BATCH_SIZE = 128
+# Titles are sorted by length across so many batches, which leaves hardly any padding to compute.
+BATCHES_SORTED_TOGETHER = 64
+
+# The inputs that exported classifiers take, and the part of a tokenizer's encoding that feeds each.
+_ENCODING_PARTS = {"input_ids": "ids", "attention_mask": "attention_mask", "token_type_ids": "type_ids"}
+_INPUT_TYPES = {"tensor(int64)": np.int64, "tensor(int32)": np.int32, "tensor(float)": np.float32}
+
+
+class ExportedModel(NamedTuple):
+    """All that a worker needs to run a classifier."""
+
+    graph: bytes
+    tokenizer: bytes
+    labels: tuple[str, ...]
+    pad_id: int
 
 
 @dataclass(frozen=True)
 class PretrainedScorer:
-    """A sequence classifier, run by ONNX Runtime on padded batches inside each task.
+    """A sequence classifier, run by ONNX Runtime on batches of ``batch_size`` titles cut to ``max_tokens``.
 
-    ``model_dir`` holds ``model.onnx``, ``tokenizer.json`` and a ``config.json`` with ``id2label``, as
-    the usual transformer exporters write them. It may lie on any file system that Spark reads, or, as
-    ``file://``, on the submitting machine alone: it is read once and broadcast. The model takes ``input_ids``,
-    perhaps ``attention_mask`` and ``token_type_ids``, and gives one logit per label.
+    ``model_dir`` holds ``model.onnx``, ``tokenizer.json`` and ``config.json``, as the usual transformer exporters
+    write them. It may lie on any file system that Spark reads or, as ``file://``, on the submitting machine alone.
+    The model takes ``input_ids``, perhaps ``attention_mask`` and ``token_type_ids``, and gives one logit per label.
+    ``labels`` names those in order, for a model whose ``id2label`` does not. A null title is scored as an empty one.
     """
 
     model_dir: str
-    batch_size: int = 128
+    batch_size: int = BATCH_SIZE
     max_tokens: int = MAX_TOKENS
+    labels: Sequence[str] | None = None
+    _by_application: dict = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def __call__(self, headlines: DataFrame) -> DataFrame:
         spark = headlines.sparkSession
-        files = spark.sparkContext.broadcast(read_model_files(spark, self.model_dir))
-
-        @F.pandas_udf("sentiment_label string, confidence double")
-        def classify(chunks: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-            model = LoadedModel(files.value, self.max_tokens)
-            for chunk in chunks:
-                yield model.classify(chunk.fillna(""), self.batch_size)
-
+        application = spark.sparkContext.applicationId
+        # Workers know a model by its function, so making that anew would make them load it anew.
+        if application not in self._by_application:
+            model = read_model(spark, self.model_dir, self.labels)
+            self._by_application[application] = _classifier(spark, model, self.batch_size, self.max_tokens)
+        verdict = self._by_application[application](F.make_valid_utf8(F.coalesce("title", F.lit(""))))
         carried = [name for name in headlines.columns if name != "title"]
-        return headlines.select(*carried, classify("title").alias("_verdict")).select(*carried, "_verdict.*")
+        return headlines.select(*carried, verdict.alias("_verdict")).select(*carried, "_verdict.*")
 
 
-def read_model_files(spark: SparkSession, model_dir: str) -> dict[str, bytes]:
-    """The content of a model's files by name, once they are known to be there and small enough to broadcast."""
-    paths = {name: f"{model_dir}/{name}" for name in MODEL_FILES}
-    if missing := [name for name, path in paths.items() if not exists(spark, path)]:
+def read_model(spark: SparkSession, model_dir: str, labels: Sequence[str] | None = None) -> ExportedModel:
+    """A model's files, once they are known to be there, small enough to broadcast, and about sentiment."""
+    paths = [f"{model_dir}/{name}" for name in MODEL_FILES]
+    if missing := [name for name, path in zip(MODEL_FILES, paths) if not exists(spark, path)]:
         raise MissingInputError(f"The model in {model_dir} lacks {', '.join(missing)}")
-    if sum(size_in_bytes(spark, path) for path in paths.values()) > MAX_MODEL_BYTES:
+    if sum(size_in_bytes(spark, path) for path in paths) > MAX_MODEL_BYTES:
         raise MalformedInputError(f"The model in {model_dir} is larger than {MAX_MODEL_BYTES} bytes")
-    return {name: read_bytes(spark, path) for name, path in paths.items()}
+    graph, tokenizer, config = (read_bytes(spark, path) for path in paths)
+    config = json.loads(config)
+    names = config.get("id2label", {})
+    labels = tuple(label.lower() for label in labels or map(names.get, sorted(names, key=int)))
+    if not {"positive", "negative"} <= set(labels):
+        raise MalformedInputError(f"The labels of {model_dir} are {labels}; name a positive and a negative one")
+    return ExportedModel(graph, tokenizer, labels, config.get("pad_token_id") or 0)
+
+
+def _classifier(spark: SparkSession, model: ExportedModel, batch_size: int, max_tokens: int) -> Callable[..., Column]:
+    shared = spark.sparkContext.broadcast(tuple(model))
+    return predict_batch_udf(
+        lambda: LoadedModel(ExportedModel(*shared.value), batch_size, max_tokens).classify,
+        return_type=StructType.fromDDL("sentiment_label string, confidence double"),
+        batch_size=batch_size * BATCHES_SORTED_TOGETHER,
+    )
 
 
 class LoadedModel:
-    """The tokenizer and inference session of one task."""
+    """The tokenizer and inference session of one Python worker."""
 
-    def __init__(self, files: Mapping[str, bytes], max_tokens: int):
+    def __init__(self, model: ExportedModel, batch_size: int, max_tokens: int):
         import onnxruntime
         from tokenizers import Tokenizer
 
-        config = json.loads(files["config.json"])
-        names = config["id2label"]
-        self._labels = np.array([names[str(number)].lower() for number in range(len(names))], object)
-        self._tokenizer = Tokenizer.from_buffer(files["tokenizer.json"])
-        self._tokenizer.enable_truncation(max_tokens)
-        self._tokenizer.enable_padding(pad_id=config.get("pad_token_id") or 0)
-        options = onnxruntime.SessionOptions()
         # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = options.inter_op_num_threads = 1
-        self._session = onnxruntime.InferenceSession(files["model.onnx"], options)
-
-    def classify(self, titles: pd.Series, batch_size: int) -> pd.DataFrame:
-        """Label and confidence per title. Repeats run once, and like lengths together to save padding."""
-        distinct = sorted(titles.unique(), key=len)
-        batches = [distinct[start : start + batch_size] for start in range(0, len(distinct), batch_size)]
-        logits = np.concatenate([self._logits(batch) for batch in batches]).astype(np.float64)
-        logits = logits[pd.Index(distinct).get_indexer(titles)]
+        self._session = onnxruntime.InferenceSession(model.graph, options)
+        self._inputs = {wanted.name: _INPUT_TYPES.get(wanted.type) for wanted in self._session.get_inputs()}
+        if unknown := [name for name, kind in self._inputs.items() if name not in _ENCODING_PARTS or kind is None]:
+            raise MalformedInputError(f"A tokenizer cannot feed the model's inputs {', '.join(unknown)}")
+        self._tokenizer = Tokenizer.from_buffer(model.tokenizer)
+        self._tokenizer.enable_truncation(max_tokens)
+        self._tokenizer.no_padding()
+        self._labels, self._pad_id, self._batch_size = np.array(model.labels, object), model.pad_id, batch_size
+
+    def classify(self, titles: np.ndarray) -> dict[str, np.ndarray]:
+        """The likeliest label of each title, and its probability. A repeated title runs once."""
+        title_no, distinct = pd.factorize(titles)
+        encodings = self._tokenizer.encode_batch(distinct.tolist())
+        logits = np.empty((len(encodings), len(self._labels)))
+        for batch in self._batches([len(encoding) for encoding in encodings]):
+            logits[batch] = self._logits([encodings[place] for place in batch])
         confidence = 1 / np.exp(logits - logits.max(axis=1, keepdims=True)).sum(axis=1)
-        return pd.DataFrame({"sentiment_label": self._labels[logits.argmax(axis=1)], "confidence": confidence})
-
-    def _logits(self, titles: Sequence[str]) -> np.ndarray:
-        encodings = self._tokenizer.encode_batch(titles)
-        fields = {"input_ids": "ids", "attention_mask": "attention_mask", "token_type_ids": "type_ids"}
+        return {"sentiment_label": self._labels[logits.argmax(axis=1)][title_no], "confidence": confidence[title_no]}
+
+    def _batches(self, lengths: list[int]) -> Iterator[list[int]]:
+        """Places of titles of like length. A model without a mask would read padding, so it gets equal lengths."""
+        can_pad = "attention_mask" in self._inputs
+        by_length = sorted(range(len(lengths)), key=lengths.__getitem__)
+        for _, alike in groupby(by_length, lambda place: can_pad or lengths[place]):
+            alike = list(alike)
+            yield from (alike[start : start + self._batch_size] for start in range(0, len(alike), self._batch_size))
+
+    def _logits(self, encodings: list) -> np.ndarray:
+        width = max(1, *map(len, encodings))
+        for encoding in encodings:
+            encoding.pad(width, pad_id=self._pad_id)
         inputs = {
-            wanted.name: np.array([getattr(encoding, fields[wanted.name]) for encoding in encodings], np.int64)
-            for wanted in self._session.get_inputs()
+            name: np.array([getattr(encoding, _ENCODING_PARTS[name]) for encoding in encodings], kind)
+            for name, kind in self._inputs.items()
         }
-        return self._session.run(None, inputs)[0]
+        logits = self._session.run(None, inputs)[0]
+        if logits.shape != (len(encodings), len(self._labels)):
+            raise MalformedInputError(f"The model gives {logits.shape[1:]} numbers per title, not one for each label")
+        return logits

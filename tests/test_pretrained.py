@@ -1,51 +1,89 @@
 """How titles are fed to a pretrained model. The model and the titles here are made up for the test."""
 
-import json
-from pathlib import Path
-from types import SimpleNamespace
+import os
+import random
+from collections import Counter
 
 import numpy as np
 import onnxruntime
-import pandas as pd
 import pytest
-from tokenizers import Tokenizer, models, pre_tokenizers
 
-from marketloom.errors import MissingInputError
-from marketloom.operators.pretrained import LoadedModel
+from marketloom.errors import MalformedInputError, MissingInputError
+from marketloom.operators import pretrained
+from marketloom.operators.pretrained import LoadedModel, PretrainedScorer, read_model
 from marketloom.plans.news import score_headlines_pretrained
-from tests.builders import day, evening, input_folder, values
+from tests.builders import day, evening, frame, input_folder, values
+from tests.stand_in_model import StandInModel
 
-STAND_IN_MODEL = f"file://{Path(__file__).parent}/stand_in_model"
+MODEL = StandInModel({"surge": (2, 0, 0), "profit": (1, 0, 0), "crash": (0, 2, 0), "gold": (0, 0, 0), "##es": (0, 0, 0)})
+ODD_TITLES = ["", " ", "Gold crashes", "gold " * 500 + "surge", "Gold surges", "金価格", "Gold surges", "Café profit"]
 
 
-def test_model_is_shipped_to_the_tasks_and_run_there(spark, tmp_path):
-    titles = ["Gold surges, record profit", "Gold falls", "Gold", "Gold " + "x " * 70 + "crash", "Weather"]
-    feed = [(number, 20200101, None, title, evening(day(0))) for number, title in enumerate(titles)]
-    data_dir = input_folder(tmp_path, headlines=feed)
-    scores = score_headlines_pretrained(spark, data_dir, STAND_IN_MODEL)
-    expected = [1 / (1 + 2 * np.exp(-4.5)), -1 / (1 + 2 * np.exp(-1.5)), 0, 0]
-    assert values(scores, "sentiment_score", "headline_id") == pytest.approx(expected)
-    with pytest.raises(MissingInputError, match="lacks model.onnx"):
-        score_headlines_pretrained(spark, data_dir, data_dir)
+def titles(count):
+    draw, words = random.Random(1), ["Gold", "surges", "crashes", "profitable", "weather", "10%", "up,"]
+    return [" ".join(draw.choices(words, k=draw.randint(1, 20))) for _ in range(count)]
+
+
+def assert_scored_as_if_alone(labels, confidences, scored_titles):
+    expected_labels, expected_confidences = zip(*map(MODEL.verdict, scored_titles))
+    assert tuple(labels) == expected_labels
+    assert tuple(confidences) == pytest.approx(expected_confidences, abs=1e-5)
+
+
+def test_job_scores_finance_headlines_by_their_first_64_tokens(spark, tmp_path):
+    feed = ["Gold surges", "Gold crashes", "Gold", "Gold " + "x " * 70 + "crash", "Weather surges"]
+    rows = [(number, 20200101, None, title, evening(day(0))) for number, title in enumerate(feed)]
+    scores = score_headlines_pretrained(spark, input_folder(tmp_path, headlines=rows), MODEL.export(tmp_path / "model"))
+    assert MODEL.tokenizer.encode(feed[1]).tokens == ["[CLS]", "gold", "crash", "##es", "[SEP]"]
+    expected = [MODEL.verdict(feed[0])[1], -MODEL.verdict(feed[1])[1], 0, 0]
+    assert values(scores, "sentiment_score", "headline_id") == pytest.approx(expected, abs=1e-5)
+
+
+@pytest.mark.parametrize("masked, id_type", [(True, "int64"), (True, "int32"), (False, "int64")])
+@pytest.mark.parametrize("batch_size", [1, 128])
+def test_title_scores_alike_alone_and_in_a_padded_batch(spark, tmp_path, masked, id_type, batch_size):
+    model = LoadedModel(read_model(spark, MODEL.export(tmp_path, masked, id_type)), batch_size, 64)
+    feed = ODD_TITLES + titles(300)
+    assert_scored_as_if_alone(*model.classify(np.array(feed, object)).values(), feed)
 
 
-def test_titles_go_in_padded_batches_and_come_back_in_order(monkeypatch):
-    tokenizer = Tokenizer(models.WordLevel({"[PAD]": 0, "up": 1}, "[PAD]"))
-    tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
-    config = json.dumps({"id2label": {"1": "Positive", "0": "Neutral"}})
-    files = {"model.onnx": b"", "tokenizer.json": tokenizer.to_str().encode(), "config.json": config.encode()}
-    shapes = []
+def test_batches_hold_distinct_titles_of_like_length(spark, tmp_path, monkeypatch):
+    shapes, run = [], onnxruntime.InferenceSession.run
 
-    def count_tokens(_, inputs):
+    def watched(session, outputs, inputs):
         shapes.append(inputs["input_ids"].shape)
-        return [np.array([[1.5, mask.sum()] for mask in inputs["attention_mask"]])]
+        return run(session, outputs, inputs)
 
-    wanted = [SimpleNamespace(name=name) for name in ("input_ids", "attention_mask")]
-    session = SimpleNamespace(run=count_tokens, get_inputs=lambda: wanted)
-    monkeypatch.setattr(onnxruntime, "InferenceSession", lambda *_: session)
+    monkeypatch.setattr(onnxruntime.InferenceSession, "run", watched)
+    feed = np.array(["gold " * 500, "gold", "gold gold", "gold"], object)
+    LoadedModel(read_model(spark, MODEL.export(tmp_path)), 2, 64).classify(feed)
+    assert shapes == [(2, 4), (1, 64)]
 
-    titles = pd.Series(["up " * 500, "up", "up up", "up"])
-    verdicts = LoadedModel(files, max_tokens=64).classify(titles, batch_size=2)
-    assert shapes == [(2, 2), (1, 64)]
-    assert list(verdicts.sentiment_label) == ["positive", "neutral", "positive", "neutral"]
-    assert list(verdicts.confidence) == pytest.approx([1, *[1 / (1 + np.exp(-0.5))] * 3])
+
+def test_worker_loads_the_model_once_for_all_its_tasks_and_jobs(spark, tmp_path, monkeypatch):
+    journal = str(tmp_path / "loads")
+
+    def load_and_record(*arguments):
+        with open(journal, "a") as file:
+            print(os.getpid(), file=file)
+        return LoadedModel(*arguments)
+
+    monkeypatch.setattr(pretrained, "LoadedModel", load_and_record)
+    feed, scorer = [None, *ODD_TITLES, *titles(100)], PretrainedScorer(MODEL.export(tmp_path))
+    for _ in range(2):
+        scores = scorer(frame("headline_id bigint, title string", enumerate(feed)).repartition(12))
+        _, labels, confidences = zip(*sorted(scores.collect()))
+        assert_scored_as_if_alone(labels, confidences, feed)
+    loads = Counter((tmp_path / "loads").read_text().split())
+    assert set(loads.values()) == {1} and len(loads) < 24
+
+
+def test_unusable_model_is_refused_with_the_reason(spark, tmp_path):
+    with pytest.raises(MissingInputError, match="lacks model.onnx"):
+        read_model(spark, str(tmp_path))
+    unnamed = MODEL.export(tmp_path, labels=["LABEL_0", "LABEL_1", "LABEL_2"])
+    with pytest.raises(MalformedInputError, match="name a positive and a negative"):
+        read_model(spark, unnamed)
+    assert read_model(spark, unnamed, ["Positive", "Negative", "Neutral"]).labels == ("positive", "negative", "neutral")
+    with pytest.raises(MalformedInputError, match="not one for each label"):
+        LoadedModel(read_model(spark, unnamed, ["positive", "negative"]), 8, 64).classify(np.array(["gold"], object))
