@@ -29,6 +29,11 @@ def to_lists(rows: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, pa.array(rows.ravel()))
 
 
+def to_ragged_lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    """Values cut into consecutive lists of the given sizes."""
+    return pa.ListArray.from_arrays(np.append(0, sizes.cumsum()).astype(np.int32), pa.array(values))
+
+
 def positions_of(values: pa.Array | pa.ChunkedArray, *wanted: str) -> np.ndarray:
     """The places at which a text column holds one of the wanted values."""
     return np.flatnonzero(pc.is_in(values, pa.array(wanted, values.type)))

@@ -3,10 +3,14 @@
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from marketloom.kernels.nearest import nearest
-from marketloom.operators.pattern_search import SearchSettings, cross_asset_neighbors
+from marketloom.cluster import materialize
+from marketloom.kernels import codes
+from marketloom.kernels.nearest import nearest, unit_rows
+from marketloom.operators.pattern_index import IndexSettings, build_index, with_codes
+from marketloom.operators.pattern_search import Probes, SearchSettings, cross_asset_neighbors, plan_visits
 from marketloom.plans import backtests
 from marketloom.plans.datasets_sql import INPUTS, SEQUENCES, TRAINING_ROWS
 from tests.builders import arrow_table, day, frame
@@ -55,11 +59,11 @@ def test_ties_go_to_the_earlier_and_vectors_without_direction_are_at_distance_on
 def test_cross_asset_search_finds_most_true_neighbours(spark):
     data_dir = sample_data("sf0.01")
     sequences = run_sql(SEQUENCES, data_dir).to_pandas()
-    assert checked_recall(backtests.approx_cross_asset_neighbors(spark, data_dir), sequences) >= 0.85
+    assert checked_recall(backtests.approx_cross_asset_neighbors(spark, data_dir), sequences) >= 0.9
 
 
-@pytest.mark.parametrize("max_cells", [1000, 5])
-def test_search_copes_with_copies_crowded_cells_and_scarce_candidates(spark, max_cells):
+@pytest.mark.parametrize("max_regions", [1000, 2])
+def test_search_copes_with_copies_crowded_cells_and_scarce_candidates(spark, max_regions):
     random = np.random.default_rng(0)
     rows = [
         (f"T{asset}", day(number), "test" if number >= 40 + asset else "fit", 2, random.standard_normal(6), number)
@@ -70,9 +74,40 @@ def test_search_copes_with_copies_crowded_cells_and_scarce_candidates(spark, max
     rows += [("LIKE COPIES", day(50), "test", 2, np.ones(6), 0), ("ZERO", day(50), "test", 2, np.zeros(6), 0)]
     rows += [("EARLY", day(number), "test", 2, np.ones(6), 0) for number in (0, 1)]
     rows += [("RARE", day(number), "fit" if number < 3 else "test", 3, np.arange(9.0), 0) for number in range(5)]
+    rows += [("ALONE", day(9), "test", 4, np.ones(12), 0), ("BROKEN", day(9), "fit", 2, np.zeros(6), 0)]
     sequences = frame(POINTS, rows)
-    settings = SearchSettings(cell_size=16, block_size=32, max_cells=max_cells)
-    assert checked_recall(cross_asset_neighbors(sequences, settings=settings), sequences.toArrow().to_pandas()) >= 0.85
+    settings = SearchSettings(index=IndexSettings(cell_size=16, shard_size=64, block_size=64, max_regions=max_regions))
+    answerable = sequences.where("ticker <> 'ALONE'").toArrow().to_pandas()
+    assert checked_recall(cross_asset_neighbors(sequences, settings=settings), answerable) >= 0.9
+
+
+def test_no_sequences_give_no_neighbours(spark):
+    assert cross_asset_neighbors(frame(POINTS, [])).collect() == []
+
+
+def test_codes_take_a_byte_per_component_and_keep_distances():
+    vectors = np.random.default_rng(0).standard_normal((200, 105)) * np.arange(200)[:, None]
+    encoded = codes.encode(vectors)
+    decoded, exact = codes.decode(pa.chunked_array([encoded[:50], encoded[50:]])), unit_rows(vectors)
+    assert {len(code) for code in encoded.to_pylist()} == {105}
+    np.testing.assert_allclose(decoded @ decoded.T, exact @ exact.T, atol=0.005)
+
+
+def test_cells_and_shards_stay_bounded_when_the_regions_are_too_few(spark):
+    random = np.random.default_rng(1)
+    vectors = random.standard_normal((12_000, 6))
+    vectors[::3] = 1 + 1e-6 * vectors[::3]
+    rows = frame(POINTS, [(f"T{number}", day(0), "fit", 2, vector, 0) for number, vector in enumerate(vectors)])
+    points = materialize(with_codes(rows.selectExpr("struct(anchor_date, ticker) AS id", "lookback", "x", "target")))
+    index = build_index(points, IndexSettings(cell_size=50, shard_size=500, max_regions=2))
+
+    entries = index.entries.toArrow().to_pandas()
+    clump, *cells = sorted(entries.groupby(["region", "cell"]).size(), reverse=True)
+    assert len(entries) == 12_000 and entries.region.nunique() <= 2
+    assert clump >= 4000 and max(cells) <= 100 and entries.groupby("shard").size().max() <= 650
+    visits = plan_visits(index, points.where("x[0] < 0"), Probes(regions=1, cells=4)).toArrow().to_pandas()
+    assert set(visits.columns) == {"id", "code", "shard", "cells"}
+    assert set(visits.explode("cells").groupby("code").cells.nunique()) == {4}
 
 
 def test_walk_forward_uses_the_past_alone(spark, market):
