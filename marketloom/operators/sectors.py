@@ -1,6 +1,8 @@
 """Indicators that suit one sector, and each asset's standing among its sector's other assets."""
 
-from pyspark.sql import DataFrame
+from string import ascii_lowercase, ascii_uppercase
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketloom.functions.numeric import log_ratio
@@ -8,7 +10,8 @@ from marketloom.functions.tickers import FINANCIAL_MARKERS, has_marker, is_etf
 from marketloom.functions.windows import asset_timeline, trailing
 from marketloom.operators.assets import listed_assets
 from marketloom.operators.bars import BAR_KEY
-from marketloom.operators.indicators import log_returns, sma
+from marketloom.operators.indicators import drop_warmup, log_returns, momentum, rolling_volatility, sma, with_indicators
+from marketloom.operators.macro import MACRO_SERIES, join_macro
 
 SECTORS = ("auto", "diversified", "energy", "financial", "fund", "metals", "pharma", "software")
 # Parts of a ticker that place a company in a sector; the first sector that matches wins.
@@ -18,31 +21,69 @@ SECTOR_MARKERS = {
     "financial": FINANCIAL_MARKERS,
 }
 MONTH, QUARTER = 20, 60
+BETA_DAYS = 50
 # An overnight log move beyond this is taken as news: a trial result, an approval, an inspection.
 NEWS_GAP_ABOVE = 0.02
 
 
-def with_sector(rows: DataFrame, assets: DataFrame, asset_sectors: DataFrame) -> DataFrame:
-    """Add the ``sector`` that the sector list gives for ``trade_date``.
+def with_listed_sector(rows: DataFrame, assets: DataFrame, asset_sectors: DataFrame) -> DataFrame:
+    """Add the ``asset_class`` and the ``listed_sector`` in force on ``trade_date``; null where the lists give none.
 
-    Where it gives none, that is 'fund' if the asset lists or the ticker say so, else a sector of ``SECTOR_MARKERS``,
-    else 'other'.
+    Each asset's few moves travel with it as an array, which spares an as-of join.
     """
-    name = F.lower(F.trim("sector_name"))
-    listed = F.when(name == "banking", "financial").when(name.isin(*SECTORS), name)
-    moves = F.sort_array(F.collect_set(F.struct("valid_from", listed.alias("sector"))), asc=False)
+    name = F.nullif(F.translate(F.trim("sector_name"), ascii_uppercase, ascii_lowercase), F.lit(""))
+    moves = F.sort_array(F.collect_set(F.struct("valid_from", name.alias("sector"))), asc=False)
     in_force = F.get(F.filter("_moves", lambda move: move["valid_from"] <= F.col("trade_date")), 0)["sector"]
-    guessed = F.when((F.col("asset_class") == "etf") | is_etf(), "fund")
-    for sector, parts in SECTOR_MARKERS.items():
-        guessed = guessed.when(has_marker("ticker", parts), sector)
     return (
         rows.join(listed_assets(assets), "ticker", "left")
         .join(asset_sectors.groupBy("ticker").agg(moves.alias("_moves")), "ticker", "left")
-        .select(*rows.columns, F.coalesce(in_force, guessed.otherwise("other")).alias("sector"))
+        .select(*rows.columns, "asset_class", in_force.alias("listed_sector"))
+    )
+
+
+def sector_features(traded: DataFrame, quotes: DataFrame, assets: DataFrame, asset_sectors: DataFrame) -> DataFrame:
+    """One row per feature row, with that day's ``sector_name``: the listed one, else 'fund' or 'unknown'.
+
+    Auto companies get their momentum and their beta to oil, and pharma companies their volatility and their beta to
+    the exchange rate. Windows run over all traded bars, across moves between sectors, and need every value.
+    """
+    timeline = asset_timeline()
+
+    def beta(series: str) -> Column:
+        frame = timeline.rowsBetween(1 - BETA_DAYS, Window.currentRow)
+        is_full = F.regr_count("log_returns", series).over(frame) == BETA_DAYS
+        return F.when(is_full, F.regr_slope("log_returns", series).over(frame))
+
+    moves = {series: log_ratio(series, F.lag(series).over(timeline)) for series in MACRO_SERIES}
+    rows = with_indicators(join_macro(traded, quotes).withColumns(moves))
+    rows = rolling_volatility(momentum(rows, [MONTH]), [BETA_DAYS])
+    rows = drop_warmup(rows.withColumns({f"{series}_beta": beta(series) for series in MACRO_SERIES}))
+    sector = F.coalesce("listed_sector", F.when(F.col("asset_class") == "etf", "fund").otherwise("unknown"))
+    tailored = {"momentum_20": "auto", "brent_beta": "auto", "volatility_50d": "pharma", "usd_inr_beta": "pharma"}
+    return with_listed_sector(rows, assets, asset_sectors).select(
+        *BAR_KEY,
+        sector.alias("sector_name"),
+        *("close_price", "sma_20", "yield_curve_proxy"),
+        *(F.when(sector == own_sector, F.col(name)).alias(name) for name, own_sector in tailored.items()),
     )
 
 
-def sector_features(traded: DataFrame, assets: DataFrame, asset_sectors: DataFrame) -> DataFrame:
+def with_sector(rows: DataFrame, assets: DataFrame, asset_sectors: DataFrame) -> DataFrame:
+    """Add the ``sector``, one of a fixed few, within which an asset is compared on ``trade_date``.
+
+    Where the sector list gives none of them, that is 'fund' if the asset lists or the ticker say so, else a sector of
+    ``SECTOR_MARKERS``, else 'other'.
+    """
+    name = F.col("listed_sector")
+    sector = F.when(name == "banking", "financial").when(name.isin(*SECTORS), name)
+    sector = sector.when((F.col("asset_class") == "etf") | is_etf(), "fund")
+    for guess, parts in SECTOR_MARKERS.items():
+        sector = sector.when(has_marker("ticker", parts), guess)
+    placed = with_listed_sector(rows, assets, asset_sectors)
+    return placed.select(*rows.columns, sector.otherwise("other").alias("sector"))
+
+
+def sector_peer_indicators(traded: DataFrame, assets: DataFrame, asset_sectors: DataFrame) -> DataFrame:
     """One row per traded bar. An indicator is null outside its sector and until its window is full.
 
     - All: ``peer_return``, the mean return of the sector's other assets that day, and

@@ -121,10 +121,17 @@ def average_true_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sector_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute indicators tailored to auto, pharma and financial companies and to funds."""
+    """By each day's sector, add momentum and oil beta for auto companies, volatility and rupee beta for pharma."""
     inputs = Inputs(spark, data_dir)
     listed, classified = inputs.table("assets"), inputs.table("asset_sectors", optional=True)
-    return sectors.sector_features(inputs.traded_bars(), listed, classified)
+    return sectors.sector_features(inputs.traded_bars(), inputs.table("macro_quotes", optional=True), listed, classified)
+
+
+def sector_peer_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each asset with the others of its sector, and add indicators of cycles, news gaps and tracking."""
+    inputs = Inputs(spark, data_dir)
+    listed, classified = inputs.table("assets"), inputs.table("asset_sectors", optional=True)
+    return sectors.sector_peer_indicators(inputs.traded_bars(), listed, classified)
 
 
 def macro_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -195,7 +195,7 @@ smoothed AS (
 SELECT ticker, trade_date, true_range, atr FROM bars LEFT JOIN smoothed USING (ticker, bar_no)
 """
 
-SECTOR_FEATURES = f"""
+SECTOR_PEER_INDICATORS = f"""
 WITH moves AS (SELECT DISTINCT ticker AS moved, valid_from, lower(trim(sector_name)) AS listed FROM asset_sectors),
 bars AS (
     SELECT traded.*,
@@ -262,3 +262,35 @@ SELECT ticker, series_name, count(*) AS n_pairs,
     CASE WHEN count(DISTINCT x) > 1 AND count(DISTINCT y) > 1 THEN corr(x, y) END AS correlation
 FROM moves WHERE x + y IS NOT NULL GROUP BY ALL
 """
+
+
+def _rolling_beta(move: str) -> str:
+    frame = "(PARTITION BY ticker ORDER BY trade_date ROWS 49 PRECEDING)"
+    is_defined = f"count(own_move + {move}) OVER {frame} = 50 AND min({move}) OVER {frame} < max({move}) OVER {frame}"
+    return f"CASE WHEN {is_defined} THEN covar_pop(own_move, {move}) OVER {frame} / var_pop({move}) OVER {frame} END"
+
+
+SECTOR_FEATURES = f"""
+WITH moves AS (
+    SELECT ticker, trade_date, close_price / lag(close_price, 20) OVER timeline - 1 AS momentum,
+        ln(close_price / lag(close_price) OVER timeline) AS own_move,
+        ln(brent / lag(brent) OVER timeline) AS oil_move, ln(usd_inr / lag(usd_inr) OVER timeline) AS rate_move
+    FROM ({MACRO_FEATURES}) {TIMELINE}
+),
+rolled AS (
+    SELECT ticker, trade_date, momentum, {_trailing("stddev_samp", "own_move", 50)} AS volatility,
+        {_rolling_beta("oil_move")} AS oil_beta, {_rolling_beta("rate_move")} AS rate_beta
+    FROM moves
+),
+sectors AS (
+    SELECT DISTINCT ticker AS moved, valid_from,
+        nullif(translate(trim(sector_name, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '') AS name
+    FROM asset_sectors
+)
+SELECT ticker, trade_date, coalesce(name, if(asset_class = 'etf', 'fund', 'unknown')) AS sector_name,
+    close_price, sma_20, yield_curve_proxy,
+    if(name = 'auto', momentum, NULL) AS momentum_20, if(name = 'auto', oil_beta, NULL) AS brent_beta,
+    if(name = 'pharma', volatility, NULL) AS volatility_50d, if(name = 'pharma', rate_beta, NULL) AS usd_inr_beta
+FROM ({PRICE_FEATURES}) JOIN rolled USING (ticker, trade_date) LEFT JOIN ({LISTED_ASSETS}) USING (ticker)
+ASOF LEFT JOIN sectors ON ticker = moved AND trade_date >= valid_from
+"""

@@ -1,18 +1,23 @@
 """Small cases worked out by hand, and what the jobs log. All headlines are made up for the tests."""
 
 import logging
-from math import exp, log, sqrt
+from hashlib import md5
+from math import exp, inf, log, nan, sqrt
 
 import pytest
 
 from marketloom.operators import indicators
-from marketloom.plans import accuracy, news, prices, runs, serving
+from marketloom.operators.bars import adjust_prices
+from marketloom.plans import accuracy, backtests, datasets, news, prices, runs, serving
 from marketloom.sources.schemas import BARS
 from tests.builders import bars_closing_at, day, download, evening, frame, input_folder
 
 pytestmark = pytest.mark.usefixtures("spark")
 
 WEIGHTS = [("up", 800, 0, 0), ("down", 0, 800, 0)]
+RISING = range(101, 301)
+# Of these days 200 are complete and have a target: 170 to train on and 30 to test.
+SEESAW = [100, 101] * 200
 
 
 def history(ticker, closes):
@@ -33,6 +38,116 @@ def assert_rows(result, columns, expected):
     assert rows == [tuple(pytest.approx(cell) if isinstance(cell, float) else cell for cell in row) for row in expected]
 
 
+def test_a_dividend_scales_the_whole_candle():
+    candles = [("A", day(0), 90, 120, 80, 100, 7, 50), ("B", day(0), 90, 120, -1, 100, 7, None)]
+    adjusted = adjust_prices(frame(f"{BARS}, adj_close double", candles))
+    expected = [("A", 45, 60, 40, 50, 7), ("B", 90, 120, None, 100, 7)]
+    assert_rows(adjusted, "ticker open_price high_price low_price close_price volume", expected)
+
+
+def test_features_of_a_price_that_rises_by_one_a_day():
+    bars = [(ticker, day(close), close, close + 3, close - 1, close, 1) for ticker in ("A", "BANK") for close in RISING]
+    last = indicators.price_features(frame(BARS, bars)).where("close_price = 300")
+    # The means of the last 50 and 200 closes are 275.5 and 200.5.
+    shared = (5 / 295, 10 / 290, 5 / 295 - 10 / 290, 4 / 300, 24.5 / 275.5, 1)
+    columns = "ticker momentum_5 momentum_10 price_acceleration price_range sma_distance above_sma_50 yield_curve_proxy"
+    assert_rows(last, columns, [("A", *shared, None), ("BANK", *shared, 200.5 / 275.5)])
+
+
+def test_spot_check_draws_by_hash_among_assets_with_over_100_rows(spark, tmp_path):
+    too_short, drawn, other = sorted("ABC", key=lambda ticker: md5(f"42{ticker}".encode()).hexdigest())
+    bars = history(too_short, RISING[:149]) + history(drawn, RISING[:150]) + history(other, RISING)
+    expected = [(drawn, close, close - 24.5) for close in range(151, 251)]
+    assert_rows(prices.spot_check(spark, input_folder(tmp_path, price_bars=bars)), "ticker close_price sma_50", expected)
+
+
+def test_catalog_shows_where_spelling_and_lists_disagree(spark, tmp_path):
+    assets = [("HDFCNIFTY", "etf", None), ("HDFCNIFTY", "stock", None), ("GOLDBEES", "etf", None)]
+    folder = input_folder(tmp_path, assets=assets, price_bars=history("HDFCNIFTY", [1, 2]) + history("Bank", [1]))
+    assert sorted(prices.asset_catalog(spark, folder).collect()) == [
+        ("Bank", None, True, False, False, False, 1),
+        ("GOLDBEES", "etf", False, True, False, False, None),
+        ("HDFCNIFTY", "etf", True, False, True, True, 2),
+    ]
+
+
+def test_lookback_follows_volatility_first_and_kind_second(spark, tmp_path):
+    bars = history("A", SEESAW) + history("ETF", SEESAW) + history("WILD ETF", [100, 103] * 200)
+    calm, wild = (log(ratio) * sqrt(200 / 199) for ratio in (1.01, 1.03))
+    lookbacks = datasets.asset_lookback(spark, input_folder(tmp_path, price_bars=bars))
+    assert_rows(lookbacks, "ticker volatility lookback", [("A", calm, 15), ("ETF", calm, 20), ("WILD ETF", wild, 10)])
+
+
+def test_eligibility_counts_the_rows_after_each_stage(spark, tmp_path):
+    bars = history("A", SEESAW) + history("B", SEESAW[:300]) + history("C", SEESAW[:299]) + [download("C", 500, 1, 0)]
+    assert sorted(datasets.training_eligibility(spark, input_folder(tmp_path, price_bars=bars)).collect()) == [
+        ("A", "ok", 400, 400, 351, 200, 170 - 15, 30 - 15),
+        ("B", "no_test_sequence", 300, 300, 251, 100, 85 - 15, 0),
+        ("C", "short_history", 300, 299, 250, 99, 0, 0),
+    ]
+
+
+def test_baseline_on_a_seesaw(spark, tmp_path):
+    # Fifteen returns cancel but for one, and all neighbours are in phase, so they foretell the true return.
+    def mape(share_foreseen):
+        miss = 1.01 ** (1 - share_foreseen)
+        return 100 * (8 * (1 - 1 / miss) + 7 * (miss - 1)) / 15
+
+    metrics = backtests.baseline_backtest(spark, input_folder(tmp_path, price_bars=history("A", SEESAW)))
+    assert_rows(metrics, "lookback n_test mape naive_mape", [(15, 15, mape(0.7 / 15 + 0.3), mape(0))])
+
+
+def test_blends_of_a_logged_forecast_on_a_seesaw(spark, tmp_path):
+    logged = [forecast("A", 384, 0.01), forecast("A", 384, 0.03, member=1)]
+    folder = input_folder(tmp_path, price_bars=history("A", SEESAW), forecast_log=logged)
+    blends, move = backtests.blend_predictions(spark, folder), 0.7 * 0.02 + 0.3 * log(1.01)
+    expected = [(0, -log(1.01), None, None), (2, log(1.01), move, 100 * exp(move))]
+    columns = "n_members neighbor_bias blended_return pred_price"
+    assert_rows(blends.where(blends.anchor_date <= day(385)), columns, expected)
+    sweep = backtests.blend_sweep(spark, folder).where("n_neighbors = 5")
+    expected = [(percent, 100 * ((exp(0.02) / 1.01) ** (percent / 100) - 1)) for percent in range(0, 101, 10)]
+    assert_rows(sweep, "model_pct mean_mape", expected)
+
+
+def test_skill_compares_with_predicting_no_change(spark, tmp_path):
+    logged = [forecast("A", 0, log(1.5)), forecast("A", 1, 0.0), forecast("FLAT", 0, 0.0)]
+    folder = input_folder(tmp_path, price_bars=history("A", [10, 20, 10]) + history("FLAT", [5, 5]), forecast_log=logged)
+    expected = [("A", 62.5, 75.0, 1 / 6, True, 0.5), ("FLAT", 0, 0, None, False, 1)]
+    assert_rows(accuracy.forecast_vs_naive(spark, folder), "ticker mape naive_mape skill beats_naive hit_rate", expected)
+
+
+def test_run_summary_leaves_out_each_metrics_own_gaps(spark, tmp_path):
+    lines = [("A", 4, 1, 2, -1), ("B", 1, 3, None, 0.5), ("C", 1, inf, 4, 0.5), ("D", 2, 2, 6, 1), ("E", nan, 6, 0, nan)]
+    metrics = [("one.csv", *line) for line in lines] + [("two.csv", "A", None, 1, 1, None)]
+    assert sorted(runs.run_summary(spark, input_folder(tmp_path, run_metrics=metrics)).collect()) == [
+        ("one.csv", 5, 2, 3, 3, 0.25, "B", "D", "A"),
+        ("two.csv", 1, None, 1, 1, None, None, None, None),
+    ]
+
+
+def test_keywords_hit_inside_words_and_beside_each_other(spark, tmp_path):
+    titles = stories((0, "Turbine orders"), (0, "rbi, RBI and gold"), (0, "Bank Nifty"), (0, None))
+    hits = news.keyword_hits(spark, input_folder(tmp_path, headlines=titles))
+    expected = [("Bank Nifty", 1, 1, 0), ("Gold", 1, 1, 0), ("Nifty", 1, 1, 0), ("RBI", 2, 1, 1)]
+    assert hits.count() == 18 and sorted(hits.where("n_matches > 0").collect()) == expected
+
+
+def test_each_distinct_verdict_counts_once_in_the_agreement(spark, tmp_path):
+    verdicts = [(0, "a", " Positive"), (0, "a", "positive"), (0, "b", "positive"), (1, "a", "positive"), (1, "b", "unsure")]
+    titles = stories((0, "Gold up"), (0, "Gold down"))
+    folder = input_folder(tmp_path, headlines=titles, scorer_weights=WEIGHTS, headline_labels=verdicts)
+    table = {tuple(row[:2]): row[2:] for row in news.scorer_agreement(spark, folder).collect()}
+    assert [table["positive", label] for label in ("positive", "negative")] == [(2, 2 / 3, 1), (1, 1 / 3, 1)]
+    assert (len(table), table["positive", "neutral"], table["neutral", "neutral"]) == (9, (0, 0, None), (0, None, None))
+
+
+def test_sentiment_that_foretells_the_next_return(spark, tmp_path):
+    titles = stories((0, "Gold up"), (1, "Gold down"), (2, "Gold up"))
+    folder = input_folder(tmp_path, price_bars=history("A", SEESAW[:4]), headlines=titles, scorer_weights=WEIGHTS)
+    expected = [(0, 2, -1.0), (1, 3, 1.0), (2, 2, -1.0), (3, 1, None)]
+    assert_rows(news.sentiment_return_correlation(spark, folder), "horizon n_pairs correlation", expected)
+
+
 def test_bollinger_bands():
     bands = indicators.bollinger_bands(bars_closing_at([10] * 19 + [30]))
     assert_rows(bands, "band_low band_mid band_high breach", [(11 - 2 * sqrt(19), 11.0, 11 + 2 * sqrt(19), 1)])
@@ -51,10 +166,11 @@ def test_missing_sessions_count_days_on_which_others_traded(spark, tmp_path):
     assert gaps.collect() == [("B", day(0), day(6), 3, 1)]
 
 
-def test_sector_features_compare_with_the_other_assets_of_the_sector(spark, tmp_path):
+def test_peer_indicators_compare_with_the_other_assets_of_the_sector(spark, tmp_path):
     bars = history("AUTO", [10, 20]) + history("B", [10, 40]) + history("C", [10, 5])
     moves = [("B", " Auto ", day(0)), ("B", "pharma", day(2)), ("C", "auto", day(0)), ("C", "pharma", day(1))] * 2
-    features = prices.sector_features(spark, input_folder(tmp_path, price_bars=bars, assets=[], asset_sectors=moves))
+    folder = input_folder(tmp_path, price_bars=bars, assets=[], asset_sectors=moves)
+    features = prices.sector_peer_indicators(spark, folder)
     expected = [("AUTO", "auto", log(4), None), ("B", "auto", log(2), None), ("C", "pharma", None, log(0.5))]
     assert_rows(features.where(features.trade_date == day(1)), "ticker sector peer_return overnight_gap", expected)
 
@@ -67,6 +183,24 @@ def test_an_asset_that_moves_twice_as_far_as_oil_has_beta_two(spark, tmp_path):
     assert_rows(sensitivity, "n_pairs beta correlation", [(79, 2.0, 1.0)])
 
 
+def test_sector_features_follow_the_days_sector_and_look_back_across_a_move(spark, tmp_path):
+    oil = [50.0 + number % 2 for number in range(54)]
+    quotes = [("brent", day(number), price, evening(day(number))) for number, price in enumerate(oil)]
+    quotes += [("usd_inr", day(0), 80.0, evening(day(0)))]
+    moves = [("A", " AUTO ", day(10)), ("A", "pharma", day(51)), ("A", "", day(52)), ("A", "Énergie", day(53))] * 2
+    bars, assets = history("A", [price**2 for price in oil]), [("A", "etf", None)]
+    folder = input_folder(tmp_path, price_bars=bars, macro_quotes=quotes, assets=assets, asset_sectors=moves)
+    expected = [
+        (day(49), "auto", 0.0, None, None, None),
+        (day(50), "auto", 0.0, 2.0, None, None),
+        (day(51), "pharma", None, None, 2 * log(1.02) * sqrt(50 / 49), None),
+        (day(52), "fund", None, None, None, None),
+        (day(53), "Énergie", None, None, None, None),
+    ]
+    columns = "trade_date sector_name momentum_20 brent_beta volatility_50d usd_inr_beta"
+    assert_rows(prices.sector_features(spark, folder), columns, expected)
+
+
 def test_weekend_news_counts_for_the_next_session(spark, tmp_path):
     feed = stories((1, "Gold up"), (1, "Gold up"), (3, "Gold down"), (4, "Gold up"))
     bars = [download("A", 0, 1.0), download("A", 3, 1.0)]
