@@ -9,13 +9,15 @@ from marketloom.functions.tickers import is_etf, is_financial
 from marketloom.operators.ordering import last_rows, number_rows, union_batches
 
 
-def asset_universe(spark: SparkSession, stocks: Sequence[str], etfs: Sequence[str]) -> DataFrame:
-    """An ``assets`` table, without names, made from two hand-kept lists of tickers."""
-    lists = [
-        spark.tvf.explode(F.lit(list(tickers)).cast("array<string>")).withColumn("asset_class", F.lit(kind))
-        for kind, tickers in (("stock", stocks), ("etf", etfs))
-    ]
-    return _unnamed(union_batches(*lists).withColumnRenamed("col", "ticker"))
+def ticker_list(spark: SparkSession, tickers: Sequence[str]) -> DataFrame:
+    """Some tickers as a table."""
+    return spark.tvf.explode(F.lit(list(tickers)).cast("array<string>")).toDF("ticker")
+
+
+def asset_universe(stocks: DataFrame, etfs: DataFrame) -> DataFrame:
+    """An ``assets`` table, without names, of all entries of two hand-kept lists of tickers, repeats included."""
+    lists = {"stock": stocks, "etf": etfs}
+    return _unnamed(union_batches(*(rows.withColumn("asset_class", F.lit(kind)) for kind, rows in lists.items())))
 
 
 def assets_by_spelling(bars: DataFrame) -> DataFrame:

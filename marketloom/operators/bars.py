@@ -59,15 +59,19 @@ def ingest_bars(
     return adjust_prices(listed_only(current_bars(in_period(downloads, start, end)), assets))
 
 
-def traded_bars(bars: DataFrame, stored_bytes: int = 0) -> DataFrame:
+def traded_bars(bars: DataFrame, stored_bytes: int = 0, without_volume: DataFrame | None = None) -> DataFrame:
     """The days on which an asset traded, with clean prices: the input of every indicator.
 
     Raw downloads, known by their ``fetched_at``, are first reduced to the latest fetch, because a
-    correction may turn a traded day into an untraded one.
+    correction may turn a traded day into an untraded one. The tickers ``without_volume`` come from a source that
+    reports none, so their days count as traded although the volume is null.
     """
     if "fetched_at" in bars.columns:
         bars = current_bars(bars)
-    if "volume" in bars.columns:
+    if without_volume is not None:
+        unreported = without_volume.select("ticker", F.lit(True).alias("_unreported")).distinct()
+        bars = bars.join(unreported, "ticker", "left").where(F.coalesce(F.col("volume") > 0, "_unreported"))
+    elif "volume" in bars.columns:
         bars = bars.where(F.col("volume") > 0)
     bars = bars.select([name for name in BAR_COLUMNS if name in bars.columns])
     return partition_by_asset(clean_prices(bars), stored_bytes)

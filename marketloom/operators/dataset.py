@@ -83,7 +83,24 @@ def chrono_split(rows: DataFrame, train_percent: int = TRAIN_PERCENT) -> DataFra
 
 def training_rows(features: DataFrame, daily: DataFrame, strict: bool = True) -> DataFrame:
     """The usable rows of assets with enough history: unscaled model inputs, ``target`` and ``split``."""
-    rows = labelled_rows(features, daily, strict).where("usable").transform(min_history).transform(chrono_split)
+    return _split_by_time(labelled_rows(features, daily, strict).where("usable"))
+
+
+def training_rows_as_given(features: DataFrame, daily: DataFrame, is_usable: Column) -> DataFrame:
+    """Like ``training_rows``, with only the inputs that there are: ``daily`` adds those it has, or none if it is empty.
+
+    ``is_usable`` tells the complete feature rows. An input that an asset never has stays null on all its rows.
+    """
+    rows = next_return_target(features).where(is_usable & F.isnotnull("target"))
+    if not daily.isEmpty():
+        news_inputs = select_features(daily, NEWS_INPUTS)
+        news = daily.select(F.col("news_date").alias("trade_date"), *news_inputs).fillna(0, news_inputs)
+        rows = rows.join(F.broadcast(news), "trade_date")
+    return _split_by_time(rows)
+
+
+def _split_by_time(usable: DataFrame) -> DataFrame:
+    rows = usable.transform(min_history).transform(chrono_split)
     return rows.select(*BAR_KEY, "row_no", "split", *select_features(rows), "target")
 
 

@@ -12,17 +12,26 @@ RANGE_NOISE = 1e-13
 
 
 def fit_robust_scaler(rows: DataFrame) -> DataFrame:
-    """The scaler table for training rows: ``center`` and ``spread`` per asset and model input."""
+    """The scaler table for training rows: ``center`` and ``spread`` per asset and model input that it has values of."""
     inputs = select_features(rows)
-    scalers = (f"'{name}', {number}, {_center(name)}, {_spread(name)}" for number, name in enumerate(inputs))
+    scalers = (f"struct('{name}' AS name, {_center(name)} AS center, {_spread(name)} AS spread)" for name in inputs)
     return (
         rows.groupBy("ticker")
         .agg(*(_train_quartiles(name).alias(f"_quartiles_{name}") for name in inputs))
-        .selectExpr("ticker", f"stack({len(inputs)}, {', '.join(scalers)})")
+        .selectExpr("ticker", f"posexplode(filter(array({', '.join(scalers)}), scaler -> scaler.center IS NOT NULL))")
+        .select("ticker", "col.name", "pos", "col.center", "col.spread")
         .toDF("ticker", "feature_name", "feature_no", "center", "spread")
     )
 
 
+def scaling_per_asset(scalers: DataFrame) -> DataFrame:
+    """A scaler table as one row per asset: its ``features`` in order, with their ``centers`` and ``spreads``."""
+    in_order = F.sort_array(F.collect_list(F.struct("feature_no", "feature_name", "center", "spread")))
+    return scalers.groupBy("ticker").agg(
+        in_order.feature_name.alias("features"), in_order.center.alias("centers"), in_order.spread.alias("spreads")
+    )
+
+
 def robust_scale(rows: DataFrame) -> DataFrame:
     """Add ``step``, the row's model inputs in order, each as (value - center) / spread.
 

@@ -32,8 +32,9 @@ def refresh_price_features(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cuts: Sequence[datetime] = ()
 ) -> DataFrame:
     """Bring the stored features up to date, for the assets and days that the downloads change."""
-    store = FeatureStore(spark, job_folder(spark, out_dir, "feature-store"))
-    for batch in cut_into_batches(Inputs(spark, data_dir).table("price_bars"), "fetched_at", cuts):
+    inputs = Inputs(spark, data_dir)
+    store = FeatureStore(spark, job_folder(spark, out_dir, "feature-store"), inputs.without_volume())
+    for batch in cut_into_batches(inputs.table("price_bars"), "fetched_at", cuts):
         store.refresh(batch)
     return store.table.read()
 

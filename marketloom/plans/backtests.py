@@ -42,9 +42,14 @@ def backtest(
     inputs = Inputs(spark, data_dir, features_path, sentiment_path, exchange_rate)
     folder = inputs.folder_for_tables(out_dir, "backtest")
     rows = materialize(inputs.sequence_rows())
-    _, trained = train_and_store(rows, folder, run_date or date.today(), recipe)
+    return train_and_score(rows, inputs.tickers(), folder, run_date or date.today(), recipe)
+
+
+def train_and_score(rows: DataFrame, tickers: DataFrame, folder: str, run_date: date, recipe: Recipe) -> DataFrame:
+    """Backtest materialized sequence rows into a folder, and list those of the ``tickers`` that have no test."""
+    _, trained = train_and_store(rows, folder, run_date, recipe)
     blended = evaluation.blend(predict_test_sequences(rows, servable(trained.checked())))
-    return _score(blended, skipped_assets(inputs.tickers(), rows), folder)
+    return _score(blended, skipped_assets(tickers, rows), folder)
 
 
 def baseline_backtest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

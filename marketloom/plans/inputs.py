@@ -11,12 +11,15 @@ from marketloom.operators import bars, dataset, evaluation, headlines, indicator
 from marketloom.operators.assets import tickers_of
 from marketloom.operators.headlines import FINANCE_KEYWORDS
 from marketloom.operators.macro import join_macro
+from marketloom.operators.ordering import union_batches
 from marketloom.operators.scoring import Scorer, WordScorer, score_headlines
+from marketloom.sources.feature_files import scan_daily_sentiment
 from marketloom.sources.filesystem import absolute_uri, size_in_bytes
 from marketloom.sources.tables import empty_table, has_input, input_path, read_input, scan, scan_optional
 
 # The usual size of a Parquet row group, which is the least that a task can read.
 ROW_GROUP_BYTES = 128 << 20
+WITHOUT_VOLUME = "tickers_without_volume"
 
 
 @dataclass(frozen=True)
@@ -24,8 +27,9 @@ class Inputs:
     """The tables of one input folder, and the first steps derived from them.
 
     Features and daily sentiment are computed from the raw tables, unless ``features_path`` and
-    ``sentiment_path`` name where earlier jobs stored them. ``exchange_rate`` adds ``usd_inr`` to the
-    features, and so to what models are fed. ``only_tickers`` confines every scan of a table of assets to those.
+    ``sentiment_path`` name where they are stored; the sentiment may be a CSV file. ``exchange_rate`` adds
+    ``usd_inr`` to the features, and so to what models are fed. ``only_tickers`` confines every scan of a table of
+    assets to those.
     """
 
     spark: SparkSession
@@ -57,7 +61,21 @@ class Inputs:
 
     def traded_bars(self) -> DataFrame:
         """The latest fetch of every day on which an asset traded."""
-        return bars.traded_bars(self.table("price_bars"), self._bytes_of(input_path(self.data_dir, "price_bars")))
+        return self.traded_days(self.table("price_bars"))
+
+    def traded_days(self, history: DataFrame) -> DataFrame:
+        """The traded bars of any table of this folder's assets, such as their adjusted history."""
+        return bars.traded_bars(history, self.bytes_of_bars(), self.without_volume())
+
+    def bytes_of_bars(self) -> int:
+        """The stored size of the bars that will be read, which the number of tasks follows."""
+        return self._bytes_of(input_path(self.data_dir, "price_bars"))
+
+    def without_volume(self) -> DataFrame | None:
+        """The tickers whose source reports no volume, if the folder has such a table."""
+        if has_input(self.spark, self.data_dir, WITHOUT_VOLUME):
+            return scan(self.spark, input_path(self.data_dir, WITHOUT_VOLUME), "ticker string")
+        return None
 
     def features(self) -> DataFrame:
         """The price features of the traded bars."""
@@ -110,6 +128,9 @@ class Inputs:
 
     def _per_day(self, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Forecasting works without news, so a missing feed or stored table gives no days, not an error."""
+        if self.sentiment_path and self.sentiment_path.lower().endswith(".csv"):
+            given = scan_daily_sentiment(self.spark, self.sentiment_path)
+            return union_batches(empty_table(self.spark, sentiment.SENTIMENT_SCHEMA), given)
         if self.sentiment_path:
             return scan_optional(self.spark, self.sentiment_path, sentiment.SENTIMENT_SCHEMA)
         if not has_input(self.spark, self.data_dir, "headlines"):

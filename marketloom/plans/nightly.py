@@ -117,7 +117,7 @@ def _stages(inputs: Inputs, night: _Night, run_date: date, model_dir: str, score
 
     return [
         _Stage("bars", "trade_date", ingest),
-        _Stage("features", "trade_date", lambda: indicators.price_features(bars.traded_bars(night.table("bars")))),
+        _Stage("features", "trade_date", lambda: indicators.price_features(inputs.traded_days(night.table("bars")))),
         _Stage("headlines", "news_date", lambda: headlines.clean_headlines(inputs.table("headlines"))),
         _Stage("sentiment", "news_date", summarise_news),
         _Stage("forecasts", "forecast_date", forecast),

@@ -1,105 +1,178 @@
-"""CSV records with quoted line breaks, read by as many tasks as the files have splits.
+"""CSV files with quoted line breaks and headers of their own, read by many tasks with no shuffle of their text.
 
-Spark's CSV reader must give such a file to a single task. Here files are read as lines, and one rule holds at
-every size: a quote opens a field only at the field's start, and anywhere else it is an ordinary character.
+Spark's CSV reader must give such a file to a single task, as a line break in the middle of it may or may not end a
+record. Here files are cut into fixed byte ranges, and a range owns the lines that begin in it.
 
-A line is begun either inside or outside a quoted field. It keeps that state, swaps it, or ends in the same state
-whichever way it began. Running totals of those effects give every line's state, within a split and across splits.
+1. Each range is scanned for both cases: that its first line begins outside quotes, and inside. The scan tells in
+   which state the range then ends, and where its first and last record start.
+2. Only these few numbers are exchanged. They give each range its true state, and so a stretch of whole records.
+3. Each stretch is read again, and cut into the columns that its file's header names.
 """
 
+import codecs
 import logging
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from marketloom.cluster import materialize
+from marketloom.cluster import STORED_BYTES_PER_TASK, materialize
 from marketloom.errors import MalformedInputError
 from marketloom.functions.windows import so_far
-from marketloom.sources.drop_folder import line_order, without_cr
-from marketloom.sources.tables import with_known_size
+from marketloom.kernels.csv_bytes import Records, record_starts
+from marketloom.sources.listing import Listing
 
 log = logging.getLogger(__name__)
 
+RANGE_BYTES = 8 << 20
 MAX_RECORD_BYTES = 64 << 20
-
-_QUOTED_TEXT = '(?:[^"]++|"")*+'
-_FIELD = f'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+'
-_ENDS_INSIDE_QUOTES = rf'\A(?:{_FIELD},)*+"{_QUOTED_TEXT}\z'
-# The two columns that tell whether some lines end inside quotes, and whether each supposes that they began there.
-_CASES = {"if_outside": False, "if_inside": True}
-
-
-def read_records(lines: DataFrame, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
-    """The ``uri``, ``order`` and raw ``fields`` of every record that is not blank, from the result of ``read_lines``.
-
-    A field that is never closed runs to the end of its file, and is logged. A record of over ``max_record_bytes``
-    is an error, so that such a field cannot pull a whole file into one task.
+FILES_PER_TASK = 500
+
+# Takes a file's header, and gives for each wanted column the title under which that file has it.
+Titles = Callable[[list[str]], Sequence[str | None]]
+
+_FIRST_READ_BYTES = 4096
+_OUTCOME = pa.struct({"ends_inside": pa.bool_(), "first": pa.int64(), "last": pa.int64()})
+_RANGE = pa.schema(
+    {
+        "name": pa.string(),
+        "file_path": pa.string(),
+        "size": pa.int64(),
+        "start": pa.int64(),
+        "if_outside": _OUTCOME,
+        "if_inside": _OUTCOME,
+    }
+)
+
+
+def titled_like(columns: Sequence[str]) -> Titles:
+    """Find each column under its own name, in any case."""
+    return lambda header: [next((title for title in header if title.lower() == name), None) for name in columns]
+
+
+def read_records(
+    listing: Listing,
+    columns: Sequence[str],
+    titles: Titles,
+    range_bytes: int = RANGE_BYTES,
+    max_record_bytes: int = MAX_RECORD_BYTES,
+) -> DataFrame:
+    """The ``file_path`` and the text ``columns`` of every record of the listed files, but for headers and blank lines.
+
+    A value is null where the file lacks the column or the record stops short. A field that is never closed runs to
+    the end of its file, and is logged. A record that runs on beyond its range for over ``max_record_bytes`` is an
+    error, so that such a field cannot pull a whole file into one task. A file is read up to its listed size.
     """
-    lines = _with_quote_states(lines)
-    is_whole = ~F.col("starts_inside") & ~F.col("ends_inside")
-    records = lines.where(is_whole).select("uri", "order", without_cr("line").alias("record"))
-    records = records.unionByName(_join_lines(materialize(lines.where(~is_whole)), max_record_bytes))
-    fields = F.regexp_extract_all(F.concat("record", F.lit(",")), F.lit(f"({_FIELD}),"))
-    return records.where(F.col("record") != "").select("uri", "order", fields.alias("fields"))
-
-
-def unquote(field: Column) -> Column:
-    """The value of a raw field. What follows a closing quote belongs to it."""
-    inside, after = (F.regexp_extract(field, rf'(?s)\A"({_QUOTED_TEXT})"(.*)', group) for group in (1, 2))
-    return F.when(field.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(field)
-
-
-def _with_quote_states(lines: DataFrame) -> DataFrame:
-    """Add ``starts_inside`` and ``ends_inside``. Files are scanned once: a second scan might split them anew."""
-    in_split = Window.partitionBy("uri", "split").orderBy("order")
-    effects = lines.select(
-        *("uri", "split", "line"),
-        line_order().alias("order"),
-        (F.col("line").contains('"') & F.col("line").rlike(_ENDS_INSIDE_QUOTES)).alias("if_outside"),
-        (~F.col("line").contains('"') | F.concat(F.lit('"'), "line").rlike(_ENDS_INSIDE_QUOTES)).alias("if_inside"),
-    )
-    before = {f"{name}_before": F.lag(name, 1, began_inside).over(in_split) for name, began_inside in _CASES.items()}
-    effects = materialize(_accumulate(effects, in_split).withColumns(before))
-
-    in_file = Window.partitionBy("uri").orderBy("split")
-    splits = effects.groupBy("uri", "split").agg(*(F.max_by(name, "order").alias(name) for name in _CASES))
-    entered_inside = F.lag("if_outside", 1, False).over(in_file).alias("entered_inside")
-    splits = with_known_size(_accumulate(splits, in_file).select("uri", "split", entered_inside), "csv-splits")
-    return effects.join(splits, ["uri", "split"]).selectExpr(
-        *("uri", "split", "order", "line"),
-        "if(entered_inside, if_inside_before, if_outside_before) AS starts_inside",
-        "if(entered_inside, if_inside, if_outside) AS ends_inside",
+    n_files, n_bytes = listing.files.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first()
+    cores = listing.files.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, n_bytes // STORED_BYTES_PER_TASK + n_files // FILES_PER_TASK)
+    starts = F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(range_bytes)))
+    ranges = listing.files.where(F.col("size") > 0).withColumn("start", starts).repartition(tasks)
+    scan = partial(_scan_ranges, root=listing.root, range_bytes=range_bytes, max_record_bytes=max_record_bytes)
+    scanned = ranges.mapInArrow(scan, from_arrow_schema(_RANGE))
+    stretches = materialize(_whole_record_stretches(scanned).repartition(tasks))
+    _check_last_records(stretches, max_record_bytes)
+
+    read = partial(_read_stretches, root=listing.root, columns=columns, titles=titles)
+    schema = ", ".join(["file_path string", *(f"{name} binary" for name in columns)])
+    return stretches.mapInArrow(read, schema).select("file_path", *(F.col(name).cast("string") for name in columns))
+
+
+def _scan_ranges(
+    ranges: Iterator[pa.RecordBatch], root: str, range_bytes: int, max_record_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    for row, file in _opened(ranges, root):
+        end = min(row["start"] + range_bytes, row["size"])
+        first = _line_start(file, row["start"], end) if row["start"] else _text_start(file)
+        beyond = _line_start(file, end, min(end + max_record_bytes, row["size"])) if first < end else first
+        lines = file.read_at(beyond - first, first)
+        for case, begins_inside in (("if_outside", False), ("if_inside", True)):
+            starts, ends_inside = record_starts(lines, begins_inside)
+            found = {"first": first + starts[0], "last": first + starts[-1]} if len(starts) else {}
+            row[case] = {"ends_inside": ends_inside} | found
+        yield pa.RecordBatch.from_pylist([row], _RANGE)
+
+
+def _whole_record_stretches(scanned: DataFrame) -> DataFrame:
+    """For each range in which a record starts: the bytes from ``start`` to ``end``, and where the ``last`` one starts.
+
+    A range keeps the state it began in, swaps it, or settles it whichever way it began. So the state after it is the
+    one last settled, swapped as often as has happened since. The windows hold one row per range of a file.
+    """
+    in_file = Window.partitionBy("name").orderBy("start")
+    outside, inside = F.col("if_outside.ends_inside"), F.col("if_inside.ends_inside")
+    settled = F.last(F.when(outside == inside, inside != F.col("swapped")), ignorenulls=True).over(so_far(in_file))
+    outcome = F.when(F.lag("ends_inside", 1, False).over(in_file), F.col("if_inside")).otherwise(F.col("if_outside"))
+    backwards = so_far(Window.partitionBy("name").orderBy(F.desc("start")))
+    return (
+        scanned.withColumn("swapped", F.count_if(outside & ~inside).over(so_far(in_file)) % 2 == 1)
+        .withColumn("ends_inside", F.coalesce(settled, F.lit(False)) != F.col("swapped"))
+        .withColumns({"outcome": outcome, "is_unclosed": F.first("ends_inside").over(backwards)})
+        .where(F.isnotnull("outcome.first"))
+        .withColumn("end", F.coalesce(F.lead("outcome.first").over(in_file), "size"))
+        .select("name", "file_path", "size", "is_unclosed", F.col("outcome.first").alias("start"), "outcome.last", "end")
     )
 
 
-def _accumulate(effects: DataFrame, order: WindowSpec) -> DataFrame:
-    """Turn whether each row ends inside quotes, ``if_outside`` and ``if_inside``, into the same for all rows so far."""
-    outside, inside = F.col("if_outside"), F.col("if_inside")
-    swapped = F.count_if(outside & ~inside).over(so_far(order)) % 2 == 1
-    settled = F.last(F.when(outside == inside, inside != F.col("swapped")), ignorenulls=True).over(so_far(order))
-    states = {name: F.coalesce(settled, F.lit(began)) != F.col("swapped") for name, began in _CASES.items()}
-    return effects.withColumn("swapped", swapped).withColumns(states).drop("swapped")
-
-
-def _join_lines(lines: DataFrame, max_record_bytes: int) -> DataFrame:
-    """The records of several lines. Each is known by the ``order`` of its first, which may be in an earlier split."""
-    opening = F.when(~F.col("starts_inside"), F.col("order"))
-    earlier_splits = Window.partitionBy("uri").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    carried = lines.groupBy("uri", "split").agg(F.max(opening).alias("carried"))
-    carried = carried.withColumn("carried", F.max("carried").over(earlier_splits))
-    first_line = F.coalesce(F.max(opening).over(so_far(Window.partitionBy("uri", "split").orderBy("order"))), "carried")
-    records = lines.join(carried, ["uri", "split"]).withColumn("first_line", first_line).groupBy("uri", "first_line")
-
-    unclosed = F.bool_and("ends_inside")
-    sizes = records.agg(F.sum(F.octet_length("line") + 1).alias("size"), unclosed.alias("unclosed"))
-    size, uri, n_unclosed, example = sizes.selectExpr(
-        "max(size)", "max_by(uri, size)", "count_if(unclosed)", "min(uri) FILTER (WHERE unclosed)"
+def _check_last_records(stretches: DataFrame, max_record_bytes: int) -> None:
+    length, unclosed = F.col("end") - F.col("last"), F.when(F.col("is_unclosed"), F.col("file_path"))
+    longest, its_file, n_unclosed, example = stretches.agg(
+        F.max(length), F.max_by("file_path", length), F.count_distinct(unclosed), F.min(unclosed)
     ).first()
-    if size and size > max_record_bytes:
-        raise MalformedInputError(f"A quoted field in {uri} runs on for {size} bytes; is its closing quote missing?")
+    if longest and longest > max_record_bytes:
+        raise MalformedInputError(f"A record in {its_file} runs on for {longest} bytes; is a closing quote missing?")
     if n_unclosed:
         log.warning("Files that end inside a quoted field: %d, such as %s", n_unclosed, example)
 
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("order", "line"))).line, "\n")
-    record = F.when(unclosed, F.concat(text, F.lit('"'))).otherwise(without_cr(text))
-    return records.agg(record.alias("record")).withColumnRenamed("first_line", "order")
+
+def _read_stretches(
+    stretches: Iterator[pa.RecordBatch], root: str, columns: Sequence[str], titles: Titles
+) -> Iterator[pa.RecordBatch]:
+    for row, file in _opened(stretches, root):
+        header, header_end = _header(file, row["size"])
+        start = min(max(row["start"], header_end), row["end"])
+        records = Records(file.read_at(row["end"] - start, start))
+        values = [records.column(header.index(title) if title in header else None) for title in titles(header)]
+        yield pa.record_batch([pa.repeat(row["file_path"], len(records)), *values], ["file_path", *columns])
+
+
+def _opened(rows: Iterator[pa.RecordBatch], root: str) -> Iterator[tuple[dict, pa.NativeFile]]:
+    system, base = FileSystem.from_uri(root)
+    for chunk in rows:
+        for row in chunk.to_pylist():
+            with system.open_input_file(f"{base}/{row['name']}") as file:
+                yield row, file
+
+
+def _text_start(file: pa.NativeFile) -> int:
+    return len(codecs.BOM_UTF8) if file.read_at(len(codecs.BOM_UTF8), 0) == codecs.BOM_UTF8 else 0
+
+
+def _line_start(file: pa.NativeFile, earliest: int, limit: int) -> int:
+    """Where the first line begins from ``earliest`` on, or ``limit`` if none does before that."""
+    place, step = earliest - 1, _FIRST_READ_BYTES
+    while place < limit:
+        if (found := file.read_at(min(step, limit - place), place).find(b"\n")) >= 0:
+            return place + found + 1
+        place, step = place + step, 2 * step
+    return limit
+
+
+def _header(file: pa.NativeFile, size: int) -> tuple[list[str], int]:
+    """A file's first record that is not blank, and where the next one starts."""
+    start, step = _text_start(file), _FIRST_READ_BYTES
+    while start < size:
+        data = file.read_at(min(step, size - start), start)
+        starts, _ = record_starts(data, begins_inside=False)
+        if len(starts) < 2 and start + step < size:
+            step *= 2
+            continue
+        length = int(starts[1]) if len(starts) > 1 else size - start
+        start += length
+        if first := Records(data[:length]):
+            return [name.decode(errors="replace") for name in first.fields(0)], start
+    return [], size

@@ -30,6 +30,11 @@ def absolute_uri(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toASCIIString()
 
 
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """The address by which a task opens the path through Arrow, which knows Hadoop's s3a file system as s3."""
+    return absolute_uri(spark, path).replace("s3a://", "s3://", 1)
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if it does not exist."""
     system, location = _locate(spark, folder)

@@ -1,39 +1,25 @@
 """News CSV batches, whose columns differ in name and order from file to file."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.errors import MissingInputError
 from marketloom.functions.dates import parse_compact_date, utc_midnight
-from marketloom.sources.csv_records import read_records, unquote
-from marketloom.sources.drop_folder import path_below, read_lines
+from marketloom.sources.csv_records import RANGE_BYTES, read_records
 from marketloom.sources.filesystem import exists
-from marketloom.sources.tables import with_known_size
+from marketloom.sources.listing import list_files
 
 _COPIES_AT_ONCE = 100_000
 
 
-def scan_headlines(spark: SparkSession, folder: str) -> DataFrame:
+def scan_headlines(spark: SparkSession, folder: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """Every record of the CSV files below ``folder``: ``file_path``, ``news_date``, category and ``title``."""
-    lines = read_lines(spark.read, folder) if exists(spark, folder) else None
-    if lines is None or (lines.isEmpty() and not lines.inputFiles()):
+    listing = list_files(spark, folder) if exists(spark, folder) else None
+    if listing is None or listing.files.isEmpty():
         raise MissingInputError(f"No news file (*.csv) in {folder}")
-    records = read_records(lines)
-    layouts = with_known_size(_layouts(records, folder), "news-layouts")
-
-    def field(place: str) -> Column:
-        return F.nullif(unquote(F.get("fields", place)), F.lit(""))
-
-    return (
-        records.join(layouts, "uri")
-        .where(F.col("order") != F.col("header_order"))
-        .select(
-            "file_path",
-            parse_compact_date(field("date_place")).alias("news_date"),
-            field("category_place").alias("headline_category"),
-            field("title_place").alias("title"),
-        )
-    )
+    records = read_records(listing, ("news_date", "headline_category", "title"), _titles, range_bytes)
+    texts = (F.nullif(F.col(name), F.lit("")).alias(name) for name in ("headline_category", "title"))
+    return records.select("file_path", parse_compact_date("news_date").alias("news_date"), *texts)
 
 
 def as_feed(records: DataFrame) -> DataFrame:
@@ -60,21 +46,6 @@ def as_feed(records: DataFrame) -> DataFrame:
     )
 
 
-def _layouts(records: DataFrame, folder: str) -> DataFrame:
-    """Per file, which record is its header, and the places of the wanted columns, from 0; -1 if it lacks one."""
-
-    def place(name: str) -> Column:
-        return F.array_position("header", name).cast("int") - 1
-
-    is_feed_style = place("publish_date") >= 0
-    return (
-        records.groupBy("uri")
-        .agg(F.min("order").alias("header_order"), F.transform(F.min_by("fields", "order"), unquote).alias("header"))
-        .select(
-            *("uri", "header_order"),
-            path_below(records.sparkSession, folder, "uri").alias("file_path"),
-            F.when(is_feed_style, place("publish_date")).otherwise(place("Date")).alias("date_place"),
-            F.when(is_feed_style, place("headline_text")).otherwise(place("Title")).alias("title_place"),
-            place("headline_category").alias("category_place"),
-        )
-    )
+def _titles(header: list[str]) -> tuple[str, str, str]:
+    day, title = ("publish_date", "headline_text") if "publish_date" in header else ("Date", "Title")
+    return day, "headline_category", title

@@ -4,20 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.errors import MissingInputError
-from marketloom.operators.runs import current_results_file
-from marketloom.sources.drop_folder import CSV_FILES, path_below
-from marketloom.sources.schemas import METRICS
+from marketloom.operators.runs import METRIC_NAMES, current_results_file
+from marketloom.sources.csv_records import read_records, titled_like
+from marketloom.sources.listing import list_files
 
 
 def find_metrics(spark: SparkSession, root: str, name_contains: str = "metrics") -> DataFrame:
     """The lines of the greatest CSV path below ``root`` whose name has the text, laid out as ``run_metrics``.
 
-    A folder of part files, as the backtests write, counts as one file. No content is read to choose.
+    A folder of part files, as the backtests write, counts as one file. No content is read to choose. Columns are
+    found by their names, in any case and order; a metric that is missing or no number is null.
     """
-    listing = spark.read.options(**CSV_FILES).format("binaryFile").load(root)
-    files = listing.select(F.regexp_replace(path_below(spark, root), "/part-[^/]*$", "").alias("file_path"))
-    chosen = current_results_file(files, name_contains)
+    listing, whole_file = list_files(spark, root), F.regexp_replace("file_path", "/part-[^/]*$", "")
+    chosen = current_results_file(listing.files.select(whole_file.alias("file_path")), name_contains)
     if chosen is None:
         raise MissingInputError(f"No results file with '{name_contains}' in its name below {root}")
-    lines = spark.read.csv(f"{root}/{chosen}", schema=f"ticker string, {METRICS}", header=True, escape='"')
-    return lines.select(F.lit(chosen).alias("file_path"), "*")
+    columns = ("ticker", *METRIC_NAMES)
+    lines = read_records(listing.where(whole_file == chosen), columns, titled_like(columns))
+    metrics = (F.col(name).try_cast("double") for name in METRIC_NAMES)
+    return lines.where(F.isnotnull("ticker")).select(F.lit(chosen).alias("file_path"), "ticker", *metrics)

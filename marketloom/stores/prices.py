@@ -51,9 +51,11 @@ class BarLog:
     A day's batch touches nearly every asset. It is therefore appended, and the latest fetch is chosen on reading.
     Marks along each history hold what no window can restore: the row count and the RSI's running means. Work
     resumes from a mark shortly before an asset's first changed day, however long the history before it is.
+    ``without_volume`` is as for ``traded_bars``.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, without_volume: DataFrame | None = None):
+        self._without_volume = without_volume
         self.table = ShardedTable(spark, f"{path}/fetches", f"{BARS}, fetched_at timestamp", BAR_KEY, "trade_date")
         self._marks = ShardedTable(spark, f"{path}/marks", f"ticker string, marks array<{_MARK}>")
 
@@ -61,6 +63,10 @@ class BarLog:
         """Store a batch. Order and repeats make no difference to what is read."""
         self.table.append(downloads, current_bars)
 
+    def traded_since(self, starts: DataFrame) -> DataFrame:
+        """The traded bars of each ticker of ``starts`` from its day ``since`` on."""
+        return traded_bars(self.table.read_since(starts), without_volume=self._without_volume)
+
     def recompute(self, changes: DataFrame) -> Recomputed:
         """Indicators after a batch with these ``first_changes``, from before each change: at least one unchanged bar.
 
@@ -68,7 +74,7 @@ class BarLog:
         """
         plan = materialize(self._plan(changes))
         lead_in = plan.select("ticker", _day_of("resume").alias("since"))
-        bars = traded_bars(self.table.read_since(lead_in)).join(plan.select("ticker", "resume", "anchor"), "ticker")
+        bars = self.traded_since(lead_in).join(plan.select("ticker", "resume", "anchor"), "ticker")
         rows = materialize(with_indicators(bars).where(F.col("trade_date") >= _day_of("anchor")))
 
         is_new = F.col("trade_date") > _day_of("anchor")
@@ -113,8 +119,8 @@ class FeatureStore:
     ``is_new`` marks the rows that were added after the first build.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._bars = BarLog(spark, f"{folder}/bars")
+    def __init__(self, spark: SparkSession, folder: str, without_volume: DataFrame | None = None):
+        self._bars = BarLog(spark, f"{folder}/bars", without_volume)
         schema = f"{FEATURE_SCHEMA}, is_new boolean"
         self.table = ShardedTable(spark, f"{folder}/features", schema, BAR_KEY, "trade_date")
 

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.cluster import job_folder, materialize
-from marketloom.operators.bars import traded_bars
 from marketloom.operators.evaluation import FORECAST_KEY, ensemble_prices, latest_issues, monthly_errors
 from marketloom.operators.indicators import feature_rows
 from marketloom.operators.models import servable
 from marketloom.operators.serving import longest_lookbacks, next_day_forecast
+from marketloom.plans.inputs import Inputs
 from marketloom.sources.schemas import INPUT_SCHEMAS
 from marketloom.sources.sharded import ShardedTable
 from marketloom.stores.models import ModelSet, load_models
@@ -21,11 +21,11 @@ class ForecastStream(Stream):
 
     feeds = ("price_bars",)
 
-    def __init__(self, spark: SparkSession, folder: str, models: ModelSet):
+    def __init__(self, spark: SparkSession, folder: str, models: ModelSet, without_volume: DataFrame | None = None):
         super().__init__(spark, folder)
         self._models = materialize(servable(models.checked()))
         self._lookbacks = materialize(longest_lookbacks(self._models))
-        self._bars = BarLog(spark, f"{folder}/bars")
+        self._bars = BarLog(spark, f"{folder}/bars", without_volume)
         schema = (
             "ticker string, last_date date, forecast_date date, n_members int, last_close double, "
             "pred_return double, pred_price double, change_pct double"
@@ -52,9 +52,9 @@ class ForecastErrorStream(Stream):
 
     feeds = ("forecast_log", "price_bars")
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, without_volume: DataFrame | None = None):
         super().__init__(spark, folder)
-        self._bars = BarLog(spark, f"{folder}/bars")
+        self._bars = BarLog(spark, f"{folder}/bars", without_volume)
         logged = INPUT_SCHEMAS["forecast_log"]
         self._log = ShardedTable(spark, f"{folder}/forecast_log", logged, FORECAST_KEY, "anchor_date")
         schema = "ticker string, month_start date, n_forecasts bigint, n_hits bigint, mape double, mae double"
@@ -65,7 +65,7 @@ class ForecastErrorStream(Stream):
         self._bars.add(batch.where(F.col("feed") == "price_bars"))
         _, starts = self._bars.recompute(first_changes(batch, F.coalesce("trade_date", "anchor_date")))
         months = starts.withColumn("since", F.trunc("since", "month"))
-        prices = ensemble_prices(self._log.read_since(months), traded_bars(self._bars.table.read_since(months)))
+        prices = ensemble_prices(self._log.read_since(months), self._bars.traded_since(months))
         self._errors.replace_since(months, monthly_errors(prices))
 
     def result(self) -> DataFrame:
@@ -76,7 +76,8 @@ def stream_next_day_forecast(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Refresh an asset's next-day forecast whenever a new or corrected bar for it arrives."""
-    stream = ForecastStream(spark, job_folder(spark, out_dir, "forecast-stream"), load_models(spark, data_dir))
+    folder = job_folder(spark, out_dir, "forecast-stream")
+    stream = ForecastStream(spark, folder, load_models(spark, data_dir), Inputs(spark, data_dir).without_volume())
     return stream.run(data_dir, inbox, every)
 
 
@@ -84,4 +85,5 @@ def stream_forecast_errors(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Match a stream of forecasts with a stream of bars, and keep each asset's monthly error current."""
-    return ForecastErrorStream(spark, job_folder(spark, out_dir, "error-stream")).run(data_dir, inbox, every)
+    folder = job_folder(spark, out_dir, "error-stream")
+    return ForecastErrorStream(spark, folder, Inputs(spark, data_dir).without_volume()).run(data_dir, inbox, every)

@@ -8,6 +8,7 @@ from marketloom.operators import bars
 from marketloom.operators.bars import BAR_KEY
 from marketloom.operators.indicators import latest_indicators
 from marketloom.operators.ordering import latest_version
+from marketloom.plans.inputs import Inputs
 from marketloom.sources import price_files
 from marketloom.sources.drop_folder import read_lines, unpack_files
 from marketloom.sources.schemas import BARS
@@ -71,9 +72,9 @@ class IndicatorStream(Stream):
 
     feeds = ("price_bars",)
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, without_volume: DataFrame | None = None):
         super().__init__(spark, folder)
-        self._bars = BarLog(spark, f"{folder}/bars")
+        self._bars = BarLog(spark, f"{folder}/bars", without_volume)
         schema = (
             "ticker string, n_traded bigint, last_date date, close_price double, log_returns double, "
             "sma_50 double, sma_200 double, volatility_20d double, rsi double"
@@ -108,4 +109,5 @@ def stream_indicators(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep every asset's latest indicators current, also when old days arrive late or get corrected."""
-    return IndicatorStream(spark, job_folder(spark, out_dir, "indicator-stream")).run(data_dir, inbox, every)
+    folder = job_folder(spark, out_dir, "indicator-stream")
+    return IndicatorStream(spark, folder, Inputs(spark, data_dir).without_volume()).run(data_dir, inbox, every)

@@ -11,12 +11,10 @@ from pathlib import Path
 
 import pytest
 
-from marketloom.cluster import session_setting
-from marketloom.errors import MalformedInputError, MissingInputError
-from marketloom.plans import backfills, files, news, prices
+from marketloom.errors import MissingInputError
+from marketloom.plans import backfills, files, news, prices, runs
 from marketloom.plans.files_sql import FILE_FEATURES, LAST_LINE_PER_DAY
-from marketloom.sources.csv_records import read_records
-from marketloom.sources.drop_folder import read_lines, unpack_files
+from marketloom.sources.drop_folder import unpack_files
 from marketloom.sources.news_files import as_feed, scan_headlines
 from marketloom.sources.price_files import (
     last_line_per_day,
@@ -66,11 +64,10 @@ def tiny_splits(spark):
 def assert_read_as_by_the_csv_module(spark, folder, texts, split_bytes):
     for name, text in texts.items():
         (folder / name).write_bytes(text.encode())
-    with session_setting(spark, "spark.sql.files.maxPartitionBytes", split_bytes):
-        assert_same_rows(scan_headlines(spark, str(folder)), arrow_table(RECORDS, news_records(texts)))
+    assert_same_rows(scan_headlines(spark, str(folder), split_bytes), arrow_table(RECORDS, news_records(texts)))
 
 
-@pytest.mark.parametrize("split_bytes", ["4000", "128m"])
+@pytest.mark.parametrize("split_bytes", [61, 4000, 128 << 20])
 def test_every_short_mix_of_awkward_characters_survives(spark, tmp_path, split_bytes):
     awkward = ["", "a", " ", "\t", ",", '"', "\\", "\n", "\r\n", "\r", "#"]
     titles = ["".join(characters) for characters in product(awkward, repeat=3)]
@@ -85,7 +82,7 @@ def test_every_short_mix_of_awkward_characters_survives(spark, tmp_path, split_b
     assert_read_as_by_the_csv_module(spark, tmp_path, texts, split_bytes)
 
 
-@pytest.mark.parametrize("split_bytes", ["300", "128m"])
+@pytest.mark.parametrize("split_bytes", [5, 300, 128 << 20])
 def test_stray_quotes_and_fields_across_splits_lose_no_record(spark, tmp_path, split_bytes, caplog):
     # These files are deliberately corrupted.
     noise = "".join(random.Random(1).choices(['"', '"', '""', ",", "\n", "\r\n", "a", " "], k=3000))
@@ -99,12 +96,6 @@ def test_stray_quotes_and_fields_across_splits_lose_no_record(spark, tmp_path, s
     assert "end inside a quoted field" in caplog.text
 
 
-def test_runaway_field_is_an_error_and_is_never_gathered(spark, tmp_path):
-    (tmp_path / "a.csv").write_text('Date,Title\n20240101,"open\n' + "20240102,plain\n" * 40)
-    with pytest.raises(MalformedInputError, match="a.csv runs on for 615 bytes"):
-        read_records(read_lines(spark.read, str(tmp_path)), max_record_bytes=100)
-
-
 def test_imported_headlines_keep_their_ids_and_share_none(spark):
     def ids(*records):
         return set(values(as_feed(frame(RECORDS, records)), "headline_id"))
@@ -194,3 +185,33 @@ def test_current_results_file_is_found_by_its_own_name(spark, tmp_path):
     assert find_metrics(spark, str(tmp_path)).collect() == [("b/new run/Final_METRICS.csv", "b", 1, 2, 3, 4)]
     with pytest.raises(MissingInputError, match="No results file"):
         find_metrics(spark, str(tmp_path / "c"))
+
+
+def test_loss_curves_follow_a_results_file_in_parts_with_columns_in_any_order(spark, tmp_path):
+    parts = tmp_path / "runs" / "[new]" / "metrics.csv"
+    parts.mkdir(parents=True)
+    (parts / "part-0.csv").write_text('mape,ticker\n1.5,"A,B"\nNaN,C\n')
+    (parts / "part-1.csv").write_text("Ticker,MAE,MAPE\r\nD,0,2\r\nE,0,n/a\r\n")
+    logs = input_folder(tmp_path, training_logs=[(ticker, 0, [3], [4]) for ticker in ("A,B", "C", "D", "E")])
+    curves = runs.loss_curve_report(spark, logs, f"{tmp_path}/runs").select("role_name", "ticker", "mape")
+    assert sorted(curves.collect()) == [("best", "A,B", 1.5), ("median", "D", 2), ("worst", "D", 2)]
+
+
+def test_hand_kept_lists_make_the_universe_and_outrank_a_tickers_spelling(spark, tmp_path, out):
+    with pytest.raises(MissingInputError, match="No tickers"):
+        files.asset_universe(spark, str(tmp_path))
+    (tmp_path / "stocks.txt").write_bytes(b"# Large companies\r\n M&M.NS\t\r\n\r\nNETFLOW\r\nBOTH")
+    (tmp_path / "etfs.txt").write_text("BOTH\nINDEX100\nINDEX100\n")
+    stocks, funds = ["BOTH", "M&M.NS", "NETFLOW"], ["BOTH", "INDEX100", "INDEX100", "GOLD"]
+    entries = [(ticker, "stock") for ticker in stocks] + [(ticker, "etf") for ticker in funds]
+    assert sorted(files.asset_universe(spark, str(tmp_path), out, etfs=["GOLD"]).collect()) == sorted(entries)
+    assert spark.read.parquet(f"{out}/on_both_lists").collect() == [("BOTH",)]
+
+    (tmp_path / "stocks").mkdir()
+    for ticker in ("NETFLOW", "INDEX100", "NEWBEES"):
+        (tmp_path / "stocks" / f"{ticker}.csv").write_text("Date,Close\n2020-01-01,1")
+    files.import_landed_files(spark, str(tmp_path), out, stocks=["EXTRA"])
+    status = prices.ingest_status(spark, out)
+    loaded = status.where("status = 'loaded'").select("ticker", "asset_class")
+    assert dict(loaded.collect()) == {"NETFLOW": "stock", "INDEX100": "etf", "NEWBEES": "etf"}
+    assert values(status.where("status = 'failed'"), "ticker") == ["BOTH", "EXTRA", "M&M.NS"]

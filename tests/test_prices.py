@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from marketloom.errors import MissingInputError
-from marketloom.operators.assets import asset_universe, list_tickers, listed_assets
+from marketloom.operators.assets import asset_universe, list_tickers, listed_assets, ticker_list
 from marketloom.operators.bars import adjust_prices
 from marketloom.plans import prices
 from marketloom.plans.prices_sql import CURRENT_BARS
@@ -57,7 +57,7 @@ def test_bars_without_adjusted_close_stay_as_they_are(spark):
 
 
 def test_ticker_on_both_lists_is_a_fund(spark):
-    assets = listed_assets(asset_universe(spark, stocks=["A", "B"], etfs=["B"]))
+    assets = listed_assets(asset_universe(stocks=ticker_list(spark, ["A", "B"]), etfs=ticker_list(spark, ["B"])))
     assert dict(assets.collect()) == {"A": "stock", "B": "etf"}
 
 
