@@ -40,3 +40,30 @@ SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_siz
     doc_id = max(doc_id) OVER same AS kept, sha256(coalesce(text, '')) AS text_sha256
 FROM documents WINDOW same AS (PARTITION BY coalesce(text, ''))
 """
+
+
+def hard_negatives_of(embeddings: str) -> str:
+    """The triplets of every hundredth row of a query of embeddings."""
+    return f"""
+WITH points AS (
+    SELECT vec_id, label, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS vector FROM ({embeddings})
+    WHERE label IS NOT NULL AND len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+),
+pairs AS (
+    SELECT anchor.vec_id AS anchor_id, other.vec_id AS id, anchor.label = other.label AS is_positive,
+        list_inner_product(anchor.vector, other.vector)::BIGINT AS score
+    FROM points AS anchor JOIN points AS other ON anchor.vec_id <> other.vec_id WHERE anchor.vec_id % 100 = 0
+),
+positives AS (
+    FROM pairs WHERE is_positive QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, id) <= 5
+)
+SELECT anchor_id, positives.id AS positive_id,
+    (row_number() OVER (PARTITION BY anchor_id, positives.id ORDER BY pairs.score DESC, pairs.id))::INT AS rank,
+    pairs.id AS negative_id, positives.score AS positive_score, pairs.score AS negative_score
+FROM positives JOIN pairs USING (anchor_id)
+WHERE NOT pairs.is_positive AND 100 * pairs.score BETWEEN 80 * positives.score AND 100 * positives.score
+QUALIFY rank <= 5
+"""
+
+
+HARD_NEGATIVES = hard_negatives_of("FROM embeddings")
