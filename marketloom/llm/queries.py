@@ -10,9 +10,13 @@ from marketloom.llm import (
     corpus,
     decontamination,
     exact_dedup,
+    hard_negatives,
+    html_extraction,
     line_dedup,
+    manifest,
     mixing,
     pii,
+    postorder_log,
     simhash,
     substring_dedup,
     token_counts,
@@ -26,6 +30,7 @@ from marketloom.llm.url_filter import ALLOW, BLOCK, Rule
 
 TOKENIZER_FILE = "piece_bpe_32k.model"
 SOURCE_WEIGHTS = (1, 2, 3)
+ANCHOR_EVERY = 100
 URL_RULES = (
     Rule(BLOCK, "net", "/"),
     Rule(ALLOW, "example.net", "/en/"),
@@ -131,3 +136,22 @@ def near_copy_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash in hexadecimal, and the smallest id among the near copies that it can reach."""
     groups = simhash.near_copies(read_table(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def triplet_report(embeddings: DataFrame) -> DataFrame:
+    """The hard negatives of every hundredth embedding, mined from all of them."""
+    return hard_negatives.mine_hard_negatives(embeddings, F.col("vec_id") % ANCHOR_EVERY == 0)
+
+
+def main_text_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, by a classifier fitted to those pages whose markup sets an article apart."""
+    pages = read_table(spark, data_dir, "pages")
+    return html_extraction.extract_pages(pages, html_extraction.train_block_classifier(pages))
+
+
+def audit_report(originals: DataFrame, copies: DataFrame) -> DataFrame:
+    """Each row of ``copies`` held against the manifest of the ``originals``, with a digest in place of its proof."""
+    built = manifest.build_manifest(originals)
+    proof_digest = F.sha2(postorder_log.siblings(F.col("proof")), 256).alias("proof_sha256")
+    root = F.lit(built.root).alias("root")
+    return built.verify(copies).select("doc_id", "leaf", "subroot", root, proof_digest, "folded_root", "verified")
