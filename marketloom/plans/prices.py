@@ -124,7 +124,8 @@ def sector_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """By each day's sector, add momentum and oil beta for auto companies, volatility and rupee beta for pharma."""
     inputs = Inputs(spark, data_dir)
     listed, classified = inputs.table("assets"), inputs.table("asset_sectors", optional=True)
-    return sectors.sector_features(inputs.traded_bars(), inputs.table("macro_quotes", optional=True), listed, classified)
+    quotes = inputs.table("macro_quotes", optional=True)
+    return sectors.sector_features(inputs.traded_bars(), quotes, listed, classified)
 
 
 def sector_peer_indicators(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """The results of the price jobs, stated in DuckDB SQL over the input tables."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 
 def _price(name: str) -> str:
     return f"CASE WHEN isfinite({name}) AND {name} > 0 THEN {name} END AS {name}"
@@ -284,7 +286,7 @@ rolled AS (
 ),
 sectors AS (
     SELECT DISTINCT ticker AS moved, valid_from,
-        nullif(translate(trim(sector_name, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '') AS name
+        nullif(translate(trim(sector_name, ' '), '{ascii_uppercase}', '{ascii_lowercase}'), '') AS name
     FROM asset_sectors
 )
 SELECT ticker, trade_date, coalesce(name, if(asset_class = 'etf', 'fund', 'unknown')) AS sector_name,

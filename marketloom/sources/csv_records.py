@@ -114,7 +114,7 @@ def _whole_record_stretches(scanned: DataFrame) -> DataFrame:
         .withColumns({"outcome": outcome, "is_unclosed": F.first("ends_inside").over(backwards)})
         .where(F.isnotnull("outcome.first"))
         .withColumn("end", F.coalesce(F.lead("outcome.first").over(in_file), "size"))
-        .select("name", "file_path", "size", "is_unclosed", F.col("outcome.first").alias("start"), "outcome.last", "end")
+        .selectExpr("name", "file_path", "size", "is_unclosed", "outcome.first AS start", "outcome.last", "end")
     )
 
 

@@ -58,7 +58,8 @@ def test_spot_check_draws_by_hash_among_assets_with_over_100_rows(spark, tmp_pat
     too_short, drawn, other = sorted("ABC", key=lambda ticker: md5(f"42{ticker}".encode()).hexdigest())
     bars = history(too_short, RISING[:149]) + history(drawn, RISING[:150]) + history(other, RISING)
     expected = [(drawn, close, close - 24.5) for close in range(151, 251)]
-    assert_rows(prices.spot_check(spark, input_folder(tmp_path, price_bars=bars)), "ticker close_price sma_50", expected)
+    shown = prices.spot_check(spark, input_folder(tmp_path, price_bars=bars))
+    assert_rows(shown, "ticker close_price sma_50", expected)
 
 
 def test_catalog_shows_where_spelling_and_lists_disagree(spark, tmp_path):
@@ -111,13 +112,15 @@ def test_blends_of_a_logged_forecast_on_a_seesaw(spark, tmp_path):
 
 def test_skill_compares_with_predicting_no_change(spark, tmp_path):
     logged = [forecast("A", 0, log(1.5)), forecast("A", 1, 0.0), forecast("FLAT", 0, 0.0)]
-    folder = input_folder(tmp_path, price_bars=history("A", [10, 20, 10]) + history("FLAT", [5, 5]), forecast_log=logged)
+    bars = history("A", [10, 20, 10]) + history("FLAT", [5, 5])
+    compared = accuracy.forecast_vs_naive(spark, input_folder(tmp_path, price_bars=bars, forecast_log=logged))
     expected = [("A", 62.5, 75.0, 1 / 6, True, 0.5), ("FLAT", 0, 0, None, False, 1)]
-    assert_rows(accuracy.forecast_vs_naive(spark, folder), "ticker mape naive_mape skill beats_naive hit_rate", expected)
+    assert_rows(compared, "ticker mape naive_mape skill beats_naive hit_rate", expected)
 
 
 def test_run_summary_leaves_out_each_metrics_own_gaps(spark, tmp_path):
-    lines = [("A", 4, 1, 2, -1), ("B", 1, 3, None, 0.5), ("C", 1, inf, 4, 0.5), ("D", 2, 2, 6, 1), ("E", nan, 6, 0, nan)]
+    lines = [("A", 4, 1, 2, -1), ("B", 1, 3, None, 0.5), ("C", 1, inf, 4, 0.5)]
+    lines += [("D", 2, 2, 6, 1), ("E", nan, 6, 0, nan)]
     metrics = [("one.csv", *line) for line in lines] + [("two.csv", "A", None, 1, 1, None)]
     assert sorted(runs.run_summary(spark, input_folder(tmp_path, run_metrics=metrics)).collect()) == [
         ("one.csv", 5, 2, 3, 3, 0.25, "B", "D", "A"),
@@ -133,7 +136,8 @@ def test_keywords_hit_inside_words_and_beside_each_other(spark, tmp_path):
 
 
 def test_each_distinct_verdict_counts_once_in_the_agreement(spark, tmp_path):
-    verdicts = [(0, "a", " Positive"), (0, "a", "positive"), (0, "b", "positive"), (1, "a", "positive"), (1, "b", "unsure")]
+    verdicts = [(0, "a", " Positive"), (0, "a", "positive"), (0, "b", "positive")]
+    verdicts += [(1, "a", "positive"), (1, "b", "unsure")]
     titles = stories((0, "Gold up"), (0, "Gold down"))
     folder = input_folder(tmp_path, headlines=titles, scorer_weights=WEIGHTS, headline_labels=verdicts)
     table = {tuple(row[:2]): row[2:] for row in news.scorer_agreement(spark, folder).collect()}

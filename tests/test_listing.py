@@ -53,7 +53,8 @@ def test_no_task_holds_all_names_of_a_flat_folder(spark, tmp_path):
 
 
 def test_remote_store_gives_names_and_sizes_together(tmp_path, monkeypatch):
-    store = SubTreeFileSystem(lay_out(tmp_path, {"b/x/a.csv": "12", "b/x/y/c.csv": "", "b/x/.d": ""}), LocalFileSystem())
+    folder = lay_out(tmp_path, {"b/x/a.csv": "12", "b/x/y/c.csv": "", "b/x/.d": ""})
+    store = SubTreeFileSystem(folder, LocalFileSystem())
     monkeypatch.setattr(listing, "FileSystem", SimpleNamespace(from_uri=lambda _: (store, "b")))
     (page,) = read_folders([pa.record_batch({"name": ["x"]})], "store://b")
     assert sorted(tuple(row.values()) for row in page.to_pylist()) == [("x/a.csv", False, 2), ("x/y", True, 0)]

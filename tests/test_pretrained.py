@@ -15,7 +15,8 @@ from marketloom.plans.news import score_headlines_pretrained
 from tests.builders import day, evening, frame, input_folder, values
 from tests.stand_in_model import StandInModel
 
-MODEL = StandInModel({"surge": (2, 0, 0), "profit": (1, 0, 0), "crash": (0, 2, 0), "gold": (0, 0, 0), "##es": (0, 0, 0)})
+WEIGHTS = {"surge": (2, 0, 0), "profit": (1, 0, 0), "crash": (0, 2, 0), "gold": (0, 0, 0), "##es": (0, 0, 0)}
+MODEL = StandInModel(WEIGHTS)
 ODD_TITLES = ["", " ", "Gold crashes", "gold " * 500 + "surge", "Gold surges", "金価格", "Gold surges", "Café profit"]
 
 
