@@ -30,10 +30,10 @@ NEIGHBOR_BOND, SIBLING_BOND = 2.5, 1.0
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_WORDS = frozenset(
     "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs byline comment "
-    "comments complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion disqus foot footer "
-    "gdpr header login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo rail "
-    "recommended related replies reply respond responses search share sharing side sidebar signup social sponsor "
-    "sponsored subscribe tags teaser toolbar topbar trending widget".split()
+    "comments complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion disqus foot "
+    "footer gdpr header login masthead menu modal nav navbar navigation newsletter notice pager pagination popup "
+    "promo rail recommended related replies reply respond responses search share sharing side sidebar signup social "
+    "sponsor sponsored subscribe tags teaser toolbar topbar trending widget".split()
 )
 _CONTENT_WORDS = frozenset("article body content entry main post story".split())
 # A class such as 'has-sidebar' or 'tag-cookies' tells what an element has or is about, not what it is.

@@ -5,6 +5,8 @@ Operators read the columns ``doc_id`` and ``text`` and ignore all others, whatev
 Operators that compare documents know a document by ``KEY``: its id and a hash of its text. Rows equal in both
 are one document. Rows that share only the id are different documents, ordered by that hash. A null id comes
 before all other ids, and a null text is the empty text.
+
+No text is ever cut short. A task needs up to 50 times the size of its longest text, so one of 60 MB takes 3 GB.
 """
 
 import string

@@ -75,7 +75,8 @@ def mine_hard_negatives(rows: DataFrame, is_anchor: Column, rules: MiningRules =
     """
     points = materialize(_usable_points(rows, is_anchor, rules.scale))
     anchors, grid = points.where("is_anchor"), _Grid(points, rules)
-    best = grid.sorted_pairs(anchors, _first_positives, rules.positives).mapPartitions(partial(_top_scores, rules=rules))
+    positives = grid.sorted_pairs(anchors, _first_positives, rules.positives)
+    best = positives.mapPartitions(partial(_top_scores, rules=rules))
     windows = materialize(rows.sparkSession.createDataFrame(best, "vec_id long, windows array<long>"))
     pairs = grid.sorted_pairs(anchors.join(windows, "vec_id"), _contenders, rules.positives * (1 + rules.negatives))
     return rows.sparkSession.createDataFrame(pairs.mapPartitions(partial(walk_windows, rules=rules)), TRIPLETS)
@@ -107,9 +108,8 @@ def _usable_points(rows: DataFrame, is_anchor: Column, scale: int) -> DataFrame:
     squared_length = F.aggregate(vector, F.lit(0.0), lambda total, component: total + component * component) * scale**2
     usable = rows.where(F.isnotnull("vec_id") & F.isnotnull("label") & (squared_length < 2.0**62))
     point = F.struct("label", vector.alias("vector"), is_anchor.alias("is_anchor"))
-    return usable.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.min(point).alias("point")).select(
-        "vec_id", "point.*"
-    )
+    by_id = usable.groupBy(F.col("vec_id").cast("long").alias("vec_id"))
+    return by_id.agg(F.min(point).alias("point")).select("vec_id", "point.*")
 
 
 def _top_scores(pairs: Iterable[Pair], rules: MiningRules) -> Iterator[tuple[int, list[int]]]:
@@ -166,7 +166,8 @@ class _Grid:
         n_rows, self._n_anchors = points.agg(F.count("*"), F.count_if("is_anchor")).first()
         cores = points.sparkSession.sparkContext.defaultParallelism
         across = max(1, math.ceil(self._n_anchors / rules.anchor_block))
-        self._blocks = {"anchor_block": across, "row_block": max(math.ceil(n_rows / rules.row_block), cores // across, 1)}
+        down = max(1, math.ceil(n_rows / rules.row_block), cores // across)
+        self._blocks = {"anchor_block": across, "row_block": down}
         self._points, self._rules = points, rules
 
     def sorted_pairs(self, anchors: DataFrame, choose: Callable[[_Slab, MiningRules], np.ndarray], most: int) -> RDD:

@@ -13,9 +13,9 @@ MAX_DEPTH = 256
 
 # The HTML elements that begin a block, those that have no end tag, and those whose content is not running text.
 _BLOCK_TAGS = frozenset(
-    "address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer form "
-    "h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr "
-    "ul".split()
+    "address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer "
+    "form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p pre section summary table tbody td tfoot th "
+    "thead tr ul".split()
 )
 _VOID_TAGS = frozenset("area base body br col embed head hr html img input link meta param source track wbr".split())
 _UNREAD_TAGS = frozenset("audio button canvas datalist object select svg template video".split())
@@ -74,7 +74,8 @@ def tree_distance(one: Element, other: Element, limit: int) -> int:
     """The steps from one element to another through the tree, or ``limit`` if they are more."""
     steps = 0
     while one is not other and steps < limit:
-        one, other, steps = (one.parent, other, steps + 1) if one.depth >= other.depth else (one, other.parent, steps + 1)
+        one, other = (one.parent, other) if one.depth >= other.depth else (one, other.parent)
+        steps += 1
     return steps
 
 
@@ -108,7 +109,8 @@ class _Reader:
             return
         attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(raw_attributes)}
         _, element, is_hidden = self._open[-1]
-        is_hidden |= tag in _UNREAD_TAGS or "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
+        is_hidden |= tag in _UNREAD_TAGS or "hidden" in attributes
+        is_hidden |= _INVISIBLE.search(attributes.get("style", "")) is not None
         if tag in _BLOCK_TAGS:
             self.end_block()
             names = " ".join(filter(None, map(attributes.get, ("class", "id", "role", "itemprop"))))

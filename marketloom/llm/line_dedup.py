@@ -32,6 +32,7 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = MIN_CHARS, min_documents: int
     the (start, end) ranges of line numbers that stay.
 
     A null or empty text is one empty line. Repeated rows count as one document, and a null id is the smallest.
+    Texts and lines of any length are read whole, and no rows give no bitmaps.
     """
     repeated = materialize(_stream_lanes(materialize(_hashed_lines(docs, min_chars)), min_documents))
     hot_lines = (

@@ -46,7 +46,8 @@ def plan_mix(
     size; the excess goes to the other sources, by weight. The plan depends on the rows and ``seed`` alone.
 
     Null is a source like any other. A source without a positive weight, or without words, gets no copies. A null
-    text has size 0, rows equal in id, text and source are one document, and no rows give an empty plan.
+    text has size 0, rows equal in id, text and source are one document, and no rows give an empty plan. A text of
+    any length is counted whole, and equally long ones are lined up by a hash.
     """
     plan = _plan(docs, weights, share, max_repeats, seed)
     return plan.select(corpus.id_of().alias("doc_id"), "source", "size", "source_size", "target", "copies")

@@ -23,7 +23,8 @@ from marketloom.llm import skew
 PROOF = "array<struct<left: string, right: string>>"
 DIGEST_LENGTH = 64
 
-_NODE = pa.schema(dict.fromkeys(("tree", "n_leaves", "level", "index", "position"), pa.int64()) | {"digest": pa.string()})
+_ADDRESS = dict.fromkeys(("tree", "n_leaves", "level", "index", "position"), pa.int64())
+_NODE = pa.schema(_ADDRESS | {"digest": pa.string()})
 
 
 def height_of(n_leaves: int, arity: int) -> int:
@@ -78,7 +79,8 @@ def extract_proofs(requests: DataFrame, log: DataFrame, tops: DataFrame, arity:
         places = F.sequence(F.lit(0), _quotient(F.length("members"), DIGEST_LENGTH) - 1)
         children = parents.join(runs_of(level), ["tree", "run"]).withColumn("place", F.explode(places))
         index, proof = F.col("run") * arity + F.col("place"), _extended(F.col("place"))
-        parents = children.select("tree", index.alias("run"), proof.alias("proof"), *carried).unionByName(rooted_at(level))
+        parents = children.select("tree", index.alias("run"), proof.alias("proof"), *carried)
+        parents = parents.unionByName(rooted_at(level))
 
     lowest = parents.join(runs_of(0), ["tree", "run"], "left")
     found = skew.salted_join(requests.withColumn("run", _quotient(F.col("index"), arity)), lowest, ["tree", "run"])
@@ -117,7 +119,8 @@ def _append_nodes(given: pa.Table, arity: int, base: int, top: int) -> pa.Table:
             waiting[level].append(digest)
             if len(waiting[level]) < arity and not is_last:
                 break
-            index, position, digest = index // arity, position + 1, sha256("".join(waiting.pop(level)).encode()).hexdigest()
+            index, position = index // arity, position + 1
+            digest = sha256("".join(waiting.pop(level)).encode()).hexdigest()
             appended.append((tree, n_leaves, level, index, position, digest))
     return pa.Table.from_arrays(list(zip(*appended)), schema=_NODE)
 
@@ -146,8 +149,8 @@ def _sibling_runs(requests: DataFrame, log: DataFrame, arity: int, height: int)
 def _extended(place: Column) -> Column:
     """The proof of the node at a place among the ``members`` of a run, from the ``proof`` of their parent."""
     start = (place * DIGEST_LENGTH).cast("int")
-    step = F.struct(F.left("members", start).alias("left"), F.substr("members", start + DIGEST_LENGTH + 1).alias("right"))
-    return F.concat(F.array(step), "proof")
+    left, right = F.left("members", start), F.substr("members", start + DIGEST_LENGTH + 1)
+    return F.concat(F.array(F.struct(left.alias("left"), right.alias("right"))), "proof")
 
 
 def _span(level: Column, arity: int, height: int) -> Column:

@@ -121,7 +121,10 @@ def token_count(text: Column, vocabulary: UnigramVocabulary) -> Column:
 
 
 def count_tokens(docs: DataFrame, vocabulary: UnigramVocabulary) -> DataFrame:
-    """doc_id and ``n_tokens`` for every row, without a shuffle. Null and repeated ids pass through."""
+    """doc_id and ``n_tokens`` for every row, without a shuffle.
+
+    A text of any length is counted whole. Null and repeated ids pass through, and no rows give none.
+    """
     return docs.select("doc_id", token_count(F.col("text"), vocabulary).alias("n_tokens"))
 
 

@@ -54,12 +54,16 @@ def toxicity(text: Column, model: SubwordClassifier) -> Column:
 
 
 def score_toxicity(docs: DataFrame, model: SubwordClassifier) -> DataFrame:
-    """doc_id and ``score`` for every row, without a shuffle. Null and repeated ids pass through."""
+    """doc_id and ``score`` for every row, without a shuffle.
+
+    A text of any length is averaged whole, so a short toxic passage counts for less in a very long text. Null and
+    repeated ids pass through, and no rows give none.
+    """
     return docs.select("doc_id", toxicity(F.col("text"), model).alias("score"))
 
 
 def drop_toxic(docs: DataFrame, model: SubwordClassifier, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows, with all their columns, that score below ``threshold``."""
+    """The rows, with all their columns, that score below ``threshold``; one that ties with it goes."""
     return docs.where(toxicity(F.col("text"), model) < threshold)
 
 

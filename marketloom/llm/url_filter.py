@@ -120,7 +120,8 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = ()) ->
     """For every row (page_id, url): page_id, host, path, the ``rule`` that fits, ``verdict`` and ``block_probability``.
 
     The verdict is the rule's, or else 'block' if the probability is over one half. A null URL has an empty host
-    and path and is judged as such. Rows are judged one by one, so null and repeated ids pass through.
+    and path and is judged as such. Rows are judged one by one, so null and repeated ids pass through, and no
+    rows give none. A URL of any length is read whole, and of equally long rules one that blocks wins.
     """
     host, path = F.col("host"), F.col("path")
     judged = pages.select("page_id", *host_and_path(F.col("url"))).withColumns(

@@ -39,7 +39,8 @@ def odd_rows():
     rows = [(i, draw.choice("aabc"), [draw.randint(-2, 3) / 4 for _ in range(3)]) for i in range(-100, 200)]
     rows += [(i, draw.choice("abc"), [0.5, 0.5, 0.5]) for i in range(200, 350)]
     rows += [(400, "a", [0.0] * 3), (410, "b", []), (420, "c", [0.7]), (430, "a", [0.3] * 3000), (440, "alone", [1.0])]
-    rows += [(450, "far", [1.0, 0, 0]), (451, "far", [-1.0, 0, 0]), (2**63 - 8, "a", [0.75] * 3), (-(2**63), "b", [0.7] * 3)]
+    rows += [(450, "far", [1.0, 0, 0]), (451, "far", [-1.0, 0, 0])]
+    rows += [(2**63 - 8, "a", [0.75] * 3), (-(2**63), "b", [0.7] * 3)]
     rows += [(460, "big", [4e6 + 1 / 256]), (461, "big", [4e6 + 3 / 256]), (462, "a", [4e6 + 2 / 256])]
     broken = [None, [None, 1.0], [math.nan], [math.inf], [1e300]]
     rows += [(500 + 10 * place, "a", vector) for place, vector in enumerate(broken)]

@@ -135,7 +135,7 @@ def test_sample_pages_give_just_their_article(spark):
 
 def test_odd_rows(spark):
     long_text = "\n".join(prose(20, seed) for seed in range(10_000))
-    rows = [(1, None, None), (2, "u", ""), (None, "u", "<p>😀"), (None, "u", "<p>😀"), (3, "u", long_text.replace("\n", "<p>"))]
+    rows = [(1, None, None), (2, "u", ""), *[(None, "u", "<p>😀")] * 2, (3, "u", long_text.replace("\n", "<p>"))]
     pages = frame(PAGES, rows).withColumns({name: F.lit(name) for name in ("text", "n_chars", "features", "count")})
     expected = {(1, None, "", 0): 1, (2, "u", "", 0): 1, (None, "u", "😀", 1): 2, (3, "u", long_text, len(long_text)): 1}
     assert tally(extract_pages(pages, train_block_classifier(pages))) == expected
