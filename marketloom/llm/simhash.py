@@ -4,12 +4,13 @@ Fingerprints that differ in at most d bits agree in at least 8 - d of their 8 by
 (position, byte) to fingerprints tallies those agreements; pairs that reach the minimum are verified bit by bit.
 
 One index for all fingerprints would hold 1/256 of them in every list. It is therefore sharded by the values of
-some of the bytes, in several ways, so that every close pair meets in at least one shard.
+some of the bytes, in several ways, so that every close pair meets in at least one shard. A crowded shard is divided
+again in the same manner.
 """
 
-from collections.abc import Iterator
-from functools import partial
-from itertools import chain, combinations, islice, repeat
+from collections.abc import Iterable, Iterator
+from functools import partial, reduce
+from itertools import combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -45,7 +46,8 @@ def near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distanc
 
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits. A component is named by
     the smallest id that its links reach, and that document is kept. Null and wordless texts have fingerprint 0, a
-    null id is the smallest, and repeated rows are one document, reported once.
+    null id is the smallest, and repeated rows are one document, reported once. A text of any length is read whole, a
+    bit on which its shingles tie is 0, and no rows give none.
     """
     return _groups(docs, shingle_words, max_distance).select(
         corpus.id_of().alias("doc_id"),
@@ -72,22 +74,25 @@ def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
 def fingerprint_links(prints: DataFrame, max_distance: int = MAX_DISTANCE, max_shard: int = MAX_SHARD) -> DataFrame:
     """Links (left, right) that connect just what the pairs within ``max_distance`` bits connect, but are fewer.
 
-    A shard of over ``max_shard`` fingerprints is never gathered into a task: it is searched by flipping bits,
-    which is exact too and takes linear work.
+    A shard of over ``max_shard`` fingerprints is divided by ``finer_masks`` before any task gathers it. One that
+    cannot be divided has so few free bits that they bound its size.
     """
-    masks = F.array(*(F.lit(_signed(mask)).cast("long") for mask in shard_masks(max_distance)))
-    entries = (
-        materialize(prints.select("fingerprint").distinct())
-        .withColumn("mask", F.explode(masks))
-        .withColumn("shared", F.col("fingerprint").bitwiseAND(F.col("mask")))
-    )
-    shard = ["mask", "shared"]
-    entries = materialize(skew.with_leaders(entries, shard, "fingerprint").where(F.col("group_size") > 1))
-    members = F.collect_list("fingerprint").alias("members")
-    shards = entries.where(F.col("group_size") <= max_shard).groupBy(*shard).agg(members)
-    tallied = shards.mapInArrow(partial(_search_shards, max_distance=max_distance), "left long, right long")
-    crowded = entries.where(F.col("group_size") > max_shard)
-    return tallied.unionByName(_search_by_flipping(crowded, max_distance)) if crowded.count() else tallied
+    shard, links = ["mask", "shared"], []
+    entries = materialize(prints.select("fingerprint").distinct())
+    entries = entries.withColumn("mask", F.explode(_literals(shard_masks(max_distance))))
+    while True:
+        entries = entries.withColumn("shared", F.col("fingerprint").bitwiseAND(F.col("mask")))
+        entries = materialize(skew.with_leaders(entries, shard, "fingerprint").where(F.col("group_size") > 1))
+        is_crowded = F.col("group_size") > max_shard
+        # How many masks there can be depends on max_distance alone.
+        masks = (mask % 2**64 for (mask,) in entries.where(is_crowded).select("mask").distinct().collect())
+        divisions = {mask: finer for mask in masks if (finer := finer_masks(mask, max_distance))}
+        settled = entries.where(~(is_crowded & F.array_contains(_literals(divisions), F.col("mask"))))
+        shards = settled.groupBy(*shard).agg(F.collect_list("fingerprint").alias("members"))
+        links.append(shards.mapInArrow(partial(_search_shards, max_distance=max_distance), "left long, right long"))
+        if not divisions:
+            return reduce(DataFrame.unionByName, links)
+        entries = _divided(entries.where(is_crowded), divisions)
 
 
 def shard_masks(max_distance: int) -> list[int]:
@@ -97,11 +102,38 @@ def shard_masks(max_distance: int) -> list[int]:
     """
     if not 0 <= max_distance <= 5:
         raise ValueError("max_distance must be 0 to 5")
-    groups = np.array_split(np.arange(8), max(max_distance + 2, 4))
+    # A pair is tallied only if it shares a byte outside the mask, so larger distances need more of those.
+    groups = np.array_split(np.arange(8), max(max_distance + 2, 4) if max_distance < 4 else 8)
     masks = [sum(0xFF << 8 * int(position) for position in group) for group in groups]
     return [first | second for first, second in combinations(masks[: max_distance + 2], 2)]
 
 
+def finer_masks(mask: int, max_distance: int) -> list[int]:
+    """Wider masks, of which any close pair that agrees in ``mask`` agrees in at least one; none if there is no room.
+
+    Each adds one of d + 1 groups of free bits that share none. A pair must still meet in a posting list, so d + 1
+    bytes always keep free bits. The groups are single bytes while more are left, and then bits from each of those.
+    """
+    free_bytes = [[bit for bit in range(start, start + 8) if not mask >> bit & 1] for start in range(0, 64, 8)]
+    free_bytes, ways = [bits for bits in free_bytes if bits], max_distance + 1
+    if len(free_bytes) > ways:
+        groups = free_bytes[:ways]
+    elif min(map(len, free_bytes)) > 1 and 2 ** sum(map(len, free_bytes)) > MAX_SHARD:
+        groups = [sum(free_bytes, [])[way::ways] for way in range(ways)]
+    else:
+        groups = []
+    return [mask | sum(1 << bit for bit in group) for group in groups]
+
+
+def _divided(entries: DataFrame, divisions: dict[int, list[int]]) -> DataFrame:
+    """Each entry once under every mask that its own is divided into."""
+    pairs = np.array([(mask, wider) for mask, finer in divisions.items() for wider in finer], np.uint64).view(np.int64)
+    table = entries.sparkSession.createDataFrame(pa.table({"mask": pairs[:, 0], "wider": pairs[:, 1]}))
+    divided = entries.join(F.broadcast(table), "mask").select("fingerprint", F.col("wider").alias("mask"))
+    # Two masks may be divided into the same one.
+    return divided.distinct()
+
+
 def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Every ``document`` with its ``fingerprint`` and the ``leader`` and ``group_size`` of its component."""
     prints = materialize(corpus.keyed(docs, fingerprint(F.col("text"), shingle_words).alias("fingerprint")).distinct())
@@ -142,7 +174,7 @@ def _shared_bytes(
     prints: np.ndarray, shard_of: np.ndarray, masks: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """In blocks: the pairs that meet in a posting list (shard, position, byte), and how many bytes they share."""
-    indexed = masks.view(np.uint8).reshape(-1, 8) == 0
+    indexed = masks.view(np.uint8).reshape(-1, 8) != 0xFF
     owners, positions = np.nonzero(indexed)
     postings = shard_of[owners] << 11 | positions << 8 | prints.view(np.uint8).reshape(-1, 8)[indexed]
     order = np.argsort(postings, kind="stable")
@@ -157,24 +189,6 @@ def _shared_bytes(
         yield left, right, meetings + in_shard_key[left]
 
 
-def _search_by_flipping(entries: DataFrame, max_distance: int) -> DataFrame:
-    """Two fingerprints are close just if some value is at most half the distance from each, rounded down for one.
-
-    Each such midpoint links all that reach it to one of the nearer ones. Only so many fingerprints can reach a
-    midpoint as there are ways to flip the bits, which bounds the groups.
-    """
-
-    def midpoints(radius: int) -> DataFrame:
-        choices = chain.from_iterable(combinations(range(64), count) for count in range(radius + 1))
-        flips = ",".join(str(_signed(sum(1 << bit for bit in bits))) for bits in choices)
-        flipped = entries.withColumn("flip", F.explode(F.split(F.lit(flips), ",").cast("array<long>")))
-        inside_shard = flipped.where(F.col("flip").bitwiseAND(F.col("mask")) == 0)
-        return inside_shard.select("fingerprint", F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("midpoint"))
-
-    nearer = midpoints(max_distance // 2).groupBy("midpoint").agg(F.min("fingerprint").alias("right"))
-    links = midpoints(max_distance - max_distance // 2).join(nearer, "midpoint")
-    return links.select(F.col("fingerprint").alias("left"), "right").where(F.col("left") != F.col("right")).distinct()
-
-
-def _signed(bits: int) -> int:
-    return bits - 2**64 if bits >= 2**63 else bits
+def _literals(masks: Iterable[int]) -> Column:
+    """Masks as an array of signed longs."""
+    return F.expr(f"array({', '.join(f'{mask - (mask >> 63 << 64)}L' for mask in masks)})").cast("array<long>")

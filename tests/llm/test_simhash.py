@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -57,6 +58,34 @@ def test_links_connect_what_close_pairs_connect(spark, max_distance, max_shard):
     assert smallest_reachable(signed, links) == smallest_reachable(signed, close)
 
 
+def test_a_crowded_shard_is_divided_and_loses_no_link(spark, monkeypatch):
+    def search_small_shards(batches, max_distance):
+        for batch in batches:
+            assert max(batch["members"].value_lengths().to_pylist()) <= 2048
+            yield from search_shards([batch], max_distance)
+
+    search_shards = simhash._search_shards
+    monkeypatch.setattr(simhash, "_search_shards", search_small_shards)
+    values = np.random.default_rng(1).choice(1 << 21, 7000, replace=False) - 2**62
+    close = values[np.argwhere(np.bitwise_count(values[:, None] ^ values) <= 2)].tolist()
+    links = simhash.fingerprint_links(spark.createDataFrame(values, ["fingerprint"])).collect()
+    expected = smallest_reachable(values.tolist(), close)
+    assert 3000 < len(set(expected.values())) < 6000 and smallest_reachable(values.tolist(), links) == expected
+
+
+@pytest.mark.parametrize("max_distance", range(6))
+def test_a_close_pair_stays_together_through_every_division(max_distance):
+    draw = random.Random(max_distance)
+    for _ in range(300):
+        differing = sum(1 << bit for bit in draw.sample(range(64), max_distance))
+        masks = simhash.shard_masks(max_distance)
+        while masks:
+            mask = draw.choice([mask for mask in masks if not mask & differing])
+            assert sum(byte != 0xFF for byte in mask.to_bytes(8)) > max_distance
+            masks = simhash.finer_masks(mask, max_distance)
+        assert 64 - mask.bit_count() <= (11 if max_distance < 4 else 21)
+
+
 def test_one_row_stays_of_each_group(spark):
     rows = [(5, prose(50, 1)), (3, prose(50, 1).replace(" ", "\n")), (7, "x"), (7, "x"), (None, "y"), (1, "Y")]
     docs = documents(spark, [*rows, (8, None), (9, "")])
