@@ -1,4 +1,4 @@
-"""Finding and redacting email addresses, IP addresses, payment cards and phone numbers.
+"""Finding and redacting email addresses, IP addresses, payment cards, phone numbers and secret keys.
 
 Strict patterns find what is beyond doubt. For the rest, generous generators propose overlapping candidates,
 boosted trees judge each by its format and context, and a calibrated threshold per kind decides.
@@ -78,14 +78,17 @@ def findings(text: Column, model: PiiModel) -> Column:
     """A struct of a whole text's ``spans`` and its ``redacted`` form, in which each span is a tag such as [EMAIL].
 
     Spans are (kind, start, end, probability) in code points, by kind and then by start. Those of the strict patterns
-    always stay and have no probability. The model's are added, likeliest first, where they overlap no other.
-    A null text is empty.
+    always stay and have no probability. The model's are added, likeliest first, where they overlap no other; of
+    equally likely ones the longer goes first, and then the earlier. A null text is empty, and any is read whole.
     """
     return map_texts(text, lambda: partial(_find, model), _FINDINGS)
 
 
 def find_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
-    """doc_id, ``spans`` and ``redacted`` for every row, without a shuffle. Null and repeated ids pass through."""
+    """doc_id, ``spans`` and ``redacted`` for every row, without a shuffle.
+
+    Null and repeated ids pass through, and no rows give none.
+    """
     return docs.select("doc_id", findings(F.col("text"), model).alias("found")).select("doc_id", "found.*")
 
 
@@ -128,7 +131,8 @@ def _find(model: PiiModel, batch: pa.Array) -> pa.Array:
 def _select_and_redact(text: str, accepted: list[tuple[float, Span]]) -> tuple[list[tuple], str]:
     strict = [(None, span) for span in strict_spans(text)]
     taken, spans = bytearray(len(text)), []
-    for chance, (kind, start, end) in strict + sorted(accepted, reverse=True):
+    by_merit = sorted(accepted, key=lambda entry: (-entry[0], entry[1].start - entry[1].end, entry[1].start))
+    for chance, (kind, start, end) in strict + by_merit:
         if chance is None or not any(taken[start:end]):
             taken[start:end] = b"\1" * (end - start)
             spans.append((kind, start, end, chance))

@@ -9,7 +9,8 @@ from typing import NamedTuple
 
 from marketloom.llm.boosting import LEVELS
 
-KINDS = EMAIL, IP, CARD, PHONE = ("email", "ip", "card", "phone")
+KINDS = EMAIL, IP, CARD, PHONE, SECRET = ("email", "ip", "card", "phone", "secret")
+STRICT_KINDS = (EMAIL, IP, CARD, PHONE)
 
 # Words that announce each kind, and words that announce some other kind of number.
 CUES = {
@@ -17,8 +18,10 @@ CUES = {
     IP: {"ip", "ipv4", "ipv6", "address", "host", "server", "client", "gateway", "login"},
     CARD: {"card", "visa", "mastercard", "amex", "credit", "debit", "cvv", "expires", "carte", "karte", "tarjeta"},
     PHONE: {"phone", "tel", "telephone", "call", "mobile", "cell", "fax", "telefon", "téléphone", "teléfono"},
+    SECRET: {"token", "key", "apikey", "secret", "password", "passwd", "pwd", "bearer", "auth", "credential"},
 }
 OTHER_NUMBER_CUES = {"order", "invoice", "isbn", "version", "build", "serial", "tracking", "id", "total", "sku", "ref"}
+OTHER_NUMBER_CUES |= {"commit", "checksum", "hash", "uuid"}
 CONTEXT_CHARS = 32
 
 # The optional half lets the scan pass over a word without '@' once, instead of once for each of its letters.
@@ -35,7 +38,11 @@ _DOT = r"(?:\.| ?[\[({](?:dot|DOT|\.)[\])}] ?| (?:dot|DOT|\.) )"
 _LOCAL_PART = re.compile(r"(?<![\w.%+-])[\w.%+-]{1,64} ?\Z")
 _FIRST_LABEL = re.compile(r" ?[\w-]{1,63}+")
 _NEXT_LABEL = re.compile(_DOT + r"[\w-]{1,63}+")
+_OPAQUE = re.compile(r"(?<![\w+/-])[\w+/-]{16,}+={0,2}", re.ASCII)
+_ASSIGNED = re.compile(r"""[:=] ?["']?([^\s"',;]{8,128}+)""")
 _WORD = re.compile(r"\w+")
+_CUE = re.compile(r"[^\W_]+")
+_RUN_OF_ONE_CLASS = re.compile("[a-z]+|[A-Z]+|[0-9]+")
 _MAX_GROUPS = 7
 
 
@@ -60,13 +67,14 @@ def strict_spans(text: str) -> list[Span]:
 
 
 def candidate_spans(text: str) -> Iterator[Span]:
-    """Overlapping guesses: disguised addresses, IPv6, and every stretch of digit groups of a plausible length."""
+    """Overlapping guesses: disguised addresses, IPv6, stretches of digit groups of a plausible length, and keys."""
     for at in _AT.finditer(text):
         yield from _email_candidates(text, at)
     if ":" in text:
         yield from (Span(IP, *match.span()) for match in _IPV6.finditer(text))
     for chain in _DIGIT_CHAIN.finditer(text):
         yield from _number_candidates(text, [group.span() for group in _DIGITS.finditer(text, *chain.span())])
+    yield from _secret_candidates(text)
 
 
 def span_features(text: str, span: Span) -> list[int]:
@@ -76,7 +84,7 @@ def span_features(text: str, span: Span) -> list[int]:
     groups, parts = _DIGITS.findall(value), _WORD.findall(value)
     sizes, digits = [len(part) for part in parts], "".join(groups)
     gaps = _WORD.split(value)[1:-1] or [""]
-    words_before, words_after = _WORD.findall(before.lower())[::-1], _WORD.findall(after.lower())
+    words_before, words_after = _CUE.findall(before.lower())[::-1], _CUE.findall(after.lower())
     form = [
         *(kind == other for other in KINDS),
         _passes(kind, groups),
@@ -90,6 +98,8 @@ def span_features(text: str, span: Span) -> list[int]:
         *map(value.count, " .-/:@+[{"),
         value.count("(") + 2 * value.count(")"),
         value.lower().count("dot"),
+        sum(map(str.isupper, value)),
+        len(_RUN_OF_ONE_CLASS.findall(value)),
     ]
     context = [
         _character_class(before[-1:]),
@@ -99,6 +109,7 @@ def span_features(text: str, span: Span) -> list[int]:
         before.endswith(gaps[0]) and before.removesuffix(gaps[0])[-1:].isdigit(),
         after.startswith(gaps[-1]) and after.removeprefix(gaps[-1])[:1].isdigit(),
         bool(_NEXT_LABEL.match(after)),
+        before.rstrip(" \"'").endswith(("=", ":")),
         _distance_to(CUES[kind], words_before),
         _distance_to(CUES[kind], words_after),
         _distance_to(OTHER_NUMBER_CUES, words_before),
@@ -143,6 +154,15 @@ def _number_candidates(text: str, groups: list[tuple[int, int]]) -> Iterator[Spa
                 yield Span(PHONE, start - (text[start - 1 : start] in ("+", "(")), end)
 
 
+def _secret_candidates(text: str) -> Iterator[Span]:
+    """Long unbroken runs and assigned values, unless they are plain words or plain numbers."""
+    places = {match.span() for match in _OPAQUE.finditer(text)} | {match.span(1) for match in _ASSIGNED.finditer(text)}
+    for start, end in sorted(places):
+        runs = _RUN_OF_ONE_CLASS.findall(text, start, end)
+        if len(runs) > 1 and not all(map(str.isdigit, runs)) and not all(map(str.islower, runs[1:])):
+            yield Span(SECRET, start, end)
+
+
 def _character_class(character: str) -> int:
     """0 for white space or nothing, 1 for a letter, 2 for a digit, and from 3 on for other marks."""
     if not character.strip():
