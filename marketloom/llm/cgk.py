@@ -67,25 +67,6 @@ class WindowIndex:
         order = np.argsort(keys)
         self._keys, self._owners = keys[order], owners[order].astype(np.int32)
 
-    @classmethod
-    def with_recall(
-        cls, patterns: list[np.ndarray], max_edits: np.ndarray, target: float, random: np.random.Generator
-    ) -> "WindowIndex":
-        """Add walks until the share ``target`` is found of copies with as many edits as are allowed."""
-        width, count = min(map(len, patterns)), 4
-        chosen = random.integers(len(patterns), size=RECALL_PROBES)
-        margin = int(max_edits.max())
-        copies = [np.pad(edited_copy(patterns[i], max_edits[i], random), (margin, 2 * margin)) for i in chosen]
-        firsts = offsets_of([len(copy) for copy in copies])[:-1] + margin - max_edits[chosen]
-        copy_of, starts = expand_ranges(firsts, 2 * max_edits[chosen] + 1)
-        while count <= MAX_WALKS:
-            index = cls(patterns, Walks.draw(width, count, random))
-            windows, found = index.collisions(np.concatenate(copies), starts)
-            if len(np.unique(copy_of[windows][found == chosen[copy_of[windows]]])) >= target * RECALL_PROBES:
-                return index
-            count += (count + 1) // 2
-        raise ValueError(f"{MAX_WALKS} walks do not reach a recall of {target}; allow fewer edits")
-
     def collisions(self, words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The distinct pairs (number of window, number of pattern) that share a key in some table."""
         pairs = [np.zeros(0, np.int64)]
@@ -97,6 +78,26 @@ class WindowIndex:
         return np.divmod(np.concatenate(pairs), 1 << 32)
 
 
+def walks_for_recall(
+    patterns: list[np.ndarray], max_edits: np.ndarray, target: float, random: np.random.Generator
+) -> Walks:
+    """Add walks until the share ``target`` is found of copies with as many edits as are allowed."""
+    width, count = min(map(len, patterns)), 4
+    chosen = random.integers(len(patterns), size=RECALL_PROBES)
+    probed, original = np.unique(chosen, return_inverse=True)
+    margin = int(max_edits.max())
+    copies = [np.pad(edited_copy(patterns[i], max_edits[i], random), (margin, 2 * margin)) for i in chosen]
+    firsts = offsets_of([len(copy) for copy in copies])[:-1] + margin - max_edits[chosen]
+    copy_of, starts = expand_ranges(firsts, 2 * max_edits[chosen] + 1)
+    while count <= MAX_WALKS:
+        walks = Walks.draw(width, count, random)
+        windows, found = WindowIndex([patterns[i] for i in probed], walks).collisions(np.concatenate(copies), starts)
+        if len(np.unique(copy_of[windows][found == original[copy_of[windows]]])) >= target * RECALL_PROBES:
+            return walks
+        count += (count + 1) // 2
+    raise ValueError(f"{MAX_WALKS} walks do not reach a recall of {target}; allow fewer edits")
+
+
 def edited_copy(pattern: np.ndarray, n_edits: int, random: np.random.Generator) -> np.ndarray:
     """The pattern with ``n_edits`` of its words deleted, replaced by 0, or followed by an inserted 0."""
     pieces = [[word] for word in pattern.tolist()]

@@ -1,86 +1,136 @@
 """Finding documents that contain a benchmark item, even one that was edited a little.
 
+One rule holds for every item, short or long: it has leaked if some stretch of a text is within its share of word edits.
+
 The benchmark is indexed and broadcast, and every task searches its own documents, so the corpus is never
 shuffled. Windows of an item's size are embedded by CGK walks and looked up by LSH; each collision is then checked
-by the exact edit distance. So every reported leak is real, and an unedited item is always found.
+by the exact edit distance to the whole item. So every reported leak is real, and an unedited item is always found.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.cluster import materialize
-from marketloom.llm import corpus
-from marketloom.llm.leak_index import LEAKS, LeakIndex
+from marketloom.llm import corpus, sieve
+from marketloom.llm.corpus import KEY
+from marketloom.llm.leak_index import LEAKS, UNSPACED, LeakIndex
 from marketloom.llm.text_arrays import SLICE_BYTES, map_texts
 
 
 @dataclass(frozen=True)
 class LeakRules:
-    """What counts as a leak. Words are runs of letters and digits, compared in lower case."""
+    """What counts as a leak.
+
+    Words are runs of letters and digits, compared in lower case. In scripts without spaces each character is a word.
+    """
 
-    # The share of a passage's words that may be inserted, deleted or replaced.
+    # The share of a passage's words that may be inserted, deleted or replaced, rounded down.
     edit_share: float = 0.2
     # The share to be found of passages with that many edits. Closer ones are found more often.
     target_recall: float = 0.97
-    # Shorter items are everyday phrases rather than evidence, and are not searched for.
-    min_item_words: int = 4
-    # An item's lines of this many words are also searched for alone, as cleaning may have removed the others.
+    # Lines of this many words that only one item has are also searched for alone, and reported as partial leaks.
     min_line_words: int = 8
+    # Partial leaks contaminate a document if they add up to this share of one item; with None, they never do.
+    partial_share: float | None = None
     # Bounds what is collected and broadcast at once. A larger benchmark is searched block by block.
     block_bytes: int = 16 << 20
     seed: int = 42
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
-    """For every row of ``docs``: doc_id and its ``leaks`` of the ``benchmark`` (item_id, text).
+    """For every row of ``docs``: doc_id, whether it is ``contaminated``, its ``leaks`` and its ``partial_leaks``.
 
-    A leak has the item_id, the ``edits`` of the closest match, the ``item_words`` of the item or its part, and
-    the ``end_word`` of the match in the text. Null and empty texts have none, on either side. Rows are judged one
-    by one, so null and repeated ids pass through.
+    ``benchmark`` has item_id and text. Leaks are of whole items, and partial leaks of single lines of other items.
+    Each has the item_id, the ``edits`` of the closest match, the ``item_words`` of the item or line, the ``end_word``
+    of the match in the text, and its ``share`` of the item's characters. Of equally close matches the first counts.
+
+    Null, empty and wordless texts have no leaks, on either side, and those of any length are searched whole. Rows are
+    judged one by one, so null and repeated ids pass through. No rows give none, and an empty benchmark finds nothing.
     """
-    return _with_leaks(docs.select("doc_id", "text"), benchmark, rules).select("row.doc_id", "leaks")
+    found = _with_matches(docs.select("doc_id", "text"), benchmark, rules)
+    found = found.withColumn("leaks", F.filter("matches", lambda match: match["share"] == 1))
+    partial = F.filter("matches", lambda match: ~F.exists("leaks", lambda leak: _same_item(leak, match)))
+    verdict = _contaminated(rules).alias("contaminated")
+    return found.select("row.doc_id", verdict, "leaks", partial.alias("partial_leaks"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
-    """The rows, with all their columns, in which ``find_leaks`` finds nothing."""
-    return _with_leaks(docs, benchmark, rules).where(F.size("leaks") == 0).select("row.*")
+    """The rows, with all their columns, that ``find_leaks`` does not find contaminated."""
+    return _with_matches(docs, benchmark, rules).where(~_contaminated(rules)).select("row.*")
 
 
-def _with_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
-    """Between blocks the rows are stored, so that no task holds two blocks' indexes."""
-    rows = docs.select(F.struct("*").alias("row"), F.array().cast(LEAKS).alias("leaks"))
-    for block_no, found in enumerate(_searches(benchmark, rules)):
-        rows = (materialize(rows) if block_no else rows).withColumn("leaks", F.sort_array(F.concat("leaks", found)))
-    return rows
+def _contaminated(rules: LeakRules) -> Column:
+    def is_enough(match: Column) -> Column:
+        if rules.partial_share is None:
+            return match["share"] == 1
+        of_item = F.filter("matches", lambda other: _same_item(other, match))
+        return F.aggregate(of_item, F.lit(0.0), lambda total, other: total + other["share"]) >= rules.partial_share
 
+    return F.exists("matches", is_enough)
 
-def _passages(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
-    """The distinct (item_id, text) of all items and lines that are long enough."""
-    n_words = F.regexp_count("text", F.lit(r"[\p{L}\p{N}\p{M}]+"))
-    items = benchmark.select(F.col("item_id").cast("long"), F.make_valid_utf8(corpus.whole_text()).alias("text"))
-    lines = items.withColumn("text", F.explode(F.split("text", "\n"))).where(n_words >= max(1, rules.min_line_words))
-    return items.where(n_words >= max(1, rules.min_item_words)).unionByName(lines).distinct()
+
+def _same_item(one: Column, other: Column) -> Column:
+    return one["item_id"].eqNullSafe(other["item_id"])
 
 
-def _searches(benchmark: DataFrame, rules: LeakRules) -> Iterator[Column]:
-    """For each block of the benchmark, the leaks of a packed row."""
+def _with_matches(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
+    """Each packed ``row`` with all its ``matches``.
+
+    The last block is searched as the rows are read. Of the others only the hits are stored, one block at a time, so
+    no task holds two indexes and no text is written.
+    """
+    hits, index = [], None
+    for following in _indexes(benchmark, rules):
+        if index:
+            found = corpus.keyed(docs, _search(F.col("text"), index).alias("earlier"))
+            hits.append(materialize(found.where(F.size("earlier") > 0).distinct()))
+            index.destroy()
+        index = following
+    rows, nothing = corpus.packed(docs), F.array().cast(LEAKS)
+    matches = _search(F.col("row.text"), index) if index else nothing
+    if hits:
+        earlier = reduce(DataFrame.union, hits).groupBy(*KEY).agg(F.flatten(F.collect_list("earlier")).alias("earlier"))
+        rows, matches = sieve.with_decisions(docs, earlier), F.concat(F.coalesce("earlier", nothing), matches)
+    return rows.select("row", corpus.computed_once(matches=F.sort_array(matches)))
+
+
+def _passages(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
+    """The distinct (item_id, text, share) of all items, and of the lines that are searched for alone."""
+    text = F.make_valid_utf8(corpus.whole_text()).alias("text")
+    items = benchmark.select(F.col("item_id").cast("long"), text).distinct()
+    n_words = F.regexp_count("line", F.lit(rf"[{UNSPACED}]|[\p{{L}}\p{{N}}\p{{M}}&&[^{UNSPACED}]]+"))
+    share = F.length("line") / F.length("text")
+    has_one_holder = F.min(F.xxhash64("text")) == F.max(F.xxhash64("text"))
+    lines = (
+        items.withColumn("line", F.explode(F.split("text", "\n")))
+        .where((F.col("line") != F.col("text")) & (n_words >= max(1, rules.min_line_words)))
+        .groupBy("line")
+        .agg(F.min("item_id").alias("item_id"), F.min(share).alias("share"), has_one_holder.alias("is_own"))
+        .where("is_own")
+    )
+    return items.withColumn("share", F.lit(1.0)).union(lines.select("item_id", "line", "share"))
+
+
+def _indexes(benchmark: DataFrame, rules: LeakRules) -> Iterator[Broadcast]:
+    """The index of each block, pickled together with its code, as executors need not have this package."""
+    if not 0 <= rules.edit_share < 1:
+        raise ValueError("edit_share must be at least 0 and below 1")
     passages = materialize(_passages(benchmark, rules))
     n_blocks = math.ceil((passages.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / rules.block_bytes)
     for block_no in range(n_blocks):
         block = passages.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block_no).toArrow()
         if len(block):
-            block = block.sort_by([("item_id", "ascending"), ("text", "ascending")])
-            item_ids, texts = block["item_id"].to_pylist(), block["text"].combine_chunks()
-            index = LeakIndex(item_ids, texts, rules.edit_share, rules.target_recall, rules.seed)
-            yield _search_with(benchmark.sparkSession, index)
+            item_ids, texts, shares = block.sort_by([("item_id", "ascending"), ("text", "ascending")]).columns
+            tolerance = rules.edit_share, rules.target_recall, rules.seed
+            index = LeakIndex(item_ids.to_pylist(), texts.combine_chunks(), *tolerance, shares.to_pylist())
+            yield benchmark.sparkSession.sparkContext.broadcast(cloudpickle.dumps(index))
 
 
-def _search_with(spark: SparkSession, index: LeakIndex) -> Column:
-    """The index is pickled together with its code, as executors need not have this package."""
-    shared = spark.sparkContext.broadcast(cloudpickle.dumps(index))
-    return map_texts(F.col("row.text"), lambda: cloudpickle.loads(shared.value).search, LEAKS, 4 * SLICE_BYTES)
+def _search(text: Column, index: Broadcast) -> Column:
+    return map_texts(text, lambda: cloudpickle.loads(index.value).search, LEAKS, 4 * SLICE_BYTES)

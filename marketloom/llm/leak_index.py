@@ -1,117 +1,154 @@
-"""Searching texts for passages that are within a few word edits of a benchmark's."""
+"""Searching texts for passages that are within a few word edits of a benchmark's.
 
-import math
-from dataclasses import dataclass
+A passage is looked for by its seeds: itself, or its equal parts if it is long. If the whole is within its share of
+edits, some part is too. A screen picks the windows worth embedding, CGK walks and LSH match them with seeds, and the
+text around each collision is then compared with the whole passage by the exact edit distance.
+"""
+
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from marketloom.llm.cgk import WindowIndex, closest_match
-from marketloom.llm.text_arrays import expand_ranges, plain_words
+from marketloom.llm.cgk import WindowIndex, closest_match, walks_for_recall
+from marketloom.llm.rare_grams import RareGramScreen
+from marketloom.llm.text_arrays import RangeHasher, expand_ranges, plain_words, raw_bytes, scramble
 
-LEAKS = "array<struct<item_id: long, edits: int, item_words: int, end_word: int>>"
+LEAKS = "array<struct<item_id: long, edits: int, item_words: int, end_word: int, share: double>>"
 _ARROW_LEAKS = pa.list_(
-    pa.struct({"item_id": pa.int64(), "edits": pa.int32(), "item_words": pa.int32(), "end_word": pa.int32()})
+    pa.struct(
+        {
+            "item_id": pa.int64(),
+            "edits": pa.int32(),
+            "item_words": pa.int32(),
+            "end_word": pa.int32(),
+            "share": pa.float64(),
+        }
+    )
+)
+MAX_SEED_WORDS = 64
+# The Unicode blocks of scripts written without spaces: Thai and Lao, Myanmar, Khmer, kana, and Han.
+UNSPACED = (
+    r"\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}\x{FF66}-\x{FF9F}"
+    r"\x{3400}-\x{4DBF}\x{4E00}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{323AF}"
 )
-# A longer passage is searched for in equal parts. If the whole is within its share of edits, some part is too.
-MAX_PASSAGE_WORDS = 64
-# Passages whose lengths are within this ratio share one width of window.
-_LENGTH_RATIO = 4 / 3
 
+# Seeds whose lengths are within this ratio share one width of window.
+_LENGTH_RATIO = 4 / 3
 
-@dataclass(frozen=True)
-class _LengthClass:
-    """Passages of similar length. A match has at most ``reach`` words, and ``min_pairs`` of their word pairs."""
 
-    members: np.ndarray
-    index: WindowIndex
-    has_pair: np.ndarray
-    reach: int
-    min_pairs: int
-    slack: int
+def compared_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Like ``plain_words``, with each character of an unspaced script as a word of its own."""
+    has_long_characters = raw_bytes(texts)[0].max(initial=0) >= 0xE0
+    return plain_words(pc.replace_substring_regex(texts, f"[{UNSPACED}]", r" \0 ") if has_long_characters else texts)
 
 
 class LeakIndex:
-    """Passages as numbered words, with their LSH tables. Passages must have at least one word."""
-
-    def __init__(self, item_ids: list, passages: pa.Array, edit_share: float, target_recall: float, seed: int):
-        words, bounds = plain_words(passages)
+    """Passages as numbered words. ``shares`` tell how much of its item each is; by default all of it."""
+
+    def __init__(
+        self,
+        item_ids: Sequence[int | None],
+        passages: pa.Array,
+        edit_share: float,
+        target_recall: float,
+        seed: int,
+        shares: Sequence[float] | None = None,
+    ):
+        words, self._bounds = compared_words(passages)
         coded = words.dictionary_encode()
-        numbers, self._lexicon = coded.indices.to_numpy() + 1, coded.dictionary
-        self._item_ids, self._patterns = [], []
-        for item_id, passage in zip(item_ids, np.split(numbers, bounds[1:-1])):
-            parts = np.array_split(passage, math.ceil(len(passage) / MAX_PASSAGE_WORDS))
-            self._item_ids += [item_id] * len(parts)
-            self._patterns += parts
-        lengths = np.array([len(pattern) for pattern in self._patterns])
-        self._max_edits = np.floor(lengths * edit_share + 1e-9).astype(int)
-        self._known_pairs = np.unique(_word_pairs(np.append(numbers, 0)))
-        self._classes = []
-        random, grades = np.random.default_rng(seed), np.floor(np.log(lengths) / np.log(_LENGTH_RATIO))
-        for grade in np.unique(grades):
-            members = np.flatnonzero(grades == grade)
-            sizes, edits = lengths[members], self._max_edits[members]
-            patterns = [self._patterns[i] for i in members]
-            index = WindowIndex.with_recall(patterns, edits, target_recall, random)
-            has_pair = np.isin(self._known_pairs, np.concatenate([_word_pairs(pattern) for pattern in patterns]))
-            reach, min_pairs = (sizes + edits).max(), (sizes - 1 - 2 * edits).min()
-            self._classes.append(_LengthClass(members, index, has_pair, reach, min_pairs, edits.max()))
+        self._words, self._lexicon = coded.indices.to_numpy() + 1, coded.dictionary
+        self._item_ids, self._shares, self._edit_share = item_ids, shares or [1.0] * len(item_ids), edit_share
+
+        lengths = np.diff(self._bounds)
+        n_seeds = -(-lengths // MAX_SEED_WORDS)
+        self._passages, part = expand_ranges(np.zeros_like(n_seeds), n_seeds)
+        begin, end = (cut * lengths[self._passages] // n_seeds[self._passages] for cut in (part, part + 1))
+        self._starts, self._sizes = self._bounds[self._passages] + begin, end - begin
+        self._screen = RareGramScreen(self._words, self._starts, self._sizes, self._max_edits(self._sizes))
+
+        random, self._walks = np.random.default_rng(seed), {}
+        self._grades = np.floor(np.log(self._sizes) / np.log(_LENGTH_RATIO)).astype(np.int8)
+        for grade in np.unique(self._grades).tolist():
+            alike = np.flatnonzero(self._grades == grade)
+            edits = self._max_edits(self._sizes[alike])
+            self._walks[grade] = walks_for_recall(self._patterns(alike), edits, target_recall, random)
 
     def search(self, texts: pa.Array) -> pa.Array:
-        """For each text, one entry of ``LEAKS`` for every passage that it holds: the closest match."""
-        words, bounds = plain_words(texts)
+        """For each text, one entry of ``LEAKS`` for every passage that it holds: the first of the closest matches."""
+        words, bounds = compared_words(texts)
         numbers = pc.index_in(words, self._lexicon).fill_null(-1).to_numpy() + 1
         leaks: list[dict] = [{} for _ in range(len(texts))]
         for text_no, passage, start, end in self._regions(numbers, bounds):
-            pattern = self._patterns[passage]
-            edits, match_end = closest_match(pattern.tolist(), numbers[start:end].tolist())
-            if edits <= self._max_edits[passage]:
-                leak = (self._item_ids[passage], edits, len(pattern), start + match_end - int(bounds[text_no]))
+            pattern = self._words[self._bounds[passage] : self._bounds[passage + 1]]
+            edits, match_end = _verify(pattern, numbers[start:end])
+            if edits <= self._max_edits(len(pattern)):
+                end_word = start + match_end - int(bounds[text_no])
+                leak = (self._item_ids[passage], edits, len(pattern), end_word, self._shares[passage])
                 leaks[text_no][passage] = min(leak, leaks[text_no].get(passage, leak))
         return pa.array([list(found.values()) for found in leaks], _ARROW_LEAKS)
 
-    def _regions(self, numbers: np.ndarray, bounds: np.ndarray) -> list[tuple[int, int, int, int]]:
-        """(text, passage, start, end) of the words around each run of windows that collide with a passage."""
-        regions = []
-        places, pair_numbers = self._find_pairs(numbers)
-        for group in self._classes:
-            starts = _possible_starts(places[group.has_pair[pair_numbers]], len(numbers), group)
-            windows, members = group.index.collisions(numbers, starts)
-            middles = np.minimum(starts[windows] + group.index.walks.width // 2, len(numbers) - 1)
-            order = np.lexsort((middles, members))
-            middles, passages = middles[order], group.members[members[order]]
-            texts = np.searchsorted(bounds, middles, "right") - 1
-            opens = (np.diff(passages, prepend=-1) != 0) | (np.diff(texts, prepend=-1) != 0)
-            opens |= np.diff(middles, prepend=0) > group.reach
-            low, high = middles[opens] - group.reach, middles[np.roll(opens, -1)] + group.reach
-            texts = texts[opens]
-            columns = texts, passages[opens], np.maximum(low, bounds[texts]), np.minimum(high, bounds[texts + 1])
-            regions += zip(*(column.tolist() for column in columns))
+    def _regions(self, numbers: np.ndarray, bounds: np.ndarray) -> list[list[int]]:
+        """(text, passage, start, end) of the words in which a whole passage may lie around a collision of its seed."""
+        around = set()
+        for seeds, starts, width in self._collisions(numbers, *self._likely_starts(numbers, bounds)):
+            texts = np.searchsorted(bounds, np.minimum(starts + width // 2, len(numbers) - 1), "right") - 1
+            low, high = (end.clip(bounds[texts], bounds[texts + 1]) for end in self._surroundings(seeds, starts))
+            around.update(zip(*(column.tolist() for column in (texts, self._passages[seeds], low, high))))
+        regions: list[list[int]] = []
+        for text_no, passage, low, high in sorted(around):
+            if regions and regions[-1][:2] == [text_no, passage] and low <= regions[-1][3]:
+                regions[-1][3] = max(high, regions[-1][3])
+            else:
+                regions.append([text_no, passage, low, high])
         return regions
 
-    def _find_pairs(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where two adjacent words are also adjacent in the benchmark, and which of its pairs they are."""
-        places = np.flatnonzero((numbers[:-1] > 0) & (numbers[1:] > 0))
-        pair_numbers = pc.index_in(_word_pairs(numbers)[places], pa.array(self._known_pairs)).fill_null(-1).to_numpy()
-        return places[pair_numbers >= 0], pair_numbers[pair_numbers >= 0]
-
-
-def _word_pairs(numbers: np.ndarray) -> np.ndarray:
-    return numbers[:-1].astype(np.int64) << 32 | numbers[1:]
-
-
-def _possible_starts(pair_places: np.ndarray, n_words: int, group: _LengthClass) -> np.ndarray:
-    """The windows worth embedding: those within ``slack`` words of a place where a match can start.
-
-    An edit spoils at most two of a passage's word pairs, so a stretch with too few of the class's pairs cannot
-    match anything. This loses no match, and it does not tell which passage may match.
-    """
-    if group.min_pairs < 1:
-        return np.arange(n_words)
-    last_pairs = pair_places[group.min_pairs - 1 :]
-    earliest, latest = last_pairs + 2 - group.reach, pair_places[: len(last_pairs)]
-    dense = earliest <= latest
-    ends = np.minimum(latest[dense] + group.slack + 1, n_words)
-    starts = np.maximum(earliest[dense] - group.slack, np.append(0, ends)[:-1])
-    return expand_ranges(starts, ends - starts)[1]
+    def _surroundings(self, seeds: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The stretch that holds a passage, if its seed starts near a place."""
+        first, beyond = (starts - self._starts[seeds] + self._bounds[self._passages[seeds] + side] for side in (0, 1))
+        slack = self._max_edits(beyond - first) + self._max_edits(self._sizes[seeds])
+        return first - slack, beyond + slack
+
+    def _likely_starts(self, numbers: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Seeds and places that pass the screen. Where a text repeats a place's surroundings, the first will do."""
+        seeds, starts = self._screen.likely_starts(numbers)
+        low, high = (end.clip(0, len(numbers)) for end in self._surroundings(seeds, starts))
+        texts, last_texts = np.searchsorted(bounds, low, "left"), np.searchsorted(bounds, high, "right")
+        scope = np.where(texts == last_texts, texts, len(bounds) + np.arange(len(seeds)))
+        surroundings = RangeHasher(scramble(numbers))(low, high)
+        _, firsts = np.unique(surroundings + scramble(seeds << 32 | scope), return_index=True)
+        passing = firsts[self._screen.keeps_enough_pairs(numbers, seeds[firsts], starts[firsts])]
+        return seeds[passing], starts[passing]
+
+    def _collisions(
+        self, numbers: np.ndarray, screened: np.ndarray, likely: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+        """Seeds, the starts of windows that share an LSH key with them, and the width of those windows.
+
+        The window at a likely start is tried first, and those around it only if that does not collide with its seed.
+        Tables of all seeds would be many times the size of the benchmark, so they are made for those in question.
+        """
+        for grade in np.unique(self._grades[screened]).tolist():
+            wanted, places = (column[self._grades[screened] == grade] for column in (screened, likely))
+            seeds = np.unique(wanted)
+            index = WindowIndex(self._patterns(seeds), self._walks[grade])
+            for reach in (0, 2):
+                margins = reach * self._max_edits(self._sizes[wanted])
+                starts = np.unique(expand_ranges(places - margins, 2 * margins + 1)[1].clip(0, len(numbers) - 1))
+                windows, members = index.collisions(numbers, starts)
+                yield seeds[members], starts[windows], index.walks.width
+                missed = ~np.isin((wanted << 32) + places, (seeds[members] << 32) + starts[windows])
+                wanted, places = wanted[missed], places[missed]
+
+    def _patterns(self, seeds: np.ndarray) -> list[np.ndarray]:
+        return [self._words[start : start + size] for start, size in zip(self._starts[seeds], self._sizes[seeds])]
+
+    def _max_edits(self, n_words: np.ndarray | int) -> np.ndarray:
+        return np.floor(n_words * self._edit_share + 1e-9).astype(np.int64)
+
+
+def _verify(pattern: np.ndarray, words: np.ndarray) -> tuple[int, int]:
+    """The ``closest_match``. Most leaks are unedited, and a search of the bytes finds those far sooner."""
+    start, rest = divmod(words.tobytes().find(pattern.tobytes()), words.itemsize)
+    return (0, start + len(pattern)) if rest == 0 else closest_match(pattern.tolist(), words.tolist())

@@ -16,6 +16,7 @@ from marketloom.llm import (
     manifest,
     mixing,
     pii,
+    pii_examples,
     postorder_log,
     simhash,
     substring_dedup,
@@ -24,7 +25,7 @@ from marketloom.llm import (
     url_filter,
 )
 from marketloom.llm.corpus import read_table
-from marketloom.llm.pii_spans import KINDS
+from marketloom.llm.pii_spans import STRICT_KINDS
 from marketloom.llm.subwords import SubwordClassifier
 from marketloom.llm.url_filter import ALLOW, BLOCK, Rule
 
@@ -63,13 +64,13 @@ def url_verdict_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document is ``contaminated``, by which benchmark items, and the fewest word edits of a match."""
+    """Whether each document is ``contaminated``, by which items, with how few edits, and of which it has only lines."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     return decontamination.find_leaks(docs, benchmark).select(
-        "doc_id",
-        (F.size("leaks") > 0).alias("contaminated"),
+        *("doc_id", "contaminated"),
         F.array_distinct("leaks.item_id").alias("item_ids"),
         F.array_min("leaks.edits").alias("min_edits"),
+        F.array_distinct("partial_leaks.item_id").alias("partial_item_ids"),
     )
 
 
@@ -114,7 +115,13 @@ def pii_report(docs: DataFrame, annotated: DataFrame) -> DataFrame:
     found = pii.find_pii(docs, pii.train_pii_model(annotated))
     found = found.withColumn("strict", F.filter("spans", lambda span: span["probability"].isNull()))
     digest = F.sha2(listed("strict"), 256).alias("base_sha256")
-    return found.select("doc_id", *map(count_of, KINDS), digest, listed("spans").alias("spans"))
+    return found.select("doc_id", *map(count_of, STRICT_KINDS), digest, listed("spans").alias("spans"))
+
+
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``pii_report`` of all documents, by a model learnt from synthetic examples in their own words."""
+    docs = read_table(spark, data_dir, "documents")
+    return pii_report(docs, pii_examples.synthetic_examples(docs))
 
 
 def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:

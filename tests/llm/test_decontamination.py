@@ -1,34 +1,37 @@
 """Decontamination against a plain edit-distance table."""
 
 import random
+import re
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from marketloom.llm import queries
-from marketloom.llm.cgk import closest_match
+from marketloom.llm.cgk import closest_match, edited_copy
 from marketloom.llm.decontamination import LeakRules, drop_contaminated, find_leaks
 from marketloom.llm.leak_index import LeakIndex
+from marketloom.llm.rare_grams import RareGramScreen
 from tests.compare import sample_data
 from tests.llm.corpora import assert_columns_untouched, documents, prose, words
 
 
 def least_edits(pattern: list, text: list) -> int:
-    row = [0] * (len(text) + 1)
+    places, text = np.arange(len(text) + 1), np.array(text, object)
+    row = 0 * places
     for count, wanted in enumerate(pattern, 1):
-        above, row = row, [count]
-        for place, word in enumerate(text):
-            row.append(min(above[place] + (word != wanted), above[place + 1] + 1, row[-1] + 1))
-    return min(row)
+        without_inserts = np.append(count, np.minimum(row[:-1] + (text != wanted), row[1:] + 1))
+        row = np.minimum.accumulate(without_inserts - places) + places
+    return int(row.min())
 
 
 def corrupted(item: list[str], n_edits: int, draw: random.Random) -> list[str]:
     """The item with made-up edits."""
     copy = list(item)
     for _ in range(n_edits):
-        place, (dropped, added) = draw.randrange(len(copy)), draw.choice([(1, 0), (1, 1), (0, 1)])
+        place, (dropped, added) = draw.randrange(len(copy) or 1), draw.choice([(1, 0), (1, 1), (0, 1)])
         copy[place : place + dropped] = words(added, draw.getrandbits(30))
     return copy
 
@@ -61,11 +64,63 @@ def test_recall_and_precision_against_brute_force():
     assert 300 < n_true < 550 and sum(map(bool, found)) >= 0.95 * n_true
 
 
-def test_a_very_long_item_is_found_whole_edited_or_in_part():
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.lists(st.integers(1, 4), min_size=1, max_size=30), st.sampled_from([0.2, 0.5]), st.integers(0, 99))
+def test_screen_passes_every_copy_within_the_edits(pattern, edit_share, seed):
+    pattern, edits = np.array(pattern), int(len(pattern) * edit_share)
+    screen = RareGramScreen(pattern, np.array([0]), np.array([len(pattern)]), np.array([edits]))
+    _, starts = screen.likely_starts(np.pad(edited_copy(pattern, edits, np.random.default_rng(seed)), 50))
+    assert (abs(starts - 50) <= edits).any()
+
+
+def test_screen_passes_hardly_any_clean_text_however_many_the_sequences():
+    draw = np.random.default_rng(1)
+    sequences, text = (draw.zipf(1.2, size) % 20_000 + 1 for size in (30 * 20_000, 200_000))
+    screen = RareGramScreen(sequences, np.arange(20_000) * 30, np.full(20_000, 30), np.full(20_000, 6))
+    assert len(screen.likely_starts(text)[0]) < 20
+
+
+def test_a_very_long_item_is_found_whole_or_edited_but_not_by_a_part():
     item = words(5000, 1)
     texts = [item, corrupted(item, 1000, random.Random(1)), item[700:900], words(5000, 2)]
     found = LeakIndex([7], pa.array([" ".join(item)]), 0.2, 0.97, 1).search(pa.array(map(" ".join, texts)))
-    assert [{leak["item_id"] for leak in leaks} for leaks in found.to_pylist()] == [{7}, {7}, {7}, set()]
+    edits = [[leak["edits"] for leak in leaks] for leaks in found.to_pylist()]
+    assert edits == [[0], [least_edits(item, texts[1])], [], []]
+
+
+def test_one_rule_holds_for_items_of_every_length_and_script(spark):
+    # The exam questions are made up for the test.
+    draw, instruction = random.Random(4), "Choose the best answer to each of the following questions"
+    texts = ["Zygomatic", "Define zygomatic arch", *(prose(size, size) for size in (5, 12, 64, 65, 129, 500))]
+    texts += ["下列哪一项不是哺乳动物的特征？请从四个选项中选出最恰当的答案。", f"{instruction}\n{prose(40, 7)}"]
+    items = [re.findall(r"[一-鿿]|[^\W一-鿿]+", text.lower()) for text in texts]
+    bodies = [*items, *(item[: len(item) // 2 + 1] for item in items), instruction.lower().split()]
+    bodies += [corrupted(item, len(item) // 5 + more, draw) for item in items for more in (0, 0, 0, 0, 2, 9)]
+    bodies = [words(9, 900 + number) + body + words(9, 2900 + number) for number, body in enumerate(bodies)]
+    distances = {(d, i): least_edits(item, body) for d, body in enumerate(bodies) for i, item in enumerate(items)}
+    true = {(*pair, edits) for pair, edits in distances.items() if edits <= len(items[pair[1]]) // 5}
+
+    docs = documents(spark, enumerate(re.sub("(?<=[一-鿿]) ", "", " ".join(body)) for body in bodies))
+    rows = sorted(find_leaks(docs, benchmark(spark, list(enumerate(texts)))).collect())
+    found = {(row.doc_id, leak.item_id, leak.edits) for row in rows for leak in row.leaks}
+    print(f"found {len(found)} of {len(true)}")
+    assert {leak for leak in true if leak[2] == 0} <= found <= true and len(found) >= 0.95 * len(true)
+    quiz = rows[2 * len(items)]
+    assert (quiz.contaminated, [leak[:3] for leak in quiz.partial_leaks]) == (False, [(9, 0, 10)])
+
+
+def test_lines_contaminate_only_if_asked_for_and_if_they_are_much_of_one_item(spark):
+    first, second, third, shared = (prose(12, seed) for seed in range(4))
+    items = benchmark(spark, [(1, f"{first}\n{second}\n{third}"), (2, f"{shared}\nx y z w"), (3, f"{shared}\np q r s")])
+    docs = documents(spark, [(1, first), (2, f"{first}\n{third}"), (3, shared)])
+    assert drop_contaminated(docs, items).count() == 3
+    assert {row.doc_id for row in drop_contaminated(docs, items, LeakRules(partial_share=0.5)).collect()} == {1, 3}
+
+
+def test_of_equally_close_matches_the_first_is_reported():
+    item = prose(10, 1)
+    (leaks,) = LeakIndex([1], pa.array([item]), 0.2, 0.97, 1).search(pa.array([f"x {item} {prose(500, 2)} {item}"]))
+    assert [leak["end_word"] for leak in leaks.as_py()] == [11]
 
 
 def test_every_verbatim_item_in_the_sample_is_found(spark):
@@ -80,17 +135,18 @@ def test_every_verbatim_item_in_the_sample_is_found(spark):
 
 def test_odd_rows_in_one_block_or_several(spark):
     item, question, answer = prose(30, 1), prose(12, 2), prose(40, 3)
-    too_short = [(3, None), (4, "?!"), (5, "ka lo")]
-    items = benchmark(spark, [(1, item), (1, item), (None, f"{question}\n{answer}"), *too_short])
-    expected = {1: [(1, 0, 30)], None: [(None, 0, 12)], 2: [(1, 0, 30)]}
+    short = [(3, None), (4, "?!"), (5, "Quo vadis")]
+    items = benchmark(spark, [(1, item), (1, item), (None, f"{question}\n{answer}"), *short])
     first_half, second_half = (" ".join(half) for half in (item.split()[:15], item.split()[15:]))
-    leaking = [(1, item.upper().replace(" ", "”,\n")), (None, question), (2, f"{prose(150_000, 4)} {item}")] * 2
-    clean = [(3, None), (4, ""), (5, first_half), (6, second_half), (7, "ka lo ?!"), (7, "ka lo ?!")]
+    leaking = [(1, item.upper().replace(" ", "”,\n")), (7, "quo vadis?"), (2, f"{prose(150_000, 4)} {item}")] * 2
+    clean = [(None, question), (None, question), (3, None), (4, ""), (5, first_half), (6, second_half), (8, "?!")]
     docs = documents(spark, leaking + clean)
     for rules in (LeakRules(), LeakRules(block_bytes=200)):
-        found = [(row.doc_id, [leak[:3] for leak in row.leaks]) for row in find_leaks(docs, items, rules).collect()]
-        assert len(found) == 12
-        assert {doc_id: leaks for doc_id, leaks in found if leaks} == expected
+        rows = find_leaks(docs, items, rules).collect()
+        assert len(rows) == 13
+        whole = sorted((row.doc_id, *leak[:3]) for row in rows for leak in row.leaks)
+        assert whole == sorted([(1, 1, 0, 30), (2, 1, 0, 30), (7, 5, 0, 2)] * 2)
+        assert [(row.doc_id, *leak[:3]) for row in rows for leak in row.partial_leaks] == [(None, None, 0, 12)] * 2
     kept = assert_columns_untouched(drop_contaminated(docs.orderBy("doc_id").coalesce(1), items), docs)
     assert [(row.doc_id, row.text) for row in kept] == clean
 
@@ -99,3 +155,4 @@ def test_empty_tables(spark):
     assert drop_contaminated(documents(spark, [(1, "ka")]), benchmark(spark, [])).count() == 1
     assert find_leaks(documents(spark, []), benchmark(spark, [(1, prose(9, 1))])).collect() == []
     assert find_leaks(documents(spark, [(1, None)]), benchmark(spark, [(1, prose(9, 1))])).first().leaks == []
+    assert drop_contaminated(documents(spark, [(1, "ka")]), benchmark(spark, [(1, "?!")])).count() == 1
