@@ -2,7 +2,8 @@
 
 A stage takes the session, the documents, and the data folder that holds ``labels`` and ``benchmark``. It returns
 documents with the columns it was given, whatever those are. No rows give no rows; a null text counts as empty
-and stays null; rows with null or repeated ids are judged like any other.
+and stays null; rows with null or repeated ids are judged like any other. A text of any length is read whole, which
+takes a task about 50 times its size in memory. Ties are settled as each operator states.
 """
 
 import argparse
@@ -33,8 +34,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the folder's benchmark."""
-    return decontamination.drop_contaminated(docs, corpus.read_table(spark, sf_dir, "benchmark"))
+    """Drop the documents that contain an item of the folder's benchmark, or lines that make up half of one.
+
+    Dropping shared lines may have taken the rest of an item that many documents quote.
+    """
+    rules = decontamination.LeakRules(partial_share=0.5)
+    return decontamination.drop_contaminated(docs, corpus.read_table(spark, sf_dir, "benchmark"), rules)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
