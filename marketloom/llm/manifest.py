@@ -61,6 +61,8 @@ class Manifest:
         crown = F.lit(CROWN).alias("tree"), F.lit(self.n_trees).alias("n_leaves")
         top = spark.range(1).select(*crown, F.array().cast(PROOF).alias("proof"))
         subroots = self.trees.select(*crown, F.col("tree").alias("index"), F.struct(*self.trees.columns).alias("own"))
+        # Stored, or the optimizer would fold their constant keys away and leave joins without any key.
+        top, subroots = materialize(top), with_known_size(subroots, "manifest-subroots")
         tops = postorder_log.extract_proofs(subroots, self.log, top, arity, height_of(self.n_trees, arity))
         tops = materialize(tops.select("own.tree", "own.n_leaves", "own.subroot", "proof"))
         requests = self.leaves if leaves is None else materialize(leaves)
@@ -79,7 +81,8 @@ class Manifest:
         equal = self.leaves.groupBy(key, F.col("leaf").alias("shown")).agg(F.min(entry).alias("entry"))
         matched = materialize(shown.join(equal, ["key", "shown"], "left"))
         namesakes = self.leaves.groupBy(key).agg(F.min(entry).alias("entry"))
-        altered = materialize(skew.salted_join(matched.where(F.isnull("entry")).drop("entry"), namesakes, ["key"], "left"))
+        unmatched = matched.where(F.isnull("entry")).drop("entry")
+        altered = materialize(skew.salted_join(unmatched, namesakes, ["key"], "left"))
 
         known = matched.unionByName(altered).where(F.isnotnull("entry")).select("key", "shown", "copies", "entry.*")
         rows = self.proofs(known).unionByName(altered.where(F.isnull("entry")), allowMissingColumns=True)
@@ -123,7 +126,8 @@ def build_manifest(docs: DataFrame, layout: ManifestLayout = ManifestLayout()) -
     groups = with_known_size(groups, "manifest-groups")
     n_trees, most_leaves = groups.agg(F.count("*"), F.zeroifnull(F.max("n_leaves"))).first()
     index = (F.col("place") - F.col("first")).alias("index")
-    leaves = materialize(skew.salted_join(ranked, groups, ["group"]).select("doc_id", "leaf", "tree", "n_leaves", index))
+    placed = skew.salted_join(ranked, groups, ["group"])
+    leaves = materialize(placed.select("doc_id", "leaf", "tree", "n_leaves", index))
 
     def build(bottom: DataFrame, n_leaves: int) -> tuple[DataFrame, DataFrame]:
         bottom = bottom.toDF("tree", "n_leaves", "index", "digest")

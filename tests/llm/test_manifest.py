@@ -1,11 +1,13 @@
 """Merkle manifests against trees built in memory. Some texts here are deliberately tampered with."""
 
+import re
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from marketloom.llm import postorder_log, queries
+from marketloom.cluster import materialize
+from marketloom.llm import manifest, postorder_log, queries
 from marketloom.llm.manifest import Manifest, ManifestLayout, build_manifest
 from tests.builders import frame
 from tests.llm.corpora import prose, tally
@@ -46,7 +48,8 @@ def test_builders_of_several_tiers_write_one_gapless_postorder_log(spark):
 
 
 def test_saved_manifest_judges_repeated_null_and_unknown_ids_and_proves_chosen_rows(spark, out):
-    rows = [(1, "web", "en", 1, "a")] * 3 + [(1, "web", "de", 1, "b"), (None, "web", "en", 1, "c"), (2, None, None, 0, "")]
+    rows = [(1, "web", "en", 1, "a")] * 3
+    rows += [(1, "web", "de", 1, "b"), (None, "web", "en", 1, "c"), (2, None, None, 0, "")]
     built = build_manifest(table(rows), ManifestLayout(arity=2, builder_levels=1))
     built.save(out)
     with pytest.raises(Exception, match="already exists"):
@@ -62,6 +65,16 @@ def test_saved_manifest_judges_repeated_null_and_unknown_ids_and_proves_chosen_r
     assert proven.select(postorder_log.fold(F.col("leaf"), F.col("proof"))).collect() == [(built.root,)]
 
 
+def test_no_step_joins_without_a_key(spark, monkeypatch, capsys):
+    def explained(rows):
+        rows.explain()
+        return materialize(rows)
+
+    monkeypatch.setattr(manifest, "materialize", explained)
+    build_manifest(table([(1, "web", "en", 1, "a"), (2, "web", "de", 1, "b")])).proofs().explain()
+    assert not re.search("Cartesian|NestedLoop", capsys.readouterr().out)
+
+
 def test_a_lone_row_is_its_own_root(spark):
     row = (5, "web", "en", 1, "é")
     leaf = leaf_of(dict(zip(FIELDS, row)))
