@@ -2,10 +2,11 @@
 
 A text's fingerprint is its bytes read as a polynomial modulo a prime. Chunks are hashed on their own, on any
 task; multiplied by the base to the power of the bytes before them, their hashes add up to the fingerprint.
-Documents with equal fingerprints are then compared chunk by chunk, so a collision never merges two texts.
+Documents with equal fingerprints are then compared chunk by chunk, so a collision never merges two texts. Only
+their text is shuffled.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
 import numpy as np
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.cluster import materialize
-from marketloom.llm import corpus, skew
+from marketloom.llm import corpus, sieve, skew
 from marketloom.llm.corpus import KEY
 from marketloom.llm.text_arrays import raw_bytes
 
@@ -25,26 +26,32 @@ BASE = 1_000_000_000_000_000_003
 
 def drop_exact_copies(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """One row, with all its columns, for each different text: the one that ``exact_copies`` keeps."""
-    kept = exact_copies(docs, chunk_bytes).where("kept")
-    return corpus.packed(docs).join(kept, KEY, "semi").dropDuplicates(KEY).select("row.*")
+    return sieve.drop_documents(docs, exact_copies(docs, chunk_bytes).where(~F.col("kept")))
 
 
-def exact_copies(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES, modulus: int = MERSENNE_61) -> DataFrame:
+def exact_copies(
+    docs: DataFrame, chunk_bytes: int = CHUNK_BYTES, modulus: int = MERSENNE_61, described_by: Sequence[Column] = ()
+) -> DataFrame:
     """Per document: ``KEY``, doc_id, the ``keep_id`` that stays for its text, ``group_size``, and if it is ``kept``.
 
     Of byte-identical texts the one with the largest id stays. Null and empty texts are equal, a null id is the
-    smallest, and repeated rows are one document, reported once. ``chunk_bytes`` and ``modulus`` change only the cost.
+    smallest, repeated rows are one document, reported once, and no rows give none. ``chunk_bytes`` and ``modulus``
+    change only the cost. ``described_by`` adds columns that depend on the text alone, without another scan.
     """
-    return _settle(docs, chunk_bytes, modulus).select(
+    prints = fingerprints(docs, chunk_bytes, modulus, described_by)
+    return _settle(docs, prints, chunk_bytes).select(
         *KEY,
         corpus.id_of().alias("doc_id"),
         corpus.id_of("leader.doc_key").alias("keep_id"),
         "group_size",
         (F.col("document") == F.col("leader")).alias("kept"),
+        *docs.select(*described_by).columns,
     )
 
 
-def fingerprints(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES, modulus: int = MERSENNE_61) -> DataFrame:
+def fingerprints(
+    docs: DataFrame, chunk_bytes: int = CHUNK_BYTES, modulus: int = MERSENNE_61, described_by: Sequence[Column] = ()
+) -> DataFrame:
     """Per document: its ``KEY``, ``n_bytes``, and the ``fingerprint``, sum of byte[i] * BASE^i modulo ``modulus``."""
     if not (0 < chunk_bytes <= 2**24 and 0 < modulus < 2**63):
         raise ValueError("chunk_bytes must be 1 to 2^24 and modulus 1 to 2^63 - 1, or the sums would overflow")
@@ -60,12 +67,12 @@ def fingerprints(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES, modulus: int =
                 hashes.append(((high << 32) + low) * pow(BASE, place, modulus) % modulus)
             yield pa.array(hashes, pa.int64())
 
-    chunks = _chunks(docs, chunk_bytes)
-    is_huge = F.col("n_bytes") > chunk_bytes
+    chunks = _chunks(corpus.keyed(docs, _data(), *described_by), chunk_bytes)
+    is_huge, document = F.col("n_bytes") > chunk_bytes, chunks.drop("place", "chunk").columns
     spread = chunks.where(~is_huge).unionByName(chunks.where(is_huge).repartition(*KEY, "place"))
-    terms = spread.select(*KEY, "n_bytes", "place", shifted_hash("chunk", "place").alias("term"))
+    terms = spread.select(*document, "place", shifted_hash("chunk", "place").alias("term"))
     total = F.sum(F.col("term").cast("decimal(20, 0)")) % F.lit(modulus)
-    return terms.distinct().groupBy(*KEY, "n_bytes").agg(total.cast("long").alias("fingerprint"))
+    return terms.distinct().groupBy(*document).agg(total.cast("long").alias("fingerprint"))
 
 
 def _power_halves(count: int, modulus: int) -> np.ndarray:
@@ -76,29 +83,33 @@ def _power_halves(count: int, modulus: int) -> np.ndarray:
     return np.stack(np.divmod(np.array(powers, np.uint64), np.uint64(2**32)))
 
 
-def _chunks(docs: DataFrame, chunk_bytes: int) -> DataFrame:
-    """Every text as rows of a ``chunk`` and its ``place`` in bytes. An empty text has one empty chunk."""
-    texts = corpus.keyed(docs, corpus.whole_text().cast("binary").alias("data")).withColumn("n_bytes", F.length("data"))
+def _data() -> Column:
+    return corpus.whole_text().cast("binary").alias("data")
+
+
+def _chunks(texts: DataFrame, chunk_bytes: int) -> DataFrame:
+    """The ``data`` of every row as rows of a ``chunk`` and its ``place`` in bytes. No bytes make one empty chunk."""
+    texts = texts.withColumn("n_bytes", F.length("data"))
     places = F.sequence(F.lit(0), F.greatest(F.col("n_bytes") - 1, F.lit(0)), F.lit(chunk_bytes))
 
     def cut(data: Column) -> Column:
         return F.transform(places, lambda place: F.substring(data, place + 1, chunk_bytes))
 
     # As a lambda's argument the bytes are read once; as a column they would be copied whole for every chunk.
-    chunks = texts.select(*KEY, "n_bytes", F.posexplode(F.transform(F.array("data"), cut)[0]).alias("place", "chunk"))
-    return chunks.withColumn("place", F.col("place") * chunk_bytes)
+    chunks = texts.select("*", F.posexplode(F.transform(F.array("data"), cut)[0]).alias("place", "chunk"))
+    return chunks.withColumn("place", F.col("place") * chunk_bytes).drop("data")
 
 
-def _settle(docs: DataFrame, chunk_bytes: int, modulus: int) -> DataFrame:
+def _settle(docs: DataFrame, prints: DataFrame, chunk_bytes: int) -> DataFrame:
     """Every ``document`` with the ``leader`` and ``group_size`` of its text.
 
     Documents that differ from the leader of their fingerprint elect a new one among themselves, until none is left.
     """
-    pending = materialize(fingerprints(docs, chunk_bytes, modulus).withColumn("document", F.struct(*KEY)))
+    pending = materialize(prints.withColumn("document", F.struct(*KEY)))
     settled = []
     while True:
         led = materialize(skew.with_leaders(pending, ["fingerprint", "n_bytes"], "document", F.max))
-        strangers = materialize(_unlike_their_leader(led, _chunks(docs, chunk_bytes)))
+        strangers = materialize(_unlike_their_leader(led, docs, chunk_bytes))
         if not strangers.count():
             return reduce(DataFrame.unionByName, settled, led)
         losses = strangers.groupBy("leader").agg(F.count("*").alias("n_lost"))
@@ -107,9 +118,10 @@ def _settle(docs: DataFrame, chunk_bytes: int, modulus: int) -> DataFrame:
         pending = materialize(pending.join(strangers, KEY, "semi"))
 
 
-def _unlike_their_leader(led: DataFrame, chunks: DataFrame) -> DataFrame:
+def _unlike_their_leader(led: DataFrame, docs: DataFrame, chunk_bytes: int) -> DataFrame:
     """The documents with a chunk that differs from their leader's. Chunks stream past it in a merge join."""
     suspects = led.where(F.col("group_size") > 1).select(*KEY, "leader")
+    chunks = _chunks(sieve.sift_in_turn(docs, suspects, _data()), chunk_bytes)
     leads = F.struct(*KEY) == F.col("leader")
     pieces = materialize(chunks.join(suspects, KEY).select(*KEY, "leader", "place", "chunk"))
     originals = pieces.where(leads).select("leader", "place", F.col("chunk").alias("original")).distinct()

@@ -134,9 +134,8 @@ def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_copy_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one that stays of all with its text, and a digest of that text."""
-    docs = read_table(spark, data_dir, "documents")
-    digests = corpus.keyed(docs, F.sha2(corpus.whole_text(), 256).alias("text_sha256")).distinct()
-    return exact_dedup.exact_copies(docs).join(digests, corpus.KEY).drop(*corpus.KEY)
+    digest = F.sha2(corpus.whole_text(), 256).alias("text_sha256")
+    return exact_dedup.exact_copies(read_table(spark, data_dir, "documents"), described_by=[digest]).drop(*corpus.KEY)
 
 
 def near_copy_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,12 +5,17 @@ broadcast. A row whose bits are not set has no decision and stays where it was r
 which is exact, so a false positive costs time and changes no result.
 """
 
-from pyspark.sql import DataFrame
+import math
+from functools import reduce
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.cluster import materialize
 from marketloom.llm import corpus
 from marketloom.llm.corpus import KEY
+from marketloom.sources.tables import with_known_size
 
 # With four ids in a word of 64 bits, and two bits for each, about 2% of the other rows pass.
 IDS_PER_WORD = 4
@@ -37,6 +42,23 @@ def sift(rows: DataFrame, ids: DataFrame, max_words: int = MAX_WORDS) -> tuple[D
     return rows.join(words, passes, "semi"), rows.join(words, passes, "anti")
 
 
+def sift_in_turn(docs: DataFrame, ids: DataFrame, *columns: Column, max_words: int = MAX_WORDS) -> DataFrame:
+    """The ``KEY`` and ``columns`` of the rows that may be among the stored ``ids``, however many those are.
+
+    Where one filter cannot hold them, the input files are dealt into groups, and each group is sifted in turn by the
+    ids that it holds. So every text is still read once. Rows that do not come from files are grouped by id.
+    """
+    n_groups = math.ceil(ids.count() / (max_words * IDS_PER_WORD))
+    if n_groups <= 1:
+        return sift(corpus.keyed(docs, *columns), ids, max_words)[0]
+    rows = corpus.keyed(docs, *columns, F.pmod(F.hash(_origin(docs)), F.lit(n_groups)).alias("sieve_group"))
+    held = rows.select("doc_key", "sieve_group").distinct().join(ids.select("doc_key").distinct(), "doc_key")
+    held = with_known_size(held.hint("rebalance", "sieve_group"), "sifted-ids", folders_by=["sieve_group"])
+    groups = (F.col("sieve_group") == number for number in range(n_groups))
+    parts = [materialize(sift(rows.where(group), held.where(group), max_words)[0]) for group in groups]
+    return reduce(DataFrame.union, parts).drop("sieve_group")
+
+
 def with_decisions(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """Every row of ``docs``, packed, with the columns of its ``KEY``'s row in ``decisions``; nulls if it has none."""
     decisions = materialize(decisions)
@@ -50,3 +72,11 @@ def drop_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     repeated = rows.groupBy("doc_key").count().where(F.col("count") > 1)
     concerned, others = sift(rows, materialize(unwanted.select("doc_key").union(repeated.select("doc_key"))))
     return concerned.join(unwanted, KEY, "anti").dropDuplicates(KEY).unionByName(others).select("row.*")
+
+
+def _origin(docs: DataFrame) -> Column:
+    """A filter on a row's file spares the scan all other files."""
+    try:
+        return docs.metadataColumn("_metadata")["file_path"]
+    except AnalysisException:
+        return F.col("doc_id")

@@ -22,6 +22,16 @@ def test_no_wanted_row_is_missed_however_full_the_filter(spark, max_words, most_
     assert len(concerned) <= most_passing
 
 
+@pytest.mark.parametrize("from_files", [True, False])
+def test_ids_too_many_for_one_filter_are_still_sifted(spark, out, from_files):
+    docs, ids = spark.range(10_000).selectExpr("id AS doc_id", "'' AS text"), spark.range(0, 10_000, 10).toDF("doc_key")
+    if from_files:
+        docs.repartition(20).write.parquet(out)
+        docs = spark.read.parquet(out)
+    concerned = keys(sieve.sift_in_turn(docs, ids, max_words=63))
+    assert set(keys(ids)) <= set(concerned) and len(set(concerned)) == len(concerned) <= 1400
+
+
 def test_without_ids_no_row_passes(spark):
     rows = spark.range(50).toDF("doc_key")
     assert [part.count() for part in sieve.sift(rows, rows.limit(0))] == [0, 50]
