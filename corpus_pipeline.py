@@ -34,11 +34,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the folder's benchmark, or lines that make up half of one.
+    """Drop the documents that contain an item of the folder's benchmark, or lines that make up a quarter of one.
 
     Dropping shared lines may have taken the rest of an item that many documents quote.
     """
-    rules = decontamination.LeakRules(partial_share=0.5)
+    rules = decontamination.LeakRules(partial_share=0.25)
     return decontamination.drop_contaminated(docs, corpus.read_table(spark, sf_dir, "benchmark"), rules)
 
 
