@@ -48,9 +48,11 @@ def sift_in_turn(docs: DataFrame, ids: DataFrame, *columns: Column, max_words: i
     Where one filter cannot hold them, the input files are dealt into groups, and each group is sifted in turn by the
     ids that it holds. So every text is still read once. Rows that do not come from files are grouped by id.
     """
-    n_groups = math.ceil(ids.count() / (max_words * IDS_PER_WORD))
-    if n_groups <= 1:
+    n_filters = math.ceil(ids.count() / (max_words * IDS_PER_WORD))
+    if n_filters <= 1:
         return sift(corpus.keyed(docs, *columns), ids, max_words)[0]
+    # Groups of files come out uneven, so each is planned to half fill its filter.
+    n_groups = 2 * n_filters
     rows = corpus.keyed(docs, *columns, F.pmod(F.hash(_origin(docs)), F.lit(n_groups)).alias("sieve_group"))
     held = rows.select("doc_key", "sieve_group").distinct().join(ids.select("doc_key").distinct(), "doc_key")
     held = with_known_size(held.hint("rebalance", "sieve_group"), "sifted-ids", folders_by=["sieve_group"])
