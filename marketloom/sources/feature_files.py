@@ -49,15 +49,15 @@ def write_feature_files(rows: DataFrame, folder: str) -> None:
 def read_feature_files(
     spark: SparkSession, folder: str, tickers: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """One row per asset and day of the feature files below a folder, or those of some ``tickers``; and their layouts.
+    """The dated lines of the feature files below a folder, or of those of some ``tickers``; and their layouts.
 
-    Headers match in any case, so ``SMA_50`` is ``sma_50``. Of a repeated day the later line counts.
+    Headers match in any case, so ``SMA_50`` is ``sma_50``. A day that a file repeats is repeated here.
     """
     lines, layouts = price_files.read_price_files(spark, folder, FEATURE_COLUMNS)
     if tickers is not None:
         layouts = layouts.join(tickers, "ticker", "left_semi")
-    days = price_files.last_line_per_day(price_files.parse_price_lines(lines, price_files.usable(layouts)))
-    return days.drop("written_at", "n_lines").withColumn("above_sma_50", F.col("above_sma_50").try_cast("int")), layouts
+    dated = price_files.parse_price_lines(lines, price_files.usable(layouts)).where(F.isnotnull("trade_date"))
+    return dated.withColumn("above_sma_50", F.col("above_sma_50").try_cast("int")), layouts
 
 
 def lacks_nothing() -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 def sample_data(name: str) -> str:
     """One of the sample folders, such as 'sf0.01'."""
     if "TEST_DATA_DIR" not in os.environ:
-        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds the samples sf0.001 and sf0.01")
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds the samples sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
