@@ -54,6 +54,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS, hash_bits: int =
     a smaller id, or further left in the same one. Ranges may overlap. The result is exact for any ``hash_bits``.
 
     Null, empty and short texts have no windows. Repeated rows are one document, and a null id is the smallest.
+    A text of any length is read whole, and no rows give no ranges.
     """
     if window < 2:
         raise ValueError("A window needs at least two words")
