@@ -50,9 +50,14 @@ def id_of(doc_key: str = "doc_key") -> Column:
     return F.nullif(F.col(doc_key), F.lit(_NULL_ID))
 
 
+def whole_row() -> Column:
+    """The struct ``row`` of all columns, in which they cannot clash with working columns."""
+    return F.struct("*").alias("row")
+
+
 def packed(docs: DataFrame) -> DataFrame:
-    """The ``KEY`` and the struct ``row`` of all columns, in which they cannot clash with working columns."""
-    return keyed(docs, F.struct("*").alias("row"))
+    """The ``KEY`` and the ``whole_row``."""
+    return keyed(docs, whole_row())
 
 
 def packed_text() -> Column:

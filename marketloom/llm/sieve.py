@@ -3,9 +3,13 @@
 The ids that a decision concerns set bits in a Bloom filter of bounded size, made of built-in functions and
 broadcast. A row whose bits are not set has no decision and stays where it was read. Only the rest enter the join,
 which is exact, so a false positive costs time and changes no result.
+
+Where one filter cannot hold the ids, the input files are dealt into groups, and each is sifted in turn by a filter
+of its own. Sifted rows then pass through the shared folder, but still not through a shuffle.
 """
 
 import math
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -43,37 +47,54 @@ def sift(rows: DataFrame, ids: DataFrame, max_words: int = MAX_WORDS) -> tuple[D
 
 
 def sift_in_turn(docs: DataFrame, ids: DataFrame, *columns: Column, max_words: int = MAX_WORDS) -> DataFrame:
-    """The ``KEY`` and ``columns`` of the rows that may be among the stored ``ids``, however many those are.
+    """The ``KEY`` and ``columns`` of the rows that may be among the stored ``ids``, however many those are."""
+    return _gathered([concerned for concerned, _ in _turns(docs, ids, columns, max_words)])
+
+
+def split_in_turn(docs: DataFrame, ids: DataFrame, max_words: int = MAX_WORDS) -> tuple[DataFrame, DataFrame]:
+    """The packed rows that may be among the stored ``ids``, however many those are, and the rows that are not."""
+    concerned, others = zip(*_turns(docs, ids, [corpus.whole_row()], max_words))
+    return _gathered(concerned), _gathered(others)
 
-    Where one filter cannot hold them, the input files are dealt into groups, and each group is sifted in turn by the
-    ids that it holds. So every text is still read once. Rows that do not come from files are grouped by id.
+
+def with_decisions(docs: DataFrame, decisions: DataFrame, max_words: int = MAX_WORDS) -> DataFrame:
+    """Every row of ``docs``, packed, with the columns of its ``KEY``'s row in ``decisions``; nulls if it has none."""
+    decisions = materialize(decisions)
+    concerned, others = split_in_turn(docs, decisions, max_words)
+    return concerned.join(decisions, KEY, "left").unionByName(others, allowMissingColumns=True)
+
+
+def drop_documents(docs: DataFrame, unwanted: DataFrame, max_words: int = MAX_WORDS) -> DataFrame:
+    """One row, with all its columns, of each document whose ``KEY`` is not in ``unwanted``."""
+    unwanted = materialize(unwanted.select(*KEY))
+    repeated = corpus.keyed(docs).groupBy("doc_key").count().where(F.col("count") > 1)
+    ids = materialize(unwanted.select("doc_key").union(repeated.select("doc_key")))
+    concerned, others = split_in_turn(docs, ids, max_words)
+    return concerned.join(unwanted, KEY, "anti").dropDuplicates(KEY).unionByName(others).select("row.*")
+
+
+def _turns(
+    docs: DataFrame, ids: DataFrame, columns: Sequence[Column], max_words: int
+) -> list[tuple[DataFrame, DataFrame]]:
+    """The result of ``sift`` for each group of input files, by the ids that the group holds.
+
+    There is one group while one filter can hold all ids. Rows that do not come from files are grouped by id.
     """
     n_filters = math.ceil(ids.count() / (max_words * IDS_PER_WORD))
     if n_filters <= 1:
-        return sift(corpus.keyed(docs, *columns), ids, max_words)[0]
+        return [sift(corpus.keyed(docs, *columns), ids, max_words)]
     # Groups of files come out uneven, so each is planned to half fill its filter.
     n_groups = 2 * n_filters
     rows = corpus.keyed(docs, *columns, F.pmod(F.hash(_origin(docs)), F.lit(n_groups)).alias("sieve_group"))
     held = rows.select("doc_key", "sieve_group").distinct().join(ids.select("doc_key").distinct(), "doc_key")
     held = with_known_size(held.hint("rebalance", "sieve_group"), "sifted-ids", folders_by=["sieve_group"])
     groups = (F.col("sieve_group") == number for number in range(n_groups))
-    parts = [materialize(sift(rows.where(group), held.where(group), max_words)[0]) for group in groups]
-    return reduce(DataFrame.union, parts).drop("sieve_group")
-
-
-def with_decisions(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """Every row of ``docs``, packed, with the columns of its ``KEY``'s row in ``decisions``; nulls if it has none."""
-    decisions = materialize(decisions)
-    concerned, others = sift(corpus.packed(docs), decisions)
-    return concerned.join(decisions, KEY, "left").unionByName(others, allowMissingColumns=True)
+    return [sift(rows.where(group).drop("sieve_group"), held.where(group), max_words) for group in groups]
 
 
-def drop_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """One row, with all its columns, of each document whose ``KEY`` is not in ``unwanted``."""
-    rows, unwanted = corpus.packed(docs), materialize(unwanted.select(*KEY))
-    repeated = rows.groupBy("doc_key").count().where(F.col("count") > 1)
-    concerned, others = sift(rows, materialize(unwanted.select("doc_key").union(repeated.select("doc_key"))))
-    return concerned.join(unwanted, KEY, "anti").dropDuplicates(KEY).unionByName(others).select("row.*")
+def _gathered(parts: Sequence[DataFrame]) -> DataFrame:
+    """Several parts are stored one after the other, so that no job needs more than one filter."""
+    return parts[0] if len(parts) == 1 else reduce(DataFrame.union, map(materialize, parts))
 
 
 def _origin(docs: DataFrame) -> Column:

@@ -50,3 +50,15 @@ def test_dropping_leaves_one_row_of_each_other_document(spark):
     docs = documents(spark, [(1, "go"), (1, "stay"), (2, "go"), (4, ""), *[(3, "x"), (None, None)] * 2])
     kept = assert_columns_untouched(sieve.drop_documents(docs, corpus.keyed(docs.where("text = 'go'"))), docs)
     assert Counter((row.doc_id, row.text) for row in kept) == Counter([(1, "stay"), (3, "x"), (None, None), (4, "")])
+
+
+def test_decisions_too_many_for_one_filter_leave_the_other_rows_unshuffled(spark, out):
+    documents(spark, [(number, str(number)) for number in range(3000)] + [(7, "7")]).repartition(12).write.parquet(out)
+    docs = spark.read.parquet(out)
+    decisions = corpus.keyed(docs.where("doc_id % 10 = 0"), F.lit(True).alias("marked"))
+    concerned, others = sieve.split_in_turn(docs, decisions, max_words=40)
+    assert 300 <= concerned.count() <= 450 and concerned.count() + others.count() == 3001
+    found = tally(sieve.with_decisions(docs, decisions, max_words=40), "row.doc_id", "marked")
+    assert found == Counter((number, number % 10 == 0 or None) for number in [*range(3000), 7])
+    kept = assert_columns_untouched(sieve.drop_documents(docs, decisions, max_words=40), docs)
+    assert sorted(row.doc_id for row in kept) == [number for number in range(3000) if number % 10]
