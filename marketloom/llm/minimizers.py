@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketloom.cluster import materialize
-from marketloom.llm import corpus, skew
+from marketloom.llm import corpus, sieve, skew
 from marketloom.llm.corpus import KEY
 from marketloom.llm.text_arrays import RangeHasher, hash_words, split_words, text_slices, window_starts
 
@@ -28,9 +28,10 @@ def suspect_pieces(docs: DataFrame, window: int) -> DataFrame:
     """Stored pieces of text that hold every occurrence of a repeated window, each in one piece only.
 
     A piece has its document's ``KEY``, the number of its ``first_word``, its ``words`` joined by spaces, and a
-    number ``piece`` that grows in corpus order.
+    number ``piece`` that grows in corpus order. The text of a document without a repeated minimizer is not shuffled.
     """
-    texts = corpus.keyed(docs, corpus.whole_text().alias("text"))
+    text = corpus.whole_text().alias("text")
+    texts = corpus.keyed(docs, text)
 
     def minimizers(rows: DataFrame) -> DataFrame:
         return rows.mapInArrow(partial(_list_minimizers, window=window), _MINIMIZERS)
@@ -41,7 +42,7 @@ def suspect_pieces(docs: DataFrame, window: int) -> DataFrame:
     )
     repeated = counted.where((F.col("lane") > 0) | (F.col("n_in_lane") > 1))
     marks = materialize(repeated.repartition(*KEY).groupBy(*KEY).agg(F.collect_set("at").alias("marks")))
-    marked = texts.join(marks, KEY).dropDuplicates(KEY)
+    marked = sieve.sift_in_turn(docs, marks, text).join(marks, KEY).dropDuplicates(KEY)
     pieces = marked.mapInArrow(partial(_cut_pieces, window=window), _PIECES)
     ordered = materialize(pieces.withColumn("words", F.col("words").cast("string"))).orderBy(*KEY, "first_word")
     return materialize(ordered.withColumn("piece", F.monotonically_increasing_id()))

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.cluster import materialize
-from marketloom.llm import corpus, skew
+from marketloom.llm import corpus, sieve, skew
 from marketloom.llm.corpus import KEY
 from marketloom.llm.minimizers import PIECE_WINDOWS, suspect_pieces
 from marketloom.llm.text_arrays import (
@@ -72,7 +72,8 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS, hash_bits: int =
 def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """For every row of ``docs``: the packed ``row``, ``n_words``, ``n_removed`` and its ``kept_text``.
 
-    A word goes together with the white space after it; all other white space stays as it is.
+    A word goes together with the white space after it; all other white space stays as it is. Documents without
+    a span stay where they are read.
     """
 
     @F.arrow_udf("struct<n_words: long, n_removed: long, kept_text: binary>")
@@ -82,7 +83,7 @@ def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
                 yield pa.array(list(map(_without_words, texts[part].to_pylist(), ranges[part].to_pylist())))
 
     per_document = spans.groupBy(*KEY).agg(F.flatten(F.collect_list(F.array("start", "end"))).alias("ranges"))
-    rows = corpus.packed(docs).join(per_document, KEY, "left")
+    rows = sieve.with_decisions(docs, per_document)
     rows = rows.select("row", cut(corpus.packed_text().cast("binary"), "ranges").alias("cut"))
     return rows.select("row", "cut.n_words", "cut.n_removed", F.col("cut.kept_text").cast("string").alias("kept_text"))
 
