@@ -6,6 +6,9 @@ Operators that compare documents know a document by ``KEY``: its id and a hash o
 are one document. Rows that share only the id are different documents, ordered by that hash. A null id comes
 before all other ids, and a null text is the empty text.
 
+One rule holds for repeated rows: a result per document has a row for every input row, and the sizes of groups and
+sources count them all. Where one document of a group is kept, so is just one of its rows.
+
 No text is ever cut short. A task needs up to 50 times the size of its longest text, so one of 60 MB takes 3 GB.
 """
 

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.cluster import materialize
+from marketloom.cluster import materialize, task_count
 from marketloom.llm import corpus, sieve, skew
 from marketloom.llm.corpus import KEY
 from marketloom.llm.text_arrays import raw_bytes
@@ -22,29 +22,31 @@ from marketloom.llm.text_arrays import raw_bytes
 CHUNK_BYTES = 1 << 16
 MERSENNE_61 = 2**61 - 1
 BASE = 1_000_000_000_000_000_003
+REPEATS_PER_BLOCK = 1 << 16
 
 
 def drop_exact_copies(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """One row, with all its columns, for each different text: the one that ``exact_copies`` keeps."""
-    return sieve.drop_documents(docs, exact_copies(docs, chunk_bytes).where(~F.col("kept")))
+    settled = _settle(docs, fingerprints(docs, chunk_bytes), chunk_bytes)
+    return sieve.drop_documents(docs, settled.where(F.col("document") != F.col("leader")))
 
 
 def exact_copies(
     docs: DataFrame, chunk_bytes: int = CHUNK_BYTES, modulus: int = MERSENNE_61, described_by: Sequence[Column] = ()
 ) -> DataFrame:
-    """Per document: ``KEY``, doc_id, the ``keep_id`` that stays for its text, ``group_size``, and if it is ``kept``.
+    """Per row: ``KEY``, doc_id, the ``keep_id`` that stays for its text, ``group_size``, and if it is ``kept``.
 
     Of byte-identical texts the one with the largest id stays. Null and empty texts are equal, a null id is the
-    smallest, repeated rows are one document, reported once, and no rows give none. ``chunk_bytes`` and ``modulus``
+    smallest, repeated rows are copies like any others, and no rows give none. ``chunk_bytes`` and ``modulus``
     change only the cost. ``described_by`` adds columns that depend on the text alone, without another scan.
     """
     prints = fingerprints(docs, chunk_bytes, modulus, described_by)
-    return _settle(docs, prints, chunk_bytes).select(
+    return _each_row(_settle(docs, prints, chunk_bytes)).select(
         *KEY,
         corpus.id_of().alias("doc_id"),
         corpus.id_of("leader.doc_key").alias("keep_id"),
         "group_size",
-        (F.col("document") == F.col("leader")).alias("kept"),
+        ((F.col("document") == F.col("leader")) & (F.col("repeat_no") == 0)).alias("kept"),
         *docs.select(*described_by).columns,
     )
 
@@ -52,7 +54,7 @@ def exact_copies(
 def fingerprints(
     docs: DataFrame, chunk_bytes: int = CHUNK_BYTES, modulus: int = MERSENNE_61, described_by: Sequence[Column] = ()
 ) -> DataFrame:
-    """Per document: its ``KEY``, ``n_bytes``, and the ``fingerprint``, sum of byte[i] * BASE^i modulo ``modulus``."""
+    """Per document: ``KEY``, ``n_bytes``, ``n_rows`` and ``fingerprint``, sum of byte[i] * BASE^i mod ``modulus``."""
     if not (0 < chunk_bytes <= 2**24 and 0 < modulus < 2**63):
         raise ValueError("chunk_bytes must be 1 to 2^24 and modulus 1 to 2^63 - 1, or the sums would overflow")
 
@@ -72,7 +74,8 @@ def fingerprints(
     spread = chunks.where(~is_huge).unionByName(chunks.where(is_huge).repartition(*KEY, "place"))
     terms = spread.select(*document, "place", shifted_hash("chunk", "place").alias("term"))
     total = F.sum(F.col("term").cast("decimal(20, 0)")) % F.lit(modulus)
-    return terms.distinct().groupBy(*document).agg(total.cast("long").alias("fingerprint"))
+    counted = terms.groupBy(*terms.columns).count()
+    return counted.groupBy(*document).agg(total.cast("long").alias("fingerprint"), F.max("count").alias("n_rows"))
 
 
 def _power_halves(count: int, modulus: int) -> np.ndarray:
@@ -108,11 +111,11 @@ def _settle(docs: DataFrame, prints: DataFrame, chunk_bytes: int) -> DataFrame:
     pending = materialize(prints.withColumn("document", F.struct(*KEY)))
     settled = []
     while True:
-        led = materialize(skew.with_leaders(pending, ["fingerprint", "n_bytes"], "document", F.max))
+        led = materialize(skew.with_leaders(pending, ["fingerprint", "n_bytes"], "document", F.max, weight="n_rows"))
         strangers = materialize(_unlike_their_leader(led, docs, chunk_bytes))
         if not strangers.count():
             return reduce(DataFrame.unionByName, settled, led)
-        losses = strangers.groupBy("leader").agg(F.count("*").alias("n_lost"))
+        losses = strangers.groupBy("leader").agg(F.sum("n_rows").alias("n_lost"))
         alike = skew.salted_join(led.join(strangers, KEY, "anti"), losses, ["leader"], "left")
         settled.append(alike.withColumn("group_size", F.col("group_size") - F.zeroifnull("n_lost")).drop("n_lost"))
         pending = materialize(pending.join(strangers, KEY, "semi"))
@@ -120,10 +123,20 @@ def _settle(docs: DataFrame, prints: DataFrame, chunk_bytes: int) -> DataFrame:
 
 def _unlike_their_leader(led: DataFrame, docs: DataFrame, chunk_bytes: int) -> DataFrame:
     """The documents with a chunk that differs from their leader's. Chunks stream past it in a merge join."""
-    suspects = led.where(F.col("group_size") > 1).select(*KEY, "leader")
+    suspects = led.where(F.col("group_size") > F.col("n_rows")).select(*KEY, "leader", "n_rows")
     chunks = _chunks(sieve.sift_in_turn(docs, suspects, _data()), chunk_bytes)
     leads = F.struct(*KEY) == F.col("leader")
-    pieces = materialize(chunks.join(suspects, KEY).select(*KEY, "leader", "place", "chunk"))
+    pieces = materialize(chunks.join(suspects, KEY).select(*KEY, "leader", "n_rows", "place", "chunk"))
     originals = pieces.where(leads).select("leader", "place", F.col("chunk").alias("original")).distinct()
     compared = skew.salted_join(pieces.where(~leads), originals, ["leader", "place"])
-    return compared.where(F.col("chunk") != F.col("original")).select(*KEY, "leader").distinct()
+    return compared.where(F.col("chunk") != F.col("original")).select(*KEY, "leader", "n_rows").distinct()
+
+
+def _each_row(documents: DataFrame) -> DataFrame:
+    """Every document ``n_rows`` times, with a ``repeat_no`` from 0. Repeats are made in blocks, by many tasks."""
+    n_rows, start = F.col("n_rows"), F.col("repeat_no")
+    starts = F.explode(F.sequence(F.lit(1), n_rows - 1, F.lit(REPEATS_PER_BLOCK)))
+    blocks = documents.where(n_rows > 1).withColumn("repeat_no", starts)
+    spread = blocks.repartition(task_count(documents.sparkSession), *KEY, "repeat_no")
+    numbers = F.explode(F.sequence(start, F.least(start + REPEATS_PER_BLOCK, n_rows) - 1))
+    return documents.withColumn("repeat_no", F.lit(0)).unionByName(spread.withColumn("repeat_no", numbers))

@@ -58,17 +58,20 @@ def with_leaders(
     rank: str,
     pick: Callable[[str], Column] = F.min,
     sampled: DataFrame | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """Add to every row its key's ``group_size`` and ``leader``: the smallest ``rank``, or what ``pick`` picks.
 
     An ordinary key is settled by a window. A hot one is aggregated where its rows lie, and the result broadcast.
+    A row that stands for several tells how many in the column ``weight``.
     """
     lanes = lane_count(sample(rows) if sampled is None else sampled, keys)
-    totals = rows.where(lanes > 0).groupBy(*keys).agg(pick(rank).alias("hot_leader"), F.count("*").alias("hot_size"))
+    size = F.sum(weight) if weight else F.count("*")
+    totals = rows.where(lanes > 0).groupBy(*keys).agg(pick(rank).alias("hot_leader"), size.alias("hot_size"))
     lane = Window.partitionBy(*keys, "lane")
     return (
         with_lane(rows, lanes, [rank])
-        .select(*rows.columns, pick(rank).over(lane).alias("leader"), F.count("*").over(lane).alias("group_size"))
+        .select(*rows.columns, pick(rank).over(lane).alias("leader"), size.over(lane).alias("group_size"))
         .join(F.broadcast(totals), keys, "left")
         .select(
             *rows.columns,

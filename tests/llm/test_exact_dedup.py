@@ -11,10 +11,9 @@ from tests.llm.corpora import assert_columns_untouched, documents, prose, tally
 
 def groups(rows: list[tuple]) -> Counter:
     ids: dict = {}
-    for doc_id, text in rows:
-        ids.setdefault(text or "", set()).add(doc_id)
-    leaders = {text: max(members, key=lambda member: (member is not None, member)) for text, members in ids.items()}
-    return Counter((one, leaders[text], len(ids[text]), one == leaders[text]) for text in ids for one in ids[text])
+    for doc_id, text in sorted(rows, key=lambda row: (row[0] is not None, row[0]), reverse=True):
+        ids.setdefault(text or "", []).append(doc_id)
+    return Counter((one, alike[0], len(alike), place == 0) for alike in ids.values() for place, one in enumerate(alike))
 
 
 def found(spark, rows: list[tuple], **options) -> Counter:
@@ -43,6 +42,12 @@ def test_colliding_fingerprints_are_told_apart(spark):
     assert found(spark, rows, chunk_bytes=2, modulus=1) == groups(rows)
 
 
+def test_repeated_rows_are_each_reported_and_counted_even_where_fingerprints_collide(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "REPEATS_PER_BLOCK", 4)
+    rows = [(1, "abc")] * 2 + [(2, "abc")] * 9 + [(0, "abX")] * 10 + [(None, None)] * 3
+    assert found(spark, rows, chunk_bytes=2, modulus=1) == groups(rows)
+
+
 def test_one_row_stays_of_each_text(spark):
     docs = documents(spark, [(1, "a"), (2, "a"), (2, "a"), (3, None), (None, "b")])
     kept = assert_columns_untouched(exact_dedup.drop_exact_copies(docs), docs)
