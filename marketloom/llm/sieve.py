@@ -66,7 +66,7 @@ def with_decisions(docs: DataFrame, decisions: DataFrame, max_words: int = MAX_W
 
 def drop_documents(docs: DataFrame, unwanted: DataFrame, max_words: int = MAX_WORDS) -> DataFrame:
     """One row, with all its columns, of each document whose ``KEY`` is not in ``unwanted``."""
-    unwanted = materialize(unwanted.select(*KEY))
+    unwanted = materialize(unwanted.select(*KEY).distinct())
     repeated = corpus.keyed(docs).groupBy("doc_key").count().where(F.col("count") > 1)
     ids = materialize(unwanted.select("doc_key").union(repeated.select("doc_key")))
     concerned, others = split_in_turn(docs, ids, max_words)

@@ -37,16 +37,16 @@ def drop_near_copies(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """One row, with all its columns, of each group of ``near_copies``: the one with the smallest id."""
-    copies = _groups(docs, shingle_words, max_distance).where(F.col("document") != F.col("leader"))
-    return sieve.drop_documents(docs, copies)
+    is_copy = F.struct(*KEY) != F.col("leader").dropFields("row_no")
+    return sieve.drop_documents(docs, _groups(docs, shingle_words, max_distance).where(is_copy))
 
 
 def near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """Per document: doc_id, ``fingerprint``, ``component_id``, ``group_size`` and whether it is ``kept``.
+    """Per row: doc_id, ``fingerprint``, ``component_id``, ``group_size`` and whether it is ``kept``.
 
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits. A component is named by
     the smallest id that its links reach, and that document is kept. Null and wordless texts have fingerprint 0, a
-    null id is the smallest, and repeated rows are one document, reported once. A text of any length is read whole, a
+    null id is the smallest, and repeated rows are copies like any others. A text of any length is read whole, a
     bit on which its shingles tie is 0, and no rows give none.
     """
     return _groups(docs, shingle_words, max_distance).select(
@@ -135,11 +135,12 @@ def _divided(entries: DataFrame, divisions: dict[int, list[int]]) -> DataFrame:
 
 
 def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """Every ``document`` with its ``fingerprint`` and the ``leader`` and ``group_size`` of its component."""
-    prints = materialize(corpus.keyed(docs, fingerprint(F.col("text"), shingle_words).alias("fingerprint")).distinct())
+    """Every row as a ``document``, with its ``fingerprint`` and the ``leader`` and ``group_size`` of its component."""
+    prints = corpus.keyed(docs, fingerprint(F.col("text"), shingle_words).alias("fingerprint"))
+    prints = materialize(prints.hint("rebalance").withColumn("row_no", F.monotonically_increasing_id()))
     labels = connected_components(fingerprint_links(prints, max_distance)).toDF("fingerprint", "component")
     members = skew.salted_join(prints, labels, ["fingerprint"], "left").withColumns(
-        {"component": F.coalesce("component", "fingerprint"), "document": F.struct(*KEY)}
+        {"component": F.coalesce("component", "fingerprint"), "document": F.struct(*KEY, "row_no")}
     )
     return skew.with_leaders(materialize(members), ["component"], "document")
 

@@ -122,3 +122,9 @@ def test_a_hot_key_is_dealt_over_all_tasks(spark, many_partitions):
         assert laned.groupBy("key", "lane").count().agg(F.max("count")).first()[0] < 2000
         led = skew.with_leaders(rows, ["key"], "id", F.max)
         assert tally(led.where("key < 2"), "leader", "group_size") == {(29_997, 10_000): 10_000, (1, 1): 1}
+
+
+def test_repeated_rows_are_each_reported_and_one_is_kept(spark):
+    found = simhash.near_copies(documents(spark, [(1, "a b c"), (1, "a b c"), (2, "A b c"), (2, "A b c")]))
+    expected = {(1, 1, 4, True): 1, (1, 1, 4, False): 1, (2, 1, 4, False): 2}
+    assert tally(found, "doc_id", "component_id", "group_size", "kept") == expected
