@@ -6,7 +6,7 @@ its expected copies rounded up or down. As the line-up is by size, the roundings
 target by less than its largest document.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,39 +14,52 @@ from pyspark.sql import functions as F
 from marketloom.cluster import materialize
 from marketloom.llm import corpus, skew
 from marketloom.llm.corpus import KEY
+from marketloom.operators.ordering import number_rows
 
 MAX_REPEATS = 3
 
-# Weights by source name, or an expression over one row per source with the columns source and source_size.
-Weights = Mapping[str | None, float] | Column
+# Weights by source name, or an expression over one row per source with the columns source and source_size, or a
+# function that adds the column weight to those rows.
+Weights = Mapping[str | None, float] | Column | Callable[[DataFrame], DataFrame]
 
+# Sums of decimals do not depend on the order of their terms, so neither do the targets.
+_WEIGHT_TYPE = "decimal(38, 18)"
 
-def cyclic_weights(cycle: Sequence[float]) -> Column:
+
+def cyclic_weights(cycle: Sequence[float]) -> Weights:
     """Weights that repeat ``cycle`` over the sources in code point order, null last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return F.lit(list(cycle))[place % len(cycle)]
+
+    def weigh(sizes: DataFrame) -> DataFrame:
+        numbered = number_rows(sizes, [F.asc_nulls_last("source")], "place")
+        return numbered.withColumn("weight", F.lit(list(cycle))[(F.col("place") - 1) % len(cycle)]).drop("place")
+
+    return weigh
 
 
 def mix_documents(
     docs: DataFrame, weights: Weights, share: float = 1.0, max_repeats: int = MAX_REPEATS, seed: int = 42
 ) -> DataFrame:
-    """Each document, with all its columns, as many times as ``plan_mix`` says."""
-    plan = _plan(docs, weights, share, max_repeats, seed).where(F.col("copies") > 0)
+    """Each row, with all its columns, as many times as ``plan_mix`` says. Repeated rows share their copies evenly."""
+    document = [*KEY, "origin"]
+    plan = _with_origin(_plan(docs, weights, share, max_repeats, seed))
+    wanted = plan.groupBy(*document).agg(F.sum("copies").alias("copies"), F.count("*").alias("n_rows"))
     rows = corpus.packed(docs).withColumn("origin", F.array(F.col("row.source").cast("string")))
-    chosen = rows.join(_with_origin(plan), [*KEY, "origin"])
-    return chosen.dropDuplicates([*KEY, "origin"]).select(F.inline(F.array_repeat("row", F.col("copies"))))
+    repeat_no = F.row_number().over(Window.partitionBy(*document).orderBy(F.lit(0))) - 1
+    own = F.call_function("div", F.col("copies") + repeat_no, F.col("n_rows")).cast("int")
+    chosen = rows.join(wanted.where(F.col("copies") > 0), document).withColumn("copies", own)
+    return chosen.select(F.inline(F.array_repeat("row", F.col("copies"))))
 
 
 def plan_mix(
     docs: DataFrame, weights: Weights, share: float = 1.0, max_repeats: int = MAX_REPEATS, seed: int = 42
 ) -> DataFrame:
-    """Per document: doc_id, source, its ``size`` in words, ``source_size``, the source's ``target``, and ``copies``.
+    """Per row: doc_id, source, its ``size`` in words, ``source_size``, the source's ``target``, and ``copies``.
 
     The sources divide ``share`` of all words by ``weights``. No target exceeds ``max_repeats`` times its source's
     size; the excess goes to the other sources, by weight. The plan depends on the rows and ``seed`` alone.
 
     Null is a source like any other. A source without a positive weight, or without words, gets no copies. A null
-    text has size 0, rows equal in id, text and source are one document, and no rows give an empty plan. A text of
+    text has size 0, repeated rows are each counted and planned, and no rows give an empty plan. A text of
     any length is counted whole, and equally long ones are lined up by a hash.
     """
     plan = _plan(docs, weights, share, max_repeats, seed)
@@ -56,29 +69,28 @@ def plan_mix(
 def source_targets(sizes: DataFrame, weights: Weights, share: float, max_repeats: int) -> DataFrame:
     """Add ``target`` to one row per source (source, source_size).
 
-    Every target is the smaller of its cap and its weight times a common level. If the first sources in order of
-    cap per weight are taken as capped, the rest imply a level; the highest such level is the true one.
-    The windows here have no partition, but see only one row per source.
+    Every target is the smaller of its cap and its weight times a common level. The sources that are capped at one
+    level leave words that imply a higher one for the rest, until the level stays. This is Newton's method, so a few
+    sums over the sources suffice, and there may be any number of them.
     """
-    everything = Window.partitionBy()
-    order = Window.orderBy(F.try_divide("cap", "weight").asc_nulls_last(), "source")
-    capped_words = F.coalesce(F.sum("cap").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    free_weight = F.sum("weight").over(everything) - F.sum("weight").over(order) + F.col("weight")
-    level = F.try_divide(share * F.sum("source_size").over(everything) - capped_words, free_weight)
-    return (
-        sizes.withColumn("weight", F.greatest(_weight(weights).cast("double"), F.lit(0.0)))
-        .withColumn("cap", max_repeats * F.col("source_size"))
-        .withColumn("level", F.when(F.col("weight") > 0, level).otherwise(0.0))
-        .select(*sizes.columns, F.least("cap", F.col("weight") * F.max("level").over(everything)).alias("target"))
-    )
-
-
-def _weight(weights: Weights) -> Column:
-    if isinstance(weights, Column):
-        return weights
-    named = {name: float(weight) for name, weight in weights.items() if name is not None}
-    by_name = F.map_from_arrays(F.lit(list(named)).cast("array<string>"), F.lit(list(named.values())))
-    return F.when(F.col("source").isNull(), weights.get(None, 0.0)).otherwise(F.try_element_at(by_name, "source"))
+    weight = F.greatest(F.col("weight").try_cast(_WEIGHT_TYPE), F.lit(0))
+    cap = max_repeats * F.col("source_size")
+    sources, level = materialize(_weighted(sizes, weights).withColumn("weight", weight)), 0.0
+    while True:
+        due = F.col("weight").cast("double") * level
+        capped, free = F.when(cap <= due, cap).otherwise(0), F.when(cap > due, F.col("weight"))
+        words, capped_words, free_weight = sources.agg(F.sum("source_size"), F.sum(capped), F.sum(free)).first()
+        if not free_weight or (implied := (share * words - capped_words) / float(free_weight)) <= level:
+            return sources.select(*sizes.columns, F.least(cap, due).alias("target"))
+        level = implied
+
+
+def _weighted(sizes: DataFrame, weights: Weights) -> DataFrame:
+    if isinstance(weights, Mapping):
+        named = {name: float(weight) for name, weight in weights.items() if name is not None}
+        by_name = F.map_from_arrays(F.lit(list(named)).cast("array<string>"), F.lit(list(named.values())))
+        weights = F.when(F.isnull("source"), weights.get(None, 0.0)).otherwise(F.try_element_at(by_name, "source"))
+    return sizes.withColumn("weight", weights) if isinstance(weights, Column) else weights(sizes)
 
 
 def _plan(docs: DataFrame, weights: Weights, share: float, max_repeats: int, seed: int) -> DataFrame:
@@ -108,7 +120,8 @@ def _line_up(docs: DataFrame, seed: int) -> DataFrame:
     """The documents by source and size, ties shuffled, in numbered blocks of consecutively numbered rows."""
     size = F.regexp_count(corpus.whole_text(), F.lit(corpus.WORD)).cast("long")
     sized = corpus.keyed(docs, F.col("source").cast("string").alias("source"), size.alias("size"))
-    ordered = materialize(sized.distinct()).orderBy("source", "size", F.xxhash64(F.lit(seed), *KEY), *KEY)
+    stored = materialize(sized.hint("rebalance").withColumn("row_no", F.monotonically_increasing_id()))
+    ordered = stored.orderBy("source", "size", F.xxhash64(F.lit(seed), *KEY), *KEY, "row_no")
     numbers = {"block": F.spark_partition_id(), "row_no": F.monotonically_increasing_id()}
     return materialize(ordered.withColumns(numbers))
 
