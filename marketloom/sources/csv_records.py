@@ -9,33 +9,37 @@ record. Here files are cut into fixed byte ranges, and a range owns the lines th
 3. Each stretch is read again, and cut into the columns that its file's header names.
 """
 
-import codecs
 import logging
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from marketloom.cluster import STORED_BYTES_PER_TASK, materialize
+from marketloom.cluster import materialize
 from marketloom.errors import MalformedInputError
 from marketloom.functions.windows import so_far
 from marketloom.kernels.csv_bytes import Records, record_starts
+from marketloom.sources.byte_ranges import (
+    FIRST_READ_BYTES,
+    RANGE_BYTES,
+    file_ranges,
+    line_start,
+    opened,
+    reading_tasks,
+    text_start,
+)
 from marketloom.sources.listing import Listing
 
 log = logging.getLogger(__name__)
 
-RANGE_BYTES = 8 << 20
 MAX_RECORD_BYTES = 64 << 20
-FILES_PER_TASK = 500
 
 # Takes a file's header, and gives for each wanted column the title under which that file has it.
 Titles = Callable[[list[str]], Sequence[str | None]]
 
-_FIRST_READ_BYTES = 4096
 _OUTCOME = pa.struct({"ends_inside": pa.bool_(), "first": pa.int64(), "last": pa.int64()})
 _RANGE = pa.schema(
     {
@@ -67,11 +71,8 @@ def read_records(
     the end of its file, and is logged. A record that runs on beyond its range for over ``max_record_bytes`` is an
     error, so that such a field cannot pull a whole file into one task. A file is read up to its listed size.
     """
-    n_files, n_bytes = listing.files.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first()
-    cores = listing.files.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, n_bytes // STORED_BYTES_PER_TASK + n_files // FILES_PER_TASK)
-    starts = F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(range_bytes)))
-    ranges = listing.files.where(F.col("size") > 0).withColumn("start", starts).repartition(tasks)
+    tasks = reading_tasks(listing.files)
+    ranges = file_ranges(listing.files, F.lit(0), range_bytes).repartition(tasks)
     scan = partial(_scan_ranges, root=listing.root, range_bytes=range_bytes, max_record_bytes=max_record_bytes)
     scanned = ranges.mapInArrow(scan, from_arrow_schema(_RANGE))
     stretches = materialize(_whole_record_stretches(scanned).repartition(tasks))
@@ -85,10 +86,10 @@ def read_records(
 def _scan_ranges(
     ranges: Iterator[pa.RecordBatch], root: str, range_bytes: int, max_record_bytes: int
 ) -> Iterator[pa.RecordBatch]:
-    for row, file in _opened(ranges, root):
+    for row, file in opened(ranges, root):
         end = min(row["start"] + range_bytes, row["size"])
-        first = _line_start(file, row["start"], end) if row["start"] else _text_start(file)
-        beyond = _line_start(file, end, min(end + max_record_bytes, row["size"])) if first < end else first
+        first = line_start(file, row["start"], end) if row["start"] else text_start(file)
+        beyond = line_start(file, end, min(end + max_record_bytes, row["size"])) if first < end else first
         lines = file.read_at(beyond - first, first)
         for case, begins_inside in (("if_outside", False), ("if_inside", True)):
             starts, ends_inside = record_starts(lines, begins_inside)
@@ -132,7 +133,7 @@ def _check_last_records(stretches: DataFrame, max_record_bytes: int) -> None:
 def _read_stretches(
     stretches: Iterator[pa.RecordBatch], root: str, columns: Sequence[str], titles: Titles
 ) -> Iterator[pa.RecordBatch]:
-    for row, file in _opened(stretches, root):
+    for row, file in opened(stretches, root):
         header, header_end = _header(file, row["size"])
         start = min(max(row["start"], header_end), row["end"])
         records = Records(file.read_at(row["end"] - start, start))
@@ -140,31 +141,9 @@ def _read_stretches(
         yield pa.record_batch([pa.repeat(row["file_path"], len(records)), *values], ["file_path", *columns])
 
 
-def _opened(rows: Iterator[pa.RecordBatch], root: str) -> Iterator[tuple[dict, pa.NativeFile]]:
-    system, base = FileSystem.from_uri(root)
-    for chunk in rows:
-        for row in chunk.to_pylist():
-            with system.open_input_file(f"{base}/{row['name']}") as file:
-                yield row, file
-
-
-def _text_start(file: pa.NativeFile) -> int:
-    return len(codecs.BOM_UTF8) if file.read_at(len(codecs.BOM_UTF8), 0) == codecs.BOM_UTF8 else 0
-
-
-def _line_start(file: pa.NativeFile, earliest: int, limit: int) -> int:
-    """Where the first line begins from ``earliest`` on, or ``limit`` if none does before that."""
-    place, step = earliest - 1, _FIRST_READ_BYTES
-    while place < limit:
-        if (found := file.read_at(min(step, limit - place), place).find(b"\n")) >= 0:
-            return place + found + 1
-        place, step = place + step, 2 * step
-    return limit
-
-
 def _header(file: pa.NativeFile, size: int) -> tuple[list[str], int]:
     """A file's first record that is not blank, and where the next one starts."""
-    start, step = _text_start(file), _FIRST_READ_BYTES
+    start, step = text_start(file), FIRST_READ_BYTES
     while start < size:
         data = file.read_at(min(step, size - start), start)
         starts, _ = record_starts(data, begins_inside=False)

@@ -11,12 +11,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from marketloom.cluster import materialize
 from marketloom.functions.dates import local_trade_date
 from marketloom.functions.numeric import finite
 from marketloom.operators.indicators import FEATURES
 from marketloom.operators.sentiment import SENTIMENT_SCHEMA
 from marketloom.sources import price_files
 from marketloom.sources.filesystem import exists
+from marketloom.sources.listing import Listing
 from marketloom.sources.price_files import RAW_HEADERS, Columns, has_column
 from marketloom.sources.tables import empty_table
 
@@ -46,18 +48,21 @@ def write_feature_files(rows: DataFrame, folder: str) -> None:
     writer.mode("overwrite").csv(folder, quote="", sep="\t")
 
 
-def read_feature_files(
-    spark: SparkSession, folder: str, tickers: DataFrame | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """The dated lines of the feature files below a folder, or of those of some ``tickers``; and their layouts.
+def list_feature_files(spark: SparkSession, folder: str, tickers: DataFrame | None = None) -> Listing:
+    """The feature files below a folder, or those of some ``tickers``, with their layouts.
 
-    Headers match in any case, so ``SMA_50`` is ``sma_50``. A day that a file repeats is repeated here.
+    Headers match in any case, so ``SMA_50`` is ``sma_50``.
     """
-    lines, layouts = price_files.read_price_files(spark, folder, FEATURE_COLUMNS)
-    if tickers is not None:
-        layouts = layouts.join(tickers, "ticker", "left_semi")
-    dated = price_files.parse_price_lines(lines, price_files.usable(layouts)).where(F.isnotnull("trade_date"))
-    return dated.withColumn("above_sma_50", F.col("above_sma_50").try_cast("int")), layouts
+    listing = price_files.list_price_files(spark, folder, FEATURE_COLUMNS)
+    if tickers is None:
+        return listing
+    return listing._replace(files=materialize(listing.files.join(tickers, "ticker", "left_semi")))
+
+
+def read_feature_files(listing: Listing) -> DataFrame:
+    """The dated lines of the listed feature files that are of use. A day that a file repeats is repeated here."""
+    dated = price_files.read_price_lines(price_files.usable(listing)).where(F.isnotnull("trade_date"))
+    return dated.withColumn("above_sma_50", F.col("above_sma_50").try_cast("int"))
 
 
 def lacks_nothing() -> Column:

@@ -37,8 +37,8 @@ class PriceFileStream(Stream):
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         # There is one layout per file, and a batch has a set number of files at most.
-        layouts = F.broadcast(price_files.file_layouts(batch, self._watched))
-        days = price_files.last_line_per_day(price_files.parse_price_lines(batch, layouts))
+        layouts = F.broadcast(price_files.arrived_layouts(batch, self._watched))
+        days = price_files.last_line_per_day(price_files.parse_arrived_lines(batch, layouts))
         self._bars.append(days.withColumn("batch_no", F.lit(batch_no).cast("bigint")), self._latest)
 
     def result(self) -> DataFrame:

@@ -14,12 +14,14 @@ import pytest
 from marketloom.errors import MissingInputError
 from marketloom.plans import backfills, files, news, prices, runs
 from marketloom.plans.files_sql import FILE_FEATURES, LAST_LINE_PER_DAY
-from marketloom.sources.drop_folder import unpack_files
+from marketloom.sources.drop_folder import read_lines, unpack_files
 from marketloom.sources.news_files import as_feed, scan_headlines
 from marketloom.sources.price_files import (
+    arrived_layouts,
     last_line_per_day,
-    parse_price_lines,
-    read_price_files,
+    list_price_files,
+    parse_arrived_lines,
+    read_price_lines,
     scan_ticker_csv,
     write_ticker_csv,
 )
@@ -137,10 +139,12 @@ def test_rejected_price_lines_are_kept_with_their_file(spark, market, out):
 def test_later_line_wins_in_a_price_file_that_many_tasks_read(spark, tmp_path):
     repeats = (f"2024-01-0{1 + number % 2},{number}" for number in range(3000))
     (tmp_path / "A.csv").write_text("\n".join(["Date,Close", *repeats]))
-    lines, layouts = read_price_files(spark, str(tmp_path))
+    lines = read_lines(spark.read, str(tmp_path))
     assert len(set(values(lines, "split"))) > 10
-    days = last_line_per_day(parse_price_lines(lines, layouts))
-    assert sorted(days.select("close_price", "n_lines").collect()) == [(2998, 1500), (2999, 1500)]
+    arrived = parse_arrived_lines(lines, arrived_layouts(lines, str(tmp_path)))
+    listed = read_price_lines(list_price_files(spark, str(tmp_path)), range_bytes=1000)
+    for days in map(last_line_per_day, (arrived, listed)):
+        assert sorted(days.select("close_price", "n_lines").collect()) == [(2998, 1500), (2999, 1500)]
 
 
 def test_enriching_lists_broken_files_and_leaves_raw_files_alone(spark, market, out):

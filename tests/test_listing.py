@@ -19,6 +19,8 @@ from marketloom.plans import files
 from marketloom.sources import listing
 from marketloom.sources.csv_records import read_records, titled_like
 from marketloom.sources.listing import list_files, read_folders
+from marketloom.sources.price_files import list_price_files, read_price_lines
+from marketloom.sources.text_lines import read_body_lines, with_headers
 from tests.builders import download, input_folder, values
 
 
@@ -112,3 +114,28 @@ def test_header_is_found_behind_a_byte_order_mark_blank_lines_and_many_ranges(sp
 def test_runaway_record_is_an_error_and_is_never_gathered(spark, tmp_path, rest):
     with pytest.raises(MalformedInputError, match="a.csv runs on for 600 bytes"):
         read_titles(spark, lay_out(tmp_path, {"a.csv": f"Title\n{rest}"}), range_bytes=50, max_record_bytes=100)
+
+
+@pytest.mark.parametrize("range_bytes", [3, 50, 100_000])
+def test_every_line_is_read_once_and_in_order_wherever_the_ranges_are_cut(spark, tmp_path, range_bytes):
+    texts = {
+        "marked.csv": "\ufeffDate\r\none\r\n\r\ntwö",
+        "long.csv": "h" * 5000 + "\n" + "x" * 300 + "\n\n\nab\nc\n",
+        "blank first.csv": "\nDate\n",
+        "bare.csv": "Date",
+        "empty.csv": "",
+    }
+    found = with_headers(list_files(spark, lay_out(tmp_path, texts)))
+    lines = {path: [header] for path, header in found.files.select("file_path", "header").collect()}
+    for row in read_body_lines(found, range_bytes).orderBy("order").collect():
+        lines[row.file_path].append(row.line)
+    expected = {path: text.removeprefix("\ufeff").removesuffix("\n").split("\n") for path, text in texts.items()}
+    assert lines == expected | {"empty.csv": [None]}
+
+
+def test_one_large_price_file_is_shared_out_and_its_lines_are_never_joined(spark, tmp_path, capsys):
+    folder = lay_out(tmp_path, {"A.csv": "Date,Close\n" + "2020-01-01,1\n" * 900})
+    parsed = read_price_lines(list_price_files(spark, folder), range_bytes=390)
+    parsed.explain()
+    assert re.findall("MapInArrow|Exchange|Join|Window|FileScan", capsys.readouterr().out) == ["MapInArrow", "Exchange"]
+    assert values(parsed.where("close_price = 1").groupBy(F.spark_partition_id()).count(), "count") == [300] * 3
