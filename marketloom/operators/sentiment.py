@@ -14,6 +14,7 @@ from marketloom.functions.text import is_word, words
 from marketloom.functions.windows import asset_timeline, market_timeline, so_far, throughout, trailing
 from marketloom.operators.bars import BAR_KEY
 from marketloom.operators.indicators import log_returns
+from marketloom.operators.lookups import listed_rows
 from marketloom.operators.scoring import Scorer, score_headlines
 
 DAILY_STATS = ("daily_sentiment_score", "sentiment_volatility", "news_volume")
@@ -130,12 +131,9 @@ def asset_names(assets: DataFrame) -> DataFrame:
 
 def mentioned_names(headlines: DataFrame, names: DataFrame) -> DataFrame:
     """For each headline that has any of the ``asset_names`` among its words, the sorted list of those ``names``."""
-    return (
-        headlines.select("headline_id", F.explode(words("title")).alias("word"))
-        .join(names.select("name").distinct(), F.lower("word") == F.col("name"))
-        .groupBy("headline_id")
-        .agg(F.sort_array(F.collect_set("name")).alias("names"))
-    )
+    used = headlines.select("headline_id", F.explode(words("title")).alias("name")).withColumn("name", F.lower("name"))
+    mentions = listed_rows(used, names, "name", deal_by="headline_id")
+    return mentions.groupBy("headline_id").agg(F.sort_array(F.collect_set("name")).alias("names"))
 
 
 def asset_news_sentiment(headlines: DataFrame, scorer: Scorer, assets: DataFrame) -> DataFrame:
