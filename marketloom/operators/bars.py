@@ -59,20 +59,28 @@ def ingest_bars(
     return adjust_prices(listed_only(current_bars(in_period(downloads, start, end)), assets))
 
 
+def mark_traded(bars: DataFrame, without_volume: DataFrame | None = None) -> DataFrame:
+    """Add ``is_traded``, which is true where the volume is positive, and in all of a table that has no volume.
+
+    The tickers ``without_volume`` come from a source that reports none, so a null volume of theirs counts as traded.
+    """
+    has_volume = F.col("volume") > 0 if "volume" in bars.columns else F.lit(True)
+    if without_volume is None:
+        return bars.withColumn("is_traded", has_volume & F.isnotnull(has_volume))
+    unreported = without_volume.select("ticker", F.lit(True).alias("_unreported")).distinct()
+    is_traded = F.coalesce(has_volume, "_unreported", F.lit(False))
+    return bars.join(unreported, "ticker", "left").select(*bars.columns, is_traded.alias("is_traded"))
+
+
 def traded_bars(bars: DataFrame, stored_bytes: int = 0, without_volume: DataFrame | None = None) -> DataFrame:
-    """The days on which an asset traded, with clean prices: the input of every indicator.
+    """The days on which an asset traded, as ``mark_traded`` judges, with clean prices: the input of every indicator.
 
     Raw downloads, known by their ``fetched_at``, are first reduced to the latest fetch, because a
-    correction may turn a traded day into an untraded one. The tickers ``without_volume`` come from a source that
-    reports none, so their days count as traded although the volume is null.
+    correction may turn a traded day into an untraded one.
     """
     if "fetched_at" in bars.columns:
         bars = current_bars(bars)
-    if without_volume is not None:
-        unreported = without_volume.select("ticker", F.lit(True).alias("_unreported")).distinct()
-        bars = bars.join(unreported, "ticker", "left").where(F.coalesce(F.col("volume") > 0, "_unreported"))
-    elif "volume" in bars.columns:
-        bars = bars.where(F.col("volume") > 0)
+    bars = mark_traded(bars, without_volume).where("is_traded")
     bars = bars.select([name for name in BAR_COLUMNS if name in bars.columns])
     return partition_by_asset(clean_prices(bars), stored_bytes)
 
@@ -96,29 +104,30 @@ def merge_fetches(fetches: DataFrame) -> DataFrame:
     )
 
 
-def with_defects(bars: DataFrame, assets: DataFrame) -> DataFrame:
+def with_defects(bars: DataFrame, assets: DataFrame, without_volume: DataFrame | None = None) -> DataFrame:
     """Add ``defects``, the list of what is wrong with each current bar; it is empty for a sound one."""
     priced = F.array_size(F.array_compact(F.array(*map(positive, PRICES)))) == len(PRICES)
     outside_range = (F.least(*PRICES) < F.col("low_price")) | (F.greatest(*PRICES) > F.col("high_price"))
     checks = {
         "unlisted": F.isnull("_listed"),
-        "not_traded": F.isnull("volume") | (F.col("volume") <= 0),
+        "not_traded": ~F.col("is_traded"),
         "bad_price": ~priced,
         "bad_range": priced & outside_range,
     }
     defects = F.array_compact(F.array(*(F.when(failed, name) for name, failed in checks.items())))
     listed = assets.select("ticker").distinct().withColumn("_listed", F.lit(True))
-    return bars.join(listed, "ticker", "left").select(*bars.columns, defects.alias("defects"))
+    marked = mark_traded(bars, without_volume).join(listed, "ticker", "left")
+    return marked.select(*bars.columns, defects.alias("defects"))
 
 
-def missing_sessions(downloads: DataFrame) -> DataFrame:
+def missing_sessions(downloads: DataFrame, without_volume: DataFrame | None = None) -> DataFrame:
     """The gaps in each asset's traded history, measured in days on which any asset traded.
 
-    ``n_untraded`` counts the missed sessions for which the asset has a bar without volume.
+    ``n_untraded`` counts the missed sessions for which the asset has a bar that ``mark_traded`` rejects.
     """
-    days = partition_by_asset(current_bars(downloads).select(*BAR_KEY, (F.col("volume") > 0).alias("traded")))
+    days = partition_by_asset(mark_traded(current_bars(downloads), without_volume).select(*BAR_KEY, "is_traded"))
     sessions = (
-        days.where("traded")
+        days.where("is_traded")
         .select("trade_date")
         .distinct()
         .withColumn("session_no", F.row_number().over(market_timeline("trade_date")))
@@ -127,7 +136,7 @@ def missing_sessions(downloads: DataFrame) -> DataFrame:
     return (
         days.join(F.broadcast(sessions), "trade_date")
         .withColumn("bar_no", F.row_number().over(timeline))
-        .where("traded")
+        .where("is_traded")
         .select(
             "ticker",
             F.lag("trade_date").over(timeline).alias("prev_date"),

@@ -9,7 +9,7 @@ from marketloom.functions.forecasts import dynamic_lookback
 from marketloom.functions.numeric import log_ratio
 from marketloom.functions.tickers import is_etf
 from marketloom.functions.windows import asset_timeline, throughout
-from marketloom.operators.bars import BAR_KEY, current_bars
+from marketloom.operators.bars import BAR_KEY, current_bars, mark_traded
 from marketloom.operators.indicators import is_complete
 from marketloom.operators.sentiment import join_sentiment
 
@@ -126,15 +126,17 @@ def asset_lookback(rows: DataFrame) -> DataFrame:
     )
 
 
-def training_eligibility(downloads: DataFrame, features: DataFrame, daily: DataFrame) -> DataFrame:
+def training_eligibility(
+    downloads: DataFrame, features: DataFrame, daily: DataFrame, without_volume: DataFrame | None = None
+) -> DataFrame:
     """Per asset, the rows left after each stage of preparation, and whether it can be backtested.
 
     Sequences are counted, not cut: the train rows and the test rows each lose one look-back.
     """
     days = (
-        current_bars(downloads)
+        mark_traded(current_bars(downloads), without_volume)
         .groupBy("ticker")
-        .agg(F.count("*").alias("n_days"), F.count_if(F.col("volume") > 0).alias("n_traded"))
+        .agg(F.count("*").alias("n_days"), F.count_if("is_traded").alias("n_traded"))
     )
     usable = F.col("usable")
     rows = (

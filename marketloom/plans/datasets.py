@@ -20,7 +20,8 @@ def training_rows(
 def training_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain for every asset how many rows survive each stage, and why it can or cannot be backtested."""
     inputs = Inputs(spark, data_dir)
-    return dataset.training_eligibility(inputs.table("price_bars"), inputs.features(), inputs.daily_news())
+    downloads = inputs.table("price_bars")
+    return dataset.training_eligibility(downloads, inputs.features(), inputs.daily_news(), inputs.without_volume())
 
 
 def asset_lookback(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,7 +61,8 @@ def asset_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Sort the current bars into sound and quarantined ones, and list each defect found."""
     inputs, folder = Inputs(spark, data_dir), job_folder(spark, out_dir, "validation")
-    checked = materialize(bars.with_defects(bars.current_bars(inputs.table("price_bars")), inputs.table("assets")))
+    current = bars.current_bars(inputs.table("price_bars"))
+    checked = materialize(bars.with_defects(current, inputs.table("assets"), inputs.without_volume()))
     is_sound = F.size("defects") == 0
     write_table(checked.where(is_sound).drop("defects"), f"{folder}/sound_bars")
     quarantine = write_table(checked.where(~is_sound), f"{folder}/quarantined_bars")
@@ -70,7 +71,8 @@ def validate_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def missing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the gaps in each asset's history, which row-counted indicators would silently span."""
-    return bars.missing_sessions(Inputs(spark, data_dir).table("price_bars"))
+    inputs = Inputs(spark, data_dir)
+    return bars.missing_sessions(inputs.table("price_bars"), inputs.without_volume())
 
 
 def price_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
