@@ -110,7 +110,41 @@ class BarLog:
 
 def _day_of(mark: str) -> Column:
     """A mark's day; without a mark, a day before all bars."""
-    return F.coalesce(f"{mark}.trade_date", F.lit(date.min.isoformat()).cast("date"))
+    return _or_earliest(F.col(f"{mark}.trade_date"))
+
+
+def _or_earliest(day: Column) -> Column:
+    return F.coalesce(day, F.lit(date.min.isoformat()).cast("date"))
+
+
+class TradedMonths:
+    """Each asset's first traded day of every month, for results by month that need no indicators.
+
+    They tell how far back the last unchanged bar may lie, even across a long suspension, without reading any bars.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, bars: BarLog):
+        self._bars = bars
+        self._table = ShardedTable(spark, path, "ticker string, first_days array<date>")
+
+    def reopen(self, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """After a batch with these ``first_changes``: the traded bars of whole months, and where those start.
+
+        A ticker's start, ``since``, is the month of its last traded bar before the change. A replay gives the same.
+        """
+        unchanged = F.filter(F.coalesce("first_days", F.array()), lambda day: day < F.col("since"))
+        plan = materialize(
+            changes.join(self._table.lookup(changes.select("ticker")), "ticker", "left")
+            .select("ticker", unchanged.alias("kept"))
+            .withColumn("since", _or_earliest(F.trunc(F.array_max("kept"), "month")))
+        )
+        starts = plan.select("ticker", "since")
+        traded = materialize(self._bars.traded_since(starts))
+        months = traded.groupBy("ticker", F.trunc("trade_date", "month")).agg(F.min("trade_date").alias("first_day"))
+        found = months.groupBy("ticker").agg(F.collect_list("first_day").alias("found"))
+        first_days = F.array_union("kept", F.coalesce("found", F.array())).alias("first_days")
+        self._table.replace(plan.select("ticker"), plan.join(found, "ticker", "left").select("ticker", first_days))
+        return traded, starts
 
 
 class FeatureStore:

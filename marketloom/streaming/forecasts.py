@@ -12,7 +12,7 @@ from marketloom.plans.inputs import Inputs
 from marketloom.sources.schemas import INPUT_SCHEMAS
 from marketloom.sources.sharded import ShardedTable
 from marketloom.stores.models import ModelSet, load_models
-from marketloom.stores.prices import BarLog, first_changes
+from marketloom.stores.prices import BarLog, TradedMonths, first_changes
 from marketloom.streaming.base import Stream
 
 
@@ -47,7 +47,7 @@ class ForecastErrorStream(Stream):
     """Keeps monthly errors from two feeds, whichever of a forecast and its bars comes first.
 
     Both feeds are kept in full, because a reissue, a correction or a late bar between two others changes
-    pairs that were already counted. An asset is matched anew from a month shortly before its first change.
+    pairs that were already counted. An asset is matched anew from the month of its last unchanged bar.
     """
 
     feeds = ("forecast_log", "price_bars")
@@ -55,6 +55,7 @@ class ForecastErrorStream(Stream):
     def __init__(self, spark: SparkSession, folder: str, without_volume: DataFrame | None = None):
         super().__init__(spark, folder)
         self._bars = BarLog(spark, f"{folder}/bars", without_volume)
+        self._months = TradedMonths(spark, f"{folder}/traded_months", self._bars)
         logged = INPUT_SCHEMAS["forecast_log"]
         self._log = ShardedTable(spark, f"{folder}/forecast_log", logged, FORECAST_KEY, "anchor_date")
         schema = "ticker string, month_start date, n_forecasts bigint, n_hits bigint, mape double, mae double"
@@ -63,9 +64,8 @@ class ForecastErrorStream(Stream):
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         self._log.append(batch.where(F.col("feed") == "forecast_log"), latest_issues)
         self._bars.add(batch.where(F.col("feed") == "price_bars"))
-        _, starts = self._bars.recompute(first_changes(batch, F.coalesce("trade_date", "anchor_date")))
-        months = starts.withColumn("since", F.trunc("since", "month"))
-        prices = ensemble_prices(self._log.read_since(months), self._bars.traded_since(months))
+        traded, months = self._months.reopen(first_changes(batch, F.coalesce("trade_date", "anchor_date")))
+        prices = ensemble_prices(self._log.read_since(months), traded)
         self._errors.replace_since(months, monthly_errors(prices))
 
     def result(self) -> DataFrame:

@@ -13,7 +13,7 @@ from marketloom.sources import sharded
 from marketloom.sources.filesystem import read_record, write_record
 from marketloom.sources.sharded import ShardedTable
 from marketloom.stores.models import LossHistory
-from marketloom.stores.prices import BarHistory, BarLog, FeatureStore
+from marketloom.stores.prices import BarHistory, BarLog, FeatureStore, TradedMonths, first_changes
 from tests.builders import day, download, evening, frame, input_folder, rows_on_disk, values
 from tests.compare import assert_same_rows
 
@@ -158,3 +158,19 @@ def test_missing_results_are_empty_for_a_lookup_and_an_error_for_the_report(spar
     assert runs.metric_lookup(spark, data_dir).collect() == [("A", None, False, None, None, None, None)]
     with pytest.raises(MissingInputError, match="metrics"):
         runs.loss_curve_report(spark, input_folder(tmp_path, run_metrics=[("metrics/scores.csv", "A", 1, 1, 1, 1)]))
+
+
+def test_months_reopen_from_the_last_unchanged_bar_however_far_back_it_lies(spark, out):
+    log = BarLog(spark, f"{out}/bars")
+    months = TradedMonths(spark, f"{out}/months", log)
+
+    def reopened(*rows):
+        log.add(downloads(*rows))
+        return values(months.reopen(first_changes(downloads(*rows)))[0], "trade_date")
+
+    assert len(reopened(*(download("A", number, 1.0) for number in range(62)))) == 62
+    after_suspension, withdrawn = download("A", 400, 1.0), download("A", 400, 1.0, volume=0, days_late=1)
+    assert reopened(after_suspension) == reopened(after_suspension) == [day(60), day(61), day(400)]
+    assert reopened(download("A", 500, 1.0)) == [day(400), day(500)]
+    assert reopened(withdrawn) == [day(60), day(61), day(500)]
+    assert reopened(download("A", 450, 1.0)) == [day(60), day(61), day(450), day(500)]
