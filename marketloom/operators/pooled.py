@@ -3,6 +3,9 @@
 The sequences are dealt into shares of a fixed size. Several times per epoch, a copy of the network is trained on
 each of some shares, and Spark averages the copies. Shares and seeds follow from the data alone, so the network is
 the same on any number of tasks. Only one weight vector per averaging ever leaves the executors.
+
+Of n shares, about √n are trained side by side, √n times in turn. More data so brings both more optimiser steps and
+more tasks; with a fixed number of averagings, it would only make the same few steps less noisy.
 """
 
 import math
@@ -17,17 +20,18 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.cluster import materialize, task_count
+from marketloom.cluster import task_count
 from marketloom.functions.forecasts import directional_error
 from marketloom.kernels.arrays import from_lists, to_lists
 from marketloom.kernels.fitting import EarlyStopping, Examples, Learner, Recipe, initial_weights
 from marketloom.kernels.gru import Shape, predict
 from marketloom.operators.sequences import SEQUENCE_KEY
+from marketloom.sources.tables import with_known_size
 
 # With all assets to learn from, a small network needs neither dropout nor a penalty.
 POOLED_RECIPE = Recipe(units_1=16, units_2=8, dropout=0.0, penalty=0.0, batch_size=128, max_epochs=8, patience=2)
 SHARE_ROWS = 2048
-AVERAGINGS_PER_EPOCH = 4
+MIN_AVERAGINGS = 4
 
 
 class PooledModel(NamedTuple):
@@ -79,6 +83,11 @@ def train_pooled(sequences: DataFrame, inputs: int, recipe: Recipe) -> tuple[Poo
     return model._replace(weights=progress.best_weights), progress
 
 
+def averagings_per_epoch(n_shares: int) -> int:
+    """In how many turns the shares are trained on."""
+    return min(n_shares, max(MIN_AVERAGINGS, math.isqrt(n_shares)))
+
+
 def _deal_shares(fit: DataFrame) -> list[DataFrame]:
     """For each averaging of an epoch, one row per share. Dealing by a hash makes each a fair sample of all assets."""
     n_shares = math.ceil(fit.count() / SHARE_ROWS)
@@ -86,14 +95,16 @@ def _deal_shares(fit: DataFrame) -> list[DataFrame]:
         return []
     draw = F.xxhash64(*SEQUENCE_KEY)
     example = F.struct(draw.alias("draw"), F.col("x").cast("array<float>").alias("x"), "target")
-    shares = materialize(
+    n_turns = averagings_per_epoch(n_shares)
+    shares = (
         fit.select(F.pmod(draw, F.lit(n_shares)).alias("share"), example.alias("example"))
         .repartition(task_count(fit.sparkSession), "share")
         .groupBy("share")
         .agg(F.sort_array(F.collect_list("example")).alias("examples"))
+        .withColumn("turn", F.col("share") % n_turns)
     )
-    n_turns = min(n_shares, AVERAGINGS_PER_EPOCH)
-    return [materialize(shares.where(F.col("share") % n_turns == turn)) for turn in range(n_turns)]
+    stored = with_known_size(shares, "pooled-shares", folders_by=["turn"])
+    return [stored.where(F.col("turn") == turn).drop("turn") for turn in range(n_turns)]
 
 
 def _train_and_average(

@@ -199,3 +199,19 @@ def test_pooled_network_does_not_depend_on_the_partitions(spark, market, monkeyp
             model, _ = pooled.train_pooled(sequences, 7, pooled.POOLED_RECIPE._replace(max_epochs=1))
         weights.append(model.weights)
     np.testing.assert_allclose(*weights, atol=1e-6)
+
+
+def test_pooled_network_takes_more_steps_with_more_data_and_sees_each_sequence_once(spark, monkeypatch):
+    def counted(*arguments):
+        outcome = train_and_average(*arguments)
+        seen.append(outcome[2])
+        return outcome
+
+    seen, train_and_average = [], pooled._train_and_average
+    monkeypatch.setattr(pooled, "_train_and_average", counted)
+    monkeypatch.setattr(pooled, "SHARE_ROWS", 20)
+    columns = "string(id) AS ticker", "DATE '2020-01-01' AS anchor_date", "array(sin(id)) AS x", "0.01D AS target"
+    sequences = spark.range(730).selectExpr(*columns, "if(id < 720, 'fit', 'validation') AS split")
+    pooled.train_pooled(materialize(sequences), 1, pooled.POOLED_RECIPE._replace(max_epochs=1))
+    assert len(seen) == 6 and sum(seen) == 720
+    assert [pooled.averagings_per_epoch(shares) for shares in (1, 3, 20, 10_000)] == [1, 3, 4, 100]
