@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketloom.cluster import materialize
-from marketloom.llm import corpus, skew
+from marketloom.llm import corpus, sieve, skew
 from marketloom.llm.corpus import KEY
 from marketloom.operators.ordering import number_rows
 
@@ -24,6 +24,7 @@ Weights = Mapping[str | None, float] | Column | Callable[[DataFrame], DataFrame]
 
 # Sums of decimals do not depend on the order of their terms, so neither do the targets.
 _WEIGHT_TYPE = "decimal(38, 18)"
+_DOCUMENT = [*KEY, "origin"]
 
 
 def cyclic_weights(cycle: Sequence[float]) -> Weights:
@@ -39,15 +40,21 @@ def cyclic_weights(cycle: Sequence[float]) -> Weights:
 def mix_documents(
     docs: DataFrame, weights: Weights, share: float = 1.0, max_repeats: int = MAX_REPEATS, seed: int = 42
 ) -> DataFrame:
-    """Each row, with all its columns, as many times as ``plan_mix`` says. Repeated rows share their copies evenly."""
-    document = [*KEY, "origin"]
+    """Each row, with all its columns, as many times as ``plan_mix`` says.
+
+    Repeated rows share their copies evenly, and however many they are, they do not meet in one task.
+    """
     plan = _with_origin(_plan(docs, weights, share, max_repeats, seed))
-    wanted = plan.groupBy(*document).agg(F.sum("copies").alias("copies"), F.count("*").alias("n_rows"))
-    rows = corpus.packed(docs).withColumn("origin", F.array(F.col("row.source").cast("string")))
-    repeat_no = F.row_number().over(Window.partitionBy(*document).orderBy(F.lit(0))) - 1
-    own = F.call_function("div", F.col("copies") + repeat_no, F.col("n_rows")).cast("int")
-    chosen = rows.join(wanted.where(F.col("copies") > 0), document).withColumn("copies", own)
-    return chosen.select(F.inline(F.array_repeat("row", F.col("copies"))))
+    totals = plan.groupBy(*_DOCUMENT).agg(F.sum("copies").alias("copies"), F.count("*").alias("n_rows"))
+    totals = materialize(totals)
+    wanted, repeated = totals.where(F.col("copies") > 0), totals.where(F.col("n_rows") > 1)
+    origin = {"origin": F.array(F.col("row.source").cast("string"))}
+    if repeated.isEmpty():
+        chosen = corpus.packed(docs).withColumns(origin).join(wanted, _DOCUMENT)
+    else:
+        suspects, singles = (rows.withColumns(origin) for rows in sieve.split_in_turn(docs, repeated))
+        chosen = singles.join(wanted, _DOCUMENT).unionByName(_share_copies(suspects, wanted))
+    return chosen.select(F.inline(F.array_repeat("row", F.col("copies").cast("int"))))
 
 
 def plan_mix(
@@ -126,6 +133,19 @@ def _line_up(docs: DataFrame, seed: int) -> DataFrame:
     return materialize(ordered.withColumns(numbers))
 
 
+def _share_copies(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Join packed rows to their document's ``copies``, and leave each its part of them.
+
+    A range sort gives the n rows of a document consecutive places, across as many tasks as they fill. The remainders
+    of those places by n are all different, so they number the rows.
+    """
+    stored = materialize(rows.withColumn("row_no", F.monotonically_increasing_id()))
+    placed = number_rows(stored, [*_DOCUMENT, "row_no"], "place")
+    own = F.call_function("div", F.col("copies") + F.col("place") % F.col("n_rows"), F.col("n_rows"))
+    joined = skew.salted_join(placed, wanted, _DOCUMENT, deal_by=["place"])
+    return joined.withColumn("copies", own).drop("row_no", "place")
+
+
 def _with_origin(rows: DataFrame) -> DataFrame:
     """Add the source as a join key: inside an array, null matches itself."""
     return rows.withColumn("origin", F.array("source"))

@@ -42,14 +42,16 @@ def with_lane(rows: DataFrame, lanes: Column, deal_by: list[str]) -> DataFrame:
     return rows.withColumn("lane", F.coalesce(F.pmod(F.hash(*deal_by), lanes) + 1, F.lit(0)))
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner", deal_by: list[str] | None = None
+) -> DataFrame:
     """An inner or left join to a ``lookup`` with one row per key, which is copied into each lane of a hot key.
 
-    ``rows`` are read twice, so they should be stored or cheap to compute.
+    ``rows`` are read twice, so they should be stored or cheap to compute. By default they are dealt by all columns.
     """
     lanes = lane_count(sample(rows), keys)
     copies = lookup.withColumn("lane", F.explode(F.coalesce(F.sequence(F.lit(1), lanes), F.array(F.lit(0)))))
-    return with_lane(rows, lanes, rows.columns).join(copies, [*keys, "lane"], how).drop("lane")
+    return with_lane(rows, lanes, deal_by or rows.columns).join(copies, [*keys, "lane"], how).drop("lane")
 
 
 def with_leaders(
