@@ -20,9 +20,12 @@ from pyspark.sql.types import StructType
 
 from marketloom.errors import MalformedInputError, MissingInputError
 from marketloom.operators.scoring import MAX_TOKENS
-from marketloom.sources.filesystem import exists, read_bytes, size_in_bytes
+from marketloom.sources.filesystem import child_names, read_bytes, size_in_bytes
 
-MODEL_FILES = ("model.onnx", "tokenizer.json", "config.json")
+# The files of an exported model; of those that stand together, any one will do.
+MODEL_FILES = (("model.onnx",), ("tokenizer.json", "vocab.txt"), ("config.json",))
+# How the names of the files begin in which exporters put weights apart from the graph.
+WEIGHT_FILES = ("model.onnx_data", "model.onnx.data")
 MAX_MODEL_BYTES = 1 << 30
 BATCH_SIZE = 128
 # Titles are sorted by length across so many batches, which leaves hardly any padding to compute.
@@ -31,6 +34,8 @@ BATCHES_SORTED_TOGETHER = 64
 # The inputs that exported classifiers take, and the part of a tokenizer's encoding that feeds each.
 _ENCODING_PARTS = {"input_ids": "ids", "attention_mask": "attention_mask", "token_type_ids": "type_ids"}
 _INPUT_TYPES = {"tensor(int64)": np.int64, "tensor(int32)": np.int32, "tensor(float)": np.float32}
+# The special tokens of a WordPiece vocabulary, unless its settings name others.
+_SPECIAL_TOKENS = {f"{role}_token": f"[{role.upper()}]" for role in ("unk", "sep", "cls", "pad", "mask")}
 
 
 class ExportedModel(NamedTuple):
@@ -40,6 +45,7 @@ class ExportedModel(NamedTuple):
     tokenizer: bytes
     labels: tuple[str, ...]
     pad_id: int
+    weight_files: dict[str, bytes]
 
 
 @dataclass(frozen=True)
@@ -47,7 +53,10 @@ class PretrainedScorer:
     """A sequence classifier, run by ONNX Runtime on batches of ``batch_size`` titles cut to ``max_tokens``.
 
     ``model_dir`` holds ``model.onnx``, ``tokenizer.json`` and ``config.json``, as the usual transformer exporters
-    write them. It may lie on any file system that Spark reads or, as ``file://``, on the submitting machine alone.
+    write them. Weights may lie beside the graph, as ``model.onnx_data`` or ``model.onnx.data``. A WordPiece
+    ``vocab.txt``, with its ``tokenizer_config.json`` if there is one, may take the tokenizer's place.
+
+    The folder may lie on any file system that Spark reads or, as ``file://``, on the submitting machine alone.
     The model takes ``input_ids``, perhaps ``attention_mask`` and ``token_type_ids``, and gives one logit per label.
     ``labels`` names those in order, for a model whose ``id2label`` does not. A null title is scored as an empty one.
     """
@@ -72,18 +81,47 @@ class PretrainedScorer:
 
 def read_model(spark: SparkSession, model_dir: str, labels: Sequence[str] | None = None) -> ExportedModel:
     """A model's files, once they are known to be there, small enough to broadcast, and about sentiment."""
-    paths = [f"{model_dir}/{name}" for name in MODEL_FILES]
-    if missing := [name for name, path in zip(MODEL_FILES, paths) if not exists(spark, path)]:
-        raise MissingInputError(f"The model in {model_dir} lacks {', '.join(missing)}")
-    if sum(size_in_bytes(spark, path) for path in paths) > MAX_MODEL_BYTES:
-        raise MalformedInputError(f"The model in {model_dir} is larger than {MAX_MODEL_BYTES} bytes")
-    graph, tokenizer, config = (read_bytes(spark, path) for path in paths)
-    config = json.loads(config)
+    files = _read_files(spark, model_dir)
+    config = json.loads(files["config.json"])
     names = config.get("id2label", {})
     labels = tuple(label.lower() for label in labels or map(names.get, sorted(names, key=int)))
     if not {"positive", "negative"} <= set(labels):
         raise MalformedInputError(f"The labels of {model_dir} are {labels}; name a positive and a negative one")
-    return ExportedModel(graph, tokenizer, labels, config.get("pad_token_id") or 0)
+    tokenizer = files["tokenizer.json"] if "tokenizer.json" in files else _word_piece_tokenizer(files)
+    weight_files = {name: content for name, content in files.items() if name.startswith(WEIGHT_FILES)}
+    return ExportedModel(files["model.onnx"], tokenizer, labels, config.get("pad_token_id") or 0, weight_files)
+
+
+def _read_files(spark: SparkSession, model_dir: str) -> dict[str, bytes]:
+    """The files that scoring needs. Others, such as the weights in a training format, are neither read nor counted."""
+    present = set(child_names(spark, model_dir))
+    if missing := [" or ".join(choices) for choices in MODEL_FILES if present.isdisjoint(choices)]:
+        raise MissingInputError(f"The model in {model_dir} lacks {', '.join(missing)}")
+    known = {"tokenizer_config.json"}.union(*MODEL_FILES)
+    paths = {name: f"{model_dir}/{name}" for name in present if name in known or name.startswith(WEIGHT_FILES)}
+    if sum(size_in_bytes(spark, path) for path in paths.values()) > MAX_MODEL_BYTES:
+        raise MalformedInputError(f"The model in {model_dir} is larger than {MAX_MODEL_BYTES} bytes")
+    return {name: read_bytes(spark, path) for name, path in paths.items()}
+
+
+def _word_piece_tokenizer(files: dict[str, bytes]) -> bytes:
+    """What ``tokenizer.json`` would hold for a vocabulary of one piece to a line."""
+    from tokenizers import BertWordPieceTokenizer
+
+    settings = json.loads(files.get("tokenizer_config.json", b"{}"))
+    ids = {piece.decode(): number for number, piece in enumerate(files["vocab.txt"].splitlines())}
+    named = {role: settings.get(role) or usual for role, usual in _SPECIAL_TOKENS.items()}
+    special = {role: token["content"] if isinstance(token, dict) else token for role, token in named.items()}
+    if absent := [special[role] for role in ("unk_token", "cls_token", "sep_token") if special[role] not in ids]:
+        raise MalformedInputError(f"vocab.txt lacks {', '.join(absent)}")
+    tokenizer = BertWordPieceTokenizer(
+        ids,
+        lowercase=settings.get("do_lower_case", True),
+        strip_accents=settings.get("strip_accents"),
+        handle_chinese_chars=settings.get("tokenize_chinese_chars", True),
+        **special,
+    )
+    return tokenizer.to_str().encode()
 
 
 def _classifier(spark: SparkSession, model: ExportedModel, batch_size: int, max_tokens: int) -> Callable[..., Column]:
@@ -106,6 +144,9 @@ class LoadedModel:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = options.inter_op_num_threads = 1
+        if files := model.weight_files:
+            contents = list(files.values())
+            options.add_external_initializers_from_files_in_memory(list(files), contents, list(map(len, contents)))
         self._session = onnxruntime.InferenceSession(model.graph, options)
         self._inputs = {wanted.name: _INPUT_TYPES.get(wanted.type) for wanted in self._session.get_inputs()}
         if unknown := [name for name, kind in self._inputs.items() if name not in _ENCODING_PARTS or kind is None]:

@@ -55,16 +55,25 @@ class StandInModel:
         shares = _softmax((states[0] + attention @ states @ weights["value"]) @ weights["head"])
         return LABELS[shares.argmax()], float(shares.max())
 
-    def export(self, folder: Path, masked: bool = True, id_type: str = "int64", labels: Sequence[str] = LABELS) -> str:
-        """Write the three files of an exported classifier, and return the folder's address."""
+    def export(
+        self,
+        folder: Path,
+        masked: bool = True,
+        id_type: str = "int64",
+        labels: Sequence[str] = LABELS,
+        weight_file: str | None = None,
+    ) -> str:
+        """Write an exported classifier and return the folder's address. A ``weight_file`` takes the token table."""
         folder.mkdir(parents=True, exist_ok=True)
         config = {"id2label": dict(enumerate(labels)), "pad_token_id": self.tokenizer.token_to_id("[PAD]")}
         (folder / "config.json").write_text(json.dumps(config))
         (folder / "tokenizer.json").write_text(self.tokenizer.to_str())
-        (folder / "model.onnx").write_bytes(self._graph(masked, id_type))
+        (folder / "model.onnx").write_bytes(self._graph(masked, id_type, weight_file))
+        if weight_file:
+            (folder / weight_file).write_bytes(self._weights["tokens"].tobytes())
         return f"file://{folder}"
 
-    def _graph(self, masked: bool, id_type: str) -> bytes:
+    def _graph(self, masked: bool, id_type: str, weight_file: str | None) -> bytes:
         hiding = [
             _node("Cast", "attention_mask", "shown", to=_ELEMENT_TYPES["float32"]),
             _node("Log", "shown", "penalty"),
@@ -88,11 +97,12 @@ class StandInModel:
             _node("MatMul", "pooled head", "logits"),
         ]
         constants = self._weights | {"zeros": np.array([0]), "ones": np.array([1]), "first": np.array(0)}
+        files = {"tokens": weight_file}
         inputs = ["input_ids", "token_type_ids", *(["attention_mask"] if masked else [])]
         graph = _message(
             *((1, node) for node in nodes),
             (2, "classifier"),
-            *((5, _tensor(name, values)) for name, values in constants.items()),
+            *((5, _tensor(name, values, files.get(name))) for name, values in constants.items()),
             *((11, _variable(name, id_type, "titles", "length")) for name in inputs),
             (12, _variable("logits", "float32", "titles", "labels")),
         )
@@ -129,9 +139,10 @@ def _node(operation: str, inputs: str, output: str, **settings: int | list[int])
     return _message(*((1, name) for name in inputs.split()), (2, output), (4, operation), *attributes)
 
 
-def _tensor(name: str, values: np.ndarray) -> bytes:
+def _tensor(name: str, values: np.ndarray, file: str | None) -> bytes:
     sizes = ((1, size) for size in values.shape)
-    return _message(*sizes, (2, _ELEMENT_TYPES[values.dtype.name]), (8, name), (9, values.tobytes()))
+    content = [(13, _message((1, "location"), (2, file))), (14, 1)] if file else [(9, values.tobytes())]
+    return _message(*sizes, (2, _ELEMENT_TYPES[values.dtype.name]), (8, name), *content)
 
 
 def _variable(name: str, element_type: str, *axes: str) -> bytes:

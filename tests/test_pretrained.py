@@ -1,7 +1,9 @@
 """How titles are fed to a pretrained model. The model and the titles here are made up for the test."""
 
+import json
 import os
 import random
+import shutil
 from collections import Counter
 
 import numpy as np
@@ -79,6 +81,46 @@ def test_worker_loads_the_model_once_for_all_its_tasks_and_jobs(spark, tmp_path,
     assert set(loads.values()) == {1} and len(loads) < 24
 
 
+@pytest.mark.parametrize("weight_file", pretrained.WEIGHT_FILES)
+def test_weights_beside_the_graph_reach_the_workers(spark, tmp_path, weight_file):
+    scorer = PretrainedScorer(MODEL.export(tmp_path, weight_file=weight_file))
+    scores = scorer(frame("headline_id bigint, title string", enumerate(ODD_TITLES)))
+    _, labels, confidences = zip(*sorted(scores.collect()))
+    assert_scored_as_if_alone(labels, confidences, ODD_TITLES)
+
+
+def test_size_bound_counts_the_weights_and_no_unused_file(spark, tmp_path, monkeypatch):
+    model_dir = MODEL.export(tmp_path, weight_file="model.onnx_data")
+    needed = sum(file.stat().st_size for file in tmp_path.iterdir())
+    (tmp_path / "model.safetensors").write_bytes(bytes(needed))
+    monkeypatch.setattr(pretrained, "MAX_MODEL_BYTES", needed)
+    assert list(read_model(spark, model_dir).weight_files) == ["model.onnx_data"]
+    monkeypatch.setattr(pretrained, "MAX_MODEL_BYTES", needed - 1)
+    with pytest.raises(MalformedInputError, match="larger than"):
+        read_model(spark, model_dir)
+
+
+def test_plain_vocabulary_takes_the_place_of_the_tokenizer(spark, tmp_path):
+    MODEL.export(tmp_path / "full")
+    folder = shutil.copytree(tmp_path / "full", tmp_path / "plain", ignore=shutil.ignore_patterns("tokenizer.json"))
+
+    def classify(feed):
+        return LoadedModel(read_model(spark, str(folder)), 8, 64).classify(np.array(feed, object)).values()
+
+    with pytest.raises(MissingInputError, match="lacks tokenizer.json or vocab.txt"):
+        classify(ODD_TITLES)
+    ids = MODEL.tokenizer.get_vocab()
+    (folder / "vocab.txt").write_text("".join(f"{piece}\r\n" for piece in sorted(ids, key=ids.get)))
+    assert_scored_as_if_alone(*classify(ODD_TITLES + titles(50)), ODD_TITLES + titles(50))
+
+    settings = folder / "tokenizer_config.json"
+    settings.write_text(json.dumps({"do_lower_case": False, "unk_token": {"content": "[UNK]"}}))
+    assert_scored_as_if_alone(*classify(["gold surges", "gold SURGES"]), ["gold surges", "gold 金"])
+    settings.write_text(json.dumps({"cls_token": "<s>"}))
+    with pytest.raises(MalformedInputError, match="vocab.txt lacks <s>"):
+        classify(ODD_TITLES)
+
+
 def test_unusable_model_is_refused_with_the_reason(spark, tmp_path):
     with pytest.raises(MissingInputError, match="lacks model.onnx"):
         read_model(spark, str(tmp_path))
