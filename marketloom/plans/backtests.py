@@ -1,4 +1,4 @@
-"""Jobs that forecast held-out days and score the forecasts."""
+"""Jobs that score forecasts of held-out days, and those that search the past for similar patterns."""
 
 import logging
 from datetime import date
@@ -7,17 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.cluster import job_folder, materialize
+from marketloom.functions.forecasts import STOCK_LOOKBACK
 from marketloom.kernels.fitting import Recipe
-from marketloom.operators import evaluation, neighbors, ridge
+from marketloom.operators import analogs, evaluation, neighbors, ridge
 from marketloom.operators.dataset import NEWS_INPUTS
 from marketloom.operators.models import servable
-from marketloom.operators.pattern_search import cross_asset_neighbors
+from marketloom.operators.pattern_index import with_codes
+from marketloom.operators.pattern_search import SearchSettings, cross_asset_neighbors, search, without_surplus_copies
 from marketloom.operators.runs import METRIC_NAMES, mean_metrics
 from marketloom.operators.sequences import SEQUENCE_KEY, make_sequences, skipped_assets
 from marketloom.operators.serving import predict_test_sequences
 from marketloom.plans.inputs import Inputs
 from marketloom.plans.training import train_and_store
 from marketloom.sources.tables import input_path, write_report, write_table
+from marketloom.stores.patterns import PatternLibrary
 
 log = logging.getLogger(__name__)
 
@@ -86,6 +89,31 @@ def approx_cross_asset_neighbors(spark: SparkSession, data_dir: str) -> DataFram
     return cross_asset_neighbors(make_sequences(Inputs(spark, data_dir).training_rows()))
 
 
+def analog_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    features_path: str | None = None,
+    lookback: int = STOCK_LOOKBACK,
+    count: int = neighbors.N_NEIGHBORS,
+    recall: float = SearchSettings().recall,
+) -> DataFrame:
+    """Forecast each asset's next close from what followed the most similar runs of returns in all assets' past.
+
+    The runs are indexed in ``out_dir``, where a later start adds only the new and corrected ones. The search aims to
+    find the share ``recall`` of the true ``count`` nearest. An asset whose latest ``lookback`` returns are not all
+    known, or are all zero, gets no row.
+    """
+    features = Inputs(spark, data_dir, features_path).features()
+    patterns = materialize(analogs.return_patterns(features, lookback))
+    past = patterns.where(F.isnotnull("target")).select("id", "lookback", "x", "target")
+    library = PatternLibrary(spark, f"{job_folder(spark, out_dir, 'analogs')}/pattern_library")
+    index = library.update(without_surplus_copies(past, count))
+    latest = materialize(with_codes(patterns.where("is_latest").select("id", "lookback", "x", "base_close")))
+    matches = search(index, latest.drop("base_close"), count, SearchSettings(recall))
+    return analogs.forecast_from_analogs(latest, matches)
+
+
 def blend_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correct the logged forecasts of held-out days by what followed the most similar past patterns."""
     return _blended_log(Inputs(spark, data_dir)).select(

@@ -2,6 +2,7 @@
 
 from marketloom.plans.accuracy_sql import MAPE, MEAN_FORECASTS, NAIVE_MAPE, PRICE_ERRORS
 from marketloom.plans.datasets_sql import SEQUENCES, TRAINING_ROWS
+from marketloom.plans.prices_sql import PRICE_FEATURES
 
 _NEAREST_PAIRS = f"""
 WITH sequences AS MATERIALIZED ({SEQUENCES}),
@@ -24,6 +25,30 @@ COSINE_NEIGHBORS = f"""
 SELECT ticker, anchor_date, neighbor_rank, neighbor_date, distance, neighbor_target FROM ({_NEAREST_PAIRS})
 """
 
+EXACT_ANALOG_FORECASTS = f"""
+WITH runs AS MATERIALIZED (
+    SELECT ticker, trade_date AS anchor_date, close_price AS base_close,
+        list(log_returns) OVER (timeline ROWS 14 PRECEDING) AS x,
+        lead(log_returns) OVER timeline AS target, lead(trade_date) OVER timeline IS NULL AS is_latest
+    FROM ({PRICE_FEATURES}) WINDOW timeline AS (PARTITION BY ticker ORDER BY trade_date)
+    QUALIFY list_count(x) = 15 AND (list_min(x) <> 0 OR list_max(x) <> 0)
+),
+analogs AS (
+    SELECT latest.ticker, latest.anchor_date, latest.base_close, past.target,
+        past.ticker AS analog_ticker, past.anchor_date AS analog_date,
+        round(1 - list_cosine_similarity(latest.x, past.x), 12) AS distance,
+        row_number() OVER (PARTITION BY latest.ticker ORDER BY distance, analog_date, analog_ticker) AS place
+    FROM (FROM runs WHERE is_latest) AS latest
+    LEFT JOIN (FROM runs WHERE target IS NOT NULL) AS past ON past.anchor_date < latest.anchor_date
+    QUALIFY place <= 20
+)
+SELECT ticker, anchor_date, base_close, count(target) AS n_analogs,
+    arg_min(analog_ticker, place) AS closest_ticker, arg_min(analog_date, place) AS closest_date,
+    avg(distance) AS mean_distance, avg((target > 0)::INT) AS share_rising, stddev_samp(target) AS return_spread,
+    avg(target) AS pred_return, base_close * exp(avg(target)) AS pred_price
+FROM analogs GROUP BY ticker, anchor_date, base_close
+"""
+
 NEIGHBOR_BIASES = f"""
 SELECT ticker, anchor_date, lookback, base_close, base_close * exp(target) AS actual_price, n_neighbors,
     avg(neighbor_target) AS neighbor_bias
