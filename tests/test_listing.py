@@ -139,3 +139,14 @@ def test_one_large_price_file_is_shared_out_and_its_lines_are_never_joined(spark
     parsed.explain()
     assert re.findall("MapInArrow|Exchange|Join|Window|FileScan", capsys.readouterr().out) == ["MapInArrow", "Exchange"]
     assert values(parsed.where("close_price = 1").groupBy(F.spark_partition_id()).count(), "count") == [300] * 3
+
+
+def test_lines_of_listed_files_are_not_broadcast_as_if_they_were_few(spark, tmp_path, capsys):
+    lay_out(tmp_path, {"7.csv": "Date,High,Low,Close\n" + "2020-01-01,1,1,1\n" * 10_000})
+    lines = cluster.materialize(read_price_lines(list_price_files(spark, str(tmp_path))))
+    tickers = spark.range(100_000).selectExpr("string(id) AS ticker")
+    with cluster.session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "64k"):
+        joined = lines.join(tickers, "ticker")
+        assert len(joined.collect()) == 10_000
+        joined.explain()
+    assert "Broadcast" not in capsys.readouterr().out
