@@ -10,7 +10,13 @@ from marketloom.cluster import materialize
 from marketloom.kernels import codes
 from marketloom.kernels.nearest import nearest, unit_rows
 from marketloom.operators.pattern_index import IndexSettings, build_index, with_codes
-from marketloom.operators.pattern_search import Probes, SearchSettings, cross_asset_neighbors, plan_visits
+from marketloom.operators.pattern_search import (
+    Probes,
+    SearchSettings,
+    cross_asset_neighbors,
+    plan_visits,
+    without_surplus_copies,
+)
 from marketloom.plans import backtests
 from marketloom.plans.datasets_sql import INPUTS, SEQUENCES, TRAINING_ROWS
 from tests.builders import arrow_table, day, frame
@@ -81,6 +87,30 @@ def test_search_copes_with_copies_crowded_cells_and_scarce_candidates(spark, max
     assert checked_recall(cross_asset_neighbors(sequences, settings=settings), answerable) >= 0.9
 
 
+def test_only_vectors_with_surplus_copies_leave_their_order(spark):
+    vector = "array(double(if(id % 10 = 0, 0, id))) AS x"
+    kept = without_surplus_copies(materialize(spark.range(100).selectExpr("id", vector)), 3).collect()
+    assert sorted(row.id for row in kept if row.x == [0]) == [0, 10, 20]
+    assert [row.id for row in kept if row.x != [0]] == [number for number in range(100) if number % 10]
+
+
+def test_shortlists_are_those_of_ranking_every_pair_but_rank_few(monkeypatch):
+    def counted(distances, places):
+        ranked.append(distances.size)
+        return matches(distances, places)
+
+    ranked, matches, random = [], codes._matches, np.random.default_rng(0)
+    monkeypatch.setattr(codes, "_matches", counted)
+    # Sixteenths multiply exactly, and give many ties.
+    queries, candidates = (random.integers(-8, 9, (size, 6)).astype(np.float32) / 16 for size in (50, 4000))
+    visible = np.array([0, 3, *random.integers(0, 4000, 24), *[4000] * 24])
+    visits = ((np.arange(50), np.arange(cell, 4000, 20)) for cell in range(20))
+    for query, end, best in zip(queries, visible, codes.shortlist(queries, candidates, visits, visible, 8)):
+        expected = np.maximum(1 - candidates[:end] @ query, 0).argsort(kind="stable")[:8]
+        assert codes.places_of(best[best != codes.NO_MATCH]).tolist() == expected.tolist()
+    assert sum(ranked) < 50 * 4000 / 20
+
+
 def test_no_sequences_give_no_neighbours(spark):
     assert cross_asset_neighbors(frame(POINTS, [])).collect() == []
 
