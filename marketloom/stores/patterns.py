@@ -61,7 +61,13 @@ class PatternLibrary:
         return self.index()
 
     def _fitted(self, points: DataFrame) -> dict:
-        index = pattern_index.build_index(materialize(pattern_index.with_codes(points)), self._settings)
+        entries = []
+
+        def store(rows: DataFrame) -> DataFrame:
+            entries.extend(self._write(_with_digest(rows), "entries"))
+            return self._entries(entries)
+
+        index = pattern_index.build_index(materialize(pattern_index.with_codes(points)), self._settings, store)
         regions = empty_table(self._spark, _REGION_SCHEMA)
         for lookback, centroids in index.regions.value.items():
             numbered = pa.table({"number": np.arange(len(centroids)), "centroid": to_lists(centroids)})
@@ -71,7 +77,7 @@ class PatternLibrary:
             "n_fitted": index.entries.count(),
             "regions": self._write(regions, "regions"),
             "cells": self._write(index.cells, "cells"),
-            "entries": self._write(_with_digest(index.entries), "entries"),
+            "entries": entries,
             "withdrawn": [],
         }
 
