@@ -1,8 +1,8 @@
 """One network for all assets, trained across the cluster by averaging (McDonald et al., 2010).
 
 The sequences are dealt into shares of a fixed size. Several times per epoch, a copy of the network is trained on
-each of some shares, and Spark averages the copies. Shares and seeds follow from the data alone, so the network is
-the same on any number of tasks. Only one weight vector per averaging ever leaves the executors.
+each of some shares, and the copies are averaged. Shares and seeds follow from the data alone, so the network is
+the same on any number of tasks. A task adds up its copies, so only one weight vector per averaging leaves it.
 
 Of n shares, about √n are trained side by side, √n times in turn. More data so brings both more optimiser steps and
 more tasks; with a fixed number of averagings, it would only make the same few steps less noisy.
@@ -15,14 +15,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.cluster import task_count
+from marketloom.cluster import materialize
 from marketloom.functions.forecasts import directional_error
-from marketloom.kernels.arrays import from_lists, to_lists
+from marketloom.kernels.arrays import from_lists, to_lists, to_ragged_lists
 from marketloom.kernels.fitting import EarlyStopping, Examples, Learner, Recipe, initial_weights
 from marketloom.kernels.gru import Shape, predict
 from marketloom.operators.sequences import SEQUENCE_KEY
@@ -32,6 +30,8 @@ from marketloom.sources.tables import with_known_size
 POOLED_RECIPE = Recipe(units_1=16, units_2=8, dropout=0.0, penalty=0.0, batch_size=128, max_epochs=8, patience=2)
 SHARE_ROWS = 2048
 MIN_AVERAGINGS = 4
+# About how many shares one task sorts and packs when they are dealt.
+SHARES_PER_TASK = 64
 
 
 class PooledModel(NamedTuple):
@@ -69,10 +69,10 @@ def train_pooled(sequences: DataFrame, inputs: int, recipe: Recipe) -> tuple[Poo
     """Fit the network to materialized sequences of ``inputs`` values a step; return it and its losses."""
     model = PooledModel(recipe.shape(inputs), initial_weights(recipe.shape(inputs), np.random.default_rng(recipe.seed)))
     turns = _deal_shares(sequences.where(F.col("split") == "fit"))
-    validation = sequences.where(F.col("split") == "validation")
     progress = EarlyStopping(recipe)
     if not turns:
         return model, progress
+    validation = materialize(sequences.where(F.col("split") == "validation").select(_single_precision("x"), "target"))
     while not progress.done:
         totals = np.zeros(2)
         for shares in turns:
@@ -88,50 +88,73 @@ def averagings_per_epoch(n_shares: int) -> int:
     return min(n_shares, max(MIN_AVERAGINGS, math.isqrt(n_shares)))
 
 
+def _single_precision(vector: str) -> Column:
+    return F.col(vector).cast("array<float>").alias(vector)
+
+
 def _deal_shares(fit: DataFrame) -> list[DataFrame]:
-    """For each averaging of an epoch, one row per share. Dealing by a hash makes each a fair sample of all assets."""
+    """For each averaging of an epoch, one row per share. Dealing by a hash makes each a fair sample of all assets.
+
+    An averaging waits for its slowest task, so its shares are dealt evenly into one file for every core.
+    """
     n_shares = math.ceil(fit.count() / SHARE_ROWS)
     if not n_shares:
         return []
-    draw = F.xxhash64(*SEQUENCE_KEY)
-    example = F.struct(draw.alias("draw"), F.col("x").cast("array<float>").alias("x"), "target")
     n_turns = averagings_per_epoch(n_shares)
+    lanes = min(fit.sparkSession.sparkContext.defaultParallelism, math.ceil(n_shares / n_turns))
+    waves = min(n_turns, math.ceil(n_shares / (lanes * SHARES_PER_TASK)))
+    draw, turn = F.xxhash64(*SEQUENCE_KEY), F.col("share") % n_turns
+    task = (turn % waves * lanes + F.floor(F.col("share") / n_turns) % lanes).cast("int")
     shares = (
-        fit.select(F.pmod(draw, F.lit(n_shares)).alias("share"), example.alias("example"))
-        .repartition(task_count(fit.sparkSession), "share")
-        .groupBy("share")
-        .agg(F.sort_array(F.collect_list("example")).alias("examples"))
-        .withColumn("turn", F.col("share") % n_turns)
+        fit.select(F.pmod(draw, F.lit(n_shares)).alias("share"), draw.alias("draw"), _single_precision("x"), "target")
+        .withColumns({"task": task, "target": F.col("target").cast("double")})
+        .repartitionById(waves * lanes, "task")
+        .groupBy("task", "share")
+        .applyInArrow(_pack, "share bigint, lengths binary, x binary, targets binary")
+        .withColumn("turn", turn)
     )
     stored = with_known_size(shares, "pooled-shares", folders_by=["turn"])
     return [stored.where(F.col("turn") == turn).drop("turn") for turn in range(n_turns)]
 
 
+def _pack(share: pa.Table) -> pa.Table:
+    """A share as one row of raw buffers, which each epoch then reads without converting value by value."""
+    share = share.sort_by([("draw", "ascending"), ("target", "ascending")])
+    parts = {"lengths": pc.list_value_length(share["x"]), "x": pc.list_flatten(share["x"]), "targets": share["target"]}
+    return pa.table({"share": share["share"][:1]} | {name: [part.to_numpy().tobytes()] for name, part in parts.items()})
+
+
+def _unpack(share: pa.StructScalar) -> tuple[pa.ListArray, np.ndarray]:
+    """The flattened sequences of a packed share, and their targets."""
+    kinds = {"lengths": np.int32, "x": np.float32, "targets": np.float64}
+    lengths, x, targets = (np.frombuffer(share[name].as_buffer(), kind) for name, kind in kinds.items())
+    return to_ragged_lists(x, lengths), targets
+
+
 def _train_and_average(
     shares: DataFrame, model: PooledModel, recipe: Recipe, epoch: int
 ) -> tuple[PooledModel, float, int]:
     """The mean of the copies, the sum of their losses, and the number of sequences they saw."""
 
-    def train_copy(share: int, examples: pa.StructArray) -> pa.RecordBatch:
-        random = np.random.default_rng([recipe.seed, epoch, share])
-        learner, targets = Learner(*model, recipe, random), examples.field("target").to_numpy()
+    def train_copy(share: pa.StructScalar) -> np.ndarray:
+        random = np.random.default_rng([recipe.seed, epoch, share["share"].as_py()])
+        learner, (x, targets) = Learner(*model, recipe, random), _unpack(share)
         batches = [
             batch
-            for places, alike in _by_length(examples.field("x"), model.shape.inputs)
+            for places, alike in _by_length(x, model.shape.inputs)
             for batch in Examples(alike, targets[places]).shuffled_batches(recipe.batch_size, random)
         ]
         random.shuffle(batches)
         loss = sum(learner.learn(batch) * len(batch.y) for batch in batches)
-        return pa.record_batch({"weights": to_lists(learner.weights[None]), "loss": [loss], "seen": [len(examples)]})
+        return np.append(learner.weights.astype(np.float64) * len(targets), [loss, len(targets)])
 
     def train_copies(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks:
-            yield from map(train_copy, chunk["share"].to_pylist(), (share.values for share in chunk["examples"]))
+        copies = (train_copy(share) for chunk in chunks for share in chunk.to_struct_array())
+        yield pa.record_batch({"sums": [sum(copies, np.zeros(len(model.weights) + 2)).tobytes()]})
 
-    copies = shares.mapInArrow(train_copies, "weights array<float>, loss double, seen bigint")
-    mean_weights = Summarizer.mean(array_to_vector(F.col("weights")), F.col("seen").cast("double"))
-    weights, loss, seen = copies.agg(mean_weights, F.sum("loss"), F.sum("seen")).first()
-    return model._replace(weights=weights.toArray().astype(np.float32)), loss, seen
+    sums = sum(np.frombuffer(task.sums) for task in shares.mapInArrow(train_copies, "sums binary").collect())
+    weights, loss, seen = sums[:-2], float(sums[-2]), int(sums[-1])
+    return model._replace(weights=(weights / seen).astype(np.float32)), loss, seen
 
 
 def _by_length(x: pa.Array, inputs: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -215,3 +215,13 @@ def test_pooled_network_takes_more_steps_with_more_data_and_sees_each_sequence_o
     pooled.train_pooled(materialize(sequences), 1, pooled.POOLED_RECIPE._replace(max_epochs=1))
     assert len(seen) == 6 and sum(seen) == 720
     assert [pooled.averagings_per_epoch(shares) for shares in (1, 3, 20, 10_000)] == [1, 3, 4, 100]
+
+
+def test_pooled_shares_are_packed_whole_and_dealt_evenly_over_the_cores(spark, monkeypatch):
+    monkeypatch.setattr(pooled, "SHARE_ROWS", 20)
+    columns = "string(id) AS ticker", "DATE '2020-01-01' AS anchor_date", "double(id) AS target"
+    turns = pooled._deal_shares(spark.range(720).selectExpr(*columns, "array_repeat(id / 2, int(id % 3) + 1) AS x"))
+    assert [values(turn.groupBy(F.input_file_name()).count(), "count") for turn in turns] == [[2, 2, 2]] * 6
+    shares = [pooled._unpack(share) for turn in turns for share in turn.toArrow().to_struct_array()]
+    examples = sorted(example for x, targets in shares for example in zip(targets, x.to_pylist()))
+    assert examples == [(number, [number / 2] * (number % 3 + 1)) for number in range(720)]
