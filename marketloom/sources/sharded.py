@@ -83,16 +83,15 @@ class ShardedTable:
 
     def read(self, shards: Collection[str] | None = None) -> DataFrame:
         """The rows of all or some shards as they stand now; the next few updates do not change the result."""
-        paths = [
-            f"{self.path}/{folder}/shard={shard}"
-            for shard, folders in self._latest().folders.items()
-            if shards is None or shard in shards
-            for folder in folders
-        ]
+        paths = self._paths(shards)
         if not paths:
             return empty_table(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
+    def stored_bytes(self) -> int:
+        """The size of the table's current files."""
+        return sum(size_in_bytes(self.spark, path) for path in self._paths())
+
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The rows that match ``keys`` in all its columns, among which must be those the table is cut by."""
         shards = self._shards_of(keys) if self._latest().folders else ()
@@ -120,9 +119,23 @@ class ShardedTable:
 
     def replace_since(self, starts: DataFrame, rows: DataFrame) -> None:
         """Put ``rows`` in place of what ``read_since`` gives. Those of ``rows`` before their start are ignored."""
+        self.replace_ends(starts, self._join_since(rows.select(self.schema.names), starts, "left_semi"))
+
+    def replace_ends(self, starts: DataFrame, rows: DataFrame) -> None:
+        """Like ``replace_since``, for rows of which none lies before its start. That spares them a join."""
         shards = self._shards_since(starts)
         others = self._join_since(self.read(shards), starts, "left_anti")
-        self._update(others.unionByName(self._join_since(rows.select(self.schema.names), starts, "left_semi")), shards)
+        self._update(others.unionByName(rows.select(self.schema.names)), shards)
+
+    def load(self, rows: DataFrame, row_bytes: int) -> None:
+        """Make stored rows, partitioned by the table's key and of about ``row_bytes`` each, its whole content.
+
+        Each task writes its own rows without a shuffle. Shards are cut finely enough first, so none is written twice.
+        """
+        before = self._latest()
+        fullest = rows.groupBy(self._shard(before.level)).count().agg(F.max("count")).first()[0] or 0
+        level = _level_for(fullest * row_bytes, before.level)
+        self._commit(rows, dataclasses.replace(before, level=level, folders={}), regroup=False)
 
     def merge(self, batch: DataFrame, reduce: Reducer) -> None:
         """Rewrite the shards that the batch touches as ``reduce`` of their rows and the batch's."""
@@ -146,6 +159,14 @@ class ShardedTable:
         names = child_names(self.spark, self.path)
         return sorted(f"{self.path}/{name}" for name in names if name.startswith("rows-") and name not in live)
 
+    def _paths(self, shards: Collection[str] | None = None) -> list[str]:
+        return [
+            f"{self.path}/{folder}/shard={shard}"
+            for shard, folders in self._latest().folders.items()
+            if shards is None or shard in shards
+            for folder in folders
+        ]
+
     def _place(self, day: str | None, level: int | None = None) -> tuple[Column, Column]:
         """A row's period and bucket. Levels halve the two in turn, until a period is a few days."""
         level = self._latest().level if level is None else level
@@ -153,8 +174,11 @@ class ShardedTable:
         period = F.floor(F.unix_date(day) / (_LONGEST_PERIOD_DAYS >> halvings)) if day else F.lit(0)
         return period, bucket_of(self._order[0], level - halvings)
 
+    def _shard(self, level: int | None = None) -> Column:
+        return F.concat_ws("_", *self._place(self._day, level)).alias("shard")
+
     def _shards_of(self, rows: DataFrame) -> set[str]:
-        return {shard for (shard,) in rows.select(F.concat_ws("_", *self._place(self._day))).distinct().collect()}
+        return {shard for (shard,) in rows.select(self._shard()).distinct().collect()}
 
     def _shards_since(self, starts: DataFrame) -> set[str]:
         if not self._latest().folders:
@@ -184,15 +208,15 @@ class ShardedTable:
         before = self._latest()
         kept = {shard: folders for shard, folders in before.folders.items() if shard not in replaced}
         largest = self._commit(rows, dataclasses.replace(before, folders=kept))
-        if largest > MAX_SHARD_BYTES:
-            self.refine(before.level + 1 + math.ceil(math.log2(largest / MAX_SHARD_BYTES)))
+        self.refine(_level_for(largest, before.level))
 
-    def _commit(self, rows: DataFrame, kept: _Commit) -> int:
+    def _commit(self, rows: DataFrame, kept: _Commit, regroup: bool = True) -> int:
         """Add ``rows`` to the shards that are kept, and return the size of the largest shard written."""
         folder, folders, largest = f"rows-{uuid.uuid4().hex}", dict(kept.folders), 0
-        rows = rows.select(*self.schema.names, F.concat_ws("_", *self._place(self._day, kept.level)).alias("shard"))
+        rows = rows.select(*self.schema.names, self._shard(kept.level))
         # Unlike a repartition, a rebalance splits a large shard over as many tasks as it needs.
-        writer = rows.hint("rebalance", "shard").sortWithinPartitions("shard", *self._order).write.partitionBy("shard")
+        rows = rows.hint("rebalance", "shard") if regroup else rows
+        writer = rows.sortWithinPartitions("shard", *self._order).write.partitionBy("shard")
         writer.options(**PARQUET_OPTIONS).parquet(f"{self.path}/{folder}")
         for name in child_names(self.spark, f"{self.path}/{folder}"):
             if name.startswith("shard="):
@@ -216,6 +240,11 @@ class ShardedTable:
                 del self._own_folders[folder]
 
 
+def _level_for(shard_bytes: int, level: int) -> int:
+    """How finely to cut a table whose largest shard has this size at this level."""
+    return level + 1 + math.ceil(math.log2(shard_bytes / MAX_SHARD_BYTES)) if shard_bytes > MAX_SHARD_BYTES else level
+
+
 def _record_path(table_path: str, version: int) -> str:
     return f"{table_path}/commits/{version:08d}.json"
 

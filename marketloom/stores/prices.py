@@ -6,17 +6,20 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.cluster import materialize, partition_by_asset
+from marketloom.cluster import materialize, partition_by_asset, shuffles_sized_for
 from marketloom.functions.windows import asset_timeline, so_far
 from marketloom.operators.bars import BAR_KEY, current_bars, merge_fetches, track_fetches, traded_bars
 from marketloom.operators.indicators import FEATURE_SCHEMA, feature_rows, is_complete, with_indicators
 from marketloom.sources.schemas import BARS, INPUT_SCHEMAS
 from marketloom.sources.sharded import ShardedTable
+from marketloom.sources.tables import with_known_size
 
 # An asset's running state is kept after every so many traded bars.
 MARK_EVERY = 50
 # The longest window, of 200 bars, reaches back over this many marks.
 LEAD_IN_MARKS = 4
+# A stored feature row, if none of its numbers compresses.
+FEATURE_ROW_BYTES = 160
 
 _MARK = "struct<trade_date: date, bar_no: int, mean_gain: double, mean_loss: double, n_complete: bigint>"
 
@@ -72,10 +75,20 @@ class BarLog:
 
         If ``changes`` has a column ``lookback``, they also reach back over that many complete feature rows.
         """
+        rows, starts = self._resume(changes)
+        return Recomputed(partition_by_asset(rows.drop("since")), starts)
+
+    def recompute_changed(self, changes: DataFrame) -> DataFrame:
+        """Like ``recompute``, but give only the rows from each change on, stored as the tasks per asset left them."""
+        return self._resume(changes).rows.where(F.col("trade_date") >= F.col("since")).drop("since")
+
+    def _resume(self, changes: DataFrame) -> Recomputed:
         plan = materialize(self._plan(changes))
         lead_in = plan.select("ticker", _day_of("resume").alias("since"))
-        bars = self.traded_since(lead_in).join(plan.select("ticker", "resume", "anchor"), "ticker")
-        rows = materialize(with_indicators(bars).where(F.col("trade_date") >= _day_of("anchor")))
+        # With a power of two of tasks, all assets of a task fall into one bucket of a sharded table.
+        with shuffles_sized_for(self.table.spark, 1 << self.table.stored_bytes().bit_length()):
+            bars = self.traded_since(lead_in).join(plan.select("ticker", "since", "resume", "anchor"), "ticker")
+            rows = materialize(with_indicators(bars).where(F.col("trade_date") >= _day_of("anchor")))
 
         is_new = F.col("trade_date") > _day_of("anchor")
         n_complete = F.zeroifnull("anchor.n_complete") + F.count_if(is_complete()).over(so_far(asset_timeline()))
@@ -89,7 +102,7 @@ class BarLog:
         marks = plan.join(added, "ticker", "left").withColumn("marks", F.coalesce(F.concat("marks", "added"), "marks"))
         self._marks.replace(plan.select("ticker"), marks)
         starts = plan.select("ticker", _day_of("anchor").alias("since"))
-        return Recomputed(partition_by_asset(rows.drop("resume", "anchor")), starts)
+        return Recomputed(rows.drop("resume", "anchor"), starts)
 
     def _plan(self, changes: DataFrame) -> DataFrame:
         """Per ticker: the ``marks`` that stay, the last of them as ``anchor``, and an earlier one to ``resume`` at."""
@@ -101,7 +114,7 @@ class BarLog:
             .withColumn("n_spare", F.try_element_at("marks", F.lit(-1))["n_complete"] - lookback)
             .withColumn("marks", F.filter("marks", lambda mark: mark["n_complete"] <= F.col("n_spare")))
             .select(
-                *("ticker", "marks"),
+                *("ticker", "since", "marks"),
                 F.try_element_at("marks", F.lit(-1)).alias("anchor"),
                 F.try_element_at("marks", F.lit(-1 - LEAD_IN_MARKS)).alias("resume"),
             )
@@ -160,8 +173,11 @@ class FeatureStore:
 
     def refresh(self, downloads: DataFrame) -> None:
         """Apply a batch. After a stop, apply the same batch again."""
-        changes = first_changes(downloads)
+        changes = with_known_size(first_changes(downloads), "feature-changes")
         self._bars.add(downloads)
-        known = self.table.read_since(changes).select(*BAR_KEY, "is_new")
-        features = feature_rows(self._bars.recompute(changes).rows).join(known, list(BAR_KEY), "left")
-        self.table.replace_since(changes, features.fillna({"is_new": self.table.version > 0}))
+        features = feature_rows(self._bars.recompute_changed(changes))
+        if self.table.version:
+            known = self.table.read_since(changes).select(*BAR_KEY, "is_new")
+            self.table.replace_ends(changes, features.join(known, list(BAR_KEY), "left").fillna({"is_new": True}))
+        else:
+            self.table.load(features.withColumn("is_new", F.lit(False)), FEATURE_ROW_BYTES)

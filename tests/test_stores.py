@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from marketloom.errors import MissingInputError
@@ -95,6 +96,24 @@ def test_resumed_features_equal_a_rebuild_under_new_late_and_corrected_bars(spar
     assert_same_rows(store.table.read().drop("is_new"), price_features(traded_bars(everything)))
 
 
+def test_first_build_writes_its_features_once_and_without_shuffling_them(spark, out, monkeypatch, capsys):
+    def explained(writer, path, **options):
+        if path.startswith(f"{out}/features/"):
+            writer._df.explain()
+        write(writer, path, **options)
+
+    write = DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained)
+    monkeypatch.setattr(sharded, "MAX_SHARD_BYTES", 20_000)
+    history = downloads(*(wavy(ticker, number) for ticker in "ABC" for number in range(300)))
+    store = FeatureStore(spark, out)
+    store.refresh(history)
+    plans = capsys.readouterr().out
+    assert plans.count("Physical Plan") == 1 and "Exchange" not in plans
+    assert len(list(Path(out).glob("features/*/shard=*"))) > 2
+    assert_same_rows(store.table.read().drop("is_new"), price_features(traded_bars(history)))
+
+
 def test_a_new_day_costs_the_same_after_a_longer_history(spark, out, monkeypatch):
     read, costs = ShardedTable.read, []
 
