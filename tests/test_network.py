@@ -1,5 +1,7 @@
 """The network's arithmetic and its training."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -12,7 +14,7 @@ from marketloom.kernels.fitting import (
     fit_network,
     initial_weights,
 )
-from marketloom.kernels.gru import Pass, Shape, layer_parts, predict, unpack
+from marketloom.kernels.gru import Pass, Shape, Workspace, layer_parts, predict, unpack
 from tests.plain_models import network_output
 
 SMALL = Shape(inputs=3, units_1=4, units_2=2)
@@ -90,3 +92,44 @@ def test_early_stopping_waits_eight_epochs_and_keeps_the_earliest_best():
         progress.record(np.array([epoch]), 1.0, val_loss)
     assert progress.done
     assert (progress.best_epoch, progress.best_weights.tolist()) == (1, [1])
+
+
+def test_training_step_allocates_little_but_its_dropout_masks(random):
+    shape, batch = Recipe().shape(7), Examples(random.standard_normal((32, 15, 7)), random.normal(0, 0.02, 32))
+    learner = Learner(shape, initial_weights(shape, random), Recipe(), random)
+    learner.learn(batch)
+    tracemalloc.start()
+    try:
+        learner.learn(batch)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    mask_bytes = 15 * 128 * 32 * 4
+    assert peak < 3 * mask_bytes
+
+
+def test_passes_leave_nothing_behind_in_a_shared_workspace(random):
+    space = Workspace(SMALL, np.float64)
+    for batch, length in [(6, 5), (2, 5), (6, 5), (9, 7), (1, 1), (2, 5), (9, 7)]:
+        weights, sequences = random.normal(0, 0.5, SMALL.n_weights), random.standard_normal((batch, length, 3))
+        shared, alone = Pass(SMALL, weights, sequences, space=space), Pass(SMALL, weights, sequences)
+        d_output = random.standard_normal(batch)
+        np.testing.assert_allclose(shared.gradient(d_output), alone.gradient(d_output), rtol=0, atol=1e-14)
+        np.testing.assert_allclose(predict(SMALL, weights, sequences, space), alone.output, rtol=0, atol=1e-14)
+        Pass(SMALL, weights * np.nan, sequences, space=space).gradient(d_output)
+
+
+def test_steps_equal_nadam_written_out(random):
+    recipe, weights = Recipe(dropout=0), random.normal(0, 0.5, SMALL.n_weights)
+    learner, (first, second, penalised) = Learner(SMALL, weights, recipe, random), np.zeros((3, len(weights)))
+    for layer in unpack(SMALL, penalised)[:2]:
+        layer_parts(layer)[0][:] = 1
+    for step in range(1, 6):
+        batch = learnable(random, 8)
+        run = Pass(SMALL, weights, batch.x)
+        gradient = run.gradient(directional_loss(batch.y, run.output)[1]) + 0.002 * penalised * weights
+        first, second = 0.9 * first + 0.1 * gradient, 0.999 * second + 0.001 * gradient**2
+        ahead = 0.9 * first / (1 - 0.9 ** (step + 1)) + 0.1 * gradient / (1 - 0.9**step)
+        weights = weights - 0.001 * ahead / (np.sqrt(second / (1 - 0.999**step)) + 1e-7)
+        learner.learn(batch)
+        np.testing.assert_allclose(learner.weights, weights, rtol=0, atol=1e-12)
