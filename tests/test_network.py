@@ -133,3 +133,29 @@ def test_steps_equal_nadam_written_out(random):
         weights = weights - 0.001 * ahead / (np.sqrt(second / (1 - 0.999**step)) + 1e-7)
         learner.learn(batch)
         np.testing.assert_allclose(learner.weights, weights, rtol=0, atol=1e-12)
+
+
+def test_training_multiplies_step_by_step_only_for_the_recurrence(random, monkeypatch):
+    def counted(*arguments, **options):
+        calls.append(1)
+        return matmul(*arguments, **options)
+
+    calls, matmul, shape, length = [], np.matmul, Recipe().shape(7), 20
+    learner = Learner(shape, initial_weights(shape, random), Recipe(), random)
+    monkeypatch.setattr(np, "matmul", counted)
+    learner.learn(Examples(random.standard_normal((32, length, 7)), random.normal(0, 0.02, 32)))
+    # The recurrence of two layers, forward and back, takes four calls a step.
+    assert len(calls) < 5 * length
+
+
+@pytest.mark.parametrize("length, batch", [(1, 1), (10, 32), (15, 7), (20, 32), (70, 3)])
+def test_full_size_gradient_equals_finite_differences_in_every_part(random, length, batch):
+    shape, d_output = Recipe().shape(7), random.standard_normal(batch)
+    weights, sequences = random.normal(0, 0.1, shape.n_weights), random.standard_normal((batch, length, 7))
+    gradient, nudge = Pass(shape, weights, sequences).gradient(d_output), np.zeros(shape.n_weights)
+    for layer in unpack(shape, nudge)[:2]:
+        for part in layer_parts(layer):
+            nudge[:] = 0
+            part[:] = random.standard_normal(part.shape)
+            above, below = (predict(shape, weights + size * nudge, sequences) @ d_output for size in (1e-6, -1e-6))
+            assert gradient @ nudge == pytest.approx((above - below) / 2e-6, abs=1e-7)
