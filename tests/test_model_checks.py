@@ -6,6 +6,7 @@ import re
 import pytest
 
 from marketloom.cluster import session_setting
+from marketloom.plans import backtests, serving
 from marketloom.stores.models import load_models
 from tests.builders import day, input_folder
 
@@ -40,3 +41,21 @@ def test_status_takes_no_shuffle_of_the_weights_and_no_lambda_per_weight(spark,
     after_the_shuffles, before = plan.split("Exchange", 1)
     assert "weights#" in before and "weights#" not in after_the_shuffles
     assert not re.search(r"weights#\d+, lambdafunction", plan)
+
+
+@pytest.mark.parametrize("job", ["backtest", "forecast"])
+def test_weights_are_not_shuffled_to_meet_a_small_scaling(spark, stored, tmp_path, out, capsys, monkeypatch, job):
+    def explain_and_stop(checked):
+        checked.explain()
+        raise InterruptedError
+
+    monkeypatch.setattr(backtests, "train_and_store", lambda *_: (None, stored))
+    monkeypatch.setattr(backtests, "servable", explain_and_stop)
+    monkeypatch.setattr(serving, "materialize", explain_and_stop)
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "16k"), pytest.raises(InterruptedError):
+        if job == "backtest":
+            backtests.train_and_score(None, None, out, day(0), None)
+        else:
+            serving.next_day_forecast(spark, str(tmp_path), out)
+    plan = capsys.readouterr().out
+    assert "weights#" in plan and "Exchange hashpartitioning" not in plan
