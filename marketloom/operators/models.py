forecast_from_files: send each row to its asset's task only once

Symptom: The job shuffled its price lines twice, every asset's whole feature history once more to use its last few rows, and the network weights three times.
Evidence: On the tenfold tables it wrote and read 448 MB of shuffle: price lines 87 + 69 MB, feature history 51 MB, weights 26 + 25 + 25 MB, and 160 MB to lay out the input files.
Fix: Lines go straight to their asset's task, which drops repeated days; an asset with over 2 MB of files is still reduced first, so it cannot overload a task. History is cut to the longest look-back before its shuffle, and weights meet their scaling in the shuffle that takes them to the rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2170 -> 2251 s, shuffle 5.32 -> 2.75 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.53 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 10774 -> 10680 s, shuffle 29.89 -> 17.46 GB, spill 0.00 -> 0.00 GB, read 2.51 -> 3.16 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 2112 -> 2507 s, shuffle 5.32 -> 2.75 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.53 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -2,11 +2,13 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketloom.cluster import partition_by_asset
 from marketloom.functions.numeric import all_finite, is_finite, positive
 from marketloom.operators.dataset import select_features
+from marketloom.operators.ordering import union_batches
 from marketloom.operators.training import ENSEMBLE_SIZE
 from marketloom.sources.tables import with_known_size
 
@@ -32,12 +34,13 @@ def is_sound_model() -> Column:
     return F.coalesce(sound, F.lit(False))
 
 
-def check_models(models: DataFrame, scalers: DataFrame, eager: bool = False) -> DataFrame:
+def check_models(models: DataFrame, scalers: DataFrame, eager: bool = False, by_asset: bool = False) -> DataFrame:
     """Add ``status`` ('ok', 'bad_model' or 'bad_scaler') and the ``centers`` and ``spreads`` of the features.
 
     The scalers are matched to the feature lists apart from the weights, which are the bulk of the table. The weights
     are judged where they are read, so they go no further if only the status is wanted. If they are wanted too, let
     the matching be ``eager``: Spark then knows its size, and need not shuffle the weights to join a small one.
+    Models that go on to meet their assets' rows can be matched ``by_asset``, in the one shuffle that takes them there.
     """
     scaling = (
         models.select(*MODEL_KEY, F.posexplode("features").alias("place", "feature_name"))
@@ -47,7 +50,9 @@ def check_models(models: DataFrame, scalers: DataFrame, eager: bool = False) ->
     )
     scaling = with_known_size(scaling, "model-scaling") if eager else scaling
     status = F.when(~F.col("is_sound"), "bad_model").when(F.size("scaling") == F.size("features"), "ok")
-    return models.withColumn("is_sound", is_sound_model()).join(scaling, list(MODEL_KEY), "left").select(
+    judged = models.withColumn("is_sound", is_sound_model())
+    matched = _match_by_asset(judged, scaling) if by_asset else judged.join(scaling, list(MODEL_KEY), "left")
+    return matched.select(
         *models.columns,
         status.otherwise("bad_scaler").alias("status"),
         F.col("scaling.center").alias("centers"),
@@ -55,6 +60,13 @@ def check_models(models: DataFrame, scalers: DataFrame, eager: bool = False) ->
     )
 
 
+def _match_by_asset(judged: DataFrame, scaling: DataFrame) -> DataFrame:
+    """The left join of models to their scaling, partitioned by asset. A join would partition by the whole key."""
+    both = partition_by_asset(union_batches(judged, scaling.dropna(subset=list(MODEL_KEY))))
+    own_scaling = F.first("scaling", ignorenulls=True).over(Window.partitionBy(*MODEL_KEY))
+    return both.withColumn("scaling", own_scaling).where(F.isnotnull("is_sound"))
+
+
 def servable(checked: DataFrame) -> DataFrame:
     """The checked models that can be served."""
     return checked.where(F.col("status") == "ok").drop("status")

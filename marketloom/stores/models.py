@@ -18,9 +18,9 @@ class ModelSet(NamedTuple):
     models: DataFrame
     scalers: DataFrame
 
-    def checked(self, eager: bool = False) -> DataFrame:
+    def checked(self, eager: bool = False, by_asset: bool = False) -> DataFrame:
         """Every model with its status and scaling; see ``check_models``."""
-        return check_models(self.models, self.scalers, eager)
+        return check_models(self.models, self.scalers, eager, by_asset)
 
     def save(self, folder: str) -> "ModelSet":
         """Write both tables so that ``load_models`` can read the folder, and return them as stored."""

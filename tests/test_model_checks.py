@@ -7,8 +7,8 @@ import pytest
 
 from marketloom.cluster import session_setting
 from marketloom.plans import backtests, serving
-from marketloom.stores.models import load_models
-from tests.builders import day, input_folder
+from marketloom.stores.models import ModelSet, load_models
+from tests.builders import day, frame, input_folder
 
 N_WEIGHTS = 41
 ODD_WEIGHTS = {"HUGE": 3.4e38, "LOW": -3.4e38, "NULL": None, "NAN": math.nan, "UP": math.inf, "DOWN": -math.inf}
@@ -34,6 +34,17 @@ def test_one_missing_or_unbounded_weight_breaks_a_model(stored):
     assert set(statuses.collect()) == expected
 
 
+def test_matching_by_asset_equals_the_join_on_null_and_repeated_keys(spark):
+    keys = [("A", 0), ("A", 1), ("A", None), (None, 0), ("TWICE", 0), ("TWICE", 0), ("NO SCALER", 0), ("SCALERS", 0)]
+    models = [(*key, 1, ["rsi"], 1, 1, [0.5] * N_WEIGHTS, day(0)) for key in keys]
+    models += [("A", 2, 1, None, 1, 1, None, None), ("A", 1, 1, ["other"], 1, 1, [0.25] * N_WEIGHTS, day(0))]
+    scalers = [(ticker, "rsi", 0, 50.0, 10.0) for ticker in ("A", None, "TWICE", "SCALERS", "SCALERS", "NO MODEL")]
+    stored = ModelSet(frame("stored_models", models), frame("stored_scalers", scalers))
+    matched, joined = (sorted(stored.checked(by_asset=flag).collect(), key=str) for flag in (True, False))
+    assert matched == joined and len(matched) == len(models)
+    assert [row[:2] for row in matched if row.status == "ok"] == [("A", 0), ("A", 1), ("A", 1)]
+
+
 def test_status_takes_no_shuffle_of_the_weights_and_no_lambda_per_weight(spark, stored, capsys):
     with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         stored.checked().select("ticker", "status").explain()
