@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -69,7 +70,12 @@ def sort_headlines(headlines: DataFrame) -> DataFrame:
 def clean_headlines(feed: DataFrame, keywords: Sequence[str] = FINANCE_KEYWORDS) -> DataFrame:
     """The feed's finance headlines in date order. It is an error if there are none."""
     matches = require_matches(finance_headlines(feed, keywords), keywords)
-    return sort_headlines(matches.select("headline_id", "news_date", "headline_category", "title"))
+    # A sort reads its rows twice, first to choose its ranges. Keeping the matches spares a second search of the feed.
+    kept = matches.select("headline_id", "news_date", "headline_category", "title").persist(StorageLevel.DISK_ONLY)
+    try:
+        return sort_headlines(kept)
+    finally:
+        kept.unpersist()
 
 
 def latest_headlines(headlines: DataFrame, count: int = SCORING_BUDGET) -> DataFrame:

@@ -9,18 +9,18 @@ from collections.abc import Callable
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marketloom.cluster import job_folder
+from marketloom.cluster import job_folder, materialize
 from marketloom.operators import bars, headlines, indicators, sentiment, serving
 from marketloom.operators.models import servable
 from marketloom.operators.ordering import union_batches
 from marketloom.operators.runs import with_recorded_r2
 from marketloom.operators.scoring import Scorer
 from marketloom.plans.inputs import Inputs
-from marketloom.sources.filesystem import child_names, exists, read_record, write_record
+from marketloom.sources.filesystem import child_names, exists, read_record, size_in_bytes, write_record
 from marketloom.sources.tables import check_inputs, read_input, scan, write_table
 from marketloom.stores.models import load_models
 
@@ -32,6 +32,14 @@ class _Stage(NamedTuple):
     date_column: str
     build: Callable[[], DataFrame]
 
+    def figures(self) -> list[Column]:
+        """The aggregates that describe the stage's table. Dates are text, so that a record can hold them."""
+        return [
+            F.count("*").alias("n_rows"),
+            F.min(self.date_column).cast("string").alias("first_date"),
+            F.max(self.date_column).cast("string").alias("last_date"),
+        ]
+
 
 def nightly_run(
     spark: SparkSession,
@@ -75,8 +83,14 @@ class _Night:
             if exists(self._spark, self._record_path(stage.name)):
                 log.info("Stage %s is complete already", stage.name)
                 continue
-            table = write_table(stage.build(), f"{self._folder}/{stage.name}")
-            record = {"attempt_no": attempt_no, "schema": table.schema.jsonValue()}
+            written = Observation()
+            table = write_table(stage.build().observe(written, *stage.figures()), f"{self._folder}/{stage.name}")
+            record = {
+                "attempt_no": attempt_no,
+                "schema": table.schema.jsonValue(),
+                "figures": written.get,
+                "stored_bytes": self._stored_bytes(stage.name),
+            }
             write_record(self._spark, self._record_path(stage.name), record)
             log.info("Stage %s written", stage.name)
 
@@ -85,15 +99,25 @@ class _Night:
         return scan(self._spark, f"{self._folder}/{name}", StructType.fromJson(self._record(name)["schema"]))
 
     def describe(self, number: int, stage: _Stage) -> DataFrame:
-        return self.table(stage.name).agg(
+        """A stage's table as measured while it was stored. It is read again unless its record has its present size."""
+        table, record = self.table(stage.name), self._record(stage.name)
+        if record.get("stored_bytes") == self._stored_bytes(stage.name):
+            recorded = (F.lit(value).alias(name) for name, value in record["figures"].items())
+            figures = self._spark.range(1, numPartitions=1).select(*recorded)
+        else:
+            figures = table.agg(*stage.figures())
+        return figures.select(
             F.lit(number).alias("stage_no"),
             F.lit(stage.name).alias("stage_name"),
-            F.lit(self._record(stage.name)["attempt_no"]).alias("attempt_no"),
-            F.count("*").alias("n_rows"),
-            F.min(stage.date_column).alias("first_date"),
-            F.max(stage.date_column).alias("last_date"),
+            F.lit(record["attempt_no"]).alias("attempt_no"),
+            F.col("n_rows").cast("bigint"),
+            F.col("first_date").cast("date"),
+            F.col("last_date").cast("date"),
         )
 
+    def _stored_bytes(self, name: str) -> int:
+        return size_in_bytes(self._spark, f"{self._folder}/{name}")
+
     def _record(self, name: str) -> dict:
         return read_record(self._spark, self._record_path(name))
 
@@ -109,7 +133,9 @@ def _stages(inputs: Inputs, night: _Night, run_date: date, model_dir: str, score
         return history.select(*bars.BAR_COLUMNS)
 
     def forecast() -> DataFrame:
-        forecasts = serving.next_day_forecast(night.table("features"), servable(models.checked()))
+        # The forecast uses the models twice, for their look-backs and for their weights.
+        in_service = materialize(servable(models.checked()))
+        forecasts = serving.next_day_forecast(night.table("features"), in_service)
         return with_recorded_r2(forecasts, read_input(inputs.spark, model_dir, "run_metrics", optional=True))
 
     def summarise_news() -> DataFrame:

@@ -1,17 +1,20 @@
 """The nightly run and its recovery."""
 
+import json
 from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from marketloom.errors import MissingInputError
+from marketloom.operators.headlines import clean_headlines
 from marketloom.plans.news_sql import CLEAN_HEADLINES, SENTIMENT_FEATURES
 from marketloom.plans.nightly import nightly_run
 from marketloom.plans.prices_sql import INGESTED_BARS, indicators_of
 from marketloom.plans.year_end import YEAR_END
-from tests.builders import input_folder, values
+from tests.builders import day, download, evening, frame, input_folder, values
 from tests.compare import assert_same_rows, run_sql
 
 EXPECTED = {
@@ -29,6 +32,7 @@ def test_stopped_run_ends_with_the_tables_of_an_uninterrupted_one(spark, market,
     stopped, straight = (nightly_run(spark, market, f"{out}/{run}", YEAR_END) for run in ("stopped", "straight"))
     assert values(stopped, "attempt_no", "stage_no") == [1, 1, 1, 2, 2]
     assert_same_rows(stopped.drop("attempt_no"), straight.drop("attempt_no"))
+    assert not stopped.inputFiles()
 
     for stage, n_rows in zip([*EXPECTED, "forecasts"], values(stopped, "n_rows", "stage_no")):
         table, other = (spark.read.parquet(f"{out}/{run}/2025-12-31/{stage}") for run in ("stopped", "straight"))
@@ -42,3 +46,47 @@ def test_all_missing_inputs_are_named_before_anything_is_written(spark, market,
     with pytest.raises(MissingInputError, match="price_bars lacks column volume; table headlines is missing"):
         nightly_run(spark, data_dir, out, date(2026, 1, 5))
     assert not Path(out).exists()
+
+
+def test_summary_of_empty_undated_and_repeated_rows_reads_no_table(spark, market, tmp_path, out):
+    # The headlines are made up for this test.
+    feed = [(1, None, None, "Gold up", evening(day(0)))] * 2 + [(2, 20200101, None, None, evening(day(0)))]
+    downloads = [download("ABC", 0, 1.0)] * 2 + [download("ABC", 3, None), download(None, 9, 1.0)]
+    tables = {"headlines": feed, "price_bars": downloads, "assets": [("ABC", "stock", None)], "stored_models": []}
+    summary = nightly_run(spark, input_folder(tmp_path / "in", market, **tables), out, YEAR_END)
+    assert not summary.inputFiles()
+    assert [kind for _, kind in summary.dtypes] == ["int", "string", "int", "bigint", "date", "date"]
+    empty = (0, None, None)
+    assert [row[3:] for row in sorted(summary.collect())] == [(2, day(0), day(3)), empty, (2, None, None), empty, empty]
+
+
+@pytest.mark.parametrize("changed", ["table", "record"])
+def test_table_is_read_again_if_its_record_does_not_describe_it(spark, market, out, changed):
+    expected = nightly_run(spark, market, out, YEAR_END, stop_after="bars").first()[3:]
+    if changed == "table":
+        frame("trade_date date", [(day(1),)]).write.mode("overwrite").parquet(f"{out}/{YEAR_END}/bars")
+        expected = (1, day(1), day(1))
+    else:
+        path = Path(f"{out}/{YEAR_END}/complete/bars.json")
+        path.write_text(json.dumps({"attempt_no": 1, "schema": json.loads(path.read_text())["schema"]}))
+        path.with_name(".bars.json.crc").unlink()
+    assert nightly_run(spark, market, out, YEAR_END, stop_after="bars").first() == (1, "bars", 1, *expected)
+
+
+def test_cleaning_searches_the_feed_once_and_leaves_nothing_cached(spark):
+    n_rows, n_read = 30_000, spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    # The headlines are made up for this test.
+    made_up = {"publish_date": F.lit(20200101), "headline_category": F.lit("news"), "headline_text": F.lit("Gold up")}
+    feed = spark.range(n_rows, numPartitions=3).toDF("headline_id").withColumns(made_up)
+    spark.catalog.clearCache()
+    cleaned = clean_headlines(feed.mapInArrow(counted, feed.schema))
+    assert values(cleaned, "sort_pos", "headline_id") == list(range(1, n_rows + 1))
+    # The search for a first match may read a part of the feed besides.
+    assert n_rows <= n_read.value < 2 * n_rows
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
